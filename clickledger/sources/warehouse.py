@@ -14,7 +14,7 @@ EXPORT_FILES = schema(file_id=LONG, report=TEXT, exported_at=TIME)
 QUARANTINE = schema(file_id=LONG, line_no=LONG, report=TEXT, reason=TEXT, n_fields=INT, line=TEXT)
 
 _BY_PAYMENT_DAY = ("paid_on", f"CAST({PAID_AT} AS DATE)")
-_BY_LAYOUT = ("layout", f"IF(report IN {tuple(LAYOUTS)}, report, 'unknown')")
+BY_LAYOUT = ("layout", f"IF(report IN {tuple(LAYOUTS)}, report, 'unknown')")
 
 
 def _with_load_time(facts: StructType) -> StructType:
@@ -35,7 +35,7 @@ class Warehouse:
         table = self.table
 
         self.export_files = table("export_files", EXPORT_FILES, "report")
-        self.quarantine = table("quarantine", QUARANTINE, *_BY_LAYOUT)
+        self.quarantine = table("quarantine", QUARANTINE, *BY_LAYOUT)
 
         self.adgroup_stage = table("adgroup_stage", schemas.ADGROUP_STAGE)
         self.slot_stage = table("slot_stage", schemas.SLOT_STAGE)
