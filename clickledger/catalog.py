@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
-JOB_PACKAGES = ("plans", "audits", "analysis")
+JOB_PACKAGES = ("plans", "audits", "analysis", "models", "streaming")
 
 
 def _is_job(name: str, member: object, module: str) -> bool:
