@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickledger.functions.columns import computed_once
 from clickledger.functions.labels import TOP_SLOT, device_class
 from clickledger.functions.measures import ratio, total
 from clickledger.functions.periods import Period, before, report_periods
@@ -131,9 +132,8 @@ def unusual_days(adgroup_facts: DataFrame, last_day: date) -> DataFrame:
         fill_calendar(campaign_days(facts), CAMPAIGN, until=last_day)
         .withColumn("past", F.collect_list("cost_gbp").over(past))
         .where(F.size("past") == ANOMALY_HISTORY_DAYS)
-        # As a generator's output the median is computed once, not again for each deviation.
-        .withColumn("median_cost", F.explode(F.array(median(F.col("past")))))
-        .withColumn("mad", median(deviations))
+        .select("*", computed_once(median_cost=median(F.col("past"))))
+        .select("*", computed_once(mad=median(deviations)))
         .where((F.abs(excess) > F.col("mad") * ANOMALY_DEVIATIONS) & (F.col("mad") > 0))
         .withColumn("score", ratio(excess, "mad"))
         .select(*CAMPAIGN, "day", "cost_gbp", "median_cost", "mad", "score")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickledger.functions.fields import read_date, read_integer
 from clickledger.functions.measures import total
 from clickledger.operators.grouping import one_row_per_key
 from clickledger.operators.joins import join_lookup
@@ -10,7 +11,13 @@ from clickledger.operators.ordering import running_totals
 from clickledger.operators.validation import faulty_lines
 from clickledger.sources.folders import materialize
 from clickledger.sources.inputs import Inputs
-from clickledger.sources.layouts import TOTAL_LABEL, Layout, by_layout, first_field, with_fields
+from clickledger.sources.layouts import (
+    TOTAL_LABEL,
+    field,
+    has_all_fields,
+    positions_of,
+    with_fields,
+)
 from clickledger.sources.warehouse import BY_LAYOUT, QUARANTINE, Warehouse
 
 # The reports whose account blocks end in a line of totals, and how such a block starts.
@@ -34,17 +41,19 @@ def quarantine_report_lines(
 
 def _block_roles(lines: DataFrame) -> DataFrame:
     """Each line's place, with its ``header``, its ``data`` or the totals that it has ``stated``."""
-    figures = [
-        by_layout(lambda layout, name=name: layout.value(name), TOTALLED_REPORTS).alias(name)
-        for name in _CHECKED
-    ]
-    is_total = (first_field() == TOTAL_LABEL) & by_layout(Layout.has_all_fields, TOTALLED_REPORTS)
-    return with_fields(lines.where(F.col("report").isin(*TOTALLED_REPORTS))).select(
-        "file_id",
-        "line_no",
-        F.when(first_field().isin(*BLOCK_HEADERS), F.struct("line_no", "report")).alias("header"),
-        F.when(by_layout(Layout.is_data, TOTALLED_REPORTS), F.struct(*figures)).alias("data"),
-        F.when(is_total, F.struct("line_no", *figures)).alias("stated"),
+    figures = [read_integer(field(F.get(positions_of(name), 0))).alias(name) for name in _CHECKED]
+    is_data = F.col("is_whole") & read_date(field(0)).isNotNull()
+    is_total = F.col("is_whole") & (field(0) == TOTAL_LABEL)
+    return (
+        with_fields(lines.where(F.col("report").isin(*TOTALLED_REPORTS)))
+        .select("*", has_all_fields().alias("is_whole"), *figures)
+        .select(
+            "file_id",
+            "line_no",
+            F.when(field(0).isin(*BLOCK_HEADERS), F.struct("line_no", "report")).alias("header"),
+            F.when(is_data, F.struct(*_CHECKED)).alias("data"),
+            F.when(is_total, F.struct("line_no", *_CHECKED)).alias("stated"),
+        )
     )
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 
-from clickledger.functions.text import first_match
+from clickledger.functions.columns import first_match
 
 
 @dataclass(frozen=True)

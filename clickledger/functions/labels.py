@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickledger.functions.text import first_match, has
+from clickledger.functions.columns import first_match
+from clickledger.functions.text import has
 
 UNKNOWN = "UNKNOWN"
 TOP_SLOT = "Top"

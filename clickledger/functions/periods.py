@@ -27,9 +27,9 @@ def epoch_seconds(time: str) -> Column:
     return seconds_between(midnight(date(1970, 1, 1)), F.col(time))
 
 
-def time_slot(time: str, seconds: int) -> Column:
+def time_slot(time: str, length: timedelta) -> Column:
     """The number of the slot of fixed length that a time falls in."""
-    return F.floor(F.floor(epoch_seconds(time)).cast("long") / seconds)
+    return F.floor(F.floor(epoch_seconds(time)).cast("long") / length.total_seconds())
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,6 @@
 """Matching and normalising free text."""
 
 import re
-from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,13 +11,6 @@ def has(text: Column, *words: str) -> Column:
     return text.rlike("(?i)" + "|".join(re.escape(word) for word in words))
 
 
-def first_match(rules: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
-    """The value of the first ``(condition, value)`` rule that holds."""
-    first, *others = rules
-    chain = reduce(lambda cases, rule: cases.when(*rule), others, F.when(*first))
-    return chain.otherwise(otherwise)
-
-
 def search_term(keyword: Column) -> Column:
     """A keyword in lower case, without match-type marks and spare spaces."""
     unmarked = F.translate(F.lower(keyword), '+"[]', "")

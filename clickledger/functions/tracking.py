@@ -7,7 +7,8 @@ Broken text gives null; it never hands over to a later rule.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickledger.functions.text import first_match, has
+from clickledger.functions.columns import first_match
+from clickledger.functions.text import has
 
 # Words that reveal the engine, in order of precedence.
 CATEGORY_ENGINES = {"google": "google", "bing": "bing", "mobile app": "google", "quora": "quora"}
@@ -37,7 +38,7 @@ def id_pair(text: Column) -> dict[str, Column]:
 
 def to_id(text: Column, strict: bool = False) -> Column:
     """Digits as a 64-bit id. Other text gives null, or fails the job if ``strict``."""
-    number = F.when(text.rlike(r"\A[0-9]++\z"), text.try_cast("long"))
+    number = F.regexp_substr(text, F.lit(r"\A[0-9]++\z")).try_cast("long")
     if not strict:
         return number
     refusal = F.raise_error(F.format_string("Broken tracking id '%s'", text))
@@ -85,8 +86,9 @@ def visit_id_texts(category: Column, url: Column) -> dict[str, Column]:
 
 def touch_id_texts(source: Column, campaign: Column) -> dict[str, Column]:
     """The text that holds each of a touch's ids. App sources send the campaign id alone."""
-    pair = id_pair(campaign)
-    has_digits = (pair["campaign_id"] != "") | (pair["adgroup_id"] != "")
-    texts = {field: F.when(has_digits, digits) for field, digits in pair.items()}
+    separator = F.instr(campaign, PAIR_SEPARATOR)
+    with_neighbours = F.substring(F.concat(F.lit(" "), campaign), separator, len(PAIR_SEPARATOR) + 2)
+    has_digits = (separator > 0) & with_neighbours.rlike("[0-9]")
+    texts = {field: F.when(has_digits, digits) for field, digits in id_pair(campaign).items()}
     texts["campaign_id"] = F.when(is_app_source(source), campaign).otherwise(texts["campaign_id"])
     return {field: _unless_quora(campaign, text) for field, text in texts.items()}

@@ -60,10 +60,17 @@ def latest_loads(
 
 
 def restate(stored: DataFrame, loads: DataFrame) -> DataFrame:
-    """Apply whole loads to stored facts. A load that is applied again replaces its own rows."""
-    keys = [*SLICE, "loaded_at"]
-    others = join_lookup(stored, loads.select(*keys).distinct(), keys, "anti", nulls_match=True)
-    return latest_loads(others.unionByName(loads))
+    """Apply whole loads to stored facts.
+
+    A slice gives way to a later load, or to the same load if more of it has arrived. Otherwise its
+    stored rows stay as they are, at the exchange rate they were stored with.
+    """
+    rows = stored.withColumn("is_stored", F.lit(True))
+    rows = rows.unionByName(loads.withColumn("is_stored", F.lit(False)))
+    best = F.max(F.struct("loaded_at", "count", "is_stored")).alias("best")
+    keys = [*SLICE, "loaded_at", "is_stored"]
+    winners = rows.groupBy(*keys).count().groupBy(*SLICE).agg(best).select(*SLICE, "best.*")
+    return join_lookup(rows, winners, keys, "semi", nulls_match=True).drop("is_stored")
 
 
 def replace_window(stored: DataFrame, fresh: DataFrame, in_window: Column) -> DataFrame:

@@ -1,7 +1,7 @@
 """A many-to-few join that holds up when one key owns a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -35,32 +35,37 @@ def join_lookup(
     ``condition`` is a further test on each pair. ``counted_on`` is a table with about the same
     keys as ``rows`` that is cheaper to count; it affects balance, never the result.
     """
-    limit = _broadcast_limit(lookup)
-    size = _estimated_bytes(lookup)
-    if 0 <= limit < size:
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    join = partial(_join, how=how, nulls_match=nulls_match, condition=condition)
+    if _estimated_bytes(lookup) <= limit:
+        return join(rows, F.broadcast(lookup), keys)
+    if rows.isStreaming or _estimated_bytes(rows) <= limit:
+        return join(rows, lookup, keys)
+    if limit >= 0 and _is_aggregated(lookup):
         # Spark takes an aggregate to be as large as its input. Computing the lookup first shows
         # its true size, and often saves shuffling the large side.
         lookup = materialize(lookup)
-        size = _estimated_bytes(lookup)
-    if size <= limit:
-        return _join(rows, F.broadcast(lookup), keys, how, nulls_match, condition)
+        if _estimated_bytes(lookup) <= limit:
+            return join(rows, F.broadcast(lookup), keys)
 
-    hot = None if rows.isStreaming else _hot_keys(rows if counted_on is None else counted_on, keys)
+    key_hash = F.xxhash64(*(F.col(k).try_cast(rows.schema[k].dataType.simpleString()) for k in keys))
+    hot = _hot_keys(rows if counted_on is None else counted_on, key_hash)
     if hot is None:
-        return _join(rows, lookup, keys, how, nulls_match, condition)
-    spread = _with_salt(rows, keys, hot, F.pmod(_scatter(rows), F.col("_pieces")).cast("int"))
-    copies = _with_salt(lookup, keys, hot, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
-    return _join(spread, copies, [*keys, "_salt"], how, nulls_match, condition).drop("_salt")
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+        return join(rows, lookup, keys)
+    pieces = F.col("_pieces")
+    spread = _with_salt(rows, key_hash, hot, F.pmod(_scatter(rows), pieces).cast("int"))
+    copies = _with_salt(lookup, key_hash, hot, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return join(spread, copies, [*keys, "_salt"]).drop("_salt")
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _is_aggregated(rows: DataFrame) -> bool:
+    return "Aggregate [" in rows._jdf.queryExecution().optimizedPlan().treeString()
+
+
 def _join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -78,17 +83,12 @@ def _join(
     return joined.drop(*aliases.values())
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    """Keys are hashed as text, so that equal numbers of different widths agree."""
-    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
     """The hash of each hot key with its number of pieces: fewer than ``MAX_SHARES`` rows."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = min(max(4 * partitions, MIN_SHARES), MAX_SHARES)
-    counts = rows.groupBy(_key_hash(keys).alias("_key_hash")).count()
+    counts = rows.groupBy(key_hash.alias("_key_hash")).count()
     one_share = counts.agg(F.ceil(F.sum("count") / shares)).scalar()
     pieces = F.ceil(F.col("count") / one_share).cast("int")
     hot = counts.select("_key_hash", pieces.alias("_pieces")).where("_pieces > 1").toArrow()
@@ -104,6 +104,6 @@ def _scatter(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *narrow)
 
 
-def _with_salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: Column) -> DataFrame:
-    marked = rows.join(F.broadcast(hot), _key_hash(keys) == F.col("_key_hash"), "left")
+def _with_salt(rows: DataFrame, key_hash: Column, hot: DataFrame, salt: Column) -> DataFrame:
+    marked = rows.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
     return marked.fillna({"_pieces": 1}).select(*rows.columns, salt.alias("_salt"))

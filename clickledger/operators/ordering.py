@@ -5,7 +5,7 @@ inside the pieces, and connect the pieces through a second window over a row or
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from clickledger.functions.measures import magnitude_band
 from clickledger.functions.periods import time_slot
 from clickledger.operators.joins import join_lookup
 
-NEIGHBOUR_SLOT_SECONDS = 3600
+NEIGHBOUR_SLOT = timedelta(hours=1)
 
 
 def running_totals(
@@ -57,7 +57,7 @@ def with_neighbours(events: DataFrame, key: str, time: str, value: str) -> DataF
     Events must be distinct and free of nulls. However busy a key is, a task sees one hour of its
     events, or two events of each hour.
     """
-    slot = time_slot(time, NEIGHBOUR_SLOT_SECONDS)
+    slot = time_slot(time, NEIGHBOUR_SLOT)
     in_slot = Window.partitionBy(key, "_slot").orderBy(time, value)
     is_inner = F.col("previous").isNotNull() & F.col("next").isNotNull()
     return (

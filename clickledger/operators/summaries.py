@@ -1,7 +1,8 @@
-"""The three published reports.
+"""The three published reports, and the sums that they are made of.
 
-Spend and users meet on names, not ids, and a null name matches nothing. Each source is first
-projected to the report's keys and its own additive measures; one aggregation then sums them all.
+Spend and users meet on names, not ids, and a null name matches nothing. Every side is summed to a
+report's keys before it is joined. That leaves one row per key, so no join can be skewed, and it
+partitions all sides alike, so no join needs a shuffle of its own.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from clickledger.functions.labels import TOP_SLOT, UNKNOWN, device_class, platform_class
 from clickledger.functions.measures import impression_weighted
 from clickledger.functions.periods import to_day
-from clickledger.operators.grouping import sum_side_by_side
 from clickledger.operators.joins import join_lookup
 from clickledger.operators.touches import is_credited
 from clickledger.operators.values import AMOUNTS, both_models
@@ -24,90 +24,75 @@ from clickledger.schemas import (
     conform_schema,
 )
 
-ADGROUP_DAY = ("day", "device", "engine", "account", "campaign", "adgroup")
-CAMPAIGN_DEVICE = ("engine", "account", "campaign", "device")
+ADGROUP_DAY = ["day", "device", "engine", "account", "campaign", "adgroup"]
+CAMPAIGN_DEVICE = ["engine", "account", "campaign", "device"]
 
 
-def _of_facts(facts: DataFrame, **measures: Column) -> DataFrame:
-    columns = {"device": device_class(F.col("device")), **measures}
-    return facts.withColumns(columns).select(*ADGROUP_DAY, *measures)
+def _keyed_facts(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("device", device_class(F.col("device")))
 
 
-def _of_users(attribution: DataFrame, **measures: Column) -> DataFrame:
-    keys = {
-        "day": to_day(PAID_AT),
-        "device": platform_class(F.col("creation_platform")),
-        **{name: F.col(f"{name}_name") for name in ("account", "campaign", "adgroup")},
-    }
-    return attribution.withColumns({**keys, **measures}).select(*ADGROUP_DAY, *measures)
+def _keyed_users(attribution: DataFrame) -> DataFrame:
+    names = {f"{level}_name": level for level in ("account", "campaign", "adgroup")}
+    keys = {"day": to_day(PAID_AT), "device": platform_class(F.col("creation_platform"))}
+    return attribution.withColumnsRenamed(names).withColumns(keys)
 
 
-def spend_measures(adgroup_facts: DataFrame) -> DataFrame:
-    """Traffic and cost, with position (``wpos``) and impression share (``wis``) weighted."""
-    return _of_facts(
-        adgroup_facts,
-        impressions=F.col("impressions"),
-        clicks=F.col("clicks"),
-        cost=F.col("cost_gbp").cast(AMOUNT_SUM),
-        conversions=F.col("conversions").cast(AMOUNT_SUM),
-        wpos=impression_weighted("avg_pos"),
-        wis=impression_weighted("impression_share"),
-    )
-
-
-def quality_measures(quality_facts: DataFrame) -> DataFrame:
-    """Impressions of scored keywords, and their weighted quality score (``wqs``)."""
-    return _of_facts(quality_facts, impressions_qs=F.col("impressions"), wqs=F.col("wqs"))
+def _amount(value: Column | str) -> Column:
+    return F.sum(value).cast(AMOUNT_SUM)
 
 
-def top_slot_measures(slot_facts: DataFrame) -> DataFrame:
-    """Traffic, cost and weighted position of the ads at the top of the page."""
-    return _of_facts(
-        slot_facts.where(F.col("slot") == TOP_SLOT),
-        top_page_impressions=F.col("impressions"),
-        top_page_clicks=F.col("clicks"),
-        top_page_cost=F.col("cost").cast(AMOUNT_SUM),
-        top_page_conversions=F.col("conversions").cast(AMOUNT_SUM),
-        top_page_wpos=F.col("position").cast(AMOUNT_SUM),
+def sum_spend(adgroup_facts: DataFrame) -> DataFrame:
+    """Daily traffic and cost, with weighted position (``wpos``) and impression share (``wis``)."""
+    days = _keyed_facts(adgroup_facts).groupBy(ADGROUP_DAY)
+    return days.agg(
+        F.sum("impressions").alias("impressions"),
+        F.sum("clicks").alias("clicks"),
+        _amount("cost_gbp").alias("cost"),
+        _amount("conversions").alias("conversions"),
+        _amount(impression_weighted("avg_pos")).alias("wpos"),
+        _amount(impression_weighted("impression_share")).alias("wis"),
     )
 
 
-def new_user_measures(visit_attribution: DataFrame) -> DataFrame:
-    """One new user (``mnu``) per attributed visit, on the day of the payment."""
-    return _of_users(visit_attribution, mnu=F.col("user_id").isNotNull().cast("long"))
+def sum_quality(quality_facts: DataFrame) -> DataFrame:
+    """Daily impressions of scored keywords, and their weighted quality score (``wqs``)."""
+    days = _keyed_facts(quality_facts).groupBy(ADGROUP_DAY)
+    return days.agg(F.sum("impressions").alias("impressions_qs"), F.sum("wqs").alias("wqs"))
 
 
-def credited_user_measures(touch_attribution: DataFrame) -> DataFrame:
-    """The credit of each credited touch. Business flag and amounts count whole, not weighted."""
-    return _of_users(
-        touch_attribution.where(is_credited()),
-        new_users=F.col("first_paid_touch"),
-        business_users=F.col("business"),
-        **{name: F.col(name).cast(MONEY_SUM) for name in AMOUNTS},
-    ).fillna(UNKNOWN)
+def sum_top_slot(slot_facts: DataFrame) -> DataFrame:
+    """Daily traffic, cost and weighted position of the ads at the top of the page."""
+    days = _keyed_facts(slot_facts.where(F.col("slot") == TOP_SLOT)).groupBy(ADGROUP_DAY)
+    return days.agg(
+        F.sum("impressions").alias("top_page_impressions"),
+        F.sum("clicks").alias("top_page_clicks"),
+        _amount("cost").alias("top_page_cost"),
+        _amount("conversions").alias("top_page_conversions"),
+        _amount("position").alias("top_page_wpos"),
+    )
 
 
-def user_value_measures(visit_attribution: DataFrame, user_ltv: DataFrame) -> DataFrame:
-    """One new user per attributed visit, with revenue and costs under both value models."""
-    return _of_users(
-        join_lookup(visit_attribution, both_models(user_ltv), ["user_id"]),
-        new_users=F.col("user_id").isNotNull().cast("long"),
-        ltr12=F.col("standard_ltr"),
-        ltrres12=F.col("responsive_ltr"),
-        costs_12m=F.col("standard_costs"),
-        costs_12m_resp=F.col("responsive_costs"),
-    )
+def count_new_users(visit_attribution: DataFrame) -> DataFrame:
+    """Attributed visits (``mnu``) by the day of their payment."""
+    return _keyed_users(visit_attribution).groupBy(ADGROUP_DAY).agg(F.count("user_id").alias("mnu"))
 
 
-def _spend_with_users(keys: tuple[str, ...], spend: DataFrame, users: DataFrame) -> DataFrame:
-    """All spend; users only where they match some, and null measures where none does."""
-    return sum_side_by_side(keys, spend=spend, users=users.dropna(subset=keys)).where("has_spend")
+def sum_credited_users(touch_attribution: DataFrame) -> DataFrame:
+    """Credit by the day of payment. Business flags and amounts count whole in each credited row."""
+    credited = _keyed_users(touch_attribution.where(is_credited()))
+    days = credited.fillna(UNKNOWN, ADGROUP_DAY).groupBy(ADGROUP_DAY)
+    return days.agg(
+        F.sum("first_paid_touch").alias("new_users"),
+        F.sum("business").alias("business_users"),
+        *(F.sum(name).cast(MONEY_SUM).alias(name) for name in AMOUNTS),
+    )
 
 
 def visit_summary(adgroup_facts: DataFrame, visit_attribution: DataFrame) -> DataFrame:
-    """Daily spend per ad group and device, with the users whose first visit it bought."""
-    spend, users = spend_measures(adgroup_facts), new_user_measures(visit_attribution)
-    return conform_schema(_spend_with_users(ADGROUP_DAY, spend, users), VISIT_SUMMARY)
+    """All daily spend, with the users whose first visit it bought; null where there are none."""
+    matched = sum_spend(adgroup_facts).join(count_new_users(visit_attribution), ADGROUP_DAY, "left")
+    return conform_schema(matched, VISIT_SUMMARY)
 
 
 def main_summary(
@@ -121,32 +106,38 @@ def main_summary(
     A row needs spend or users. Quality and top-of-page figures describe spend, so a row without
     spend shows none. Every missing measure is 0.
     """
-    details = {
-        "quality": quality_measures(quality_facts).dropna(subset=ADGROUP_DAY),
-        "top_slot": top_slot_measures(slot_facts).dropna(subset=ADGROUP_DAY),
-    }
-    sums = sum_side_by_side(
-        ADGROUP_DAY,
-        spend=spend_measures(adgroup_facts),
-        users=credited_user_measures(touch_attribution),
-        **details,
+    matched = (
+        sum_spend(adgroup_facts)
+        .join(sum_quality(quality_facts), ADGROUP_DAY, "left")
+        .join(sum_top_slot(slot_facts), ADGROUP_DAY, "left")
+        .join(sum_credited_users(touch_attribution), ADGROUP_DAY, "full")
     )
-    needs_spend = {name for side in details.values() for name in side.columns}
+    return conform_schema(matched.fillna(0), MAIN_SUMMARY)
+
 
-    def shown(name: str) -> Column:
-        value = F.when(F.col("has_spend"), F.col(name)) if name in needs_spend else F.col(name)
-        return F.coalesce(value, F.lit(0))
+def sum_campaign_spend(adgroup_facts: DataFrame) -> DataFrame:
+    """Clicks, cost and conversions per campaign and device."""
+    sums = (F.sum(name).alias(name) for name in ("clicks", "cost_gbp", "conversions"))
+    return _keyed_facts(adgroup_facts).groupBy(CAMPAIGN_DEVICE).agg(*sums)
 
-    measures = {name: shown(name) for name in MAIN_SUMMARY.names if name not in ADGROUP_DAY}
-    return conform_schema(sums.where("has_spend OR has_users").withColumns(measures), MAIN_SUMMARY)
+
+def sum_campaign_value(visit_attribution: DataFrame, user_ltv: DataFrame) -> DataFrame:
+    """Attributed visits per campaign and device, with revenue and costs under both models."""
+    valued = join_lookup(visit_attribution, both_models(user_ltv), ["user_id"])
+    campaigns = _keyed_users(valued).groupBy(CAMPAIGN_DEVICE)
+    return campaigns.agg(
+        F.count("user_id").alias("new_users"),
+        F.sum("standard_ltr").alias("ltr12"),
+        F.sum("responsive_ltr").alias("ltrres12"),
+        F.sum("standard_costs").alias("costs_12m"),
+        F.sum("responsive_costs").alias("costs_12m_resp"),
+    )
 
 
 def value_report(
     adgroup_facts: DataFrame, visit_attribution: DataFrame, user_ltv: DataFrame
 ) -> DataFrame:
-    """Cost per campaign and device beside the revenue and costs of the users it brought."""
-    spend = spend_measures(adgroup_facts).select(
-        *CAMPAIGN_DEVICE, "clicks", F.col("cost").alias("cost_gbp"), "conversions"
-    )
-    users = user_value_measures(visit_attribution, user_ltv).drop("day", "adgroup")
-    return conform_schema(_spend_with_users(CAMPAIGN_DEVICE, spend, users), VALUE_REPORT)
+    """All campaign cost, beside the value of the users it brought; null where there are none."""
+    value = sum_campaign_value(visit_attribution, user_ltv)
+    matched = sum_campaign_spend(adgroup_facts).join(value, CAMPAIGN_DEVICE, "left")
+    return conform_schema(matched, VALUE_REPORT)

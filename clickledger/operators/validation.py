@@ -1,48 +1,39 @@
 """Telling malformed report lines from data and framing."""
 
-from functools import reduce
-from operator import or_
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.text import first_match
-from clickledger.sources.layouts import (
-    ACCOUNT_HEADERS,
-    DATE_HEADERS,
-    LAYOUTS,
-    NO_VALUE,
-    TOTAL_LABEL,
-    Layout,
-    by_layout,
-    first_field,
-    with_fields,
-)
-
-
-def _fault(layout: Layout) -> Column:
-    unreadable = (
-        ~layout.raw(name).isin("", NO_VALUE) & layout.value(name).isNull()
-        for name in layout.numeric_fields
-    )
-    faults = [(~layout.has_all_fields(), "field_count")]
-    if layout.is_dated:
-        faults.append((layout.value(layout.fields[0]).isNull(), "bad_date"))
-    return first_match([*faults, (reduce(or_, unreadable), "bad_number")])
+from clickledger.functions.columns import computed_once
+from clickledger.functions.fields import read_date, read_decimal, read_integer
+from clickledger.sources import layouts
+from clickledger.sources.layouts import field
+
+_LABELS = (*layouts.DATE_HEADERS, *layouts.ACCOUNT_HEADERS, layouts.TOTAL_LABEL)
+
 
+def _has_unreadable(names: tuple[str, ...], read: Callable[[Column], Column]) -> Column:
+    def is_unreadable(position: Column) -> Column:
+        return read(field(position)).isNull() & ~field(position).isin("", layouts.NO_VALUE)
 
-def faulty_lines(lines: DataFrame, reports: tuple[str, ...] = tuple(LAYOUTS)) -> DataFrame:
-    """The lines that are neither framing nor sound data, each with its first fault as ``reason``.
+    return F.exists(layouts.positions_of(*names), is_unreadable)
 
-    Lines of any other report than ``reports`` have the fault ``unknown_report``.
-    """
-    is_label = first_field().isin(*DATE_HEADERS, *ACCOUNT_HEADERS, TOTAL_LABEL)
-    is_known = F.col("report").isin(*reports)
-    reason = F.when(is_known, by_layout(_fault, reports)).otherwise("unknown_report")
+
+def faulty_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither framing nor sound data, with their first fault as ``reason``."""
+    report = F.col("report")
+    reason = (
+        F.when(~report.isin(*layouts.LAYOUTS), "unknown_report")
+        .when(~layouts.has_all_fields(), "field_count")
+        .when(report.isin(*layouts.DATED_REPORTS) & read_date(field(0)).isNull(), "bad_date")
+        .when(_has_unreadable(layouts.INTEGER_FIELDS, read_integer), "bad_number")
+        .when(_has_unreadable(layouts.DECIMAL_FIELDS, read_decimal), "bad_number")
+    )
+    findings = computed_once(reason=reason, n_fields=F.size("fields"))
     return (
-        with_fields(lines)
-        .where((F.size("fields") > 1) & ~is_label)
-        .withColumns({"reason": reason, "n_fields": F.size("fields")})
+        layouts.with_fields(lines)
+        .where((F.size("fields") > 1) & ~field(0).isin(*_LABELS))
+        .select("file_id", "line_no", "report", findings, "line")
         .where(F.col("reason").isNotNull())
-        .select("file_id", "line_no", "report", "reason", "n_fields", "line")
     )

@@ -96,7 +96,8 @@ def store_touch_attribution(
 
 def repair_names(table: Table, elements: DataFrame, paid_since: date = NAME_REPAIR_SINCE) -> None:
     """Name unresolved rows of stored first-visit attribution, rewriting only their days."""
-    days = table.partitions_of(table.read(since(paid_since)).where(is_unresolved(paid_since)))
+    unresolved = table.read(since(paid_since)).where(is_unresolved(paid_since))
+    days = among(table.partitions_of(unresolved))
     if table.folders(days):
         table.replace(days, retry_names(table.read(days), elements, paid_since))
 

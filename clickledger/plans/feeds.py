@@ -1,11 +1,12 @@
 """The feeds, and how their exported files are staged exactly once.
 
-New files are first entered in the register ``export_files``. Each output (the quarantine, a
-feed's cleaned CSV report, a staging table) then takes the files entered since the version of the
-register that it last consumed, and publishes that version together with its rows. A job that
-stops halfway is simply run again: outputs that are up to date find nothing to do.
+New files are first entered in the register ``export_files``. The quarantine and the staging tables
+take the files entered since the version of the register that they last consumed, and publish that
+version together with their rows. The cleaned CSV reports follow the staging tables in the same way.
+A job that stops halfway is simply run again: tables that are up to date find nothing to do.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -22,6 +23,7 @@ from clickledger.operators.joins import join_lookup
 from clickledger.operators.validation import faulty_lines
 from clickledger.session import run_together
 from clickledger.settings import RESTATEMENT_DAYS
+from clickledger.sources.exports import Exports
 from clickledger.sources.formats import HEADED_CSV
 from clickledger.sources.inputs import Inputs
 from clickledger.sources.tables import Table, among
@@ -116,15 +118,6 @@ class Feeds:
         return Feed(name, report, "adgroup_stage", schemas.ADGROUP_REPORT, clean)
 
 
-@dataclass(frozen=True)
-class _Intake:
-    """What one table takes from the files of one report."""
-
-    name: str
-    report: str
-    to_rows: LinesToRows
-
-
 def cleaned_report(warehouse: Warehouse, feed: Feed) -> Table:
     """The feed's cleaned rows as CSV files with a header, in one folder per run."""
     return warehouse.table(f"cleaned/{feed.name}", feed.columns, file_format=HEADED_CSV)
@@ -136,26 +129,57 @@ def stage_feeds(inputs: Inputs, warehouse: Warehouse, feeds: Sequence[Feed]) ->
     reports = sorted({feed.report for feed in feeds})
     known = register.read(among(reports))
     register.append(exports.files(reports).join(known, ["file_id", "report"], "anti"))
-    registered = register.published().version
-
-    def catch_up(table: Table, intakes: Sequence[_Intake]) -> None:
-        consumed = table.published().progress
-        new_rows = []
-        for intake in intakes:
-            unread = (among([intake.report]), consumed.get(intake.name, 0))
-            if register.folders(*unread):
-                files = register.read(*unread)
-                # Bounding the export time keeps the scan away from the files loaded before.
-                oldest = files.agg(F.min(to_day("exported_at"))).first()[0] if unread[1] else None
-                lines = exports.lines([intake.report], Period(first=oldest))
-                lines = join_lookup(lines, files.select("file_id"), ["file_id"], "semi")
-                new_rows.append(intake.to_rows(lines))
-        if new_rows:
-            table.append(union_all(new_rows), {intake.name: registered for intake in intakes})
-
-    checks = [_Intake(name, name, partial(faulty_lines, reports=(name,))) for name in reports]
-    outputs = {warehouse.quarantine: checks}
+
+    by_target = defaultdict(list)
+    for feed in feeds:
+        by_target[feed.target].append(feed)
+    run_together(
+        inputs.spark,
+        partial(_quarantine, exports, warehouse, reports),
+        *(partial(_stage, exports, warehouse, group) for group in by_target.values()),
+    )
+
+
+def _unread_lines(exports: Exports, register: Table, consumed: dict[str, int]) -> DataFrame | None:
+    """The lines of the files entered after each report's ``consumed`` version, if there are any."""
+    unread = {
+        report: register.read(among([report]), version)
+        for report, version in consumed.items()
+        if register.folders(among([report]), version)
+    }
+    if not unread:
+        return None
+    files = union_all(unread.values())
+    # Bounding the export time keeps the scan away from the files that were loaded before.
+    oldest = files.agg(F.min(to_day("exported_at"))).first()[0] if any(consumed.values()) else None
+    lines = exports.lines(list(unread), Period(first=oldest))
+    return join_lookup(lines, files.select("file_id", "report"), ["file_id", "report"], "semi")
+
+
+def _quarantine(exports: Exports, warehouse: Warehouse, reports: Sequence[str]) -> None:
+    register, progress = warehouse.export_files, warehouse.quarantine.published().progress
+    lines = _unread_lines(exports, register, {name: progress.get(name, 0) for name in reports})
+    if lines is not None:
+        consumed = dict.fromkeys(reports, register.published().version)
+        warehouse.quarantine.append(faulty_lines(lines), consumed)
+
+
+def _stage(exports: Exports, warehouse: Warehouse, feeds: Sequence[Feed]) -> None:
+    """Append the feeds of one staging table in a single write, then copy their rows to CSV."""
+    register, stage = warehouse.export_files, getattr(warehouse, feeds[0].target)
+    progress, new_rows = stage.published().progress, []
     for feed in feeds:
-        for table in (cleaned_report(warehouse, feed), getattr(warehouse, feed.target)):
-            outputs.setdefault(table, []).append(_Intake(feed.name, feed.report, feed.clean))
-    run_together(inputs.spark, *(partial(catch_up, *output) for output in outputs.items()))
+        lines = _unread_lines(exports, register, {feed.report: progress.get(feed.name, 0)})
+        if lines is not None:
+            new_rows.append(feed.clean(lines).withColumn("staged_by", F.lit(feed.name)))
+    if new_rows:
+        registered = register.published().version
+        stage.append(union_all(new_rows), {feed.name: registered for feed in feeds})
+
+    def copy_to_csv(feed: Feed) -> None:
+        report = cleaned_report(warehouse, feed)
+        own, copied = among([feed.name]), report.published().progress.get("stage", 0)
+        if stage.folders(own, copied):
+            report.append(stage.read(own, copied), {"stage": stage.published().version})
+
+    run_together(warehouse.spark, *(partial(copy_to_csv, feed) for feed in feeds))

@@ -27,10 +27,11 @@ from clickledger.sources.warehouse import Warehouse
 
 def all_loads(inputs: Inputs, warehouse: Warehouse, name: str) -> DataFrame:
     """The loads of a staging table: those in the data folder and those the ingest jobs added."""
-    ingested = getattr(warehouse, name)
-    if ingested.folders() and not inputs.has(name):
-        return ingested.read()
-    return inputs.read(name).unionByName(ingested.read())
+    table = getattr(warehouse, name)
+    if not table.folders():
+        return inputs.read(name)
+    ingested = table.read().drop("staged_by")
+    return inputs.read(name).unionByName(ingested) if inputs.has(name) else ingested
 
 
 def _unconsumed(table: Table, loads: DataFrame, day: Column) -> dict[str, str]:

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.functions.periods import before, lookback
 from clickledger.operators import summaries
-from clickledger.operators.grouping import sum_by
-from clickledger.operators.summaries import ADGROUP_DAY
 from clickledger.plans.attribution import (
     catch_up_days,
     refresh_values,
@@ -137,17 +135,17 @@ def preview_summary(
 
 def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum all spend per day, device and named ad group, with weighted position and share."""
-    return sum_by(summaries.spend_measures(Views(spark, data_dir).adgroup_facts()), ADGROUP_DAY)
+    return summaries.sum_spend(Views(spark, data_dir).adgroup_facts())
 
 
 def daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum scored impressions and weighted quality score per day, device and named ad group."""
-    return sum_by(summaries.quality_measures(Views(spark, data_dir).quality_facts()), ADGROUP_DAY)
+    return summaries.sum_quality(Views(spark, data_dir).quality_facts())
 
 
 def daily_top_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum top-of-page traffic and cost per day, device and named ad group."""
-    return sum_by(summaries.top_slot_measures(Views(spark, data_dir).slot_facts()), ADGROUP_DAY)
+    return summaries.sum_top_slot(Views(spark, data_dir).slot_facts())
 
 
 def daily_new_users(
@@ -155,7 +153,7 @@ def daily_new_users(
 ) -> DataFrame:
     """Count new paying users by their first visit per day, device and named ad group."""
     attribution = Views(spark, data_dir).visit_attribution(before(run_date))
-    return sum_by(summaries.new_user_measures(attribution), ADGROUP_DAY)
+    return summaries.count_new_users(attribution)
 
 
 def daily_credited_users(
@@ -163,4 +161,4 @@ def daily_credited_users(
 ) -> DataFrame:
     """Sum credited new users and their lifetime value per day, device and named ad group."""
     attribution = Views(spark, data_dir).touch_attribution(before(run_date))
-    return sum_by(summaries.credited_user_measures(attribution), ADGROUP_DAY)
+    return summaries.sum_credited_users(attribution)

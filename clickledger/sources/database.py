@@ -1,10 +1,13 @@
 """Bulk loads into a relational database, and parallel reads back, over JDBC."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+
+from clickledger.sources.folders import materialize
 
 
 @dataclass(frozen=True)
@@ -21,16 +24,31 @@ class Database:
         return cls(f"jdbc:derby:memory:{uuid4().hex};create=true")
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Insert rows by column name, creating the table if there is none. Errors are raised."""
-        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
-        writer.jdbc(self.url, table, mode="append", properties=dict(self.properties))
+        """Insert all the rows or none, by column name, creating the table if there is none.
+
+        Spark commits task by task, so a failed job leaves some rows behind and a retried task may
+        insert its rows twice. They therefore go to a table of this load's own, and move on in one
+        statement once their count is right.
+        """
+        spark, landing = rows.sparkSession, f"{table}_load_{uuid4().hex[:8]}"
+        rows = materialize(rows)
+        columns = ", ".join(self._quoted(spark, name) for name in rows.columns)
+        for name in (table, landing):
+            self._insert(rows.limit(0), name)
+        try:
+            self._insert(rows, landing)
+            (arrived,) = self._first_row(spark, f"SELECT COUNT(*) AS n FROM {landing}")
+            if arrived != (sent := rows.count()):
+                raise RuntimeError(f"{arrived} rows of {sent} arrived for {table}; nothing added")
+            self._execute(spark, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {landing}")
+        finally:
+            self._execute(spark, f"DROP TABLE {landing}")
 
     def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
         """A whole table, fetched in ranges of a numeric or date column over several connections."""
-        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        column = dialect.quoteIdentifier(split_by)
+        column = self._quoted(spark, split_by)
         bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
-        low, high = self._reader(spark).option("query", bounds).load().first()
+        low, high = self._first_row(spark, bounds)
         reader = self._reader(spark).option("dbtable", table)
         if low is None:
             return reader.load()
@@ -40,3 +58,21 @@ class Database:
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
         return spark.read.format("jdbc").options(url=self.url, **options)
+
+    def _first_row(self, spark: SparkSession, query: str) -> Row:
+        return self._reader(spark).option("query", query).load().first()
+
+    def _insert(self, rows: DataFrame, table: str) -> None:
+        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
+        writer.jdbc(self.url, table, mode="append", properties=dict(self.properties))
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        return dialect.quoteIdentifier(column)
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        login = spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            login.setProperty(name, value)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            connection.createStatement().executeUpdate(statement)

@@ -86,3 +86,6 @@ class ExportFolder:
         reader = self.spark.readStream.schema(f"line string, {_FOLDER_COLUMNS}")
         text = reader.option("maxFilesPerTrigger", files_per_batch).text(self.path)
         return text.select(*_file_columns(), "line")
+
+
+Exports = ExportFolder | ExportTable

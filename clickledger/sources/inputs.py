@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.schemas import INPUTS
-from clickledger.sources.exports import ExportFolder, ExportTable
+from clickledger.sources.exports import ExportFolder, Exports, ExportTable
 from clickledger.sources.folders import Folder
 from clickledger.sources.formats import HEADED_CSV, PARQUET
 
@@ -36,7 +36,7 @@ class Inputs:
                 return reader.load(f"{self.data_dir}/{table}.{suffix}")
         raise FileNotFoundError(f"{self.data_dir} has neither {table}.parquet nor {table}.csv")
 
-    def exports(self) -> ExportFolder | ExportTable:
+    def exports(self) -> Exports:
         """The CSV files under ``exports/`` or, without that folder, the table ``report_lines``."""
         if _EXPORTS in self._names:
             return ExportFolder(self.spark, f"{self.data_dir}/{_EXPORTS}")

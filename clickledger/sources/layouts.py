@@ -4,12 +4,10 @@ An export mixes data with titles, headers, totals and notes. A distributed scan
 first nine lines", so every line is judged by its content alone.
 """
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.functions.columns import computed_once
 from clickledger.functions.fields import (
     read_date,
     read_decimal,
@@ -17,7 +15,6 @@ from clickledger.functions.fields import (
     read_text,
     split_fields,
 )
-from clickledger.functions.text import first_match
 
 # What the first field of a header, total or title line says.
 DATE_HEADERS = ("Day", "Month", "TimePeriod")
@@ -76,69 +73,50 @@ _REPORT_FIELDS = {
     ),
     "bing_ads": "account campaign adgroup campaign_id adgroup_id ad_id spend",
 }
+LAYOUTS = {report: tuple(fields.split()) for report, fields in _REPORT_FIELDS.items()}
+DATED_REPORTS = tuple(report for report, fields in LAYOUTS.items() if fields[0] in DATE_FIELDS)
 
 
-@dataclass(frozen=True)
-class Layout:
-    """One report's fields. Its expressions apply to the output of ``with_fields``."""
-
-    report: str
-    fields: tuple[str, ...]
-
-    @property
-    def is_dated(self) -> bool:
-        return self.fields[0] in DATE_FIELDS
-
-    @property
-    def numeric_fields(self) -> list[str]:
-        return [name for name in self.fields if name in DECIMAL_FIELDS + INTEGER_FIELDS]
-
-    def raw(self, name: str) -> Column:
-        """A field as it was written."""
-        return F.get("fields", self.fields.index(name))
-
-    def value(self, name: str) -> Column:
-        """A field as its type; null if it is empty or unreadable."""
-        return _READERS.get(name, read_text)(self.raw(name))
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the array ``fields`` to report lines. The expressions below apply to the result."""
+    return lines.select("*", computed_once(fields=split_fields(F.col("line"))))
 
-    def has_all_fields(self) -> Column:
-        """Whether the line has exactly the layout's number of fields."""
-        return F.size("fields") == len(self.fields)
 
-    def is_data(self) -> Column:
-        """Whether the line holds data: it is whole and starts with a real date or an account."""
-        if self.is_dated:
-            return self.has_all_fields() & self.value(self.fields[0]).isNotNull()
-        is_title = F.substring_index(first_field(), " ", 1).isin(*TITLE_WORDS)
-        is_label = first_field().isin(*ACCOUNT_HEADERS, TOTAL_LABEL)
-        return self.has_all_fields() & ~is_title & ~is_label
+def field(position: Column | int) -> Column:
+    """A field as it was written, counted from 0; null beyond the end of the line."""
+    return F.get("fields", position)
 
 
-LAYOUTS = {name: Layout(name, tuple(fields.split())) for name, fields in _REPORT_FIELDS.items()}
+def _by_report(constants: dict[str, object]) -> Column:
+    """Each line's own report's constant, so that one scan can judge several reports."""
+    cases = " ".join(f"WHEN '{report}' THEN {value}" for report, value in constants.items())
+    return F.expr(f"CASE report {cases} END")
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the array ``fields`` to report lines."""
-    # A generator's output is computed once. A plain column would be inlined into every later
-    # filter, and each line split again for each field that is tested.
-    return lines.select("*", F.explode(F.array(split_fields(F.col("line")))).alias("fields"))
+def has_all_fields() -> Column:
+    """Whether a line has exactly its report's number of fields; null for an unknown report."""
+    return F.size("fields") == _by_report({report: len(names) for report, names in LAYOUTS.items()})
 
 
-def first_field() -> Column:
-    """The first field of a line, whatever its layout."""
-    return F.get("fields", 0)
+def positions_of(*wanted: str) -> Column:
+    """The positions that the named fields have in a line's report, as far as it has them."""
 
+    def positions(names: tuple[str, ...]) -> str:
+        return ", ".join(str(names.index(name)) for name in wanted if name in names)
 
-def by_layout(expression: Callable[[Layout], Column], reports: Iterable[str] = LAYOUTS) -> Column:
-    """Judge each line by the layout of its own report, so that one scan serves several reports."""
-    return first_match((F.col("report") == name, expression(LAYOUTS[name])) for name in reports)
+    return _by_report({report: f"array({positions(names)})" for report, names in LAYOUTS.items()})
 
 
 def read_report(lines: DataFrame, report: str) -> DataFrame:
-    """The data lines of one report as typed columns, with the time of their export."""
-    layout = LAYOUTS[report]
-    return (
-        with_fields(lines.where(F.col("report") == report))
-        .where(layout.is_data())
-        .select(*(layout.value(name).alias(name) for name in layout.fields), "exported_at")
-    )
+    """The data lines of one report as typed columns, with the time of their export.
+
+    A data line has all its fields, and starts with a real date or with the name of an account.
+    """
+    names = LAYOUTS[report]
+    whole = with_fields(lines.where(F.col("report") == report)).where(F.size("fields") == len(names))
+    if report not in DATED_REPORTS:
+        is_title = F.substring_index(field(0), " ", 1).isin(*TITLE_WORDS)
+        whole = whole.where(~is_title & ~field(0).isin(*ACCOUNT_HEADERS, TOTAL_LABEL))
+    values = {name: _READERS.get(name, read_text)(field(i)) for i, name in enumerate(names)}
+    rows = whole.select(computed_once(**values), "exported_at")
+    return rows.dropna(subset=names[0]) if report in DATED_REPORTS else rows

@@ -62,7 +62,8 @@ class Table:
     """A folder of files with a declared schema, of which readers only see finished writes.
 
     ``partition`` names the column that splits the files into folders. If it isn't part of the
-    schema, ``partition_from`` is the SQL expression that derives it.
+    schema, ``partition_from`` is the SQL expression that derives it. With ``rebalance``, a write
+    first gathers each partition's rows, so that a small one gets one file and a large one several.
     """
 
     spark: SparkSession
@@ -71,6 +72,7 @@ class Table:
     partition: str | None = None
     partition_from: str | None = None
     file_format: FileFormat = PARQUET
+    rebalance: bool = True
 
     def published(self) -> Publication:
         """The table's current state."""
@@ -95,10 +97,25 @@ class Table:
         reader = self.file_format.reader(self.spark, self.schema).option("basePath", self.path)
         return reader.load(folders).select(*self.schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> PartitionTest:
-        """Choose the partitions that ``rows`` belong to. This collects one value per folder."""
+    def partitions_of(self, rows: DataFrame) -> set:
+        """The partition values of ``rows``. This collects one value per folder."""
         values = rows.selectExpr(self.partition_from or self.partition).distinct()
-        return among([value for (value,) in values.collect()])
+        return {value for (value,) in values.collect()}
+
+    def superseded(self) -> list[str]:
+        """Paths of the folders that have been replaced, or were left by a write that failed.
+
+        They are never removed here, since a reader may still be using them.
+        """
+        state = self.published()
+        writes = (name for name in Folder(self.spark, self.path).names() if "=" in name)
+        return [
+            f"{self.path}/{folder}"
+            for write in writes
+            if _version_of(write) <= state.version
+            for folder in self._folders_of(write)
+            if folder not in state.folders
+        ]
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows."""
@@ -127,18 +144,20 @@ class Table:
         return Folder(self.spark, f"{self.path}/_published")
 
     def _write(self, rows: DataFrame, version: int) -> list[str]:
-        name = f"write={version:09d}-{uuid4().hex[:8]}"
-        path = f"{self.path}/{name}"
         rows = conform_schema(rows, self.schema)
-        if not self.partition:
-            self.file_format.writer(rows).save(path)
-            return [name]
         if self.partition_from:
             rows = rows.withColumn(self.partition, F.expr(self.partition_from))
-        # Rebalancing gives a small partition one file and splits a large one among tasks.
-        rows = rows.hint("rebalance", self.partition)
-        self.file_format.writer(rows).partitionBy(self.partition).save(path)
-        return [f"{name}/{child}" for child in Folder(self.spark, path).names() if "=" in child]
+        if self.partition and self.rebalance:
+            rows = rows.hint("rebalance", self.partition)
+        write = f"write={version:09d}-{uuid4().hex[:8]}"
+        self.file_format.writer(rows).save(f"{self.path}/{write}", partitionBy=self.partition)
+        return self._folders_of(write)
+
+    def _folders_of(self, write: str) -> list[str]:
+        if not self.partition:
+            return [write]
+        names = Folder(self.spark, f"{self.path}/{write}").names()
+        return [f"{write}/{name}" for name in names if "=" in name]
 
     def _publish(self, before: Publication, folders: list[str], progress: Progress | None) -> None:
         after = Publication(before.version + 1, folders, {**before.progress, **(progress or {})})

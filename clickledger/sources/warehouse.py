@@ -1,12 +1,13 @@
 """The tables that the daily jobs keep, and where they are."""
 
+from typing import Any
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from clickledger import schemas
 from clickledger.schemas import DATE, INT, LONG, PAID_AT, TEXT, TIME, extended, schema
 from clickledger.sources.folders import scratch_folder
-from clickledger.sources.formats import PARQUET, FileFormat
 from clickledger.sources.layouts import LAYOUTS
 from clickledger.sources.tables import Table
 
@@ -34,14 +35,17 @@ class Warehouse:
         self.root = str(root) if root else scratch_folder(spark, "warehouse")
         table = self.table
 
-        self.export_files = table("export_files", EXPORT_FILES, "report")
+        def staging(name: str, columns: StructType) -> Table:
+            return table(name, extended(columns, staged_by=TEXT), "staged_by", rebalance=False)
+
+        self.export_files = table("export_files", EXPORT_FILES, "report", rebalance=False)
         self.quarantine = table("quarantine", QUARANTINE, *BY_LAYOUT)
 
-        self.adgroup_stage = table("adgroup_stage", schemas.ADGROUP_STAGE)
-        self.slot_stage = table("slot_stage", schemas.SLOT_STAGE)
-        self.quality_stage = table("quality_stage", schemas.QUALITY_STAGE)
-        self.geo_stage = table("geo_stage", schemas.GEO_STAGE)
-        self.ad_elements = table("ad_elements", schemas.AD_ELEMENTS)
+        self.adgroup_stage = staging("adgroup_stage", schemas.ADGROUP_STAGE)
+        self.slot_stage = staging("slot_stage", schemas.SLOT_STAGE)
+        self.quality_stage = staging("quality_stage", schemas.QUALITY_STAGE)
+        self.geo_stage = staging("geo_stage", schemas.GEO_STAGE)
+        self.ad_elements = staging("ad_elements", schemas.AD_ELEMENTS)
         self.elements = table("elements", schemas.ELEMENTS)
 
         self.adgroup_facts = table("adgroup_facts", _with_load_time(schemas.ADGROUP_FACTS), "day")
@@ -62,13 +66,6 @@ class Warehouse:
         """A place inside the warehouse."""
         return f"{self.root}/{name}"
 
-    def table(
-        self,
-        name: str,
-        columns: StructType,
-        partition: str | None = None,
-        partition_from: str | None = None,
-        file_format: FileFormat = PARQUET,
-    ) -> Table:
-        """A table inside the warehouse. It comes into being with its first write."""
-        return Table(self.spark, self.path(name), columns, partition, partition_from, file_format)
+    def table(self, name: str, columns: StructType, *partitioning: str, **options: Any) -> Table:
+        """A ``Table`` inside the warehouse. It comes into being with its first write."""
+        return Table(self.spark, self.path(name), columns, *partitioning, **options)

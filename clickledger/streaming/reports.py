@@ -1,15 +1,14 @@
 """Streams that keep user counts and the main report current."""
 
 from datetime import date
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickledger.functions.periods import lookback
 from clickledger.operators.facts import to_adgroup_facts
-from clickledger.operators.grouping import sum_by, union_all
 from clickledger.operators.names import NAMES
-from clickledger.operators.summaries import new_user_measures
+from clickledger.operators.summaries import count_new_users
 from clickledger.operators.touches import attribute_touches, is_credited, is_paid
 from clickledger.operators.visits import attribute_visits
 from clickledger.plans.loading import merge_loads
@@ -20,14 +19,19 @@ from clickledger.session import run_together
 from clickledger.settings import DEFAULT_RUN_DATE, SUMMARY_DAYS
 from clickledger.sources.folders import materialize
 from clickledger.sources.inputs import Inputs
-from clickledger.streaming.runner import Intake, Streams, merge_once
+from clickledger.sources.tables import among
+from clickledger.streaming.runner import Intake, Streams, add_once, merge_once, tagged
 from clickledger.streaming.spend import restate_batch
 
 NEW_USERS = schema(day=DATE, device=TEXT, engine=TEXT, **dict.fromkeys(NAMES, TEXT), mnu=LONG)
 
 
 def stream_visit_attribution(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, intake: Intake = Intake()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """Attribute paying users by their first visit as they arrive, and keep daily counts."""
     streams = Streams(spark, data_dir, warehouse_dir, intake, "visit_attribution")
@@ -35,10 +39,8 @@ def stream_visit_attribution(
     *keys, _ = NEW_USERS.names
 
     def store(visits: DataFrame, batch_id: int) -> None:
-        users = new_user_measures(attribute_visits(visits, inputs.read("ad_elements")))
-        added = materialize(sum_by(users.toDF(*NEW_USERS.names), keys))
-        days = counts.partitions_of(added)
-        merge_once(counts, batch_id, days, added, lambda rows: sum_by(rows, keys))
+        users = count_new_users(attribute_visits(visits, inputs.read("ad_elements")))
+        add_once(counts, batch_id, users.toDF(*NEW_USERS.names), keys)
 
     streams.for_each_batch(streams.read("first_visits"), store)
     return counts.read()
@@ -55,8 +57,7 @@ def stream_summary(
     """Keep the main report of a run date current as spend loads and touches arrive.
 
     A newer load withdraws figures, which a streaming aggregation can't do. So each batch updates
-    the stored facts and attribution, and the days it touched are summed again from those. Both
-    inputs run in one query, which gives the report a single writer.
+    the stored facts and attribution, and the days it touched are summed again from those.
     """
     streams = Streams(spark, data_dir, warehouse_dir, intake, f"summary_{run_date}")
     views, live = Views(spark, data_dir), streams.warehouse
@@ -69,22 +70,25 @@ def stream_summary(
         lambda: merge_loads(live.quality_facts, views.quality_facts(days)),
     )
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        loads = to_adgroup_facts(batch.where("is_spend"), views.read("fx_rates"))
-        credits = attribute_touches(batch.where("NOT is_spend"), payers, views.read("ad_elements"))
+    def store_spend(staged: DataFrame, batch_id: int) -> set[date]:
+        loads = to_adgroup_facts(staged, views.read("fx_rates"))
+        return restate_batch(live.adgroup_facts, loads, batch_id)
 
-        def store_credits():
-            added = materialize(credits)
-            touched = live.attribution_v2.partitions_of(added)
-            merge_once(live.attribution_v2, batch_id, touched, added, lambda rows: rows.distinct())
-            return touched
+    def store_credits(touches: DataFrame, batch_id: int) -> set[date]:
+        credits = materialize(attribute_touches(touches, payers, views.read("ad_elements")))
+        paid_on = live.attribution_v2.partitions_of(credits)
+        merge_once(live.attribution_v2, batch_id, among(paid_on), credits, methodcaller("distinct"))
+        return paid_on
 
-        has_spend, has_users = run_together(
-            spark, lambda: restate_batch(live.adgroup_facts, loads, batch_id), store_credits
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spend_days, user_days = run_together(
+            spark,
+            lambda: store_spend(batch.where("origin = 'spend'"), batch_id),
+            lambda: store_credits(batch.where("origin = 'touches'"), batch_id),
         )
-        publish_main_summary(live, lambda day: has_spend(day) or has_users(day))
+        publish_main_summary(live, among(spend_days | user_days))
 
-    spend = streams.read("adgroup_stage").where(days.has_day()).withColumn("is_spend", F.lit(True))
+    spend = streams.read("adgroup_stage").where(days.has_day())
     touches = streams.read("touches").where(is_paid() & is_credited())
-    streams.for_each_batch(union_all([spend, touches.withColumn("is_spend", F.lit(False))]), store)
+    streams.for_each_batch(tagged(spend=spend, touches=touches), store)
     return live.summary_v2.read()

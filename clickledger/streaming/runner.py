@@ -4,14 +4,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from clickledger.operators.grouping import sum_by, union_all
 from clickledger.operators.joins import join_lookup
 from clickledger.schemas import INPUTS
 from clickledger.sources.exports import ExportFolder
 from clickledger.sources.folders import materialize
 from clickledger.sources.inputs import Inputs
-from clickledger.sources.tables import PartitionTest, Table
+from clickledger.sources.tables import PartitionTest, Table, among
 from clickledger.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -73,7 +75,7 @@ class Streams:
 
         def store(changed: DataFrame, _: int) -> None:
             changed = materialize(changed)
-            partitions = table.partitions_of(changed)
+            partitions = among(table.partitions_of(changed))
             stored = table.read(partitions)
             kept = join_lookup(stored, changed.select(*keys), keys, "anti", nulls_match=True)
             table.replace(partitions, kept.unionByName(changed))
@@ -87,6 +89,20 @@ class Streams:
         writer.start(checkpointLocation=self.warehouse.path("checkpoint")).awaitTermination()
 
 
+def _awaits(table: Table, batch_id: int) -> bool:
+    """Whether a batch is still missing from a table, which publishes the number with the rows."""
+    stored_id = table.published().progress.get("batch", -1)
+    if batch_id < stored_id:
+        raise RuntimeError(f"{table.path} is ahead of its stream; has the checkpoint been lost?")
+    return batch_id > stored_id
+
+
+def append_once(table: Table, batch_id: int, rows: DataFrame) -> None:
+    """Append a batch's rows. A replayed batch changes nothing."""
+    if _awaits(table, batch_id):
+        table.append(rows, {"batch": batch_id})
+
+
 def merge_once(
     table: Table,
     batch_id: int,
@@ -94,13 +110,19 @@ def merge_once(
     rows: DataFrame,
     merge: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Replace partitions by the ``merge`` of their stored rows and a batch's, unless that is done.
-
-    The batch's number is published with the rows, so a replayed batch changes nothing.
-    """
-    merged_id = table.published().progress.get("batch", -1)
-    if batch_id < merged_id:
-        raise RuntimeError(f"{table.path} is ahead of its stream; has the checkpoint been lost?")
-    if batch_id > merged_id:
+    """Replace partitions by the ``merge`` of their rows and a batch's. A replay changes nothing."""
+    if _awaits(table, batch_id):
         merged = merge(table.read(partitions).unionByName(rows, allowMissingColumns=True))
         table.replace(partitions, merged, {"batch": batch_id})
+
+
+def add_once(totals: Table, batch_id: int, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Add a batch's measures to the stored totals per key. A replayed batch changes nothing."""
+    added = materialize(rows)
+    partitions = among(totals.partitions_of(added))
+    merge_once(totals, batch_id, partitions, added, lambda both: sum_by(both, keys))
+
+
+def tagged(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, told apart by ``origin``, so that their tables have one writer."""
+    return union_all(rows.withColumn("origin", F.lit(name)) for name, rows in streams.items())

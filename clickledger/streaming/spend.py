@@ -1,5 +1,7 @@
 """Streams of spend: staged loads, geo exports and the name lookup."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from clickledger.operators.names import NAMES
 from clickledger.schemas import LONG, TEXT, TIME, schema
 from clickledger.settings import MANAGED_ENGINES
 from clickledger.sources.inputs import Inputs
-from clickledger.sources.tables import PartitionTest, Table
+from clickledger.sources.tables import Table, among
 from clickledger.streaming.runner import Intake, Streams, merge_once
 
 AD_BUCKETS = 16
@@ -21,7 +23,11 @@ CURRENT_ADS = schema(feed=TEXT, ad_id=LONG, **_AD_DETAILS, first_seen=TIME, last
 
 
 def stream_consume_staging(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, intake: Intake = Intake()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """Consume staged ad-group rows exactly once into an append-only log in GBP."""
     streams = Streams(spark, data_dir, warehouse_dir, intake, "staging_log")
@@ -29,18 +35,22 @@ def stream_consume_staging(
     return streams.append_to_log(rows, "adgroup_log")
 
 
-def restate_batch(facts: Table, loads: DataFrame, batch_id: int) -> PartitionTest:
+def restate_batch(facts: Table, loads: DataFrame, batch_id: int) -> set[date]:
     """Merge a batch of staged rows into a fact table, and return the days that it touches.
 
     A batch may hold only part of a load, so stored rows of the same load stay beside it.
     """
     days = facts.partitions_of(loads)
-    merge_once(facts, batch_id, days, loads, latest_loads)
+    merge_once(facts, batch_id, among(days), loads, latest_loads)
     return days
 
 
 def stream_restate_facts(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, intake: Intake = Intake()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """Keep the ad-group facts current, with newer loads replacing the days that they restate."""
     streams = Streams(spark, data_dir, warehouse_dir, intake, "facts")
@@ -54,7 +64,11 @@ def stream_restate_facts(
 
 
 def stream_geo_spend(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, intake: Intake = Intake()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """Clean geo exports as they land and keep running totals per month and country."""
     streams = Streams(spark, data_dir, warehouse_dir, intake, "geo_spend")
@@ -89,7 +103,11 @@ def newest_ads(sightings: DataFrame) -> DataFrame:
 
 
 def stream_element_lookup(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, intake: Intake = Intake()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """Keep every ad's newest names, with the first and last load that listed it."""
     streams = Streams(spark, data_dir, warehouse_dir, intake, "element_lookup")
@@ -101,7 +119,7 @@ def stream_element_lookup(
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        merge_once(ads, batch_id, ads.partitions_of(batch), batch, newest_ads)
+        merge_once(ads, batch_id, among(ads.partitions_of(batch)), batch, newest_ads)
 
     streams.for_each_batch(sightings, store)
     return ads.read()

@@ -5,40 +5,38 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.periods import epoch_seconds, seconds_between, time_slot, to_day
-from clickledger.operators.series import ADGROUP
+from clickledger.functions.periods import seconds_between, time_slot, to_day
+from clickledger.operators.joins import join_lookup
 from clickledger.operators.touches import is_paid, tracked_touches, tracking_columns
-from clickledger.schemas import LONG, TIME, schema
+from clickledger.schemas import LONG, TEXT, TIME, schema
+from clickledger.session import run_together
 from clickledger.settings import ATTRIBUTION_DAYS
-from clickledger.sources.tables import since
-from clickledger.streaming.runner import Intake, Streams, merge_once
+from clickledger.sources.folders import materialize
+from clickledger.sources.tables import among, since
+from clickledger.streaming.runner import Intake, Streams, add_once, append_once, merge_once, tagged
 
 SESSION_GAP = timedelta(minutes=30)
+PAYMENT_REACH = timedelta(days=ATTRIBUTION_DAYS)
+
+_CLICK = dict(touched_at=TIME, engine=TEXT, campaign_id=LONG, adgroup_id=LONG)
+CLICKS = schema(user_id=LONG, **_CLICK, period=LONG)
+PAYMENTS = schema(user_id=LONG, transfer_date=TIME, period=LONG)
+PAIRS = schema(user_id=LONG, transfer_date=TIME, **_CLICK, lag_seconds=LONG)
 SESSIONS = schema(user_id=LONG, session_start=TIME, session_end=TIME, n_touches=LONG, n_paid=LONG)
+HOURLY_COUNTS = schema(hour_start=TIME, engine=TEXT, n_touches=LONG, n_untracked=LONG)
 
 # Rows that agree in these columns are the same touch, reported more than once.
-TOUCH_IDENTITY = ("user_id", "touched_at", "source", "campaign", "content")
-
-
-def _watermarked(rows: DataFrame, time: str, max_delay: str | None) -> DataFrame:
-    """Add ``<time>_mark`` as the event time by which state expires, if there is a ``max_delay``."""
-    if not max_delay:
-        return rows
-    marked = rows.withColumn(f"{time}_mark", F.timestamp_seconds(epoch_seconds(time)))
-    return marked.withWatermark(f"{time}_mark", max_delay)
+SEEN_TOUCHES = schema(user_id=LONG, touched_at=TIME, source=TEXT, campaign=TEXT, content=TEXT)
 
 
-def hourly_counts(touches: DataFrame, max_delay: str | None = None) -> DataFrame:
-    """Distinct paid touches per clock hour and engine, and those without a usable campaign id."""
-    paid = touches.where(is_paid()).dropna(subset="touched_at").select(*TOUCH_IDENTITY)
-    into_day = F.make_dt_interval(F.lit(0), F.hour("touched_at"))
-    hour_start = to_day("touched_at").cast(TIME) + into_day
+def hourly_counts(paid_touches: DataFrame) -> DataFrame:
+    """Paid touches per clock hour and engine, and those without a usable campaign id."""
+    hour_start = to_day("touched_at").cast(TIME) + F.make_dt_interval(F.lit(0), F.hour("touched_at"))
+    untracked = F.count_if(F.isnull("campaign_id"))
     return (
-        _watermarked(paid, "touched_at", max_delay)
-        .dropDuplicates()
-        .withColumns(tracking_columns())
+        paid_touches.withColumns(tracking_columns())
         .groupBy(hour_start.alias("hour_start"), "engine")
-        .agg(F.count("*").alias("n_touches"), F.count_if(F.isnull("campaign_id")).alias("n_untracked"))
+        .agg(F.count("*").alias("n_touches"), untracked.alias("n_untracked"))
     )
 
 
@@ -48,48 +46,39 @@ def stream_hourly_touches(
     *,
     warehouse_dir: str | None = None,
     intake: Intake = Intake(),
-    max_delay: str | None = None,
 ) -> DataFrame:
-    """Monitor paid touches per hour and engine, and how many of them can't be tracked.
+    """Monitor distinct paid touches per hour and engine, and how many of them can't be tracked.
 
-    Every touch is remembered, to recognise a repeat however late. A ``max_delay`` such as
-    ``14 days`` bounds that state, at the price of ignoring rows that come later still.
+    A repeat may come at any time, so no watermark could ever clear the state of ``dropDuplicates``.
+    The touches seen are kept in a table instead, of which a batch reads only its own days.
     """
     streams = Streams(spark, data_dir, warehouse_dir, intake, "hourly_touches")
-    counts = hourly_counts(streams.read("touches"), max_delay)
-    table = streams.warehouse.table("counts", counts.schema, "day", "CAST(hour_start AS DATE)")
-    return streams.upsert(counts, table, ["hour_start", "engine"])
-
-
-def touches_before_payments(
-    touches: DataFrame,
-    user_meta: DataFrame,
-    days: int = ATTRIBUTION_DAYS,
-    max_delay: str | None = None,
-) -> DataFrame:
-    """Each payment paired with each of its user's paid touches in the ``days`` up to it.
-
-    A payment is offered to each day that its touches may lie on. With the day in the join key, a
-    shared login's touches are spread over tasks, and a payment only meets those of its own days.
-    """
-
-    def is_in_reach(touched: str, paid: str) -> Column:
-        return F.expr(f"{paid} >= {touched} AND {paid} <= {touched} + INTERVAL {24 * days} HOURS")
-
-    clicks = tracked_touches(touches).dropna(subset=["user_id", "touched_at"])
-    clicks = clicks.select("user_id", "touched_at", *ADGROUP, to_day("touched_at").alias("day"))
-    reach = F.explode(F.sequence(F.date_sub(to_day("transfer_date"), days), to_day("transfer_date")))
-    payments = user_meta.select("user_id", "transfer_date", reach.alias("day"))
+    seen = streams.warehouse.table("seen", SEEN_TOUCHES, "day", "DATE(touched_at)")
+    counts = streams.warehouse.table("counts", HOURLY_COUNTS, "year", "year(hour_start)")
 
-    matches = is_in_reach("touched_at", "transfer_date")
-    if max_delay:
-        matches &= is_in_reach("touched_at_mark", "transfer_date_mark")
-    lag = F.floor(seconds_between(F.col("touched_at"), F.col("transfer_date"))).cast("long")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        known = seen.read(among(seen.partitions_of(batch)))
+        new = materialize(batch.distinct().subtract(known))
+        # Counting comes first: once the touches are stored as seen, a replay finds nothing new.
+        add_once(counts, batch_id, hourly_counts(new), ["hour_start", "engine"])
+        append_once(seen, batch_id, new)
+
+    paid = streams.read("touches").where(is_paid()).dropna(subset="touched_at")
+    streams.for_each_batch(paid.select(*SEEN_TOUCHES.names), store)
+    return counts.read()
+
+
+def clicks_before_payments(clicks: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each payment paired with each of its user's tracked touches within ``PAYMENT_REACH`` of it."""
+    touched, paid = F.col("touched_at"), F.col("transfer_date")
+    in_reach = paid.between(touched, touched + PAYMENT_REACH)
+    # Copies of a payment travel as a count, which keeps a user's side of the join short.
+    payments = payments.groupBy("user_id", "transfer_date").count()
     return (
-        _watermarked(clicks, "touched_at", max_delay)
-        .join(_watermarked(payments, "transfer_date", max_delay), ["user_id", "day"])
-        .where(matches)
-        .select("user_id", "transfer_date", "touched_at", *ADGROUP, lag.alias("lag_seconds"))
+        join_lookup(clicks, payments, ["user_id"], "inner", condition=in_reach)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        .withColumn("lag_seconds", F.floor(seconds_between(touched, paid)).cast("long"))
+        .select(*PAIRS.names)
     )
 
 
@@ -99,17 +88,45 @@ def stream_touch_payments(
     *,
     warehouse_dir: str | None = None,
     intake: Intake = Intake(),
-    max_delay: str | None = None,
 ) -> DataFrame:
     """Link payments to the paid touches of the ten days before them, whichever arrives first.
 
-    Both sides are remembered, so that no row is too late. A ``max_delay`` such as ``14 days``
-    bounds that state, at the price of ignoring rows that come later still.
+    No row is too late, so a stream-to-stream join could never drop its state, and it would keep a
+    shared login in one task. Both sides are stored in periods of ten days instead, and new rows
+    are joined to the other side's own and neighbouring period.
     """
     streams = Streams(spark, data_dir, warehouse_dir, intake, "touch_payments")
-    touches, user_meta = streams.read("touches"), streams.read("user_meta")
-    pairs = touches_before_payments(touches, user_meta, max_delay=max_delay)
-    return streams.append_to_log(pairs, "pairs")
+    clicks = streams.warehouse.table("clicks", CLICKS, "period")
+    payments = streams.warehouse.table("payments", PAYMENTS, "period")
+    pairs = streams.warehouse.table("pairs", PAIRS)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        new_clicks = batch.where("origin = 'clicks'").select(*CLICKS.names)
+        new_payments = batch.where("origin = 'payments'").select(*PAYMENTS.names)
+        clicked, paid = clicks.partitions_of(new_clicks), payments.partitions_of(new_payments)
+        old_clicks = clicks.read(among(paid | {period - 1 for period in paid}))
+        old_payments = payments.read(among(clicked | {period + 1 for period in clicked}))
+        by_new_clicks = clicks_before_payments(new_clicks, old_payments.union(new_payments))
+        by_old_clicks = clicks_before_payments(old_clicks, new_payments)
+        # Pairing comes first: it relies on the two sides as they were before this batch.
+        append_once(pairs, batch_id, by_new_clicks.union(by_old_clicks))
+        run_together(
+            spark,
+            lambda: append_once(clicks, batch_id, new_clicks),
+            lambda: append_once(payments, batch_id, new_payments),
+        )
+
+    def in_periods(rows: DataFrame, time: str, columns: list[str]) -> DataFrame:
+        period = time_slot(time, PAYMENT_REACH)
+        return rows.dropna(subset=["user_id", time]).withColumn("period", period).select(*columns)
+
+    sides = tagged(
+        clicks=in_periods(tracked_touches(streams.read("touches")), "touched_at", CLICKS.names),
+        payments=in_periods(streams.read("user_meta"), "transfer_date", PAYMENTS.names),
+    )
+    streams.for_each_batch(sides, store)
+    return pairs.read()
 
 
 def single_touch_sessions(touches: DataFrame) -> DataFrame:
@@ -138,7 +155,7 @@ def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     Sessions that start within one slot of that length always join. Doing so first leaves a user's
     window at most one row per slot, however many touches they have.
     """
-    slots = _joined(sessions, time_slot("session_start", int(gap.total_seconds())))
+    slots = _joined(sessions, time_slot("session_start", gap))
     in_order = Window.partitionBy("user_id").orderBy("session_start")
     last_end = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = slots.withColumn("is_new", F.col("session_start") > last_end + gap)
@@ -146,7 +163,11 @@ def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
 
 
 def stream_touch_sessions(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, intake: Intake = Intake()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """Group each user's arriving touches into sessions, to see repeated paid clicks in one visit.
 
