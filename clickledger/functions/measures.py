@@ -42,4 +42,5 @@ def lowest(*columns: str) -> Column:
 
 def magnitude_band(value: Column | str) -> Column:
     """A band number that never falls as the value rises. Each band is about 1% wide."""
-    return F.floor(F.asinh(_column(value).cast("double") * 1e6) * 100)
+    micros = _column(value).cast("double") * 1e6
+    return F.floor(F.signum(micros) * F.log1p(F.abs(micros)) * 100)

@@ -152,7 +152,7 @@ def _fit_engines(panel: DataFrame) -> tuple[dict[str, EngineFit], Column, float]
     names = [f"term_{position}" for position in range(len(terms))]
     values = panel.select("country", "size", *map(Column.alias, terms, names))
     centred = values.withColumns({name: F.col(name) - _in_country(F.avg(name)) for name in names})
-    gram = gram_matrix(centred, [F.col(name) for name in names], F.col("size"))
+    gram = gram_matrix(centred, F.array(*names), len(names), "size")
 
     target, always = len(terms) - 1, list(range(len(candidates), len(terms) - 1))
     by_engine = np.arange(len(candidates)).reshape(len(MANAGED_ENGINES), -1).tolist()

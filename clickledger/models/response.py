@@ -92,19 +92,20 @@ def best_budgets(
     merit = conversions * conversions / cost
     floor, ceiling = cost * lowest, cost * highest
 
-    # Spend beyond the engine's cost is overspend + slope * level, each summed up to that level.
+    # Coming down from the highest level, spend exceeds cost by all_excess + offset + slope * level.
+    # Going up instead would add and remove the largest merits first, and drown the small ones.
     bends = groups.select(
         "engine",
         F.stack(
             F.lit(2),
-            *(floor / merit, merit, -floor, cost - floor),
-            *(ceiling / merit, -merit, ceiling, F.lit(0.0)),
-        ).alias("level", "slope_change", "offset_change", "movable"),
-    )
-    sums = dict(slope=F.col("slope_change"), offset=F.col("offset_change"), free=F.col("movable"))
+            *(ceiling / merit, merit, -ceiling, ceiling - cost),
+            *(floor / merit, -merit, floor, F.lit(0.0)),
+        ).alias("level", "d_slope", "d_offset", "d_excess"),
+    ).withColumn("descent", -F.col("level"))
+    changes = {name: F.col(f"d_{name}") for name in ("slope", "offset", "excess")}
     last_bends = (
-        running_totals(bends, ["engine"], "level", magnitude_band("level"), **sums)
-        .where("offset + slope * level <= all_free")
+        running_totals(bends, ["engine"], "descent", magnitude_band("descent"), **changes)
+        .where("all_excess + offset + slope * level <= 0")
         .groupBy("engine")
         .agg(F.max("level").alias("level"))
     )

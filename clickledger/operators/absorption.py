@@ -7,11 +7,9 @@ steps between states and b those of paying at once.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.measures import total
-from clickledger.operators.grouping import sum_by, union_all
 from clickledger.operators.joins import join_lookup
 from clickledger.operators.least_squares import gram_matrix, regress
 from clickledger.sources.folders import materialize
@@ -19,9 +17,9 @@ from clickledger.sources.folders import materialize
 # Up to this many states, the step counts are collected into a matrix of at most 32 MB.
 MAX_DENSE_STATES = 2_000
 
-_SEARCH_DEPTH = 6
-_MAX_CYCLES = 200
-_TOLERANCE = 1e-12
+_KEPT_DIRECTIONS = 30
+_MAX_PASSES = 1_000
+_TOLERANCE = 1e-10
 
 
 class DenseChain:
@@ -65,43 +63,58 @@ def pay_chances(steps: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> D
 
 
 def _solve_on_cluster(steps: DataFrame) -> DataFrame:
-    """Restarted GMRES (Saad and Schultz, 1986), with vectors as tables and Q applied by a join.
+    """Generalised conjugate residuals (Eisenstat, Elman and Schultz, 1983), with Q as a join.
 
     Plain iteration needs about as many passes as walks have steps, and a shared login's walk has
-    millions. Weighting states by their traffic makes Q a contraction, so every cycle gains.
+    millions. Here each pass takes the residual as a new direction, finds its effect under I - Q,
+    and moves x by the mix of the recent directions that leaves the least residual. Weighting
+    states by their traffic makes Q a contraction, so every pass gains.
     """
     # Steps that stay in their state only delay the outcome.
     leaving = steps.where(~F.col("state").eqNullSafe(F.col("next")))
-    payments = total(F.when(F.col("next").isNull() & F.col("paid"), F.col("n")))
-    states = materialize(
-        leaving.groupBy("state").agg(F.sum("n").alias("exits"), (payments / F.sum("n")).alias("b"))
+    moves = leaving.dropna(subset="next")
+    vectors = materialize(
+        leaving.groupBy("state").agg(
+            F.sum("n").alias("exits"),
+            F.lit(0.0).alias("x"),
+            F.expr("sum(IF(next IS NULL AND paid, n, 0)) / sum(n) AS residual"),
+            *(F.array().cast("array<double>").alias(name) for name in ("directions", "effects")),
+        )
+    )
+    for done in range(_MAX_PASSES):
+        reached = join_lookup(moves, vectors.selectExpr("state AS next", "residual"), ["next"])
+        onward = reached.groupBy("state").agg(F.expr("sum(n * residual) AS onward"))
+        effect = F.expr("residual - coalesce(onward, 0) / exits")
+        newest = {"directions": F.col("residual"), "effects": effect}
+        added = {name: F.array_prepend(name, value) for name, value in newest.items()}
+        vectors = materialize(vectors.join(onward, "state", "left").withColumns(added).drop("onward"))
+
+        size = min(done, _KEPT_DIRECTIONS) + 1
+        gram = gram_matrix(vectors, F.array_append("effects", F.col("residual")), size + 1, "exits")
+        if gram[size, size] <= _TOLERANCE**2:
+            return vectors.selectExpr("state", "x AS chance")
+        vectors = _advanced(vectors, gram)
+    raise ArithmeticError(f"The payment chances haven't settled after {_MAX_PASSES} passes")
+
+
+def _advanced(vectors: DataFrame, gram: np.ndarray) -> DataFrame:
+    """Take the best step, and keep of the newest direction only what the older ones lack."""
+    size = len(gram) - 1
+    step, _ = regress(gram, target=size, features=range(size))
+    overlap, _ = regress(gram, target=0, features=range(1, size))
+
+    def mixed(name: str, shares: np.ndarray) -> Column:
+        return F.expr(" + ".join(f"{share!r}D * {name}[{i}]" for i, share in enumerate(shares.tolist())))
+
+    def renewed(name: str) -> Column:
+        older = F.slice(name, 2, _KEPT_DIRECTIONS - 1)
+        return F.array_prepend(older, mixed(name, np.append(1, -overlap)))
+
+    return vectors.withColumns(
+        {
+            "x": F.col("x") + mixed("directions", step),
+            "residual": F.col("residual") - mixed("effects", step),
+            "directions": renewed("directions"),
+            "effects": renewed("effects"),
+        }
     )
-    moves = join_lookup(leaving.dropna(subset="next"), states, ["state"], "inner")
-    moves = materialize(moves.selectExpr("state", "next", "n / exits AS odds"))
-
-    def one_step_back(vector: DataFrame) -> DataFrame:
-        reached = join_lookup(moves, vector.toDF("next", "x"), ["next"], "inner")
-        return sum_by(reached.selectExpr("state", "odds * x AS x"), ["state"])
-
-    estimate = at_once = states.selectExpr("state", "b AS x")
-    for _ in range(_MAX_CYCLES):
-        terms = [at_once, one_step_back(estimate), estimate.selectExpr("state", "-x AS x")]
-        powers = [materialize(sum_by(union_all(terms), ["state"]))]
-        if powers[0].where(F.abs("x") > _TOLERANCE).isEmpty():
-            return estimate.toDF("state", "chance")
-        while len(powers) <= _SEARCH_DEPTH:
-            powers.append(materialize(one_step_back(powers[-1])))
-        estimate = _improved(estimate, powers, states.select("state", "exits"))
-    raise ArithmeticError(f"The payment chances haven't settled after {_MAX_CYCLES} cycles")
-
-
-def _improved(estimate: DataFrame, powers: list[DataFrame], exits: DataFrame) -> DataFrame:
-    """The estimate plus the mix of r, Qr, QQr, ... that leaves least of its residual r."""
-    names = [f"r{power}" for power in range(len(powers))]
-    vectors = [vector.toDF("state", name) for vector, name in zip(powers, names)]
-    basis = materialize(sum_by(union_all([estimate, exits, *vectors]), ["state"]).fillna(0))
-    effects = [F.col(name) - F.col(following) for name, following in zip(names, names[1:])]
-    gram = gram_matrix(basis, [*effects, F.col("r0")], F.col("exits"))
-    mix, _ = regress(gram, target=len(effects), features=range(len(effects)))
-    correction = sum(float(share) * F.col(name) for share, name in zip(mix, names))
-    return basis.select("state", (F.col("x") + correction).alias("x"))

@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def gram_matrix(rows: DataFrame, columns: Sequence[Column], weight: Column) -> np.ndarray:
-    """The weighted sum of products of every two columns. Its size doesn't depend on the rows."""
-    size = len(columns)
+def gram_matrix(rows: DataFrame, vector: Column, size: int, weight: str) -> np.ndarray:
+    """The weighted sum over all rows of the products of every two elements of an array."""
     sums = (
-        rows.select(F.array(*columns).cast("array<double>").alias("vector"), weight.alias("weight"))
+        rows.select(vector.alias("vector"), F.col(weight).alias("weight"))
         .select("*", F.posexplode("vector").alias("position", "value"))
         .groupBy("position")
         .agg(*(F.expr(f"sum(weight * value * vector[{other}])") for other in range(size)))

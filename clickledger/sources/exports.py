@@ -10,6 +10,7 @@ from clickledger.functions.periods import ALL_TIME, Period
 from clickledger.operators.joins import join_lookup
 from clickledger.schemas import REPORT_LINES
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 _FOLDER_COLUMNS = "report string, exported_at string"
 _FOLDER_TIME_FORMAT = "yyyy-MM-dd'T'HH-mm-ss"
 
@@ -19,7 +20,7 @@ def _chosen(rows: DataFrame, reports: Collection[str] | None, exported: Period)
     return rows if reports is None else rows.where(F.col("report").isin(*reports))
 
 
-def _file_columns() -> list[Column]:
+def _file_identity() -> list[Column]:
     """A landed file's identity. It doesn't depend on where the landing folder is mounted."""
     return [
         F.xxhash64("report", "exported_at", "_metadata.file_name").alias("file_id"),
@@ -55,8 +56,8 @@ class ExportFolder:
 
     def files(self, reports: Collection[str]) -> DataFrame:
         """One row per file of the reports. No file is opened."""
-        reader = self.spark.read.format("binaryFile").schema(f"path string, {_FOLDER_COLUMNS}")
-        return _chosen(reader.load(self.path).select(*_file_columns()), reports, ALL_TIME)
+        reader = self.spark.read.format("binaryFile").schema(f"{_FILE_COLUMNS}, {_FOLDER_COLUMNS}")
+        return _chosen(reader.load(self.path).select(*_file_identity()), reports, ALL_TIME)
 
     def lines(
         self, reports: Collection[str] | None = None, exported: Period = ALL_TIME
@@ -67,7 +68,7 @@ class ExportFolder:
         by the line counts of the splits before it.
         """
         text = self.spark.read.schema(f"line string, {_FOLDER_COLUMNS}").text(self.path)
-        text = text.select(*_file_columns(), "line", "_metadata.file_block_start")
+        text = text.select(*_file_identity(), "line", "_metadata.file_block_start")
         text = _chosen(text, reports, exported).withColumn("seen", F.monotonically_increasing_id())
 
         split = ["file_id", "file_block_start"]
@@ -85,7 +86,7 @@ class ExportFolder:
         """The lines of files as they land, without line numbers."""
         reader = self.spark.readStream.schema(f"line string, {_FOLDER_COLUMNS}")
         text = reader.option("maxFilesPerTrigger", files_per_batch).text(self.path)
-        return text.select(*_file_columns(), "line")
+        return text.select(*_file_identity(), "line")
 
 
 Exports = ExportFolder | ExportTable

@@ -35,6 +35,7 @@ HEADED_CSV = FileFormat(
     options={
         "header": "true",
         "escape": '"',
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },

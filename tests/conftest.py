@@ -1,8 +1,31 @@
 import pytest
 
-from tests.support import start_session
+from tests.odd_tables import write_odd_tables
+from tests.support import NO_BROADCAST, session_settings, start_session
 
 
 @pytest.fixture(scope="session")
 def spark():
     return start_session()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Send every join down the path that large tables take."""
+    with session_settings(spark, NO_BROADCAST):
+        yield
+
+
+@pytest.fixture
+def data_path(tmp_path):
+    return tmp_path / "data"
+
+
+@pytest.fixture
+def warehouse_dir(tmp_path):
+    return str(tmp_path / "warehouse")

@@ -6,20 +6,30 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DateType, DecimalType, StructType, TimestampNTZType
 
 from clickledger.schemas import INPUTS
 from clickledger.session import build_session
+from clickledger.sources.tables import Table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# JVM options that suit thousands of tiny jobs writing tiny local files.
+_SHORT_JOB_JVM = (
+    "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+    " -Djdk.lang.Process.launchMechanism=VFORK"
+)
+
 
 def start_session() -> SparkSession:
     """A local session. Its time zone has a clock change in March, which no result may notice."""
@@ -27,6 +37,7 @@ def start_session() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": _SHORT_JOB_JVM,
     }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
@@ -86,8 +97,40 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def land(data_dir: str | Path, table: str, rows: Iterable[Mapping] | pa.Table) -> None:
+    """Add one more file to an input table that is a folder."""
+    folder = Path(data_dir) / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    content = rows if isinstance(rows, pa.Table) else arrow_table(table, rows)
+    pq.write_table(content, folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
+def input_rows(data_dir: str, table: str) -> list[dict]:
+    """All rows of an input table, read without Spark."""
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+@contextmanager
+def stopped_at(table_name: str, skip: int = 0, published: bool = False) -> Iterator[None]:
+    """Expect a job to stop at a write to the named table, after ``skip`` that go through.
+
+    The write's files are complete when it stops; ``published`` says whether they are in force.
+    """
+    publish, writes = Table._publish, count()
+
+    def stopping(table: Table, *arguments: object) -> None:
+        stops = table.path.endswith(f"/{table_name}") and next(writes) == skip
+        if published or not stops:
+            publish(table, *arguments)
+        if stops:
+            raise OSError("stopped by the test")
+
+    with patch.object(Table, "_publish", stopping), pytest.raises(Exception, match="by the test"):
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["float" if isinstance(value, float) else repr(value) for value in row]
     return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
 
 
@@ -115,8 +158,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over a data folder's tables."""
     with duckdb.connect() as database:
         for name in INPUTS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return database.execute(sql).to_arrow_table()
+            path = Path(data_dir) / f"{name}.parquet"
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        return database.sql(sql).to_arrow_table()
 
 
 def _tuples(table: pa.Table) -> Iterator[tuple]:
