@@ -11,7 +11,10 @@ from clickledger.functions.labels import CHANNELS, channel, or_unknown
 from clickledger.functions.measures import ratio
 from clickledger.functions.periods import seconds_between
 from clickledger.operators.absorption import MAX_DENSE_STATES, DenseChain, pay_chances
+from clickledger.operators.grouping import one_row_per_key, sum_by
+from clickledger.operators.joins import join_lookup
 from clickledger.operators.journeys import journey_steps, journey_touches, step_counts
+from clickledger.operators.series import CAMPAIGN
 from clickledger.operators.touches import is_paid, tracking_columns
 from clickledger.sources.folders import materialize
 from clickledger.sources.inputs import Inputs
@@ -32,24 +35,28 @@ def _channel() -> Column:
     return channel(F.col("medium"))
 
 
+def _campaign() -> dict[str, Column]:
+    tracked = tracking_columns()
+    return {name: tracked[name] for name in CAMPAIGN}
+
+
 def decayed_credit(
     touches: DataFrame, user_meta: DataFrame, half_life_days: float = HALF_LIFE_DAYS
 ) -> DataFrame:
     """Each campaign's users when credit halves with a touch's age, and when the last takes all."""
-    campaign = {name: tracking_columns()[name] for name in ("engine", "campaign_id")}
     age = seconds_between(F.col("touched_at"), F.col("paid_at")).cast("double")
     weight = F.pow(0.5, F.least(age / (half_life_days * 86_400), F.lit(_MAX_HALVINGS)))
     # After the first aggregation, a user's window has one row per campaign, not per touch.
     user = Window.partitionBy("user_id")
     return (
-        journey_touches(touches.where(is_paid()), user_meta, **campaign)
+        journey_touches(touches.where(is_paid()), user_meta, **_campaign())
         .where(F.col("paid_at").isNotNull())
         .distinct()
-        .groupBy("user_id", *campaign)
+        .groupBy("user_id", *CAMPAIGN)
         .agg(F.sum(weight).alias("weight"), F.max("touched_at").alias("latest"))
         .withColumn("is_last", (F.col("latest") == F.max("latest").over(user)).cast("int"))
         .withColumns({name: ratio(name, F.sum(name).over(user)) for name in ("weight", "is_last")})
-        .groupBy(*campaign)
+        .groupBy(*CAMPAIGN)
         .agg(
             F.sum("weight").alias("decay_users"),
             F.sum("is_last").alias("last_touch_users"),
@@ -63,6 +70,36 @@ def time_decay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return decayed_credit(*_journey_tables(spark, data_dir))
 
 
+def variant_pay_rates(touches: DataFrame, user_meta: DataFrame) -> DataFrame:
+    """Each ad variant's pay rate against that of its campaign's other variants, with a z-score.
+
+    A user counts for the first variant of the campaign that they clicked, so that the groups
+    don't overlap. The engines don't show variants at random, so a high score is a lead, not proof.
+    """
+    labels = {**_campaign(), "content": F.col("content")}
+    clicks = journey_touches(touches.where(is_paid()), user_meta, **labels)
+    clicks = clicks.dropna(subset=list(labels))
+    firsts = one_row_per_key(clicks, ["user_id", "paid_at", *CAMPAIGN], ["touched_at", "content"])
+    counts = (F.count("*").alias("n_users"), F.count("paid_at").alias("n_payers"))
+    variants = materialize(firsts.groupBy(*labels).agg(*counts))
+    campaigns = sum_by(variants.drop("content"), CAMPAIGN).toDF(*CAMPAIGN, "users", "payers")
+
+    pooled, others = ratio("payers", "users"), F.col("users") - F.col("n_users")
+    noise = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n_users") + 1 / others))
+    return (
+        join_lookup(variants, campaigns, CAMPAIGN, "inner", condition=others > 0)
+        .withColumn("pay_rate", ratio("n_payers", "n_users"))
+        .withColumn("others_pay_rate", ratio(F.col("payers") - F.col("n_payers"), others))
+        .withColumn("z_score", ratio(F.col("pay_rate") - F.col("others_pay_rate"), noise))
+        .drop("users", "payers")
+    )
+
+
+def ad_variant_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the ad variants within each campaign by how many of their users go on to pay."""
+    return variant_pay_rates(*_journey_tables(spark, data_dir))
+
+
 def closing_paths(touches: DataFrame, user_meta: DataFrame, steps: int = PATH_STEPS) -> DataFrame:
     """Users and payers by the last ``steps`` channels of their journey, repeats in a row merged."""
     from_the_end = Window.partitionBy("user_id").orderBy(F.desc("touched_at"), F.desc("state"))

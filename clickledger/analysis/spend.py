@@ -1,6 +1,6 @@
 """Where the money went: by period, by level, over time and by place on the page."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -114,6 +114,44 @@ def rolling_campaign_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_weeks(Views(spark, data_dir).adgroup_facts())
 
 
+def cost_change_causes(adgroup_facts: DataFrame) -> DataFrame:
+    """Split each campaign's change in cost between consecutive active weeks into three causes.
+
+    Cost is impressions times click rate times click price. Each factor gets the part of the change
+    that its logarithm has, so the three parts add up to the change with nothing left over.
+    """
+    weeks = Window.partitionBy(*CAMPAIGN).orderBy("week")
+
+    def growth(name: str) -> Column:
+        return F.log(ratio(name, F.lag(name).over(weeks)))
+
+    change = F.col("cost_gbp") - F.lag("cost_gbp").over(weeks)
+    weight = F.coalesce(ratio(change, growth("cost_gbp")), F.col("cost_gbp").cast("double"))
+    parts = {
+        "change_gbp": change,
+        "from_impressions": weight * growth("impressions"),
+        "from_click_rate": weight * (growth("clicks") - growth("impressions")),
+        "from_click_price": weight * (growth("cost_gbp") - growth("clicks")),
+    }
+    return (
+        adgroup_facts.dropna(subset=CAMPAIGN)
+        .groupBy(*CAMPAIGN, F.trunc("day", "week").alias("week"))
+        .agg(*spend_totals())
+        .where("impressions > 0 AND clicks > 0 AND cost_gbp > 0")
+        .withColumns({**parts, "week_before": F.lag("week").over(weeks)})
+        .where(F.datediff("week", "week_before") == 7)
+        .select(*CAMPAIGN, "week", "cost_gbp", *parts)
+    )
+
+
+def weekly_cost_changes(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Explain each finished week's change in campaign cost by volume, click rate and price."""
+    this_monday = run_date - timedelta(run_date.weekday())
+    return cost_change_causes(Views(spark, data_dir).adgroup_facts(before(this_monday)))
+
+
 def unusual_days(adgroup_facts: DataFrame, last_day: date) -> DataFrame:
     """The days on which a campaign's cost lies far from the median of the three weeks before.
 

@@ -35,7 +35,7 @@ def quarantine_report_lines(
 ) -> DataFrame:
     """Sweep all exports for malformed lines and keep them by report, each with its reason."""
     sweep = Warehouse(spark, warehouse_dir).table("quarantine_sweep", QUARANTINE, *BY_LAYOUT)
-    sweep.overwrite(faulty_lines(Inputs(spark, data_dir).exports().lines()))
+    sweep.overwrite(faulty_lines(Inputs(spark, data_dir).exports().numbered_lines()))
     return sweep.read()
 
 
@@ -100,7 +100,7 @@ def check_block_totals(lines: DataFrame, section_lines: int = SECTION_LINES) ->
 
 def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find cut or damaged downloads by checking each account block against its Total line."""
-    return check_block_totals(Inputs(spark, data_dir).exports().lines(TOTALLED_REPORTS))
+    return check_block_totals(Inputs(spark, data_dir).exports().numbered_lines(TOTALLED_REPORTS))
 
 
 def _files_with_lookalikes(lines: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def _files_with_lookalikes(lines: DataFrame) -> DataFrame:
 
 
 def _content_digests(lines: DataFrame, section_lines: int) -> DataFrame:
-    """A 240-bit ``digest`` of each file, combined from the SHA-256 of its lines and their places."""
+    """A 240-bit ``digest`` of each file, from the SHA-256 of each line with its place."""
     section = F.floor(F.col("line_no") / section_lines)
     placed = running_totals(lines, ["file_id"], "line_no", section, place=F.lit(1))
     hashed = placed.select("file_id", F.sha2(F.concat_ws(":", "place", "line"), 256).alias("hash"))
@@ -145,4 +145,4 @@ def repeated_files(lines: DataFrame, section_lines: int = SECTION_LINES) -> Data
 
 def find_repeated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find exported files that repeat an earlier one, before an append counts them twice."""
-    return repeated_files(Inputs(spark, data_dir).exports().lines())
+    return repeated_files(Inputs(spark, data_dir).exports().numbered_lines())

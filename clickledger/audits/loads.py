@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.measures import total, total_amount
-from clickledger.functions.periods import Period, before
+from clickledger.functions.measures import ratio, total, total_amount
+from clickledger.functions.periods import Period, before, to_day
 from clickledger.operators.facts import SLICE, convert_currency
 from clickledger.operators.grouping import one_row_per_key, sum_side_by_side
 from clickledger.operators.joins import join_lookup
@@ -28,14 +28,14 @@ def changes_between_loads(stage: DataFrame) -> DataFrame:
     loads = stage.select(*SLICE, "loaded_at").distinct().withColumns(
         {"earlier": F.lag("loaded_at").over(history), "later": F.lead("loaded_at").over(history)}
     )
-    roles = "stack(2, 1, loaded_at, earlier, -1, later, loaded_at)"
+    roles = F.expr("stack(2, 1, loaded_at, earlier, -1, later, loaded_at)")
     compared = ["loaded_at", "previous_loaded_at"]
     change_type = (
         F.when(F.min("sign") > 0, "added").when(F.max("sign") < 0, "removed").otherwise("changed")
     )
     return (
         join_lookup(stage, loads, [*SLICE, "loaded_at"], "inner", nulls_match=True)
-        .select(*SLICE, *CELL, "clicks", "conversions", "cost", F.expr(roles).alias("sign", *compared))
+        .select(*SLICE, *CELL, "clicks", "conversions", "cost", roles.alias("sign", *compared))
         .dropna(subset=compared)
         .groupBy(*SLICE, *CELL, *compared)
         .agg(
@@ -56,6 +56,29 @@ def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes_between_loads(Inputs(spark, data_dir).read("adgroup_stage"))
 
 
+def completeness_by_age(stage: DataFrame) -> DataFrame:
+    """The share of the final clicks and conversions that earlier loads showed, by a day's age."""
+    measures = ("clicks", "conversions")
+    newest_first = Window.partitionBy(*SLICE).orderBy(F.desc("loaded_at"))
+    final = F.first(F.struct(*measures, "loaded_at")).over(newest_first)
+    shares = (
+        ratio(F.sum(name), F.sum(f"final.{name}")).alias(f"{name}_share") for name in measures
+    )
+    return (
+        stage.groupBy(*SLICE, "loaded_at")
+        .agg(*(total(name).alias(name) for name in measures))
+        .withColumn("final", final)
+        .where("loaded_at < final.loaded_at")
+        .groupBy("engine", F.datediff(to_day("loaded_at"), "day").alias("age_days"))
+        .agg(F.count("*").alias("n_loads"), *shares)
+    )
+
+
+def restatement_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how complete a day's figures are at each age, to know how long they need restating."""
+    return completeness_by_age(Inputs(spark, data_dir).read("adgroup_stage"))
+
+
 def load_gaps(stage: DataFrame, last_day: date) -> DataFrame:
     """The runs of days, from each account's first to ``last_day``, that no load has rows for."""
     days = stage.where(Period(last=last_day).has_day()).select(*SLICE).dropna().distinct()
@@ -109,7 +132,10 @@ def conversion_gaps(current_stage: DataFrame, fx_rates: DataFrame) -> DataFrame:
     monthly = (
         convert_currency(current_stage, fx_rates)
         .groupBy(F.trunc("day", "month").alias("month"), "engine", "account", "currency")
-        .agg(total_amount("cost").alias("cost_local"), total_amount("cost_gbp").alias("reported_gbp"))
+        .agg(
+            total_amount("cost").alias("cost_local"),
+            total_amount("cost_gbp").alias("reported_gbp"),
+        )
     )
     rates = one_row_per_key(fx_rates, ["currency"], ["from_currency_id", "rate"])
     return (

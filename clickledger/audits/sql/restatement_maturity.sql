@@ -1,0 +1,15 @@
+WITH loads AS (
+    SELECT engine, account, day, loaded_at, ifnull(sum(COLUMNS(['clicks', 'conversions'])), 0)
+    FROM adgroup_stage
+    GROUP BY ALL
+), restated AS (
+    SELECT *, arg_max(clicks, loaded_at) OVER slice AS final_clicks, arg_max(conversions, loaded_at) OVER slice AS final_conversions
+    FROM loads
+    WINDOW slice AS (PARTITION BY engine, account, day)
+    QUALIFY loaded_at < max(loaded_at) OVER slice
+)
+SELECT engine, (loaded_at::DATE - day)::INTEGER AS age_days, count(*) AS n_loads,
+    sum(clicks)::DOUBLE / nullif(sum(final_clicks), 0) AS clicks_share,
+    sum(conversions)::DOUBLE / nullif(sum(final_conversions), 0) AS conversions_share
+FROM restated
+GROUP BY ALL

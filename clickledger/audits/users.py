@@ -58,7 +58,9 @@ def user_issues(first_visits: DataFrame, user_meta: DataFrame, touches: DataFram
         f"{PAID_AT} AS visit_paid",
         f"{PAID_AT} < date_user_created AS paid_early",
     )
-    profiles = user_meta.selectExpr("user_id", "'profiles' AS origin", "transfer_date AS profile_paid")
+    profiles = user_meta.selectExpr(
+        "user_id", "'profiles' AS origin", "transfer_date AS profile_paid"
+    )
     touched = touches.dropna(subset="user_id").selectExpr("user_id", "'touches' AS origin")
     origins = ("visits", "profiles", "touches")
     users = union_all([visits, profiles, touched]).groupBy("user_id").agg(

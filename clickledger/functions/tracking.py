@@ -87,7 +87,8 @@ def visit_id_texts(category: Column, url: Column) -> dict[str, Column]:
 def touch_id_texts(source: Column, campaign: Column) -> dict[str, Column]:
     """The text that holds each of a touch's ids. App sources send the campaign id alone."""
     separator = F.instr(campaign, PAIR_SEPARATOR)
-    with_neighbours = F.substring(F.concat(F.lit(" "), campaign), separator, len(PAIR_SEPARATOR) + 2)
+    padded = F.concat(F.lit(" "), campaign)
+    with_neighbours = F.substring(padded, separator, len(PAIR_SEPARATOR) + 2)
     has_digits = (separator > 0) & with_neighbours.rlike("[0-9]")
     texts = {field: F.when(has_digits, digits) for field, digits in id_pair(campaign).items()}
     texts["campaign_id"] = F.when(is_app_source(source), campaign).otherwise(texts["campaign_id"])

@@ -58,7 +58,8 @@ def forecast_week(adgroup_facts: DataFrame, last_known_day: date) -> DataFrame:
         .groupBy(*CAMPAIGN)
         .agg(level.alias("level"), F.first("factors").alias("factors"))
         .withColumn("day", F.explode(F.lit(coming_days)))
-        .select(*CAMPAIGN, "day", F.greatest(F.col("level") * factor, F.lit(0)).alias("forecast_gbp"))
+        .withColumn("forecast_gbp", F.greatest(F.col("level") * factor, F.lit(0)))
+        .drop("level", "factors")
     )
 
     is_known = F.col("day") <= last_known_day

@@ -45,10 +45,10 @@ class Shape:
     half_saturation: float
 
     def response(self, engine: str) -> Column:
-        """Exposure from 0 to 1, from the engine's recent days of relative spend, newest first."""
+        """Exposure from 0 to 1, from the engine's recent days of relative spend, oldest first."""
         recent, decay = f"{engine}_recent", f"{self.carry_over}D"
         carried = F.expr(
-            f"aggregate(reverse({recent}), 0D, (carried, spend) -> carried * {decay} + spend)"
+            f"aggregate({recent}, 0D, (carried, spend) -> carried * {decay} + spend)"
             f" * (1 - {decay}) / (1 - pow({decay}, size({recent})))"
         )
         return 1 - self.half_saturation / (carried + self.half_saturation)
@@ -68,7 +68,8 @@ class EngineFit:
 
 def country_spend(geo_rows: DataFrame, fx_rates: DataFrame, geo_codes: DataFrame) -> DataFrame:
     """Spend per known country and day. A geo export covers the day before it was made."""
-    rows = convert_currency(with_country_codes(keep_active(geo_rows, "clicks"), geo_codes), fx_rates)
+    clicked = keep_active(geo_rows, "clicks")
+    rows = convert_currency(with_country_codes(clicked, geo_codes), fx_rates)
     day = F.date_sub(to_day("exported_at"), 1).alias("day")
     located = rows.dropna(subset="iso_3").groupBy(F.col("iso_3").alias("country"), day)
     return located.agg(F.sum("cost_gbp").cast("double").alias("cost")).where("cost > 0")
@@ -126,8 +127,9 @@ def _with_history(panel: DataFrame) -> DataFrame:
         {"size": _in_country(F.avg("new_users")), "age": F.percent_rank().over(days)}
     )
     for engine in MANAGED_ENGINES:
-        panel = panel.withColumn("relative", F.zeroifnull(ratio(engine, _in_country(F.avg(engine)))))
-        panel = panel.withColumn(f"{engine}_recent", F.reverse(F.collect_list("relative").over(recent)))
+        relative = F.zeroifnull(ratio(engine, _in_country(F.avg(engine))))
+        panel = panel.withColumn("relative", relative)
+        panel = panel.withColumn(f"{engine}_recent", F.collect_list("relative").over(recent))
     return panel.drop("relative")
 
 
@@ -148,7 +150,8 @@ def _fit_engines(panel: DataFrame) -> tuple[dict[str, EngineFit], Column, float]
     """
     baseline = _baseline_terms()
     candidates = list(product(MANAGED_ENGINES, SHAPES))
-    terms = [*(shape.response(engine) for engine, shape in candidates), *baseline, _relative_users()]
+    responses = [shape.response(engine) for engine, shape in candidates]
+    terms = [*responses, *baseline, _relative_users()]
     names = [f"term_{position}" for position in range(len(terms))]
     values = panel.select("country", "size", *map(Column.alias, terms, names))
     centred = values.withColumns({name: F.col(name) - _in_country(F.avg(name)) for name in names})

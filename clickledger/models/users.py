@@ -127,7 +127,8 @@ def predict_payment(
     scored = scored.select("id_user", "signed_up", "platform", "label", probability.alias("p"))
     decided = scored.where(Period(last=run_date - horizon).has_time("signed_up"))
 
-    pay_rates = training.groupBy("platform").agg(F.expr("(sum(label) + 1) / (count(*) + 2) AS rate"))
+    pay_rate = F.expr("(sum(label) + 1) / (count(*) + 2) AS rate")
+    pay_rates = training.groupBy("platform").agg(pay_rate)
     losses = join_lookup(decided, pay_rates, ["platform"], nulls_match=True).selectExpr(
         "-ln(abs(1 - label - p)) AS error",
         "-ln(abs(1 - label - coalesce(rate, 0.5D))) AS baseline_error",

@@ -26,18 +26,15 @@ class DenseChain:
     """A chain whose number of states is known to be small, solved directly."""
 
     def __init__(self, steps: DataFrame):
-        counts = steps.select("state", "next", "paid", "n").toArrow().to_pylist()
-        self.states = sorted({step["state"] for step in counts})
-        index = {state: position for position, state in enumerate(self.states)}
-        self.moves = np.zeros((len(index), len(index)))
-        self.visits, self.payments = np.zeros(len(index)), np.zeros(len(index))
-        for step in counts:
-            origin = index[step["state"]]
-            self.visits[origin] += step["n"]
-            if step["next"] is not None:
-                self.moves[origin, index[step["next"]]] += step["n"]
-            elif step["paid"]:
-                self.payments[origin] += step["n"]
+        counts = steps.select("state", "next", "paid", "n").toArrow().to_pandas()
+        origin, states = counts["state"].factorize(sort=True)
+        target, n = states.get_indexer(counts["next"]), counts["n"].to_numpy(float)
+        ends = target < 0
+        self.states = list(states)
+        self.visits = np.bincount(origin, n, len(states))
+        self.payments = np.bincount(origin, n * ends * counts["paid"].to_numpy(), len(states))
+        self.moves = np.zeros((len(states), len(states)))
+        np.add.at(self.moves, (origin[~ends], target[~ends]), n[~ends])
 
     def pay_chances(self, removed: str | None = None) -> np.ndarray:
         """The chance of a payment from each state, when entering ``removed`` loses the user."""
@@ -87,7 +84,8 @@ def _solve_on_cluster(steps: DataFrame) -> DataFrame:
         effect = F.expr("residual - coalesce(onward, 0) / exits")
         newest = {"directions": F.col("residual"), "effects": effect}
         added = {name: F.array_prepend(name, value) for name, value in newest.items()}
-        vectors = materialize(vectors.join(onward, "state", "left").withColumns(added).drop("onward"))
+        extended = vectors.join(onward, "state", "left").withColumns(added)
+        vectors = materialize(extended.drop("onward"))
 
         size = min(done, _KEPT_DIRECTIONS) + 1
         gram = gram_matrix(vectors, F.array_append("effects", F.col("residual")), size + 1, "exits")
@@ -104,7 +102,8 @@ def _advanced(vectors: DataFrame, gram: np.ndarray) -> DataFrame:
     overlap, _ = regress(gram, target=0, features=range(1, size))
 
     def mixed(name: str, shares: np.ndarray) -> Column:
-        return F.expr(" + ".join(f"{share!r}D * {name}[{i}]" for i, share in enumerate(shares.tolist())))
+        terms = (f"{share!r}D * {name}[{i}]" for i, share in enumerate(shares.tolist()))
+        return F.expr(" + ".join(terms))
 
     def renewed(name: str) -> Column:
         older = F.slice(name, 2, _KEPT_DIRECTIONS - 1)

@@ -48,7 +48,7 @@ def join_lookup(
         if _estimated_bytes(lookup) <= limit:
             return join(rows, F.broadcast(lookup), keys)
 
-    key_hash = F.xxhash64(*(F.col(k).try_cast(rows.schema[k].dataType.simpleString()) for k in keys))
+    key_hash = _key_hash(rows, keys)
     hot = _hot_keys(rows if counted_on is None else counted_on, key_hash)
     if hot is None:
         return join(rows, lookup, keys)
@@ -83,6 +83,11 @@ def _join(
     return joined.drop(*aliases.values())
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types they have in ``rows``, so that both sides agree on it."""
+    return F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
+
+
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
     """The hash of each hot key with its number of pieces: fewer than ``MAX_SHARES`` rows."""
     spark = rows.sparkSession

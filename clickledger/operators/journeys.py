@@ -30,4 +30,5 @@ def journey_steps(touches: DataFrame, user_meta: DataFrame, state: Column) -> Da
 
 def step_counts(steps: DataFrame) -> DataFrame:
     """The Markov chain of ``journey_steps``: how often each step between states was taken."""
-    return steps.groupBy("state", "next", "paid").agg(F.count("*").alias("n"))
+    is_payment = (F.col("paid") & F.isnull("next")).alias("paid")
+    return steps.groupBy("state", "next", is_payment).agg(F.count("*").alias("n"))

@@ -28,11 +28,13 @@ ADGROUP_DAY = ["day", "device", "engine", "account", "campaign", "adgroup"]
 CAMPAIGN_DEVICE = ["engine", "account", "campaign", "device"]
 
 
-def _keyed_facts(facts: DataFrame) -> DataFrame:
+def keyed_facts(facts: DataFrame) -> DataFrame:
+    """Facts with the keys of the reports."""
     return facts.withColumn("device", device_class(F.col("device")))
 
 
-def _keyed_users(attribution: DataFrame) -> DataFrame:
+def keyed_users(attribution: DataFrame) -> DataFrame:
+    """Rows of either attribution with the keys of the reports."""
     names = {f"{level}_name": level for level in ("account", "campaign", "adgroup")}
     keys = {"day": to_day(PAID_AT), "device": platform_class(F.col("creation_platform"))}
     return attribution.withColumnsRenamed(names).withColumns(keys)
@@ -44,7 +46,7 @@ def _amount(value: Column | str) -> Column:
 
 def sum_spend(adgroup_facts: DataFrame) -> DataFrame:
     """Daily traffic and cost, with weighted position (``wpos``) and impression share (``wis``)."""
-    days = _keyed_facts(adgroup_facts).groupBy(ADGROUP_DAY)
+    days = keyed_facts(adgroup_facts).groupBy(ADGROUP_DAY)
     return days.agg(
         F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"),
@@ -57,13 +59,13 @@ def sum_spend(adgroup_facts: DataFrame) -> DataFrame:
 
 def sum_quality(quality_facts: DataFrame) -> DataFrame:
     """Daily impressions of scored keywords, and their weighted quality score (``wqs``)."""
-    days = _keyed_facts(quality_facts).groupBy(ADGROUP_DAY)
+    days = keyed_facts(quality_facts).groupBy(ADGROUP_DAY)
     return days.agg(F.sum("impressions").alias("impressions_qs"), F.sum("wqs").alias("wqs"))
 
 
 def sum_top_slot(slot_facts: DataFrame) -> DataFrame:
     """Daily traffic, cost and weighted position of the ads at the top of the page."""
-    days = _keyed_facts(slot_facts.where(F.col("slot") == TOP_SLOT)).groupBy(ADGROUP_DAY)
+    days = keyed_facts(slot_facts.where(F.col("slot") == TOP_SLOT)).groupBy(ADGROUP_DAY)
     return days.agg(
         F.sum("impressions").alias("top_page_impressions"),
         F.sum("clicks").alias("top_page_clicks"),
@@ -75,12 +77,12 @@ def sum_top_slot(slot_facts: DataFrame) -> DataFrame:
 
 def count_new_users(visit_attribution: DataFrame) -> DataFrame:
     """Attributed visits (``mnu``) by the day of their payment."""
-    return _keyed_users(visit_attribution).groupBy(ADGROUP_DAY).agg(F.count("user_id").alias("mnu"))
+    return keyed_users(visit_attribution).groupBy(ADGROUP_DAY).agg(F.count("user_id").alias("mnu"))
 
 
 def sum_credited_users(touch_attribution: DataFrame) -> DataFrame:
     """Credit by the day of payment. Business flags and amounts count whole in each credited row."""
-    credited = _keyed_users(touch_attribution.where(is_credited()))
+    credited = keyed_users(touch_attribution.where(is_credited()))
     days = credited.fillna(UNKNOWN, ADGROUP_DAY).groupBy(ADGROUP_DAY)
     return days.agg(
         F.sum("first_paid_touch").alias("new_users"),
@@ -118,13 +120,13 @@ def main_summary(
 def sum_campaign_spend(adgroup_facts: DataFrame) -> DataFrame:
     """Clicks, cost and conversions per campaign and device."""
     sums = (F.sum(name).alias(name) for name in ("clicks", "cost_gbp", "conversions"))
-    return _keyed_facts(adgroup_facts).groupBy(CAMPAIGN_DEVICE).agg(*sums)
+    return keyed_facts(adgroup_facts).groupBy(CAMPAIGN_DEVICE).agg(*sums)
 
 
 def sum_campaign_value(visit_attribution: DataFrame, user_ltv: DataFrame) -> DataFrame:
     """Attributed visits per campaign and device, with revenue and costs under both models."""
     valued = join_lookup(visit_attribution, both_models(user_ltv), ["user_id"])
-    campaigns = _keyed_users(valued).groupBy(CAMPAIGN_DEVICE)
+    campaigns = keyed_users(valued).groupBy(CAMPAIGN_DEVICE)
     return campaigns.agg(
         F.count("user_id").alias("new_users"),
         F.sum("standard_ltr").alias("ltr12"),

@@ -82,7 +82,10 @@ def name_visits(
     regional = app_install_names(regions)
     regional["account_name"] = F.coalesce(regional["account_name"], looked_up["account_name"])
     return found.withColumns(
-        {name: F.when(is_app_install(), regional[name]).otherwise(looked_up[name]) for name in NAMES}
+        {
+            name: F.when(is_app_install(), regional[name]).otherwise(looked_up[name])
+            for name in NAMES
+        }
     )
 
 

@@ -51,7 +51,8 @@ def catch_up_days(table: Table, run_date: date, history_days: int) -> int:
 def _coverage_after_run(table: Table, run_date: date, days: int) -> Progress:
     start, end = _covered(table)
     run_start = run_date - timedelta(days)
-    return {"covered": [str(min(start, run_start) if run_start < end else run_start), str(run_date)]}
+    new_start = min(start, run_start) if run_start < end else run_start
+    return {"covered": [str(new_start), str(run_date)]}
 
 
 def _replace_from(table: Table, paid: Period, fresh: DataFrame, progress: Progress) -> None:

@@ -23,7 +23,7 @@ from clickledger.operators.joins import join_lookup
 from clickledger.operators.validation import faulty_lines
 from clickledger.session import run_together
 from clickledger.settings import RESTATEMENT_DAYS
-from clickledger.sources.exports import Exports
+from clickledger.sources.exports import Exports, Reports
 from clickledger.sources.formats import HEADED_CSV
 from clickledger.sources.inputs import Inputs
 from clickledger.sources.tables import Table, among
@@ -140,7 +140,9 @@ def stage_feeds(inputs: Inputs, warehouse: Warehouse, feeds: Sequence[Feed]) ->
     )
 
 
-def _unread_lines(exports: Exports, register: Table, consumed: dict[str, int]) -> DataFrame | None:
+def _unread_lines(
+    read: Callable[[Reports, Period], DataFrame], register: Table, consumed: dict[str, int]
+) -> DataFrame | None:
     """The lines of the files entered after each report's ``consumed`` version, if there are any."""
     unread = {
         report: register.read(among([report]), version)
@@ -152,16 +154,17 @@ def _unread_lines(exports: Exports, register: Table, consumed: dict[str, int]) -
     files = union_all(unread.values())
     # Bounding the export time keeps the scan away from the files that were loaded before.
     oldest = files.agg(F.min(to_day("exported_at"))).first()[0] if any(consumed.values()) else None
-    lines = exports.lines(list(unread), Period(first=oldest))
+    lines = read(list(unread), Period(first=oldest))
     return join_lookup(lines, files.select("file_id", "report"), ["file_id", "report"], "semi")
 
 
 def _quarantine(exports: Exports, warehouse: Warehouse, reports: Sequence[str]) -> None:
     register, progress = warehouse.export_files, warehouse.quarantine.published().progress
-    lines = _unread_lines(exports, register, {name: progress.get(name, 0) for name in reports})
+    consumed = {report: progress.get(report, 0) for report in reports}
+    lines = _unread_lines(exports.numbered_lines, register, consumed)
     if lines is not None:
-        consumed = dict.fromkeys(reports, register.published().version)
-        warehouse.quarantine.append(faulty_lines(lines), consumed)
+        registered = register.published().version
+        warehouse.quarantine.append(faulty_lines(lines), dict.fromkeys(reports, registered))
 
 
 def _stage(exports: Exports, warehouse: Warehouse, feeds: Sequence[Feed]) -> None:
@@ -169,7 +172,7 @@ def _stage(exports: Exports, warehouse: Warehouse, feeds: Sequence[Feed]) -> Non
     register, stage = warehouse.export_files, getattr(warehouse, feeds[0].target)
     progress, new_rows = stage.published().progress, []
     for feed in feeds:
-        lines = _unread_lines(exports, register, {feed.report: progress.get(feed.name, 0)})
+        lines = _unread_lines(exports.lines, register, {feed.report: progress.get(feed.name, 0)})
         if lines is not None:
             new_rows.append(feed.clean(lines).withColumn("staged_by", F.lit(feed.name)))
     if new_rows:

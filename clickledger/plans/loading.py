@@ -105,7 +105,7 @@ def load_adgroup_facts(
 def load_slot_facts(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge staged page-slot loads into the facts in GBP; an account's day keeps its latest load."""
+    """Merge staged slot loads into the facts in GBP; an account's day keeps its latest load."""
     warehouse = Warehouse(spark, warehouse_dir)
     store_slot_facts(Inputs(spark, data_dir), warehouse)
     return warehouse.slot_facts.read().drop("loaded_at")

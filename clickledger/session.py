@@ -17,10 +17,6 @@ DEFAULT_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -74,5 +74,6 @@ class Database:
         login = spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             login.setProperty(name, value)
-        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, login)
+        with closing(connection):
             connection.createStatement().executeUpdate(statement)

@@ -3,29 +3,33 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from clickledger.functions.periods import ALL_TIME, Period
 from clickledger.operators.joins import join_lookup
 from clickledger.schemas import REPORT_LINES
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
-_FOLDER_COLUMNS = "report string, exported_at string"
-_FOLDER_TIME_FORMAT = "yyyy-MM-dd'T'HH-mm-ss"
+# The reports to read; None stands for all.
+Reports = Collection[str] | None
 
+_PLACE = r"/report=([^/]+)/exported_at=([^/]+)/.+"
+_TIME_FORMAT = "yyyy-MM-dd'T'HH-mm-ss"
 
-def _chosen(rows: DataFrame, reports: Collection[str] | None, exported: Period) -> DataFrame:
+
+def _chosen(rows: DataFrame, reports: Reports, exported: Period) -> DataFrame:
     rows = rows.where(exported.has_time("exported_at"))
     return rows if reports is None else rows.where(F.col("report").isin(*reports))
 
 
 def _file_identity() -> list[Column]:
     """A landed file's identity. It doesn't depend on where the landing folder is mounted."""
+    place, report, time = (F.regexp_extract("_metadata.file_path", _PLACE, i) for i in range(3))
     return [
-        F.xxhash64("report", "exported_at", "_metadata.file_name").alias("file_id"),
-        F.col("report"),
-        F.to_timestamp_ntz("exported_at", F.lit(_FOLDER_TIME_FORMAT)).alias("exported_at"),
+        F.xxhash64(place).alias("file_id"),
+        report.alias("report"),
+        F.when(time != "", F.to_timestamp_ntz(time, F.lit(_TIME_FORMAT))).alias("exported_at"),
     ]
 
 
@@ -35,15 +39,17 @@ class ExportTable:
 
     rows: DataFrame
 
-    def files(self, reports: Collection[str]) -> DataFrame:
+    def files(self, reports: Reports) -> DataFrame:
         """One row per file of the reports."""
         files = self.lines(reports).groupBy("file_id", "report")
         return files.agg(F.min("exported_at").alias("exported_at"))
 
-    def lines(
-        self, reports: Collection[str] | None = None, exported: Period = ALL_TIME
-    ) -> DataFrame:
-        """The numbered lines of the reports' files that were exported in a period."""
+    def lines(self, reports: Reports = None, exported: Period = ALL_TIME) -> DataFrame:
+        """The lines of the reports' files that were exported in a period."""
+        return self.numbered_lines(reports, exported).drop("line_no")
+
+    def numbered_lines(self, reports: Reports = None, exported: Period = ALL_TIME) -> DataFrame:
+        """``lines`` with their ``line_no``."""
         return _chosen(self.rows, reports, exported)
 
 
@@ -54,23 +60,24 @@ class ExportFolder:
     spark: SparkSession
     path: str
 
-    def files(self, reports: Collection[str]) -> DataFrame:
+    def files(self, reports: Reports) -> DataFrame:
         """One row per file of the reports. No file is opened."""
-        reader = self.spark.read.format("binaryFile").schema(f"{_FILE_COLUMNS}, {_FOLDER_COLUMNS}")
-        return _chosen(reader.load(self.path).select(*_file_identity()), reports, ALL_TIME)
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return _chosen(listing.select(*_file_identity()), reports, ALL_TIME)
 
-    def lines(
-        self, reports: Collection[str] | None = None, exported: Period = ALL_TIME
-    ) -> DataFrame:
-        """The numbered lines of the reports' files that were exported in a period.
+    def lines(self, reports: Reports = None, exported: Period = ALL_TIME) -> DataFrame:
+        """The lines of the reports' files that were exported in a period. No others are opened."""
+        return _chosen(self._text(self.spark.read), reports, exported)
 
-        A large file is read in several splits. Each numbers its own lines, and is then shifted
-        by the line counts of the splits before it.
-        """
-        text = self.spark.read.schema(f"line string, {_FOLDER_COLUMNS}").text(self.path)
-        text = text.select(*_file_identity(), "line", "_metadata.file_block_start")
-        text = _chosen(text, reports, exported).withColumn("seen", F.monotonically_increasing_id())
+    def numbered_lines(self, reports: Reports = None, exported: Period = ALL_TIME) -> DataFrame:
+        """``lines`` with their ``line_no``.
 
+        A large file is read in several splits. Each numbers its own lines, and is then shifted by
+        the line counts of the splits before it. Splits depend on the cluster's size at the time,
+        so the files are read only once.
+        """
+        seen = F.monotonically_increasing_id()
+        text = materialize(self.lines(reports, exported).withColumn("seen", seen))
         split = ["file_id", "file_block_start"]
         so_far = Window.partitionBy("file_id").orderBy("file_block_start")
         shifts = (
@@ -78,15 +85,16 @@ class ExportFolder:
             .agg(F.count("*").alias("n_lines"), F.max("seen").alias("last_seen"))
             .select(*split, (F.sum("n_lines").over(so_far) - F.col("last_seen")).alias("shift"))
         )
-        numbered = join_lookup(text, shifts, split)
-        line_no = F.col("seen") + F.col("shift")
-        return numbered.withColumn("line_no", line_no).select(*REPORT_LINES.names)
-
-    def stream(self, files_per_batch: int) -> DataFrame:
-        """The lines of files as they land, without line numbers."""
-        reader = self.spark.readStream.schema(f"line string, {_FOLDER_COLUMNS}")
-        text = reader.option("maxFilesPerTrigger", files_per_batch).text(self.path)
-        return text.select(*_file_identity(), "line")
+        numbered = join_lookup(text, shifts, split).withColumn("line_no", F.expr("seen + shift"))
+        return numbered.select(*REPORT_LINES.names)
+
+    def stream(self, reader: DataStreamReader) -> DataFrame:
+        """The lines of all files, as they land."""
+        return self._text(reader)
+
+    def _text(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        text = reader.schema("line string").text(self.path, recursiveFileLookup=True)
+        return text.select(*_file_identity(), "line", "_metadata.file_block_start")
 
 
 Exports = ExportFolder | ExportTable

@@ -113,7 +113,8 @@ def read_report(lines: DataFrame, report: str) -> DataFrame:
     A data line has all its fields, and starts with a real date or with the name of an account.
     """
     names = LAYOUTS[report]
-    whole = with_fields(lines.where(F.col("report") == report)).where(F.size("fields") == len(names))
+    split = with_fields(lines.where(F.col("report") == report))
+    whole = split.where(F.size("fields") == len(names))
     if report not in DATED_REPORTS:
         is_title = F.substring_index(field(0), " ", 1).isin(*TITLE_WORDS)
         whole = whole.where(~is_title & ~field(0).isin(*ACCOUNT_HEADERS, TOTAL_LABEL))

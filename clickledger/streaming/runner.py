@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from clickledger.operators.grouping import sum_by, union_all
 from clickledger.operators.joins import join_lookup
@@ -36,7 +36,12 @@ class Streams:
     """The streams of one job. Their tables and checkpoints lie under ``live/<job>``."""
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, warehouse_dir: str | None, intake: Intake, job: str
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        warehouse_dir: str | None,
+        intake: Intake,
+        job: str,
     ):
         self._spark, self._intake = spark, intake
         self._landing = Inputs(spark, intake.landing_dir or data_dir)
@@ -46,10 +51,7 @@ class Streams:
         """The rows of an input table, file by file as they land."""
         if not self._landing.has(table):
             raise FileNotFoundError(f"{self._landing.data_dir} has no {table}.parquet to stream")
-        reader = self._spark.readStream.schema(INPUTS[table])
-        reader = reader.option("maxFilesPerTrigger", self._intake.files_per_batch)
-        # By default Spark overlooks files that were written a week before the newest it has seen.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = self._reader().schema(INPUTS[table])
         # The braces make the path a pattern, which may match a single file as well as a folder.
         return reader.parquet(f"{self._landing.data_dir}/{{{table}.parquet}}")
 
@@ -57,7 +59,7 @@ class Streams:
         """The lines of exported files as they land."""
         exports = self._landing.exports()
         if isinstance(exports, ExportFolder):
-            return exports.stream(self._intake.files_per_batch)
+            return exports.stream(self._reader())
         return self.read("report_lines")
 
     def for_each_batch(self, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
@@ -83,9 +85,14 @@ class Streams:
         self.for_each_batch(aggregate, store, "update")
         return table.read()
 
+    def _reader(self) -> DataStreamReader:
+        # By default Spark may overlook files written a week before the newest it has seen.
+        files = {"maxFilesPerTrigger": self._intake.files_per_batch, "maxFileAge": "36500d"}
+        return self._spark.readStream.options(**files)
+
     def _run(self, writer: DataStreamWriter) -> None:
         every = self._intake.every
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        writer = writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
         writer.start(checkpointLocation=self.warehouse.path("checkpoint")).awaitTermination()
 
 

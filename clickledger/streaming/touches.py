@@ -31,7 +31,8 @@ SEEN_TOUCHES = schema(user_id=LONG, touched_at=TIME, source=TEXT, campaign=TEXT,
 
 def hourly_counts(paid_touches: DataFrame) -> DataFrame:
     """Paid touches per clock hour and engine, and those without a usable campaign id."""
-    hour_start = to_day("touched_at").cast(TIME) + F.make_dt_interval(F.lit(0), F.hour("touched_at"))
+    whole_hours = F.make_dt_interval(hours=F.hour("touched_at"))
+    hour_start = to_day("touched_at").cast(TIME) + whole_hours
     untracked = F.count_if(F.isnull("campaign_id"))
     return (
         paid_touches.withColumns(tracking_columns())
@@ -69,7 +70,7 @@ def stream_hourly_touches(
 
 
 def clicks_before_payments(clicks: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each payment paired with each of its user's tracked touches within ``PAYMENT_REACH`` of it."""
+    """Each payment paired with each of its user's clicks in the ``PAYMENT_REACH`` up to it."""
     touched, paid = F.col("touched_at"), F.col("transfer_date")
     in_reach = paid.between(touched, touched + PAYMENT_REACH)
     # Copies of a payment travel as a count, which keeps a user's side of the join short.

@@ -1,4 +1,4 @@
-"""Small input tables full of ties, nulls, copies and broken text. All of it is made up for tests."""
+"""Small input tables full of ties, nulls, copies and broken text, all made up for the tests."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -12,7 +12,10 @@ from tests.support import write_inputs
 APP_ACCOUNT = "UK | Consumer | Universal App Campaigns | English"
 APP_CAMPAIGN = "UK | Consumer | iOS Universal App Campaign | English"
 ACCOUNTS = ["Shop", "Total Reach", 'Lab, "x"', "Top mCc", APP_ACCOUNT, "UNKNOWN"]
-NAMES = ["Brand", "brand ", "", "NA", "null", "\\N", 'a,"b"', "t\tb\\", "größe", "～", "😀", "UNKNOWN"]
+NAMES = [
+    *("Brand", "brand ", "", "NA", "null", "\\N", 'a,"b"', "t\tb\\"),
+    *("größe", "～", "😀", "UNKNOWN"),
+]
 BROKEN_NUMBERS = ["", " --", "n/a", "1,204", "+1", "1.", ".5", "1e3", " 1", "٣", "9" * 20]
 BROKEN_DATES = ["2018-02-30", "2018-3-7", "28/03/2018", "Unassigned", "", "2018-03-30 "]
 ID_TEXTS = [
@@ -24,12 +27,16 @@ QUERIES = [
     *("creative=1", "xcreative=2", "creative=1#top", "creative={c}", "campaignid=1campaignid=2"),
     *("utm_source=google", "UTM-source=Bing", "campaignid=", "CAMPAIGNID=1", "campaignid=0"),
 ]
-PAGES = ["https://a.example", "https://a.example/", "http://a.example/Buy//", "/buy", "", "a://b://c/d"]
+PAGES = [
+    *("https://a.example", "https://a.example/", "http://a.example/Buy//"),
+    *("/buy", "", "a://b://c/d"),
+]
 
 # The days on which some lookback starts or ends, and their neighbours.
 BORDER_DAYS = [
     date(2018, month, day) + timedelta(step)
-    for month, day in [(1, 30), (2, 15), (2, 19), (3, 1), (3, 7), (3, 14), (3, 21), (3, 24), (3, 30)]
+    for month, days in {1: [30], 2: [15, 19], 3: [1, 7, 14, 21, 24, 30]}.items()
+    for day in days
     for step in (-1, 0, 1)
 ]
 TIMES_OF_DAY = [timedelta(seconds=s) for s in (0, 0, 1e-6, 1800, 3600.000001, 9000, 86_399.999999)]
@@ -71,7 +78,7 @@ def _staged(dice: _Dice, **measures: object) -> dict:
         adgroup_id=dice.maybe(1, 2, 0, 3),
         device=dice.maybe("Computers", "MOBILE devices", "Tablets"),
         impressions=dice.maybe(dice.randint(1, 900), 100, 0),
-        loaded_at=datetime.combine(day, datetime.min.time()) + timedelta(dice.choice([1, 1.5, 7, 9])),
+        loaded_at=datetime.fromordinal(day.toordinal()) + timedelta(dice.choice([1, 1.5, 7, 9])),
         **measures,
     )
 
@@ -165,7 +172,7 @@ def _visit(dice: _Dice) -> dict:
         "attr_category_level_2": dice.maybe("Paid Search", "Paid Search", "paid search"),
         "attr_category_level_3": dice.maybe(engine, engine + dice.choice(ID_TEXTS)),
         "creation_platform": dice.maybe("Web", "iOS App", "Android App", "ios app", "MOBILE Web"),
-        "cntry_first_address": dice.maybe("GBR", "FRA", "BRA", "CAN", "SGP", "AUS", "gbr", "", None),
+        "cntry_first_address": dice.maybe(*"GBR FRA BRA CAN SGP AUS gbr".split(), "", None),
     }
 
 
@@ -219,5 +226,5 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         ],
         ad_accounts=[dict(customer_id=i, name=n, engine=e) for i, (n, e) in enumerate(accounts)],
         fx_rates=[dict(from_currency_id=i, rate=rate, currency=name) for i, rate, name in rates],
-        geo_codes=[dict(country_id=i, country_code=two, iso_3=three) for i, two, three in countries],
+        geo_codes=[dict(zip(("country_id", "country_code", "iso_3"), row)) for row in countries],
     )

@@ -67,7 +67,8 @@ def test_consecutive_runs_keep_each_boundary_payment_once(spark, data_path, ware
 
 def test_a_stopped_replay_resumes_at_its_first_unfinished_run(spark, data_path, warehouse_dir):
     tables = payers("2018-03-14 00:00", "2018-03-14 00:01", "2018-03-22")
-    data_dir = write_inputs(data_path, **tables, ad_elements=[element(loaded_at="2018-03-24 23:00")])
+    elements = [element(loaded_at="2018-03-24 23:00")]
+    data_dir = write_inputs(data_path, **tables, ad_elements=elements)
     with stopped_at("attribution_v2", skip=1):
         attribution.replay_attribution_runs(spark, data_dir, warehouse_dir=warehouse_dir)
     stored = attribution.replay_attribution_runs(spark, data_dir, warehouse_dir=warehouse_dir)

@@ -21,7 +21,8 @@ def test_blocks_are_summed_across_the_sections_of_a_file(spark):
     day = "2018-03-01"
     lines = [line(day, 100), "Month", *[line(day, 1)] * 7, line("Total", 7), line("Total", 0)]
     lines += ["Month", line(day, "n/a"), line("Total", 2), "Month", "Total,cut"]
-    blocks = exports.check_block_totals(frame(spark, "report_lines", file(1, lines)), section_lines=3)
+    rows = frame(spark, "report_lines", file(1, lines))
+    blocks = exports.check_block_totals(rows, section_lines=3)
     assert values(blocks, "header_line_no", "data_lines", "clicks", "stated_clicks", "status") == [
         (2, 7, 7, 7, "match"),
         (12, 1, 0, 2, "mismatch"),

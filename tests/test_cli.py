@@ -31,7 +31,8 @@ def test_a_run_date_or_a_needed_warehouse_is_never_assumed(command):
 
 
 @pytest.mark.parametrize(
-    "job, column", [("attribution_v1 --run-date 2020-05-05", "user_id"), ("stream_visit_attribution", "mnu")]
+    "job, column",
+    [("attribution_v1 --run-date 2020-05-05", "user_id"), ("stream_visit_attribution", "mnu")],
 )
 def test_a_job_writes_its_result(spark, tmp_path, data_path, job, column):
     data_dir = write_inputs(data_path, **payers(None, "2020-05-04"))

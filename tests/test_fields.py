@@ -29,7 +29,7 @@ EXPECTED = {
         "007": 7,
         "-2.9": -2,
         "9223372036854775807": 2**63 - 1,
-        **dict.fromkeys(["9223372036854775808", "", " --", "1,204", "+1", "1.", "1e3", " 1", "1\n"]),
+        **dict.fromkeys([str(2**63), "", " --", "1,204", "+1", "1.", "1e3", " 1", "1\n"]),
     },
     fields.read_decimal: {
         "0.0000005": Decimal("0.000001"),

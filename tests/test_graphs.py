@@ -27,12 +27,14 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 def test_the_cluster_solver_agrees_with_the_direct_one(spark):
     dice, counts = random.Random(6), Counter()
     for _ in range(300):
-        walk, paid = [f"s{dice.randrange(40)}" for _ in range(dice.randint(1, 4))], dice.random() < 0.4
+        walk = [f"s{dice.randrange(40)}" for _ in range(dice.randint(1, 4))]
+        paid = dice.random() < 0.4
         counts.update((*step, paid) for step in pairwise([*walk, None]))
     # A shared login goes back and forth ten thousand times between two states of its own.
     counts.update({("x", "y", True): 10_000, ("y", "x", True): 10_000, ("x", "s1", True): 1})
     steps = spark.createDataFrame(
-        [(*step, n) for step, n in counts.items()], "state string, next string, paid boolean, n long"
+        [(*step, n) for step, n in counts.items()],
+        "state string, next string, paid boolean, n long",
     )
     direct = dict(values(pay_chances(steps)))
     assert direct["y"] == pytest.approx(direct["s1"])

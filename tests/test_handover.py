@@ -20,7 +20,7 @@ def awkward(spark):
     dice = random.Random(1)
     texts = [None, "", " ", "NA", "null", "\\N", '""', "\r", "\r\n", "#", "x" * 40_000]
     texts += ["".join(dice.choices(',"\\\t\r\n a😀', k=dice.randint(1, 6))) for _ in range(300)]
-    numbers = dict(day="2018-03-11", id=2**63 - 1, amount=-0.000001, at="2018-03-11 02:30:00.000001")
+    numbers = dict(day="2018-03-11", id=2**63 - 1, amount=-1e-6, at="2018-03-11 02:30:00.000001")
     return frame(spark, MIXED, [dict(numbers, first=text, last=text) for text in texts] + [{}])
 
 
@@ -41,7 +41,8 @@ def test_a_new_export_replaces_the_last(spark, data_path, warehouse_dir):
 
 
 def test_an_input_may_be_csv_but_must_have_the_declared_columns(spark, tmp_path):
-    (tmp_path / "geo_codes.csv").write_bytes(b"country_id,country_code,iso_3\r\n7,NA,NAM\r\n8,,\r\n")
+    codes = b"country_id,country_code,iso_3\r\n7,NA,NAM\r\n8,,\r\n"
+    (tmp_path / "geo_codes.csv").write_bytes(codes)
     (tmp_path / "fx_rates.csv").write_text("rate,from_currency_id,currency\n1,3,USD\n")
     inputs = Inputs(spark, str(tmp_path))
     assert values(inputs.read("geo_codes")) == [(7, "NA", "NAM"), (8, None, None)]
@@ -78,7 +79,9 @@ def test_a_database_load_that_fails_adds_nothing(spark):
 
 def test_rows_that_a_retried_task_sent_twice_never_reach_the_table(spark, monkeypatch):
     database, insert = Database.embedded(), Database._insert
-    monkeypatch.setattr(Database, "_insert", lambda to, rows, name: insert(to, rows.union(rows), name))
+    monkeypatch.setattr(
+        Database, "_insert", lambda self, rows, table: insert(self, rows.union(rows), table)
+    )
     with pytest.raises(RuntimeError, match="6 rows of 3"):
         database.append(spark.range(3), "staging")
     assert database.read(spark, "staging", "id").isEmpty()

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from clickledger.functions.periods import Period
 from clickledger.plans import ingest
 from clickledger.plans.feeds import Feeds, cleaned_report
 from clickledger.plans.loading import load_adgroup_facts, load_geo_facts
@@ -17,7 +18,7 @@ ACCOUNTS = [("Shop", "google"), ("Top MCC", "google"), (APP_ACCOUNT, "google"),
 
 ADGROUP_FILE = [
     '"ADGROUP_PERFORMANCE (Mar 30, 2018)"',
-    "Day,Account,Campaign,Ad group,Campaign ID,Ad group ID,Device,Impr,Clicks,Pos,Conv,Cost,Currency",
+    "Day,Account,Campaign,Ad group,Campaign ID,Ad group ID,Device,Impr,Clicks,Pos,Conv,Cost,Curr",
     '2018-03-30,Shop,"Brand, ""exact""", NA,102,1004,Computers,100,7,1.5,2.00,12500000,USD',
     "2018-03-29,Shop,Brand,Group,102,1004,Computers,50,3,1.5,n/a,1000000,USD",
     "2018-03-30,Shop,Brand,Group,102,1004,Computers,0,0,0.0,0.00,0,USD",
@@ -63,6 +64,20 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, data_dir,
     assert found == [(name, *line) for name, file in files.items() for line in enumerate(file, 1)]
 
 
+def test_files_of_other_reports_or_days_are_never_opened(spark, data_dir, export):
+    export("google_ads", ["wanted"])
+    export("bing_ads", ["not really compressed"], name="a.csv.gz")
+    export("google_ads", ["not really compressed"], "2018-03-30T13-05-00", "a.csv.gz")
+    lines = Inputs(spark, data_dir).exports().lines(["google_ads"], Period(date(2018, 3, 31)))
+    assert values(lines, "line_no", "line") == [(1, "wanted")]
+
+
+def test_a_landing_folder_without_exports_stages_nothing(spark, data_dir, data_path):
+    (data_path / "exports").mkdir()
+    (data_path / "exports" / "notes.txt").write_text("Not an export.")
+    assert ingest.ingest_geo(spark, data_dir).isEmpty()
+
+
 def test_a_google_export_is_staged_reported_and_quarantined(spark, data_dir, warehouse_dir, export):
     export("google_adgroup", ADGROUP_FILE)
     staged = values(ingest.ingest_google_adgroups(spark, data_dir, warehouse_dir=warehouse_dir))
@@ -70,7 +85,8 @@ def test_a_google_export_is_staged_reported_and_quarantined(spark, data_dir, war
         (date(2018, 3, 30), "Shop", 'Brand, "exact"', " NA", 102, 1004, "Computers", 100, 7)
         + (Decimal("1.5"), 2, Decimal("12.5"), "USD", "google", datetime(2018, 3, 31, 13, 5))
     ]
-    warehouse, feed = Warehouse(spark, warehouse_dir), Feeds(Inputs(spark, data_dir)).google_week()[0]
+    warehouse = Warehouse(spark, warehouse_dir)
+    feed = Feeds(Inputs(spark, data_dir)).google_adgroups(days=1)
     assert values(cleaned_report(warehouse, feed).read()) == staged
     assert values(warehouse.adgroup_stage.read(), "impression_share") == [(None,)]
     faults = values(warehouse.quarantine.read(), "line_no", "reason")
@@ -81,7 +97,8 @@ def test_a_google_export_is_staged_reported_and_quarantined(spark, data_dir, war
 
 def test_only_new_files_are_loaded_even_if_they_are_late(spark, data_dir, warehouse_dir, export):
     def staged_clicks():
-        return values(ingest.ingest_google_week(spark, data_dir, warehouse_dir=warehouse_dir), "clicks")
+        staged = ingest.ingest_google_week(spark, data_dir, warehouse_dir=warehouse_dir)
+        return values(staged, "clicks")
 
     export("google_adgroup", ADGROUP_FILE)
     assert staged_clicks() == [(3,), (7,)]
@@ -120,7 +137,8 @@ def test_keywords_and_slots_are_weighted_by_impressions(spark, data_dir, export)
     keyword = "2018-03-24,Shop,Brand,Group,pay,1,2,Computers,{},{}"
     export("google_keyword", [keyword.format(100, 7), keyword.format(9, " --")])
     export("google_keyword", [keyword.format(50, 4)], name="b.csv")
-    assert values(ingest.ingest_keyword_quality(spark, data_dir), "impressions", "wqs") == [(150, 900)]
+    scores = ingest.ingest_keyword_quality(spark, data_dir)
+    assert values(scores, "impressions", "wqs") == [(150, 900)]
 
     slot = "2018-03-30,Shop,Brand,Group,1,2,Computers,{},1,{},0,0,GBP,{}"
     places = [(100, 1.5, "Search: Top"), (50, 2, "Partners: Top"), (1, 4, "top"), (1, 5, "")]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickledger.operators.joins import join_lookup
 from clickledger.schemas import INT, LONG, schema
-from tests.support import frame, session_settings, values
+from tests.support import assert_same_rows, frame, session_settings
 
 ROWS = schema(key=LONG, n=LONG)
 LOOKUP = schema(key=INT, found=LONG)
@@ -33,13 +33,13 @@ def test_every_path_gives_the_plain_join(spark, how, nulls_match, limit):
     ]
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         differs = F.col("found") != F.col("n")
-        joined = values(join_lookup(*sides, ["key"], how, nulls_match=nulls_match, condition=differs))
-    assert sorted(joined, key=repr) == sorted(nested_loops(rows, lookup, how, nulls_match), key=repr)
+        joined = join_lookup(*sides, ["key"], how, nulls_match=nulls_match, condition=differs)
+        assert_same_rows(joined.collect(), nested_loops(rows, lookup, how, nulls_match))
 
 
 @pytest.mark.parametrize("hot_rows", ["id", "0L"], ids=["different rows", "exact copies"])
 def test_a_hot_key_is_spread_over_the_tasks(spark, no_broadcast, hot_rows):
-    rows = spark.range(0, 30_000, 1, 60).selectExpr("IF(id % 2 = 0, 0, id) AS key", f"{hot_rows} AS n")
+    rows = spark.range(0, 30_000, 1, 60).selectExpr("id % 2 * id AS key", f"{hot_rows} AS n")
     lookup = spark.range(30_000).selectExpr("id AS key", "-id AS found")
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = join_lookup(rows, lookup, ["key"], "inner")

@@ -20,9 +20,9 @@ def rates(*dollar_rates):
 def test_only_dollars_are_converted(spark):
     billed = [dict(cost=10.000001, currency=name) for name in ("USD", "usd", "EUR", None)]
 
-    def costs(*dollar_rates):
-        tables = frame(spark, "adgroup_stage", billed), frame(spark, "fx_rates", rates(*dollar_rates))
-        return [row.cost_gbp for row in convert_currency(*tables).collect()]
+    def costs(*quotes):
+        stage, fx = frame(spark, "adgroup_stage", billed), frame(spark, "fx_rates", rates(*quotes))
+        return [row.cost_gbp for row in convert_currency(stage, fx).collect()]
 
     unchanged = [Decimal("10.000001")] * 3
     assert costs(0.5) == [Decimal("5.000001"), *unchanged]

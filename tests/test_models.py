@@ -22,7 +22,9 @@ from tests.support import (
 
 
 def adgroups(spark, rows):
-    identified = [{"engine": "bing", "campaign_id": 1, "adgroup_id": i, **r} for i, r in enumerate(rows)]
+    identified = [
+        {"engine": "bing", "campaign_id": 1, "adgroup_id": i, **row} for i, row in enumerate(rows)
+    ]
     return frame(spark, ADGROUP_FACTS, identified)
 
 
@@ -53,7 +55,8 @@ def test_budgets_match_a_search_for_equal_marginal_returns(spark):
 
 
 def spread_within(points, labels):
-    return sum(((points[labels == k] - points[labels == k].mean(0)) ** 2).sum() for k in set(labels))
+    members = (points[labels == label] for label in set(labels))
+    return sum(((group - group.mean(0)) ** 2).sum() for group in members)
 
 
 def test_segments_are_tighter_than_quarters_of_any_rate(spark, warehouse_dir):
@@ -111,7 +114,8 @@ def test_payment_scores_beat_each_platforms_pay_rate(spark, warehouse_dir):
     data_dir = sample_dir("sf0.01")
     scores = users.predict_payment(spark, data_dir, warehouse_dir=warehouse_dir).toPandas()
     sql = f"""
-        SELECT id_user, min(date_user_created) AS at, ifnull(min(creation_platform), '') AS platform,
+        SELECT id_user, min(date_user_created) AS at,
+            ifnull(min(creation_platform), '') AS platform,
             ifnull(min({PAID_AT}) <= min(date_user_created) + INTERVAL 10 DAY, false)::INT AS label
         FROM first_visits GROUP BY ALL
     """
@@ -144,7 +148,8 @@ def test_revenue_predictions_beat_each_profile_types_mean(spark, warehouse_dir):
     assert len(scored) == len(scores) == len(wanted) and np.isfinite(scored.predicted_ltr).all()
 
     error, baseline_error = (
-        (scored.ltr - guess).abs().mean() for guess in (scored.predicted_ltr, scored.business.map(means))
+        (scored.ltr - guess).abs().mean()
+        for guess in (scored.predicted_ltr, scored.business.map(means))
     )
     assert error < baseline_error
     assert recorded_errors(spark, warehouse_dir)[-2:] == pytest.approx((error, baseline_error))
@@ -168,6 +173,7 @@ def test_scores_dont_depend_on_the_outcomes_of_scored_users(spark, odd_dir, data
 def test_the_media_mix_model_recovers_a_known_effect(spark):
     """In this made-up market Google's spend causes users, while Bing's only follows the trend."""
     dice, days, rows, caused = np.random.default_rng(8), np.arange(150), [], 0
+    calendar = [date(2018, 1, 1) + timedelta(day) for day in range(150)]
     for country, size in enumerate([3000, 1000, 300, 100, 30]):
         google = size * np.repeat(dice.choice([0, 0.5, 1, 3], 30), 5) * dice.uniform(0.7, 1.3, 150)
         bing = size * (1 + days / 50) * np.repeat(dice.choice([0, 1, 2], 30), 5)
@@ -176,8 +182,8 @@ def test_the_media_mix_model_recovers_a_known_effect(spark):
         new_users = dice.poisson(size * (1 + days / 300 + 0.2 * (days % 7 == 5)) + effect)
         caused += effect.sum()
         rows += [
-            dict(country=str(country), day=date(2018, 1, 1) + timedelta(d), new_users=n, google=g, bing=b)
-            for d, (n, g, b) in enumerate(zip(new_users, google, bing))
+            dict(country=str(country), day=day, new_users=n, google=g, bing=b)
+            for day, n, g, b in zip(calendar, new_users, google, bing)
         ]
     columns = schema(country=TEXT, day=DATE, new_users=LONG, google=DOUBLE, bing=DOUBLE)
     found = media_mix.incremental_users(frame(spark, columns, rows)).toPandas()

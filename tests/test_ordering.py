@@ -17,7 +17,7 @@ from tests.support import frame, values
 @pytest.fixture
 def amounts(spark):
     dice = random.Random(3)
-    sizes = [0, 0, -1, 0.000001, 10**11] + [dice.randint(-(10**7), 10**7) / 10**4 for _ in range(200)]
+    sizes = [0, 0, -1, 1e-6, 10**11] + [dice.randint(-(10**7), 10**7) / 10**4 for _ in range(200)]
     rows = [dict(key=dice.choice(["a", "b", None]), size=dice.choice(sizes)) for _ in range(900)]
     return frame(spark, schema(key=TEXT, size=AMOUNT), rows)
 
@@ -45,8 +45,8 @@ def test_neighbours(spark):
     dice = random.Random(4)
     times = [datetime(2018, 3, 11) + timedelta(minutes=20 * step) for step in range(40)]
     rows = [
-        dict(user=dice.choice([1, dice.randrange(90)]), at=dice.choice(times), to=dice.choice("abc"))
-        for _ in range(600)
+        dict(user=dice.choice([1, user]), at=dice.choice(times), to=dice.choice("abc"))
+        for user in dice.choices(range(90), k=600)
     ]
     events = frame(spark, schema(user=LONG, at=TIME, to=TEXT), rows).distinct()
     journey = Window.partitionBy("user").orderBy("at", "to")

@@ -29,5 +29,5 @@ def test_the_two_lookbacks_differ_only_on_their_boundary_day(spark):
 
 
 def test_a_clock_change_in_the_session_time_zone_doesnt_shorten_a_day(spark):
-    rows = frame(spark, schema(a=TIME, b=TIME), [{"a": "2018-03-10 02:30", "b": "2018-03-11 02:30"}])
+    rows = frame(spark, schema(a=TIME, b=TIME), [dict(a="2018-03-10 02:30", b="2018-03-11 02:30")])
     assert rows.select(periods.seconds_between(F.col("a"), F.col("b"))).first()[0] == 86_400

@@ -44,7 +44,8 @@ def test_the_lookback_and_the_needed_columns_reach_the_scans(spark, odd_dir):
 
 
 def test_the_last_steps_of_a_journey_are_chosen_before_the_shuffle(spark, odd_dir):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(jobs()["journey_paths"](spark, odd_dir)))
+    plan = plan_of(jobs()["journey_paths"](spark, odd_dir))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
 def test_stored_facts_are_pruned_by_day_and_summed_with_one_shuffle_each(

@@ -57,7 +57,9 @@ def test_a_later_run_catches_up_refreshes_values_and_keeps_older_days(
     tables = payers("2018-01-20", "2018-02-20", "2018-03-05", "2018-03-25")
     for run_date, amount in ((date(2018, 3, 1), 10), (date(2018, 3, 31), 20)):
         write_inputs(data_path, **tables, user_ltv=[value(user, amount) for user in range(4)])
-        report = reports.summary_v2(spark, data_path, warehouse_dir=warehouse_dir, run_date=run_date)
+        report = reports.summary_v2(
+            spark, data_path, warehouse_dir=warehouse_dir, run_date=run_date
+        )
     assert [ltv for _, ltv in values(report, "day", "ltv_12m")] == [10, 20, 20, 20]
 
 
@@ -71,7 +73,8 @@ def test_a_failed_value_report_leaves_the_last_one_readable(spark, data_path, wa
     )
     reports.campaign_ltv(spark, data_dir, warehouse_dir=warehouse_dir)
     with stopped_at("campaign_ltv"):
-        reports.campaign_ltv(spark, data_dir, warehouse_dir=warehouse_dir, run_date=date(2019, 1, 1))
+        later = date(2019, 1, 1)
+        reports.campaign_ltv(spark, data_dir, warehouse_dir=warehouse_dir, run_date=later)
     report = Warehouse(spark, warehouse_dir).campaign_ltv.read()
     assert values(report, "campaign", "cost_gbp", "new_users", "ltr12", "ltrres12") == [
         ("C", 3, 1, 100, 80),

@@ -92,7 +92,10 @@ def test_a_repeated_touch_counts_once_across_batches(run, published):
     job, night = touches.stream_hourly_touches, "2018-03-11 02:59:59"
     with stopped_at("seen", published=published):
         run(job, touches=[touch(None, touched_at=night)] * 2)
-    later = [touch(None, touched_at=night, even_weights=0.5), touch(1, touched_at=night, campaign="x")]
+    later = [
+        touch(None, touched_at=night, even_weights=0.5),
+        touch(1, touched_at=night, campaign="x"),
+    ]
     (counts,) = run(job, touches=later).collect()
     assert (str(counts.hour_start), *counts[1:]) == ("2018-03-11 02:00:00", "google", 2, 1)
 
