@@ -1,6 +1,6 @@
 """Reading landed files as streams, and running streams so that they resume where they stopped."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from clickledger.operators.grouping import sum_by, union_all
 from clickledger.operators.joins import join_lookup
 from clickledger.schemas import INPUTS
+from clickledger.session import session_settings
 from clickledger.sources.exports import ExportFolder
 from clickledger.sources.folders import materialize
 from clickledger.sources.inputs import Inputs
@@ -18,6 +19,9 @@ from clickledger.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# Every partition of state writes a file per batch, however few groups it holds.
+SMALL_STATE_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -62,9 +66,9 @@ class Streams:
             return exports.stream(self._reader())
         return self.read("report_lines")
 
-    def for_each_batch(self, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
+    def for_each_batch(self, rows: DataFrame, handle: BatchHandler) -> None:
         """Run a stream into a function. After a stop, the last batch may be handled again."""
-        self._run(rows.writeStream.outputMode(mode).foreachBatch(handle))
+        self._run(rows.writeStream.foreachBatch(handle))
 
     def append_to_log(self, rows: DataFrame, name: str) -> DataFrame:
         """Run a stream into Spark's exactly-once file sink, and return all that the sink holds."""
@@ -73,7 +77,7 @@ class Streams:
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def upsert(self, aggregate: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
-        """Run a streaming aggregation into a table, replacing the rows that each batch changes."""
+        """Run an aggregation with few groups into a table, replacing the rows that change."""
 
         def store(changed: DataFrame, _: int) -> None:
             changed = materialize(changed)
@@ -82,7 +86,8 @@ class Streams:
             kept = join_lookup(stored, changed.select(*keys), keys, "anti", nulls_match=True)
             table.replace(partitions, kept.unionByName(changed))
 
-        self.for_each_batch(aggregate, store, "update")
+        writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
+        self._run(writer, {"spark.sql.shuffle.partitions": str(SMALL_STATE_PARTITIONS)})
         return table.read()
 
     def _reader(self) -> DataStreamReader:
@@ -90,10 +95,12 @@ class Streams:
         files = {"maxFilesPerTrigger": self._intake.files_per_batch, "maxFileAge": "36500d"}
         return self._spark.readStream.options(**files)
 
-    def _run(self, writer: DataStreamWriter) -> None:
+    def _run(self, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
         every = self._intake.every
         writer = writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        writer.start(checkpointLocation=self.warehouse.path("checkpoint")).awaitTermination()
+        with session_settings(self._spark, settings or {}):
+            query = writer.start(checkpointLocation=self.warehouse.path("checkpoint"))
+        query.awaitTermination()
 
 
 def _awaits(table: Table, batch_id: int) -> bool:

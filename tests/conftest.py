@@ -1,7 +1,8 @@
 import pytest
 
+from clickledger.session import session_settings
 from tests.odd_tables import write_odd_tables
-from tests.support import NO_BROADCAST, session_settings, start_session
+from tests.support import NO_BROADCAST, start_session
 
 
 @pytest.fixture(scope="session")

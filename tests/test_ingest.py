@@ -9,9 +9,10 @@ from clickledger.functions.periods import Period
 from clickledger.plans import ingest
 from clickledger.plans.feeds import Feeds, cleaned_report
 from clickledger.plans.loading import load_adgroup_facts, load_geo_facts
+from clickledger.session import session_settings
 from clickledger.sources.inputs import Inputs
 from clickledger.sources.warehouse import Warehouse
-from tests.support import session_settings, stopped_at, values, write_inputs
+from tests.support import stopped_at, values, write_inputs
 
 APP_ACCOUNT = "EU Universal App Campaign"
 ACCOUNTS = [("Shop", "google"), ("Top MCC", "google"), (APP_ACCOUNT, "google"), ("Shop", "bing")]

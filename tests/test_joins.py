@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from clickledger.operators.joins import join_lookup
 from clickledger.schemas import INT, LONG, schema
-from tests.support import assert_same_rows, frame, session_settings
+from clickledger.session import session_settings
+from tests.support import assert_same_rows, frame
 
 ROWS = schema(key=LONG, n=LONG)
 LOOKUP = schema(key=INT, found=LONG)

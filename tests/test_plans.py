@@ -9,8 +9,9 @@ from clickledger.catalog import jobs
 from clickledger.functions.periods import Period
 from clickledger.operators.summaries import main_summary
 from clickledger.plans import reports
+from clickledger.session import session_settings
 from clickledger.sources.warehouse import Warehouse
-from tests.support import session_settings, write_inputs
+from tests.support import write_inputs
 from tests.users import payers
 
 
