@@ -16,6 +16,7 @@ DEFAULT_CONFIG = {
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
 }

@@ -20,6 +20,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The highest of the names that match a glob pattern, if any does."""
+        matches = self._files.globStatus(self._to_path(self._path, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._to_path(self._path, name))

@@ -12,6 +12,7 @@ visible together, which is what makes reruns safe. A table has one writer at a t
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -26,6 +27,8 @@ from clickledger.schemas import conform_schema, no_rows
 from clickledger.sources.folders import Folder
 from clickledger.sources.formats import PARQUET, FileFormat
 
+log = logging.getLogger(__name__)
+
 Progress = Mapping[str, Any]
 PartitionTest = Callable[[str], bool]
 
@@ -77,8 +80,8 @@ class Table:
     def published(self) -> Publication:
         """The table's current state."""
         index = self._index()
-        names = [name for name in index.names() if name.endswith(".json")]
-        return Publication(**json.loads(index.read_text(names[-1]))) if names else Publication()
+        latest = index.last_name("*.json")
+        return Publication(**json.loads(index.read_text(latest))) if latest else Publication()
 
     def folders(self, partitions: PartitionTest | None = None, after_version: int = 0) -> list[str]:
         """Paths of the folders in force, optionally only of some partitions or later writes."""
@@ -162,3 +165,4 @@ class Table:
     def _publish(self, before: Publication, folders: list[str], progress: Progress | None) -> None:
         after = Publication(before.version + 1, folders, {**before.progress, **(progress or {})})
         self._index().create_text(f"{after.version:09d}.json", json.dumps(asdict(after), indent=1))
+        log.info("Published version %d of %s: %d folders", after.version, self.path, len(folders))

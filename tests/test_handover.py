@@ -61,14 +61,14 @@ def test_load_file_tells_null_from_empty_and_escapes_separators(spark):
 
 
 def test_database_loads_append_by_column_name_without_loss(spark, awkward):
-    database = Database.embedded()
+    database = Database.embedded(spark)
     database.append(awkward, "staging")
     database.append(awkward.select(*reversed(awkward.columns)), "staging")
     assert_same_rows(database.read(spark, "staging", "day").collect(), awkward.collect() * 2)
 
 
 def test_a_database_load_that_fails_adds_nothing(spark):
-    database = Database.embedded()
+    database = Database.embedded(spark)
     ids = spark.range(100)
     database.append(ids.where("id = 99"), "staging")
     database._execute(spark, 'CREATE UNIQUE INDEX ids ON staging ("id")')
@@ -78,7 +78,7 @@ def test_a_database_load_that_fails_adds_nothing(spark):
 
 
 def test_rows_that_a_retried_task_sent_twice_never_reach_the_table(spark, monkeypatch):
-    database, insert = Database.embedded(), Database._insert
+    database, insert = Database.embedded(spark), Database._insert
     monkeypatch.setattr(
         Database, "_insert", lambda self, rows, table: insert(self, rows.union(rows), table)
     )
