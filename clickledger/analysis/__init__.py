@@ -1,5 +1,5 @@
 """Questions asked of the facts, the attributions and the journeys.
 
-Each has a function over DataFrames, which also runs on a warehouse's stored tables, and a job of
-``(spark, data_dir)`` that derives those tables from the inputs.
+Each has a function over DataFrames, and a job of ``(spark, data_dir)`` that supplies them: from the
+published tables if it is given a ``warehouse_dir``, otherwise straight from the inputs.
 """

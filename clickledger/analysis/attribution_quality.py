@@ -40,10 +40,15 @@ def naming_outcomes(visit_attribution: DataFrame) -> DataFrame:
 
 
 def attribution_coverage(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Track how many paying users first-visit attribution can name, and why the others fail."""
-    return naming_outcomes(Views(spark, data_dir).visit_attribution(before(run_date)))
+    views = Views(spark, data_dir, warehouse_dir)
+    return naming_outcomes(views.visit_attribution(before(run_date)))
 
 
 def engine_agreement(visit_attribution: DataFrame, touch_attribution: DataFrame) -> DataFrame:
@@ -68,10 +73,14 @@ def engine_agreement(visit_attribution: DataFrame, touch_attribution: DataFrame)
 
 
 def attribution_agreement(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Compare first-visit and touch attribution user by user."""
-    views, paid = Views(spark, data_dir), before(run_date)
+    views, paid = Views(spark, data_dir, warehouse_dir), before(run_date)
     return engine_agreement(views.visit_attribution(paid), views.touch_attribution(paid))
 
 
@@ -91,7 +100,12 @@ def credit_by_model(touch_attribution: DataFrame) -> DataFrame:
 
 
 def attribution_model_comparison(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Compare each campaign's credit under the three stored weight models."""
-    return credit_by_model(Views(spark, data_dir).touch_attribution(before(run_date)))
+    views = Views(spark, data_dir, warehouse_dir)
+    return credit_by_model(views.touch_attribution(before(run_date)))

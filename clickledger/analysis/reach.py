@@ -1,10 +1,13 @@
 """How many different users paid touches reached, estimated with HyperLogLog sketches."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from clickledger.functions.periods import to_day
+from clickledger.functions.periods import Period, to_day
+from clickledger.operators.facts import replace_window
 from clickledger.operators.series import CAMPAIGN
 from clickledger.operators.touches import tracked_touches
 from clickledger.schemas import DATE, LONG, TEXT, schema
@@ -54,9 +57,18 @@ def rolling_reach(audiences: DataFrame, periods: tuple[int, ...] = REACH_DAYS) -
 
 
 def approx_rolling_reach(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    first_day: date | None = None,
 ) -> DataFrame:
-    """Store small daily audience summaries per engine, and combine them into rolling reach."""
+    """Store small daily audience summaries per engine, and combine them into rolling reach.
+
+    With ``first_day``, only touches from then on are read, and earlier summaries are kept.
+    """
     table = Warehouse(spark, warehouse_dir).table("daily_audiences", DAILY_AUDIENCES)
-    table.overwrite(daily_audiences(Inputs(spark, data_dir).read("touches")))
+    days = Period(first=first_day)
+    touches = Inputs(spark, data_dir).read("touches").where(days.has_time("touched_at"))
+    table.overwrite(replace_window(table.read(), daily_audiences(touches), days.has_day()))
     return rolling_reach(table.read())

@@ -9,10 +9,10 @@ from clickledger.operators.joins import join_lookup
 from clickledger.operators.names import NAMES
 from clickledger.operators.series import ADGROUP
 from clickledger.operators.visits import is_app_install, tracked_visits
+from clickledger.plans.views import Views
 from clickledger.schemas import PAID_AT
 from clickledger.settings import MANAGED_ENGINES
 from clickledger.sources.folders import materialize
-from clickledger.sources.inputs import Inputs
 
 
 def name_versions(elements: DataFrame) -> DataFrame:
@@ -36,9 +36,11 @@ def name_versions(elements: DataFrame) -> DataFrame:
     )
 
 
-def element_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def element_name_history(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Turn the lookup loads into a history of each ad group's names."""
-    return name_versions(Inputs(spark, data_dir).read("ad_elements"))
+    return name_versions(Views(spark, data_dir, warehouse_dir).loads("ad_elements"))
 
 
 def names_when_paid(first_visits: DataFrame, versions: DataFrame) -> DataFrame:
@@ -61,10 +63,12 @@ def names_when_paid(first_visits: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def names_at_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+def names_at_payment(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give each paid-search user the names that their ad group had when they paid."""
-    inputs = Inputs(spark, data_dir)
-    return names_when_paid(inputs.read("first_visits"), name_versions(inputs.read("ad_elements")))
+    views = Views(spark, data_dir, warehouse_dir)
+    return names_when_paid(views.read("first_visits"), name_versions(views.loads("ad_elements")))
 
 
 def lineages(elements: DataFrame) -> DataFrame:
@@ -93,6 +97,8 @@ def lineages(elements: DataFrame) -> DataFrame:
     return join_lookup(campaigns.drop("seen"), sizes, lineage, "inner")
 
 
-def campaign_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_lineage(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Trace campaigns through renames and rebuilds, so that their history can be shown as one."""
-    return lineages(Inputs(spark, data_dir).read("ad_elements"))
+    return lineages(Views(spark, data_dir, warehouse_dir).loads("ad_elements"))

@@ -65,10 +65,14 @@ def match_by_id(adgroup_facts: DataFrame, touch_attribution: DataFrame) -> DataF
 
 
 def summary_by_id(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Match daily spend to credited users by ids, so that a rename doesn't separate them."""
-    views, paid = Views(spark, data_dir), lookback(run_date, SUMMARY_DAYS)
+    views, paid = Views(spark, data_dir, warehouse_dir), lookback(run_date, SUMMARY_DAYS)
     return match_by_id(views.adgroup_facts(paid.onwards()), views.touch_attribution(paid))
 
 
@@ -84,10 +88,14 @@ def campaign_rates(main_summary: DataFrame) -> DataFrame:
 
 
 def campaign_scorecard(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Turn the main report's sums into each campaign's click rate, costs, position and quality."""
-    return campaign_rates(Views(spark, data_dir).main_summary(run_date))
+    return campaign_rates(Views(spark, data_dir, warehouse_dir).main_summary(run_date))
 
 
 def uncredited_adgroups(adgroup_facts: DataFrame, touch_attribution: DataFrame) -> DataFrame:
@@ -110,10 +118,14 @@ def uncredited_adgroups(adgroup_facts: DataFrame, touch_attribution: DataFrame)
 
 
 def wasted_spend(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """List the ad groups that cost money in the last 45 days and were credited with no user."""
-    views, days = Views(spark, data_dir), lookback(run_date, VALUE_REPORT_DAYS)
+    views, days = Views(spark, data_dir, warehouse_dir), lookback(run_date, VALUE_REPORT_DAYS)
     return uncredited_adgroups(views.adgroup_facts(days), views.touch_attribution(days))
 
 
@@ -137,10 +149,14 @@ def cost_by_country(geo_facts: DataFrame, touch_attribution: DataFrame) -> DataF
 
 
 def country_acquisition_cost(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Set monthly Google spend per country against the users credited to Google from there."""
-    views = Views(spark, data_dir)
+    views = Views(spark, data_dir, warehouse_dir)
     return cost_by_country(views.geo_facts(), views.touch_attribution(before(run_date)))
 
 
@@ -158,8 +174,12 @@ def weighted_payback(adgroup_facts: DataFrame, touch_attribution: DataFrame) ->
 
 
 def campaign_payback(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Set 45 days of campaign cost against lifetime value, valuing no shared user twice."""
-    views, days = Views(spark, data_dir), lookback(run_date, VALUE_REPORT_DAYS)
+    views, days = Views(spark, data_dir, warehouse_dir), lookback(run_date, VALUE_REPORT_DAYS)
     return weighted_payback(views.adgroup_facts(days), views.touch_attribution(days))

@@ -53,10 +53,14 @@ def spend_by_period(
 
 
 def account_period_spend(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Show each account's spend for yesterday, the last 7 and 14 days and the last six months."""
-    views, periods = Views(spark, data_dir), report_periods(run_date)
+    views, periods = Views(spark, data_dir, warehouse_dir), report_periods(run_date)
     facts = views.adgroup_facts(Period(first=min(days.first for days in periods.values())))
     return spend_by_period(facts, views.read("ad_accounts"), periods)
 
@@ -87,9 +91,11 @@ def roll_up_levels(adgroup_facts: DataFrame) -> DataFrame:
     )
 
 
-def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_rollup(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give monthly spend from the grand total down to ad groups, with shares and ranks."""
-    return roll_up_levels(Views(spark, data_dir).adgroup_facts())
+    return roll_up_levels(Views(spark, data_dir, warehouse_dir).adgroup_facts())
 
 
 def rolling_weeks(adgroup_facts: DataFrame) -> DataFrame:
@@ -109,9 +115,11 @@ def rolling_weeks(adgroup_facts: DataFrame) -> DataFrame:
     )
 
 
-def rolling_campaign_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_campaign_kpis(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Follow each campaign's seven-day cost and conversions, and the change from week to week."""
-    return rolling_weeks(Views(spark, data_dir).adgroup_facts())
+    return rolling_weeks(Views(spark, data_dir, warehouse_dir).adgroup_facts())
 
 
 def cost_change_causes(adgroup_facts: DataFrame) -> DataFrame:
@@ -145,11 +153,16 @@ def cost_change_causes(adgroup_facts: DataFrame) -> DataFrame:
 
 
 def weekly_cost_changes(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Explain each finished week's change in campaign cost by volume, click rate and price."""
     this_monday = run_date - timedelta(run_date.weekday())
-    return cost_change_causes(Views(spark, data_dir).adgroup_facts(before(this_monday)))
+    views = Views(spark, data_dir, warehouse_dir)
+    return cost_change_causes(views.adgroup_facts(before(this_monday)))
 
 
 def unusual_days(adgroup_facts: DataFrame, last_day: date) -> DataFrame:
@@ -179,11 +192,15 @@ def unusual_days(adgroup_facts: DataFrame, last_day: date) -> DataFrame:
 
 
 def spend_anomalies(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Flag the days on which a campaign's spend jumps or collapses."""
     days = before(run_date)
-    return unusual_days(Views(spark, data_dir).adgroup_facts(days), days.last)
+    return unusual_days(Views(spark, data_dir, warehouse_dir).adgroup_facts(days), days.last)
 
 
 def compare_slots(slot_facts: DataFrame) -> DataFrame:
@@ -211,9 +228,11 @@ def compare_slots(slot_facts: DataFrame) -> DataFrame:
     )
 
 
-def top_slot_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_slot_lift(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show what the top of the page gains and costs against other places, per campaign."""
-    return compare_slots(Views(spark, data_dir).slot_facts())
+    return compare_slots(Views(spark, data_dir, warehouse_dir).slot_facts())
 
 
 def click_price_quantiles(adgroup_facts: DataFrame) -> DataFrame:
@@ -226,6 +245,8 @@ def click_price_quantiles(adgroup_facts: DataFrame) -> DataFrame:
     )
 
 
-def approx_cpc_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cpc_quantiles(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Estimate the spread of click prices per account and month, as a guide for bid limits."""
-    return click_price_quantiles(Views(spark, data_dir).adgroup_facts())
+    return click_price_quantiles(Views(spark, data_dir, warehouse_dir).adgroup_facts())

@@ -13,7 +13,6 @@ from clickledger.operators.joins import join_lookup
 from clickledger.plans.views import Views
 from clickledger.schemas import AMOUNT_SUM
 from clickledger.settings import DEFAULT_RUN_DATE
-from clickledger.sources.inputs import Inputs
 
 CELL = ("campaign_id", "adgroup_id", "device")
 
@@ -51,9 +50,11 @@ def changes_between_loads(stage: DataFrame) -> DataFrame:
     )
 
 
-def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def restatement_changes(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show what each reload of ad-group spend added, removed or corrected."""
-    return changes_between_loads(Inputs(spark, data_dir).read("adgroup_stage"))
+    return changes_between_loads(Views(spark, data_dir, warehouse_dir).loads("adgroup_stage"))
 
 
 def completeness_by_age(stage: DataFrame) -> DataFrame:
@@ -74,9 +75,11 @@ def completeness_by_age(stage: DataFrame) -> DataFrame:
     )
 
 
-def restatement_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+def restatement_maturity(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show how complete a day's figures are at each age, to know how long they need restating."""
-    return completeness_by_age(Inputs(spark, data_dir).read("adgroup_stage"))
+    return completeness_by_age(Views(spark, data_dir, warehouse_dir).loads("adgroup_stage"))
 
 
 def load_gaps(stage: DataFrame, last_day: date) -> DataFrame:
@@ -93,10 +96,15 @@ def load_gaps(stage: DataFrame, last_day: date) -> DataFrame:
 
 
 def missing_load_days(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """List the days for which an account's spend was never loaded, to fetch them again."""
-    return load_gaps(Inputs(spark, data_dir).read("adgroup_stage"), before(run_date).last)
+    views = Views(spark, data_dir, warehouse_dir)
+    return load_gaps(views.loads("adgroup_stage"), before(run_date).last)
 
 
 def slot_discrepancies(
@@ -121,9 +129,11 @@ def slot_discrepancies(
     return join_lookup(findings, shared, SLICE, "semi", counted_on=adgroups)
 
 
-def reconcile_slot_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_slot_spend(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Find the ad-group days on which the slot feed and the ad-group feed disagree about cost."""
-    views = Views(spark, data_dir)
+    views = Views(spark, data_dir, warehouse_dir)
     return slot_discrepancies(views.adgroup_facts(), views.slot_facts())
 
 
@@ -145,7 +155,9 @@ def conversion_gaps(current_stage: DataFrame, fx_rates: DataFrame) -> DataFrame:
     )
 
 
-def spend_all_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_all_currencies(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show how far reported spend, which converts only USD, is from spend converted in full."""
-    views = Views(spark, data_dir)
+    views = Views(spark, data_dir, warehouse_dir)
     return conversion_gaps(views.current_rows("adgroup_stage"), views.read("fx_rates"))

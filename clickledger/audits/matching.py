@@ -44,10 +44,14 @@ def match_outcomes(adgroup_facts: DataFrame, visit_attribution: DataFrame) -> Da
 
 
 def unreported_users(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Show how many attributed users the first-visit summary leaves out, and why."""
-    views, days = Views(spark, data_dir), before(run_date)
+    views, days = Views(spark, data_dir, warehouse_dir), before(run_date)
     return match_outcomes(views.adgroup_facts(days), views.visit_attribution(days))
 
 
@@ -67,10 +71,12 @@ def spend_without_names(adgroup_facts: DataFrame, elements: DataFrame) -> DataFr
     return named.where(F.isnull("account_name")).select(*spend.columns)
 
 
-def unlisted_adgroups(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlisted_adgroups(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """List the ad groups that spend but are missing from the lookup, so their users go unnamed."""
-    views = Views(spark, data_dir)
-    return spend_without_names(views.adgroup_facts(), views.read("ad_elements"))
+    views = Views(spark, data_dir, warehouse_dir)
+    return spend_without_names(views.adgroup_facts(), views.loads("ad_elements"))
 
 
 def tracked_click_shares(adgroup_facts: DataFrame, touches: DataFrame) -> DataFrame:
@@ -90,9 +96,13 @@ def tracked_click_shares(adgroup_facts: DataFrame, touches: DataFrame) -> DataFr
 
 
 def click_tracking_gaps(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Set billed clicks against tracked touches, to notice campaigns whose tracking has broken."""
-    views, days = Views(spark, data_dir), lookback(run_date, SUMMARY_DAYS)
+    views, days = Views(spark, data_dir, warehouse_dir), lookback(run_date, SUMMARY_DAYS)
     touches = views.read("touches").where(days.has_time("touched_at"))
     return tracked_click_shares(views.adgroup_facts(days), touches)

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from clickledger.catalog import jobs
 from clickledger.session import build_session
 
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _ARGUMENT_TYPES = {
     bool: {"action": "store_true"},
     int: {"type": int},
-    float: {"type": float},
-    date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
-    Sequence[date]: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "nargs": "+"},
+    date: _DAY,
+    date | None: _DAY,
+    Sequence[date]: {**_DAY, "nargs": "+"},
 }
 
 # A scheduled run must say which day it is for, whatever default the function has.

@@ -81,6 +81,7 @@ def forecast_campaign_spend(
     spark: SparkSession,
     data_dir: str,
     *,
+    warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     held_out_days: int = WEEK,
 ) -> DataFrame:
@@ -89,5 +90,5 @@ def forecast_campaign_spend(
     With no days held out, this is the week that starts on the run date.
     """
     days = before(run_date)
-    facts = Views(spark, data_dir).adgroup_facts(days)
+    facts = Views(spark, data_dir, warehouse_dir).adgroup_facts(days)
     return forecast_week(facts, days.last - timedelta(held_out_days))

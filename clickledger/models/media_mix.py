@@ -218,10 +218,14 @@ def incremental_users(panel: DataFrame) -> DataFrame:
 
 
 def media_mix_model(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Estimate how many new users each engine's spend causes in each country."""
-    views = Views(spark, data_dir)
+    views = Views(spark, data_dir, warehouse_dir)
     geo_rows, facts = views.report_rows("google_geo"), views.adgroup_facts(before(run_date))
     geo_spend = country_spend(geo_rows, views.read("fx_rates"), views.read("geo_codes"))
     return incremental_users(country_days(facts, geo_spend, views.read("user_meta")))

@@ -42,10 +42,14 @@ def click_elasticities(adgroup_facts: DataFrame, min_days: int = MIN_CURVE_DAYS)
 
 
 def spend_response_curves(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Fit how each campaign's daily clicks respond to spend, to see where more buys little."""
-    return click_elasticities(Views(spark, data_dir).adgroup_facts(before(run_date)))
+    return click_elasticities(Views(spark, data_dir, warehouse_dir).adgroup_facts(before(run_date)))
 
 
 def smoothed_rates(adgroup_facts: DataFrame) -> DataFrame:
@@ -71,9 +75,11 @@ def smoothed_rates(adgroup_facts: DataFrame) -> DataFrame:
     return with_priors.withColumn("smoothed_rate", F.coalesce(blended, "prior_rate"))
 
 
-def smooth_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def smooth_conversion_rates(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Estimate dependable conversion rates for ad groups that have few clicks."""
-    return smoothed_rates(Views(spark, data_dir).adgroup_facts())
+    return smoothed_rates(Views(spark, data_dir, warehouse_dir).adgroup_facts())
 
 
 def best_budgets(
@@ -126,7 +132,12 @@ def best_budgets(
 
 
 def allocate_budget(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Move each engine's budget of the last 45 days to the ad groups where it converts best."""
-    return best_budgets(Views(spark, data_dir).adgroup_facts(lookback(run_date, VALUE_REPORT_DAYS)))
+    views = Views(spark, data_dir, warehouse_dir)
+    return best_budgets(views.adgroup_facts(lookback(run_date, VALUE_REPORT_DAYS)))

@@ -63,7 +63,7 @@ def adgroup_segments(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Cluster ad groups by click rate, click price and conversion rate, and store the centres."""
-    segmented = segment_adgroups(Views(spark, data_dir).adgroup_facts())
+    segmented = segment_adgroups(Views(spark, data_dir, warehouse_dir).adgroup_facts())
     centres = segmented.groupBy("segment").agg(
         F.count("*").alias("n_adgroups"), *(F.avg(name).alias(name) for name in RATES)
     )

@@ -20,7 +20,7 @@ from clickledger.operators.visits import (
     retry_names,
     tracked_visits,
 )
-from clickledger.plans.loading import all_loads
+from clickledger.plans.coverage import coverage_after_run
 from clickledger.plans.views import Views
 from clickledger.schemas import PAID_AT
 from clickledger.settings import ATTRIBUTION_DAYS, DEFAULT_RUN_DATE, NAME_REPAIR_SINCE, SUMMARY_DAYS
@@ -31,30 +31,6 @@ from clickledger.sources.warehouse import Warehouse
 WEEKLY_RUN_DATES = tuple(DEFAULT_RUN_DATE - timedelta(weeks=back) for back in (2, 1, 0))
 
 
-def _covered(table: Table) -> tuple[date, date]:
-    """The two days strictly between which runs have attributed all payments without a gap."""
-    bounds = table.published().progress.get("covered")
-    return tuple(map(date.fromisoformat, bounds)) if bounds else (date.max, date.min)
-
-
-def catch_up_days(table: Table, run_date: date, history_days: int) -> int:
-    """The lookback after which the table covers ``history_days`` for a report.
-
-    That is the usual short one, unless the table is new or runs have been missed.
-    """
-    start, end = _covered(table)
-    if start > run_date - timedelta(history_days):
-        return history_days
-    return max(ATTRIBUTION_DAYS, (run_date - end).days + 1)
-
-
-def _coverage_after_run(table: Table, run_date: date, days: int) -> Progress:
-    start, end = _covered(table)
-    run_start = run_date - timedelta(days)
-    new_start = min(start, run_start) if run_start < end else run_start
-    return {"covered": [str(new_start), str(run_date)]}
-
-
 def _replace_from(table: Table, paid: Period, fresh: DataFrame, progress: Progress) -> None:
     """Deleting by the bound that selected the rows keeps the boundary day whole and single."""
     first_day = table.read(among([paid.first]))
@@ -73,7 +49,7 @@ def store_visit_attribution(
     """Replace the stored first-visit attribution from the lookback's first day on."""
     paid = lookback(run_date, days)
     fresh = attribute_visits(inputs.read("first_visits"), elements, paid, strict)
-    _replace_from(table, paid, fresh, _coverage_after_run(table, run_date, days))
+    _replace_from(table, paid, fresh, coverage_after_run(table, run_date, days))
 
 
 def store_touch_attribution(
@@ -91,7 +67,7 @@ def store_touch_attribution(
     """
     paid = timed_lookback(run_date, days)
     fresh = attribute_touches(views.read("touches"), views.payers(paid), elements, strict)
-    progress = {**_coverage_after_run(table, run_date, days), "replayed": list(replayed)}
+    progress = {**coverage_after_run(table, run_date, days), "replayed": list(replayed)}
     _replace_from(table, paid, fresh.withColumn("run_date", F.lit(run_date)), progress)
 
 
@@ -123,7 +99,7 @@ def attribution_v1(
 ) -> DataFrame:
     """Attribute the users who recently made a first payment to the ad of their first visit."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    elements = all_loads(inputs, warehouse, "ad_elements")
+    elements = warehouse.all_loads(inputs, "ad_elements")
     store_visit_attribution(inputs, warehouse.attribution_v1, elements, run_date, days, strict)
     return warehouse.attribution_v1.read()
 
@@ -139,7 +115,7 @@ def attribution_v2(
 ) -> DataFrame:
     """Attribute the users who recently made a first payment to their weighted paid touches."""
     views, warehouse = Views(spark, data_dir), Warehouse(spark, warehouse_dir)
-    elements = all_loads(views, warehouse, "ad_elements")
+    elements = warehouse.all_loads(views, "ad_elements")
     store_touch_attribution(views, warehouse.attribution_v2, elements, run_date, days, strict)
     return warehouse.attribution_v2.read().drop("run_date")
 
@@ -157,7 +133,7 @@ def replay_attribution_runs(
     ``run_date`` tells which run wrote a row. A stopped replay resumes at its first unfinished run.
     """
     views, warehouse = Views(spark, data_dir), Warehouse(spark, warehouse_dir)
-    table, elements = warehouse.attribution_v2, all_loads(views, warehouse, "ad_elements")
+    table, elements = warehouse.attribution_v2, warehouse.all_loads(views, "ad_elements")
     planned = sorted({str(run_date) for run_date in run_dates})
     finished = table.published().progress.get("replayed", [])
     first_open = len(finished) if finished == planned[: len(finished)] else 0
@@ -177,7 +153,7 @@ def backfill_names(
     Returns every stored row, with ``outcome`` saying what this repair did to it.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    elements = all_loads(Inputs(spark, data_dir), warehouse, "ad_elements")
+    elements = warehouse.all_loads(Inputs(spark, data_dir), "ad_elements")
     unrepaired = warehouse.attribution_v1.read()
     repair_names(warehouse.attribution_v1, elements, paid_since)
     return retry_names(unrepaired, elements, paid_since)

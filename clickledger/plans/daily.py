@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.functions.periods import Period
 from clickledger.plans import loading, reports
-from clickledger.plans.attribution import catch_up_days, repair_names, store_visit_attribution
+from clickledger.plans.attribution import repair_names, store_visit_attribution
+from clickledger.plans.coverage import catch_up_days
 from clickledger.plans.feeds import Feed, Feeds, stage_feeds
 from clickledger.plans.reports import recent_days
 from clickledger.plans.views import Views
@@ -75,11 +76,12 @@ def daily_run(
         lambda: loading.store_quality_facts(views, warehouse),
         lambda: loading.store_geo_facts(views, warehouse),
     )
+    visit_days = catch_up_days(warehouse.summary_v1, run_date, ATTRIBUTION_DAYS)
     value_days = recent_days(run_date, VALUE_REPORT_DAYS)
     run_together(
         spark,
         lambda: reports.publish_main_summary(warehouse, recent_days(run_date, SUMMARY_DAYS)),
-        lambda: reports.publish_visit_summary(warehouse, recent_days(run_date, ATTRIBUTION_DAYS)),
+        lambda: reports.publish_visit_summary(warehouse, run_date, visit_days),
         lambda: reports.publish_value_report(warehouse, views.read("user_ltv"), value_days),
     )
     return warehouse.summary_v2.read()

@@ -25,15 +25,6 @@ from clickledger.sources.tables import Table, among, since
 from clickledger.sources.warehouse import Warehouse
 
 
-def all_loads(inputs: Inputs, warehouse: Warehouse, name: str) -> DataFrame:
-    """The loads of a staging table: those in the data folder and those the ingest jobs added."""
-    table = getattr(warehouse, name)
-    if not table.folders():
-        return inputs.read(name)
-    ingested = table.read().drop("staged_by")
-    return inputs.read(name).unionByName(ingested) if inputs.has(name) else ingested
-
-
 def _unconsumed(table: Table, loads: DataFrame, day: Column) -> dict[str, str]:
     """A receipt for each day whose staged rows aren't those that the table last consumed.
 
@@ -58,19 +49,19 @@ def merge_loads(facts: Table, loads: DataFrame) -> None:
 
 def store_adgroup_facts(inputs: Inputs, warehouse: Warehouse) -> None:
     """Bring the stored ad-group facts up to date with staging."""
-    loads = all_loads(inputs, warehouse, "adgroup_stage")
+    loads = warehouse.all_loads(inputs, "adgroup_stage")
     merge_loads(warehouse.adgroup_facts, to_adgroup_facts(loads, inputs.read("fx_rates")))
 
 
 def store_slot_facts(inputs: Inputs, warehouse: Warehouse) -> None:
     """Bring the stored slot facts up to date with staging."""
-    loads = all_loads(inputs, warehouse, "slot_stage")
+    loads = warehouse.all_loads(inputs, "slot_stage")
     merge_loads(warehouse.slot_facts, to_slot_facts(loads, inputs.read("fx_rates")))
 
 
 def store_quality_facts(inputs: Inputs, warehouse: Warehouse) -> None:
     """Bring the stored quality facts up to date with staging."""
-    merge_loads(warehouse.quality_facts, all_loads(inputs, warehouse, "quality_stage"))
+    merge_loads(warehouse.quality_facts, warehouse.all_loads(inputs, "quality_stage"))
 
 
 def store_geo_facts(inputs: Inputs, warehouse: Warehouse) -> None:
@@ -89,7 +80,7 @@ def store_geo_facts(inputs: Inputs, warehouse: Warehouse) -> None:
 
 def store_elements(inputs: Inputs, warehouse: Warehouse) -> None:
     """Rewrite the stored name lookup as the distinct rows of itself and of all appended loads."""
-    rows = union_all([warehouse.elements.read(), all_loads(inputs, warehouse, "ad_elements")])
+    rows = union_all([warehouse.elements.read(), warehouse.all_loads(inputs, "ad_elements")])
     warehouse.elements.overwrite(distinct_elements(rows))
 
 
@@ -145,7 +136,7 @@ def replace_trailing_window(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(f"{stage}_by_window", schemas.INPUTS[stage], "day")
-    loads = all_loads(Inputs(spark, data_dir), warehouse, stage)
+    loads = warehouse.all_loads(Inputs(spark, data_dir), stage)
     receipts = _unconsumed(table, loads, to_day("loaded_at"))
     if receipts:
         first_load_day = date.fromisoformat(min(receipts))

@@ -7,17 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from clickledger.functions.periods import before, lookback
 from clickledger.operators import summaries
 from clickledger.plans.attribution import (
-    catch_up_days,
     refresh_values,
     store_touch_attribution,
     store_visit_attribution,
 )
-from clickledger.plans.loading import (
-    all_loads,
-    store_adgroup_facts,
-    store_quality_facts,
-    store_slot_facts,
-)
+from clickledger.plans.coverage import catch_up_days, coverage_after_run
+from clickledger.plans.loading import store_adgroup_facts, store_quality_facts, store_slot_facts
 from clickledger.plans.views import Views
 from clickledger.session import run_together
 from clickledger.settings import ATTRIBUTION_DAYS, DEFAULT_RUN_DATE, SUMMARY_DAYS, VALUE_REPORT_DAYS
@@ -41,10 +36,12 @@ def update_touch_attribution(
         refresh_values(table, views.read("user_ltv"), run_date)
 
 
-def publish_visit_summary(warehouse: Warehouse, days: PartitionTest) -> None:
-    """Recompute days of the first-visit summary from the stored facts and attribution."""
-    facts, users = warehouse.adgroup_facts.read(days), warehouse.attribution_v1.read(days)
-    warehouse.summary_v1.replace(days, summaries.visit_summary(facts, users))
+def publish_visit_summary(warehouse: Warehouse, run_date: date, days: int) -> None:
+    """Recompute a lookback of the first-visit summary from the stored facts and attribution."""
+    table, recent = warehouse.summary_v1, recent_days(run_date, days)
+    facts, users = warehouse.adgroup_facts.read(recent), warehouse.attribution_v1.read(recent)
+    report = summaries.visit_summary(facts, users)
+    table.replace(recent, report, coverage_after_run(table, run_date, days))
 
 
 def publish_main_summary(warehouse: Warehouse, days: PartitionTest) -> None:
@@ -74,13 +71,13 @@ def summary_v1(
 ) -> DataFrame:
     """Load spend, attribute first visits and publish daily spend and new users per ad group."""
     views, warehouse = Views(spark, data_dir), Warehouse(spark, warehouse_dir)
-    elements = all_loads(views, warehouse, "ad_elements")
+    elements = warehouse.all_loads(views, "ad_elements")
     run_together(
         spark,
         lambda: store_adgroup_facts(views, warehouse),
         lambda: store_visit_attribution(views, warehouse.attribution_v1, elements, run_date, days),
     )
-    publish_visit_summary(warehouse, recent_days(run_date, days))
+    publish_visit_summary(warehouse, run_date, days)
     return warehouse.summary_v1.read()
 
 
@@ -93,7 +90,7 @@ def summary_v2(
 ) -> DataFrame:
     """Load all facts, attribute touches and publish the last 60 days of the main daily report."""
     views, warehouse = Views(spark, data_dir), Warehouse(spark, warehouse_dir)
-    elements = all_loads(views, warehouse, "ad_elements")
+    elements = warehouse.all_loads(views, "ad_elements")
     run_together(
         spark,
         lambda: update_touch_attribution(views, warehouse, elements, run_date),
@@ -115,7 +112,7 @@ def campaign_ltv(
 ) -> DataFrame:
     """Publish recent campaign cost beside its new users' revenue and costs under two models."""
     views, warehouse = Views(spark, data_dir), Warehouse(spark, warehouse_dir)
-    table, elements = warehouse.attribution_v1, all_loads(views, warehouse, "ad_elements")
+    table, elements = warehouse.attribution_v1, warehouse.all_loads(views, "ad_elements")
     missing = catch_up_days(table, run_date, days)
     run_together(
         spark,
@@ -133,32 +130,46 @@ def preview_summary(
     return Views(spark, data_dir).main_summary(run_date)
 
 
-def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_spend(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Sum all spend per day, device and named ad group, with weighted position and share."""
-    return summaries.sum_spend(Views(spark, data_dir).adgroup_facts())
+    return summaries.sum_spend(Views(spark, data_dir, warehouse_dir).adgroup_facts())
 
 
-def daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_quality(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Sum scored impressions and weighted quality score per day, device and named ad group."""
-    return summaries.sum_quality(Views(spark, data_dir).quality_facts())
+    return summaries.sum_quality(Views(spark, data_dir, warehouse_dir).quality_facts())
 
 
-def daily_top_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_top_slot(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Sum top-of-page traffic and cost per day, device and named ad group."""
-    return summaries.sum_top_slot(Views(spark, data_dir).slot_facts())
+    return summaries.sum_top_slot(Views(spark, data_dir, warehouse_dir).slot_facts())
 
 
 def daily_new_users(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Count new paying users by their first visit per day, device and named ad group."""
-    attribution = Views(spark, data_dir).visit_attribution(before(run_date))
+    attribution = Views(spark, data_dir, warehouse_dir).visit_attribution(before(run_date))
     return summaries.count_new_users(attribution)
 
 
 def daily_credited_users(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Sum credited new users and their lifetime value per day, device and named ad group."""
-    attribution = Views(spark, data_dir).touch_attribution(before(run_date))
+    attribution = Views(spark, data_dir, warehouse_dir).touch_attribution(before(run_date))
     return summaries.sum_credited_users(attribution)

@@ -1,8 +1,8 @@
-"""The warehouse's tables as plans over the inputs, for questions that needn't store anything."""
+"""Facts, attributions and the main report, for the jobs that only ask questions of them."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.functions.periods import ALL_TIME, Period, lookback
 from clickledger.operators.cleaning import admitted_rows, clean_geo
@@ -11,31 +11,54 @@ from clickledger.operators.summaries import main_summary
 from clickledger.operators.touches import attribute_touches, paying_users
 from clickledger.operators.values import STANDARD_MODEL, model_values
 from clickledger.operators.visits import attribute_visits
+from clickledger.schemas import PAID_AT
 from clickledger.settings import SUMMARY_DAYS
 from clickledger.sources.inputs import Inputs
+from clickledger.sources.tables import between
+from clickledger.sources.warehouse import Warehouse
 
 
 class Views(Inputs):
-    """The input tables, and the facts and attributions that follow from them."""
+    """The input tables, and the tables that follow from them.
+
+    What has been published in ``warehouse_dir`` is read from there, for the days that it holds.
+    Everything else is derived from the inputs.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None):
+        super().__init__(spark, data_dir)
+        self._warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else None
+
+    def loads(self, stage: str) -> DataFrame:
+        """Every load of a staging table or of the name lookup."""
+        return self._warehouse.all_loads(self, stage) if self._warehouse else self.read(stage)
 
     def current_rows(self, stage: str, days: Period = ALL_TIME) -> DataFrame:
         """The rows of a staging table that no later load has restated."""
-        return latest_loads(self.read(stage).where(days.has_day()))
+        return latest_loads(self.loads(stage).where(days.has_day()))
 
     def adgroup_facts(self, days: Period = ALL_TIME) -> DataFrame:
         """Current ad-group spend in GBP."""
+        if self._is_stored("adgroup_facts"):
+            return self._stored("adgroup_facts", days)
         return to_adgroup_facts(self.current_rows("adgroup_stage", days), self.read("fx_rates"))
 
     def slot_facts(self, days: Period = ALL_TIME) -> DataFrame:
         """Current spend by page slot in GBP."""
+        if self._is_stored("slot_facts"):
+            return self._stored("slot_facts", days)
         return to_slot_facts(self.current_rows("slot_stage", days), self.read("fx_rates"))
 
     def quality_facts(self, days: Period = ALL_TIME) -> DataFrame:
         """Current weighted quality scores."""
+        if self._is_stored("quality_facts"):
+            return self._stored("quality_facts", days)
         return self.current_rows("quality_stage", days)
 
     def geo_facts(self) -> DataFrame:
-        """Spend by country in GBP, from all geo exports."""
+        """Spend by country in GBP."""
+        if self._is_stored("geo_facts"):
+            return self._stored("geo_facts", ALL_TIME)
         codes = self.read("geo_codes")
         stage = clean_geo(self.exports().lines(["google_geo"]), self.read("ad_accounts"), codes)
         return to_geo_facts(stage, self.read("fx_rates"), codes)
@@ -51,19 +74,32 @@ class Views(Inputs):
 
     def visit_attribution(self, paid: Period) -> DataFrame:
         """First-visit attribution of the users who first paid in a period."""
-        return attribute_visits(self.read("first_visits"), self.read("ad_elements"), paid)
+        if self._is_stored("attribution_v1"):
+            return self._stored("attribution_v1", paid).where(paid.has_time(PAID_AT))
+        return attribute_visits(self.read("first_visits"), self.loads("ad_elements"), paid)
 
     def touch_attribution(self, paid: Period) -> DataFrame:
         """Touch attribution of the users who first paid in a period."""
-        return attribute_touches(self.read("touches"), self.payers(paid), self.read("ad_elements"))
+        if self._is_stored("attribution_v2"):
+            return self._stored("attribution_v2", paid).where(paid.has_time(PAID_AT))
+        return attribute_touches(self.read("touches"), self.payers(paid), self.loads("ad_elements"))
 
     def main_summary(self, run_date: date) -> DataFrame:
         """The days of the main report that a run on this date publishes."""
         paid = lookback(run_date, SUMMARY_DAYS)
         days = paid.onwards()
+        if self._is_stored("summary_v2"):
+            return self._stored("summary_v2", days)
         return main_summary(
             self.adgroup_facts(days),
             self.touch_attribution(paid),
             self.quality_facts(days),
             self.slot_facts(days),
         )
+
+    def _is_stored(self, table: str) -> bool:
+        return bool(self._warehouse and getattr(self._warehouse, table).published().version)
+
+    def _stored(self, table: str, days: Period) -> DataFrame:
+        wanted = between(days.first or date.min, days.last or date.max)
+        return getattr(self._warehouse, table).read(wanted)

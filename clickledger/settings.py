@@ -2,6 +2,7 @@
 
 from datetime import date
 
+# For calls from Python that name no run date. The command line always asks for one.
 DEFAULT_RUN_DATE = date(2018, 3, 31)
 
 # Lookbacks, in days before the run date.

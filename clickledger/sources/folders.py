@@ -14,9 +14,13 @@ class Folder:
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is a folder at the path."""
+        return self._files.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """The names directly inside, sorted; none if the folder doesn't exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 

@@ -38,9 +38,14 @@ def among(values: Collection) -> PartitionTest:
     return {str(value) for value in values}.__contains__
 
 
+def between(first: date, last: date) -> PartitionTest:
+    """Choose the partitions of two days and of all those between them."""
+    return lambda value: first.isoformat() <= value <= last.isoformat()
+
+
 def since(day: date) -> PartitionTest:
-    """Choose the partitions of this day and all later ones."""
-    return lambda value: value >= day.isoformat()
+    """Choose the partitions of a day and of all later ones."""
+    return between(day, date.max)
 
 
 @dataclass(frozen=True)

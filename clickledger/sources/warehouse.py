@@ -2,12 +2,13 @@
 
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickledger import schemas
 from clickledger.schemas import DATE, INT, LONG, PAID_AT, TEXT, TIME, extended, schema
 from clickledger.sources.folders import scratch_folder
+from clickledger.sources.inputs import Inputs
 from clickledger.sources.layouts import LAYOUTS
 from clickledger.sources.tables import Table
 
@@ -62,6 +63,14 @@ class Warehouse:
         self.summary_v2 = table("summary_v2", schemas.MAIN_SUMMARY, "day")
         self.campaign_ltv = table("campaign_ltv", schemas.VALUE_REPORT)
 
+    def all_loads(self, inputs: Inputs, stage: str) -> DataFrame:
+        """The loads of a staging table: those in the data folder and those that were ingested."""
+        table = getattr(self, stage)
+        if not table.folders():
+            return inputs.read(stage)
+        ingested = table.read().drop("staged_by")
+        return inputs.read(stage).unionByName(ingested) if inputs.has(stage) else ingested
+
     def path(self, name: str) -> str:
         """A place inside the warehouse."""
         return f"{self.root}/{name}"

@@ -12,7 +12,7 @@ from clickledger.operators.joins import join_lookup
 from clickledger.schemas import INPUTS
 from clickledger.session import session_settings
 from clickledger.sources.exports import ExportFolder
-from clickledger.sources.folders import materialize
+from clickledger.sources.folders import Folder, materialize
 from clickledger.sources.inputs import Inputs
 from clickledger.sources.tables import PartitionTest, Table, among
 from clickledger.sources.warehouse import Warehouse
@@ -56,8 +56,11 @@ class Streams:
         if not self._landing.has(table):
             raise FileNotFoundError(f"{self._landing.data_dir} has no {table}.parquet to stream")
         reader = self._reader().schema(INPUTS[table])
-        # The braces make the path a pattern, which may match a single file as well as a folder.
-        return reader.parquet(f"{self._landing.data_dir}/{{{table}.parquet}}")
+        folder, name = self._landing.data_dir, f"{table}.parquet"
+        if Folder(self._spark, f"{folder}/{name}").exists():
+            return reader.parquet(f"{folder}/{name}")
+        # A stream takes a single file only by a pattern, which the braces make of its name.
+        return reader.parquet(f"{folder}/{{{name}}}")
 
     def report_lines(self) -> DataFrame:
         """The lines of exported files as they land."""

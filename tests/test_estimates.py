@@ -1,12 +1,14 @@
 """The sketches against exact counts and exact ranks."""
 
 import math
+from datetime import date
 
 import pytest
 
 from clickledger.analysis import reach, spend
 from clickledger.statements import expand
-from tests.support import run_sql, sample_dir
+from tests.support import run_sql, sample_dir, values, write_inputs
+from tests.users import touch
 
 
 @pytest.fixture(params=["odd", "sf0.1"])
@@ -51,6 +53,15 @@ def test_rolling_reach(spark, data_dir):
     assert_counts_are_close(reach.approx_rolling_reach(spark, data_dir), exact(sql, data_dir, 2))
 
 
+def test_stored_days_count_without_their_touches(spark, data_path, warehouse_dir):
+    for day, users in ((date(2018, 3, 1), [1, 2, 3]), (date(2018, 3, 8), [3, 4])):
+        write_inputs(data_path, touches=[touch(user, touched_at=str(day)) for user in users])
+        found = reach.approx_rolling_reach(
+            spark, data_path, warehouse_dir=warehouse_dir, first_day=day
+        )
+    assert values(found, "reach_7d", "reach_45d") == [(2, 4), (3, 3)]
+
+
 def test_click_price_quantiles(spark, data_dir):
     sql = """
         SELECT date_trunc('month', day)::DATE, engine, account, list_sort(list(cost_gbp / clicks))

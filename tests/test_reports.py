@@ -1,5 +1,6 @@
 from datetime import date
 
+from clickledger.catalog import jobs
 from clickledger.plans import reports
 from clickledger.plans.daily import daily_run
 from clickledger.sources.warehouse import Warehouse
@@ -93,3 +94,20 @@ def test_the_daily_run_can_be_stopped_in_each_phase_and_repeated(spark, odd_dir,
     assert_matches_sql(warehouse.geo_facts.read(), statement("load_geo_facts"), odd_dir)
     assert not warehouse.summary_v1.read().isEmpty()
     assert not warehouse.campaign_ltv.read().isEmpty()
+
+
+def test_the_daily_run_makes_up_for_missed_runs(spark, data_path, warehouse_dir):
+    days = ["2018-02-27", "2018-03-01", "2018-03-10", "2018-03-30"]
+    ads = dict(ad_elements=[element()], adgroup_stage=[fact(day=day) for day in days])
+    data_dir = write_inputs(data_path, **payers(*days), **ads)
+    for run_date in (date(2018, 3, 1), date(2018, 3, 31)):
+        daily_run(spark, data_dir, warehouse_dir=warehouse_dir, run_date=run_date)
+    summary = values(Warehouse(spark, warehouse_dir).summary_v1.read(), "day", "mnu")
+    assert summary == [(date.fromisoformat(day), 1) for day in days]
+
+
+def test_analyses_need_only_the_published_tables(spark, odd_dir, tmp_path, warehouse_dir):
+    reports.summary_v2(spark, odd_dir, warehouse_dir=warehouse_dir)
+    for name in ("campaign_scorecard", "campaign_payback", "reconcile_slot_spend"):
+        result = jobs()[name](spark, tmp_path / "no inputs", warehouse_dir=warehouse_dir)
+        assert_matches_sql(result, statement(name), odd_dir)
