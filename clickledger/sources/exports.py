@@ -15,7 +15,8 @@ from clickledger.sources.folders import materialize
 # The reports to read; None stands for all.
 Reports = Collection[str] | None
 
-_PLACE = r"/report=([^/]+)/exported_at=([^/]+)/.+"
+_FOLDER_COLUMNS = "report string, exported_at string"
+_LISTING_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH-mm-ss"
 
 
@@ -26,11 +27,10 @@ def _chosen(rows: DataFrame, reports: Reports, exported: Period) -> DataFrame:
 
 def _file_identity() -> list[Column]:
     """A landed file's identity. It doesn't depend on where the landing folder is mounted."""
-    place, report, time = (F.regexp_extract("_metadata.file_path", _PLACE, i) for i in range(3))
     return [
-        F.xxhash64(place).alias("file_id"),
-        report.alias("report"),
-        F.when(time != "", F.to_timestamp_ntz(time, F.lit(_TIME_FORMAT))).alias("exported_at"),
+        F.xxhash64("report", "exported_at", "_metadata.file_name").alias("file_id"),
+        F.col("report"),
+        F.to_timestamp_ntz("exported_at", F.lit(_TIME_FORMAT)).alias("exported_at"),
     ]
 
 
@@ -63,7 +63,8 @@ class ExportFolder:
 
     def files(self, reports: Reports) -> DataFrame:
         """One row per file of the reports. No file is opened."""
-        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        reader = self.spark.read.schema(f"{_LISTING_COLUMNS}, {_FOLDER_COLUMNS}")
+        listing = reader.load(self.path, "binaryFile")
         return _chosen(listing.select(*_file_identity()), reports, ALL_TIME)
 
     def lines(self, reports: Reports = None, exported: Period = ALL_TIME) -> DataFrame:
@@ -94,7 +95,7 @@ class ExportFolder:
         return self._text(reader)
 
     def _text(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        text = reader.schema("line string").text(self.path, recursiveFileLookup=True)
+        text = reader.schema(f"line string, {_FOLDER_COLUMNS}").text(self.path)
         return text.select(*_file_identity(), "line", "_metadata.file_block_start")
 
 

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.schemas import INPUTS
+from clickledger.schemas import INPUTS, no_rows
 from clickledger.sources.exports import ExportFolder, Exports, ExportTable
 from clickledger.sources.folders import Folder
 from clickledger.sources.formats import HEADED_CSV, PARQUET
@@ -36,8 +36,16 @@ class Inputs:
                 return reader.load(f"{self.data_dir}/{table}.{suffix}")
         raise FileNotFoundError(f"{self.data_dir} has neither {table}.parquet nor {table}.csv")
 
+    def export_folder(self) -> ExportFolder | None:
+        """The folder ``exports/`` of downloaded CSV files, if there is one."""
+        folder = ExportFolder(self.spark, f"{self.data_dir}/{_EXPORTS}")
+        return folder if _EXPORTS in self._names else None
+
     def exports(self) -> Exports:
-        """The CSV files under ``exports/`` or, without that folder, the table ``report_lines``."""
-        if _EXPORTS in self._names:
-            return ExportFolder(self.spark, f"{self.data_dir}/{_EXPORTS}")
-        return ExportTable(self.read("report_lines"))
+        """The files in ``export_folder`` or, without that, the table ``report_lines``."""
+        folder = self.export_folder()
+        if folder is None:
+            return ExportTable(self.read("report_lines"))
+        if any(name.startswith("report=") for name in Folder(self.spark, folder.path).names()):
+            return folder
+        return ExportTable(no_rows(self.spark, INPUTS["report_lines"]))

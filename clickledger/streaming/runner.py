@@ -11,7 +11,6 @@ from clickledger.operators.grouping import sum_by, union_all
 from clickledger.operators.joins import join_lookup
 from clickledger.schemas import INPUTS
 from clickledger.session import session_settings
-from clickledger.sources.exports import ExportFolder
 from clickledger.sources.folders import Folder, materialize
 from clickledger.sources.inputs import Inputs
 from clickledger.sources.tables import PartitionTest, Table, among
@@ -64,10 +63,8 @@ class Streams:
 
     def report_lines(self) -> DataFrame:
         """The lines of exported files as they land."""
-        exports = self._landing.exports()
-        if isinstance(exports, ExportFolder):
-            return exports.stream(self._reader())
-        return self.read("report_lines")
+        folder = self._landing.export_folder()
+        return folder.stream(self._reader()) if folder else self.read("report_lines")
 
     def for_each_batch(self, rows: DataFrame, handle: BatchHandler) -> None:
         """Run a stream into a function. After a stop, the last batch may be handled again."""

@@ -60,7 +60,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, data_dir,
     export("google_ads", lines)
     export("bing_ads", lines[:3], ending="\r\n")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        found = values(Inputs(spark, data_dir).exports().lines(), "report", "line_no", "line")
+        numbered = Inputs(spark, data_dir).exports().numbered_lines()
+    found = values(numbered, "report", "line_no", "line")
     files = {"bing_ads": lines[:3], "google_ads": lines}
     assert found == [(name, *line) for name, file in files.items() for line in enumerate(file, 1)]
 
@@ -69,7 +70,8 @@ def test_files_of_other_reports_or_days_are_never_opened(spark, data_dir, export
     export("google_ads", ["wanted"])
     export("bing_ads", ["not really compressed"], name="a.csv.gz")
     export("google_ads", ["not really compressed"], "2018-03-30T13-05-00", "a.csv.gz")
-    lines = Inputs(spark, data_dir).exports().lines(["google_ads"], Period(date(2018, 3, 31)))
+    exports = Inputs(spark, data_dir).exports()
+    lines = exports.numbered_lines(["google_ads"], Period(date(2018, 3, 31)))
     assert values(lines, "line_no", "line") == [(1, "wanted")]
 
 

@@ -54,6 +54,8 @@ def test_geo_totals_follow_csv_files_as_they_land(run, data_path, landing):
         (folder / name).write_text("Month,x\n2018-03-01,7,A,C,G,1,2,3,n/a,500000,GBP\n2018-03-01,7")
 
     write_inputs(data_path, ad_accounts=[dict(customer_id=1, name="A", engine="google")])
+    (landing / "exports").mkdir(parents=True)
+    assert run(spend.stream_geo_spend).isEmpty()
     export("a.csv")
     with stopped_at("totals", published=True):
         run(spend.stream_geo_spend)
