@@ -25,6 +25,26 @@ _ARGUMENT_TYPES = {
     Sequence[date]: {**_DAY, "nargs": "+"},
 }
 
+_HELP = {
+    "data_dir": "the folder with the input tables",
+    "warehouse_dir": "the folder with the stored tables; without it, nothing is kept",
+    "run_date": "the day of the run; the last finished day is the one before",
+    "run_dates": "the days of the runs to make up for",
+    "days": "the lookback in days",
+    "first_day": "the first day to take",
+    "last_day": "the last day to take",
+    "paid_since": "the earliest payment day to repair",
+    "strict": "fail on a broken id instead of reading it as null",
+    "stage": "the staging table to read",
+    "url": "the JDBC address of the database",
+    "table": "the database table to append to",
+    "held_out_days": "how many of the last days the forecast may not learn from",
+    "include_undecided": "also score the signups whose outcome is still open",
+    "landing_dir": "where streamed files land, if not in the data folder",
+    "files_per_batch": "the most files that one batch takes of a table",
+    "every": "keep running at this interval, such as '5 minutes'",
+}
+
 # A scheduled run must say which day it is for, whatever default the function has.
 _ALWAYS_REQUIRED = ("run_date", "run_dates")
 
@@ -39,11 +59,12 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         if is_dataclass(option.annotation):
             _add_options(parser, option.annotation)
             continue
-        settings = dict(_ARGUMENT_TYPES.get(option.annotation, {}))
+        settings = dict(_ARGUMENT_TYPES.get(option.annotation, {}), help=_HELP.get(option.name, ""))
         if option.default is option.empty or option.name in _ALWAYS_REQUIRED:
             settings["required"] = True
         elif option.default:
-            settings.update(default=option.default, help="default: %(default)s")
+            settings["default"] = option.default
+            settings["help"] += " (default: %(default)s)"
         parser.add_argument("--" + option.name.replace("_", "-"), **settings)
 
 

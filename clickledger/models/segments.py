@@ -30,7 +30,7 @@ SEGMENT_CENTRES = schema(segment=INT, n_adgroups=LONG, **dict.fromkeys(RATES, DO
 def segment_adgroups(
     adgroup_facts: DataFrame, segments: int = SEGMENTS, min_clicks: int = MIN_CLICKS
 ) -> DataFrame:
-    """The ``RATES`` and the segment of each ad group with enough clicks to judge.
+    """The ``RATES`` and the segment of each ad group with enough clicks to compare.
 
     Rates are standardised, so that none dominates by its unit. K-means can settle on a poor split,
     so it is started several times and the tightest result is kept.

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ def join_lookup(
 
     key_hash = _key_hash(rows, keys)
     hot = _hot_keys(rows if counted_on is None else counted_on, key_hash)
-    if hot is None:
+    if not hot.num_rows:
         return join(rows, lookup, keys)
     pieces = F.col("_pieces")
     spread = _with_salt(rows, key_hash, hot, F.pmod(_scatter(rows), pieces).cast("int"))
@@ -58,6 +59,12 @@ def join_lookup(
     return join(spread, copies, [*keys, "_salt"]).drop("_salt")
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A test for the keys that hold too many of the rows for one task. This counts the rows."""
+    key_hash = _key_hash(rows, keys)
+    return key_hash.isin(_hot_keys(rows, key_hash)["_key_hash"].to_pylist())
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
@@ -88,16 +95,14 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, key_hash: Column) -> pa.Table:
     """The hash of each hot key with its number of pieces: fewer than ``MAX_SHARES`` rows."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = min(max(4 * partitions, MIN_SHARES), MAX_SHARES)
     counts = rows.groupBy(key_hash.alias("_key_hash")).count()
     one_share = counts.agg(F.ceil(F.sum("count") / shares)).scalar()
     pieces = F.ceil(F.col("count") / one_share).cast("int")
-    hot = counts.select("_key_hash", pieces.alias("_pieces")).where("_pieces > 1").toArrow()
-    return spark.createDataFrame(hot) if hot.num_rows else None
+    return counts.select("_key_hash", pieces.alias("_pieces")).where("_pieces > 1").toArrow()
 
 
 def _scatter(rows: DataFrame) -> Column:
@@ -109,6 +114,7 @@ def _scatter(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *narrow)
 
 
-def _with_salt(rows: DataFrame, key_hash: Column, hot: DataFrame, salt: Column) -> DataFrame:
-    marked = rows.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
+def _with_salt(rows: DataFrame, key_hash: Column, hot: pa.Table, salt: Column) -> DataFrame:
+    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    marked = rows.join(hot_keys, key_hash == F.col("_key_hash"), "left")
     return marked.fillna({"_pieces": 1}).select(*rows.columns, salt.alias("_salt"))

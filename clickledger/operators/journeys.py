@@ -1,9 +1,9 @@
 """Users' journeys: their touches in order, up to their first payment."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.operators.joins import join_lookup
+from clickledger.operators.joins import has_hot_key, join_lookup
 from clickledger.operators.ordering import with_neighbours
 
 
@@ -13,19 +13,40 @@ def first_payments(user_meta: DataFrame) -> DataFrame:
     return payers.agg(F.min("transfer_date").alias("paid_at"))
 
 
+def _labelled(touches: DataFrame, **labels: Column) -> DataFrame:
+    keys = ["user_id", "touched_at"]
+    return touches.dropna(subset=keys).withColumns(labels).select(*keys, *labels)
+
+
+def _until_payment(events: DataFrame) -> DataFrame:
+    return events.where("paid_at IS NULL OR touched_at <= paid_at")
+
+
 def journey_touches(touches: DataFrame, user_meta: DataFrame, **labels: Column) -> DataFrame:
     """The labelled touches at or before each user's ``paid_at``; all of them if that is null."""
-    keys = ["user_id", "touched_at"]
-    events = touches.dropna(subset=keys).withColumns(labels).select(*keys, *labels)
-    timed = join_lookup(events, first_payments(user_meta), ["user_id"])
-    return timed.where("paid_at IS NULL OR touched_at <= paid_at")
+    events = _labelled(touches, **labels)
+    return _until_payment(join_lookup(events, first_payments(user_meta), ["user_id"]))
 
 
 def journey_steps(touches: DataFrame, user_meta: DataFrame, state: Column) -> DataFrame:
-    """Each journey's distinct times and states, with the ``next`` state and whether it ``paid``."""
-    events = journey_touches(touches, user_meta, state=state)
-    events = events.selectExpr("user_id", "touched_at", "state", "paid_at IS NOT NULL AS paid")
-    return with_neighbours(events.distinct(), "user_id", "touched_at", "state").drop("previous")
+    """Each journey's distinct times and states, with the ``next`` state and whether it ``paid``.
+
+    For ordinary users, one shuffle serves the join, the removal of copies and the ordering. Only
+    the few with too many touches for one task take the longer, piecewise way.
+    """
+    events, payments = _labelled(touches, state=state), first_payments(user_meta)
+    is_busy = has_hot_key(events, ["user_id"])
+
+    journey = Window.partitionBy("user_id").orderBy("touched_at", "state")
+    ordinary = events.where(~is_busy).repartition("user_id").join(payments, "user_id", "left")
+    ordinary = _until_payment(ordinary).distinct().withColumn("next", F.lead("state").over(journey))
+
+    # Hot keys are bounded in number, and each has one payment, so this broadcast is too.
+    busy = events.where(is_busy).join(F.broadcast(payments.where(is_busy)), "user_id", "left")
+    busy = with_neighbours(_until_payment(busy).distinct(), "user_id", "touched_at", "state")
+
+    steps = ordinary.unionByName(busy.drop("previous"))
+    return steps.withColumn("paid", F.isnotnull("paid_at")).drop("paid_at")
 
 
 def step_counts(steps: DataFrame) -> DataFrame:

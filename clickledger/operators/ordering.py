@@ -14,7 +14,7 @@ from clickledger.functions.measures import magnitude_band
 from clickledger.functions.periods import time_slot
 from clickledger.operators.joins import join_lookup
 
-NEIGHBOUR_SLOT = timedelta(hours=1)
+NEIGHBOUR_SLOTS = (timedelta(seconds=1), timedelta(days=1))
 
 
 def running_totals(
@@ -54,25 +54,21 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str)
 def with_neighbours(events: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Add the ``previous`` and ``next`` value of the same key, in order of time and then value.
 
-    Events must be distinct and free of nulls. However busy a key is, a task sees one hour of its
-    events, or two events of each hour.
+    Events must be distinct and free of nulls. Neighbours are sought within each second, then each
+    day, then all time, and only the first and last event of a slot move on to the wider one. So a
+    window holds one second's events, two per second of a day, or two per day.
     """
-    slot = time_slot(time, NEIGHBOUR_SLOT)
+    slots = [time_slot(time, length) for length in NEIGHBOUR_SLOTS] + [F.lit(0).cast("long")]
     in_slot = Window.partitionBy(key, "_slot").orderBy(time, value)
-    is_inner = F.col("previous").isNotNull() & F.col("next").isNotNull()
-    return (
-        events.withColumn("_slot", slot)
-        .withColumns({"previous": F.lag(value).over(in_slot), "next": F.lead(value).over(in_slot)})
-        # The first and last events of all the key's slots now meet in the slot null.
-        .withColumn("_slot", F.when(is_inner, F.col("_slot")))
-        .withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag(value).over(in_slot)),
-                "next": F.coalesce("next", F.lead(value).over(in_slot)),
-            }
-        )
-        .drop("_slot")
-    )
+    nearest = {"previous": F.lag(value).over(in_slot), "next": F.lead(value).over(in_slot)}
+    is_settled = F.col("previous").isNotNull() & F.col("next").isNotNull()
+
+    narrowest, *wider = (F.array(F.lit(level), slot) for level, slot in enumerate(slots))
+    events = events.withColumn("_slot", narrowest).withColumns(nearest)
+    for slot in wider:
+        events = events.withColumn("_slot", F.when(is_settled, F.col("_slot")).otherwise(slot))
+        events = events.withColumns({name: F.coalesce(name, nearest[name]) for name in nearest})
+    return events.drop("_slot")
 
 
 def fill_calendar(daily: DataFrame, keys: Sequence[str], until: date | None = None) -> DataFrame:

@@ -88,7 +88,7 @@ def field(position: Column | int) -> Column:
 
 
 def _by_report(constants: dict[str, object]) -> Column:
-    """Each line's own report's constant, so that one scan can judge several reports."""
+    """Each line's own report's constant, so that one scan can serve several reports."""
     cases = " ".join(f"WHEN '{report}' THEN {value}" for report, value in constants.items())
     return F.expr(f"CASE report {cases} END")
 

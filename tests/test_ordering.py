@@ -44,6 +44,8 @@ def test_rank(amounts):
 def test_neighbours(spark):
     dice = random.Random(4)
     times = [datetime(2018, 3, 11) + timedelta(minutes=20 * step) for step in range(40)]
+    times += [datetime(1970, 1, 1) + timedelta(seconds=step / 4) for step in range(-8, 12)]
+    times += [datetime(1970, 1, 1) + timedelta(hours=9 * step) for step in range(1, 12)]
     rows = [
         dict(user=dice.choice([1, user]), at=dice.choice(times), to=dice.choice("abc"))
         for user in dice.choices(range(90), k=600)
