@@ -16,6 +16,9 @@ from clickledger.sources.folders import materialize
 MIN_SHARES = 256
 MAX_SHARES = 65_536
 
+# The size of a key filter: at most 2 million 64-bit words, however many keys there are.
+FILTER_BITS = 2**27
+
 
 def join_lookup(
     rows: DataFrame,
@@ -26,6 +29,7 @@ def join_lookup(
     nulls_match: bool = False,
     condition: Column | None = None,
     counted_on: DataFrame | None = None,
+    selective: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key: inner, left, semi or anti.
 
@@ -34,7 +38,8 @@ def join_lookup(
     calls for, and only the lookup rows of those keys are copied.
 
     ``condition`` is a further test on each pair. ``counted_on`` is a table with about the same
-    keys as ``rows`` that is cheaper to count; it affects balance, never the result.
+    keys as ``rows`` that is cheaper to count; it affects balance, never the result. ``selective``
+    says that an inner or semi join will drop most rows, which are then dropped before the shuffle.
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     join = partial(_join, how=how, nulls_match=nulls_match, condition=condition)
@@ -51,6 +56,8 @@ def join_lookup(
 
     key_hash = _key_hash(rows, keys)
     hot = _hot_keys(rows if counted_on is None else counted_on, key_hash)
+    if selective and how in ("inner", "semi"):
+        rows = _possible_matches(rows, lookup, key_hash)
     if not hot.num_rows:
         return join(rows, lookup, keys)
     pieces = F.col("_pieces")
@@ -105,6 +112,15 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> pa.Table:
     return counts.select("_key_hash", pieces.alias("_pieces")).where("_pieces > 1").toArrow()
 
 
+def _possible_matches(rows: DataFrame, lookup: DataFrame, key_hash: Column) -> DataFrame:
+    """The rows whose key passes a Bloom filter of the lookup's keys. Every true match does."""
+    bit = F.pmod(key_hash, FILTER_BITS).cast("int")
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(words), is_set, "semi")
+
+
 def _scatter(rows: DataFrame) -> Column:
     """A number that varies among the rows of a key and stays the same when a task is retried.
 

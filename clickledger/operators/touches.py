@@ -64,7 +64,7 @@ def attribute_touches(
     """
     weighted = touches.where(is_paid() & F.col("first_paid_touch").isNotNull())
     # The join leaves few of all the touches ever made, so their text is parsed after it.
-    of_payers = join_lookup(weighted, payers, ["user_id"], "inner")
+    of_payers = join_lookup(weighted, payers, ["user_id"], "inner", selective=True)
     is_app = is_app_source(F.col("source"))
     named = attach_names(
         of_payers.withColumns(tracking_columns(strict)),

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -51,5 +52,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     Waits for all of them, then returns their results or raises the first error.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        threaded = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, step) for step in threaded]
     return [step.result() for step in running]

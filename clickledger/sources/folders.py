@@ -1,10 +1,15 @@
 """Folders on whatever file system the cluster uses, and scratch space that all executors share."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """The few file operations that DataFrames don't offer, through Hadoop's file system API."""
@@ -50,10 +55,13 @@ class Folder:
             raise FileExistsError(f"Another writer has created {target.toString()}")
 
     def create_scratch(self, purpose: str) -> str:
-        """Make a new subfolder, which is removed again when the application ends."""
+        """Make a new subfolder, to be removed with its ``scratch_scope`` or the application."""
         scratch = self._to_path(self._path, f"{purpose}-{uuid4().hex}")
         self._files.mkdirs(scratch)
-        self._files.deleteOnExit(scratch)
+        if scope := _scope.get():
+            scope.callback(self._files.delete, scratch, True)
+        else:
+            self._files.deleteOnExit(scratch)
         return scratch.toString()
 
 
@@ -69,10 +77,18 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new folder under ``spark.checkpoint.dir``, for this application only."""
     return Folder(spark, _shared_root(spark)).create_scratch(purpose)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a block once it ends, as a lasting stream must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared scratch space.
 

@@ -13,7 +13,7 @@ visible together, which is what makes reruns safe. A table has one writer at a t
 
 import json
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 Progress = Mapping[str, Any]
 PartitionTest = Callable[[str], bool]
 
+_INDEX = "_published"
+
 
 def among(values: Collection) -> PartitionTest:
     """Choose the partitions with these values."""
@@ -57,6 +59,12 @@ class Publication:
     progress: dict[str, Any] = field(default_factory=dict)
 
 
+def _published(spark: SparkSession, path: str) -> Publication:
+    index = Folder(spark, f"{path}/{_INDEX}")
+    latest = index.last_name("*.json")
+    return Publication(**json.loads(index.read_text(latest))) if latest else Publication()
+
+
 def _version_of(folder: str) -> int:
     return int(folder.removeprefix("write=").partition("-")[0])
 
@@ -84,9 +92,7 @@ class Table:
 
     def published(self) -> Publication:
         """The table's current state."""
-        index = self._index()
-        latest = index.last_name("*.json")
-        return Publication(**json.loads(index.read_text(latest))) if latest else Publication()
+        return _published(self.spark, self.path)
 
     def folders(self, partitions: PartitionTest | None = None, after_version: int = 0) -> list[str]:
         """Paths of the folders in force, optionally only of some partitions or later writes."""
@@ -110,21 +116,6 @@ class Table:
         values = rows.selectExpr(self.partition_from or self.partition).distinct()
         return {value for (value,) in values.collect()}
 
-    def superseded(self) -> list[str]:
-        """Paths of the folders that have been replaced, or were left by a write that failed.
-
-        They are never removed here, since a reader may still be using them.
-        """
-        state = self.published()
-        writes = (name for name in Folder(self.spark, self.path).names() if "=" in name)
-        return [
-            f"{self.path}/{folder}"
-            for write in writes
-            if _version_of(write) <= state.version
-            for folder in self._folders_of(write)
-            if folder not in state.folders
-        ]
-
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows."""
         self.replace(lambda _: False, rows, progress)
@@ -148,9 +139,6 @@ class Table:
         if later != before.folders:
             self._publish(before, later, None)
 
-    def _index(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_published")
-
     def _write(self, rows: DataFrame, version: int) -> list[str]:
         rows = conform_schema(rows, self.schema)
         if self.partition_from:
@@ -169,5 +157,28 @@ class Table:
 
     def _publish(self, before: Publication, folders: list[str], progress: Progress | None) -> None:
         after = Publication(before.version + 1, folders, {**before.progress, **(progress or {})})
-        self._index().create_text(f"{after.version:09d}.json", json.dumps(asdict(after), indent=1))
+        index = Folder(self.spark, f"{self.path}/{_INDEX}")
+        index.create_text(f"{after.version:09d}.json", json.dumps(asdict(after), indent=1))
         log.info("Published version %d of %s: %d folders", after.version, self.path, len(folders))
+
+
+def superseded_folders(spark: SparkSession, root: str) -> Iterator[str]:
+    """The folders of all tables under ``root`` that were replaced, or left by a failed write.
+
+    They are for a retention job to remove, once no reader can still be using them.
+    """
+    names = Folder(spark, root).names()
+    if _INDEX not in names:
+        for name in names:
+            yield from superseded_folders(spark, f"{root}/{name}")
+        return
+    state = _published(spark, root)
+    in_force = set(state.folders)
+    writes_in_force = {folder.partition("/")[0] for folder in in_force}
+    for write in (name for name in names if "=" in name and _version_of(name) <= state.version):
+        if write not in writes_in_force:
+            yield f"{root}/{write}"
+            continue
+        for name in Folder(spark, f"{root}/{write}").names():
+            if "=" in name and f"{write}/{name}" not in in_force:
+                yield f"{root}/{write}/{name}"

@@ -11,7 +11,7 @@ from clickledger.operators.grouping import sum_by, union_all
 from clickledger.operators.joins import join_lookup
 from clickledger.schemas import INPUTS
 from clickledger.session import session_settings
-from clickledger.sources.folders import Folder, materialize
+from clickledger.sources.folders import Folder, materialize, scratch_scope
 from clickledger.sources.inputs import Inputs
 from clickledger.sources.tables import PartitionTest, Table, among
 from clickledger.sources.warehouse import Warehouse
@@ -68,7 +68,7 @@ class Streams:
 
     def for_each_batch(self, rows: DataFrame, handle: BatchHandler) -> None:
         """Run a stream into a function. After a stop, the last batch may be handled again."""
-        self._run(rows.writeStream.foreachBatch(handle))
+        self._run(rows.writeStream.foreachBatch(scratch_scope()(handle)))
 
     def append_to_log(self, rows: DataFrame, name: str) -> DataFrame:
         """Run a stream into Spark's exactly-once file sink, and return all that the sink holds."""
@@ -79,6 +79,7 @@ class Streams:
     def upsert(self, aggregate: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
         """Run an aggregation with few groups into a table, replacing the rows that change."""
 
+        @scratch_scope()
         def store(changed: DataFrame, _: int) -> None:
             changed = materialize(changed)
             partitions = among(table.partitions_of(changed))

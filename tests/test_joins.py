@@ -33,8 +33,8 @@ def test_every_path_gives_the_plain_join(spark, how, nulls_match, limit):
         for columns, side in ((ROWS, rows), (LOOKUP, lookup))
     ]
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        differs = F.col("found") != F.col("n")
-        joined = join_lookup(*sides, ["key"], how, nulls_match=nulls_match, condition=differs)
+        options = dict(condition=F.col("found") != F.col("n"), selective=True)
+        joined = join_lookup(*sides, ["key"], how, nulls_match=nulls_match, **options)
         assert_same_rows(joined.collect(), nested_loops(rows, lookup, how, nulls_match))
 
 

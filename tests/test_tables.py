@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickledger.schemas import DATE, LONG, schema
+from clickledger.session import run_together
 from clickledger.sources import folders
-from clickledger.sources.tables import Table, among, since
+from clickledger.sources.tables import Table, among, since, superseded_folders
 from tests.support import frame, stopped_at
 
 DAILY = schema(day=DATE, n=LONG)
@@ -32,7 +33,14 @@ def content(stored):
 def test_replacing_keeps_older_days_and_drops_emptied_ones(table, rows):
     table.replace(since(date(2018, 1, 2)), rows(2, 3))
     assert content(table.read()) == [(1, 1), (3, 2)]
-    assert [Path(path).name for path in table.superseded()] == ["day=2018-01-02", "day=2018-01-03"]
+
+
+def test_replaced_folders_are_listed_for_retention(spark, tmp_path, table, rows):
+    first, *later = table.folders()
+    table.replace(since(date(2018, 1, 2)), rows(2, 3))
+    assert list(superseded_folders(spark, str(tmp_path))) == later
+    table.replace(among(["2018-01-01"]), rows(3, 1))
+    assert list(superseded_folders(spark, str(tmp_path))) == [str(Path(first).parent)]
 
 
 def test_a_table_can_be_rewritten_from_itself_under_a_reader(table):
@@ -67,6 +75,14 @@ def test_a_second_writer_is_refused(table, rows, monkeypatch):
         table.append(rows(3, 5))
 
 
+def test_a_scope_removes_only_the_scratch_made_in_it(spark):
+    before = folders.scratch_folder(spark, "before")
+    with folders.scratch_scope():
+        (inside,) = run_together(spark, lambda: folders.scratch_folder(spark, "inside"))
+    paths = (before, inside, folders.scratch_folder(spark, "after"))
+    assert [folders.Folder(spark, path).exists() for path in paths] == [True, False, True]
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
