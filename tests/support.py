@@ -27,7 +27,7 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # JVM options that suit thousands of tiny jobs writing tiny local files.
 _SHORT_JOB_JVM = (
     "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
-    " -Djdk.lang.Process.launchMechanism=VFORK"
+    " -XX:MetaspaceSize=512m -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
 )
 
 

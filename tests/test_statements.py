@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,12 +12,6 @@ from clickledger.streaming.runner import Intake
 from tests.support import assert_matches_sql, land, sample_dir
 
 STATED = sorted(statement_names() & set(jobs()))
-STREAMS = [name for name in STATED if name.startswith("stream_")]
-
-
-@pytest.mark.parametrize("name", [name for name in STATED if name not in STREAMS])
-def test_job_on_odd_tables(spark, odd_dir, name):
-    assert_matches_sql(jobs()[name](spark, odd_dir), statement(name), odd_dir)
 
 
 @pytest.fixture(scope="module")
@@ -29,10 +25,24 @@ def landing_dir(odd_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_stream_on_odd_tables(spark, odd_dir, landing_dir, name):
-    result = jobs()[name](spark, odd_dir, intake=Intake(landing_dir, files_per_batch=1))
-    assert_matches_sql(result, statement(name), odd_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, landing_dir):
+    """The finished comparison of each selected job. Tiny jobs mostly wait, so they run in fours."""
+
+    def compare(name):
+        intake = Intake(landing_dir, files_per_batch=1)
+        options = {"intake": intake} if name.startswith("stream_") else {}
+        assert_matches_sql(jobs()[name](spark, odd_dir, **options), statement(name), odd_dir)
+
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    selected = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_on_odd_tables(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", ["summary_v2", "campaign_ltv", "ingest_slots", "spend_rollup"])
