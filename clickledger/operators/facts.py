@@ -1,6 +1,7 @@
 """From staged loads to facts: conversion to GBP, and the rules by which loads restate days."""
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger import schemas
@@ -78,18 +79,22 @@ def replace_window(stored: DataFrame, fresh: DataFrame, in_window: Column) -> Da
     return stored.where(~in_window.eqNullSafe(True)).unionByName(fresh)
 
 
+def _load_calendar(dated: DataFrame) -> DataFrame:
+    """Each day of loading with its last load and the next such day. Collects one row per day."""
+    days = dated.groupBy("load_day").agg(F.max("loaded_at").alias("last_of_day"))
+    calendar = days.toArrow().sort_by("load_day")
+    following = pa.array([*calendar["load_day"].to_pylist(), None][1:], pa.date32())
+    return dated.sparkSession.createDataFrame(calendar.append_column("next_load_day", following))
+
+
 def trailing_window_survivors(rows: DataFrame, days: int = RESTATEMENT_DAYS) -> DataFrame:
     """The rows left when each load in turn deletes its trailing ``days`` and inserts its own.
 
     Nothing is replayed. Of all later loads the next one reaches back furthest, so it alone
-    decides whether a row survives. It is found in a calendar with one row per day of loading.
+    decides whether a row survives.
     """
     dated = rows.withColumn("load_day", to_day("loaded_at"))
-    calendar = (
-        dated.groupBy("load_day")
-        .agg(F.max("loaded_at").alias("last_of_day"))
-        .withColumn("next_load_day", F.lead("load_day").over(Window.orderBy("load_day")))
-    )
+    calendar = _load_calendar(dated)
     is_last_of_day = F.col("loaded_at") == F.col("last_of_day")
     next_load = F.when(is_last_of_day, F.col("next_load_day")).otherwise(F.col("load_day"))
     survives = next_load.isNull() | (F.col("day") < F.date_sub(next_load, days))

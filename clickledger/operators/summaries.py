@@ -44,6 +44,10 @@ def _amount(value: Column | str) -> Column:
     return F.sum(value).cast(AMOUNT_SUM)
 
 
+def _money(name: str) -> Column:
+    return F.sum(name).cast(MONEY_SUM)
+
+
 def sum_spend(adgroup_facts: DataFrame) -> DataFrame:
     """Daily traffic and cost, with weighted position (``wpos``) and impression share (``wis``)."""
     days = keyed_facts(adgroup_facts).groupBy(ADGROUP_DAY)
@@ -87,7 +91,7 @@ def sum_credited_users(touch_attribution: DataFrame) -> DataFrame:
     return days.agg(
         F.sum("first_paid_touch").alias("new_users"),
         F.sum("business").alias("business_users"),
-        *(F.sum(name).cast(MONEY_SUM).alias(name) for name in AMOUNTS),
+        *(_money(name).alias(name) for name in AMOUNTS),
     )
 
 
@@ -119,8 +123,9 @@ def main_summary(
 
 def sum_campaign_spend(adgroup_facts: DataFrame) -> DataFrame:
     """Clicks, cost and conversions per campaign and device."""
-    sums = (F.sum(name).alias(name) for name in ("clicks", "cost_gbp", "conversions"))
-    return keyed_facts(adgroup_facts).groupBy(CAMPAIGN_DEVICE).agg(*sums)
+    sums = (_amount(name).alias(name) for name in ("cost_gbp", "conversions"))
+    campaigns = keyed_facts(adgroup_facts).groupBy(CAMPAIGN_DEVICE)
+    return campaigns.agg(F.sum("clicks").alias("clicks"), *sums)
 
 
 def sum_campaign_value(visit_attribution: DataFrame, user_ltv: DataFrame) -> DataFrame:
@@ -129,10 +134,10 @@ def sum_campaign_value(visit_attribution: DataFrame, user_ltv: DataFrame) -> Dat
     campaigns = keyed_users(valued).groupBy(CAMPAIGN_DEVICE)
     return campaigns.agg(
         F.count("user_id").alias("new_users"),
-        F.sum("standard_ltr").alias("ltr12"),
-        F.sum("responsive_ltr").alias("ltrres12"),
-        F.sum("standard_costs").alias("costs_12m"),
-        F.sum("responsive_costs").alias("costs_12m_resp"),
+        _money("standard_ltr").alias("ltr12"),
+        _money("responsive_ltr").alias("ltrres12"),
+        _money("standard_costs").alias("costs_12m"),
+        _money("responsive_costs").alias("costs_12m_resp"),
     )
 
 

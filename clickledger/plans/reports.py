@@ -173,3 +173,28 @@ def daily_credited_users(
     """Sum credited new users and their lifetime value per day, device and named ad group."""
     attribution = Views(spark, data_dir, warehouse_dir).touch_attribution(before(run_date))
     return summaries.sum_credited_users(attribution)
+
+
+def campaign_spend(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Sum the last 45 days of clicks, cost and conversions per named campaign and device."""
+    days = lookback(run_date, VALUE_REPORT_DAYS).onwards()
+    return summaries.sum_campaign_spend(Views(spark, data_dir, warehouse_dir).adgroup_facts(days))
+
+
+def campaign_value(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Value the last 45 days' new users per campaign and device, even where there is no spend."""
+    views = Views(spark, data_dir, warehouse_dir)
+    attribution = views.visit_attribution(lookback(run_date, VALUE_REPORT_DAYS))
+    return summaries.sum_campaign_value(attribution, views.read("user_ltv"))

@@ -1,15 +1 @@
-WITH spend AS (
-    SELECT engine, account, campaign, device, sum(clicks)::BIGINT AS clicks, sum(cost) AS cost_gbp, sum(conversions) AS conversions
-    FROM ${daily_spend}
-    WHERE day >= DATE '2018-02-15'
-    GROUP BY ALL
-), users AS (
-    SELECT engine, account_name AS account, campaign_name AS campaign, device, count(*) AS new_users,
-        sum(s.ltr_12m) AS ltr12, sum(r.ltr_12m) AS ltrres12, sum(s.costs_12m) AS costs_12m, sum(r.costs_12m) AS costs_12m_resp
-    FROM ${attributed_visits}
-    LEFT JOIN user_ltv s ON s.id_user = user_id AND s.model = 'standard'
-    LEFT JOIN user_ltv r ON r.id_user = user_id AND r.model = 'responsive'
-    WHERE day BETWEEN DATE '2018-02-15' AND DATE '2018-03-30'
-    GROUP BY ALL
-)
-SELECT * FROM spend LEFT JOIN users USING (engine, account, campaign, device)
+SELECT * FROM ${campaign_spend} LEFT JOIN ${campaign_value} USING (engine, account, campaign, device)
