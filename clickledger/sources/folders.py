@@ -15,7 +15,8 @@ class Folder:
     """The few file operations that DataFrames don't offer, through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -38,7 +39,7 @@ class Folder:
         """The content of a small file."""
         stream = self._files.open(self._to_path(self._path, name))
         try:
-            return stream.readAllBytes().decode()
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 
