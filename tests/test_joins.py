@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickledger.operators.joins import join_lookup
 from clickledger.schemas import INT, LONG, schema
 from clickledger.session import session_settings
+from clickledger.sources.folders import materialize
 from tests.support import assert_same_rows, frame
 
 ROWS = schema(key=LONG, n=LONG)
@@ -49,6 +50,18 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, no_broadcast, hot_rows):
     assert len(sizes) == 8 and max(sizes) < 30_000 / 4
 
 
+def test_a_task_that_is_retried_in_another_order_sends_each_row_the_same_way(spark, no_broadcast):
+    rows = spark.range(0, 3_000, 1, 1).selectExpr("id % 2 * id AS key", "id AS n")
+    lookup = spark.range(3_000).toDF("key")
+
+    def destinations(order):
+        joined = join_lookup(materialize(rows.sortWithinPartitions(order)), lookup, ["key"])
+        return joined.select("n", F.spark_partition_id()).collect()
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_same_rows(destinations(F.asc("n")), destinations(F.desc("n")))
+
+
 @pytest.mark.parametrize("groups, is_broadcast", [(10, True), (100_000, False)])
 def test_an_aggregate_is_broadcast_only_if_it_turns_out_small(spark, groups, is_broadcast):
     rows = spark.range(100_000).selectExpr(f"id % {groups} AS key", "id AS n")
