@@ -13,6 +13,7 @@ visible together, which is what makes reruns safe. A table has one writer at a t
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -132,6 +133,12 @@ class Table:
         kept = [folder for folder in before.folders if not partitions(_partition_of(folder))]
         self._publish(before, kept + self._write(rows, before.version + 1), progress)
 
+    def compact(self, max_folders: int) -> None:
+        """Rewrite each partition that appends have spread over more than ``max_folders``."""
+        counts = Counter(map(_partition_of, self.published().folders))
+        if crowded := [value for value, folders in counts.items() if folders > max_folders]:
+            self.replace(among(crowded), self.read(among(crowded)))
+
     def discard_through(self, version: int) -> None:
         """Withdraw the rows of all writes up to ``version``."""
         before = self.published()

@@ -21,6 +21,9 @@ BatchHandler = Callable[[DataFrame, int], None]
 # Every partition of state writes a file per batch, however few groups it holds.
 SMALL_STATE_PARTITIONS = 8
 
+# Each batch adds a folder to the partitions that it appends to; beyond this many they are merged.
+MAX_FOLDERS_PER_PARTITION = 32
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -116,6 +119,7 @@ def append_once(table: Table, batch_id: int, rows: DataFrame) -> None:
     """Append a batch's rows. A replayed batch changes nothing."""
     if _awaits(table, batch_id):
         table.append(rows, {"batch": batch_id})
+        table.compact(MAX_FOLDERS_PER_PARTITION)
 
 
 def merge_once(

@@ -67,6 +67,15 @@ def test_later_writes_can_be_read_alone_and_earlier_ones_discarded(table, rows):
     assert table.published().progress == {"job": 1, "other": 5}
 
 
+def test_only_crowded_partitions_are_compacted(table, rows):
+    table.append(rows(2, 3))
+    before = table.folders()
+    table.compact(max_folders=1)
+    assert len(table.folders()) == 3 and table.folders()[:2] == before[:2]
+    assert content(table.read()) == [(1, 1), (2, 1), (3, 1), (3, 2)]
+    assert table.published().progress == {"job": 1}
+
+
 def test_a_second_writer_is_refused(table, rows, monkeypatch):
     outdated = table.published()
     table.append(rows(2, 4))
