@@ -1,7 +1,7 @@
 """Ordered computations within groups of any size.
 
 A window puts a whole group into one task. These cut each group into ordered pieces, run the window
-inside the pieces, and connect the pieces through a second window over a row or two of each.
+inside the pieces, and connect the pieces through a further window over a row or two of each.
 """
 
 from collections.abc import Sequence
