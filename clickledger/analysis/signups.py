@@ -81,7 +81,7 @@ def value_model_gaps(first_visits: DataFrame, user_ltv: DataFrame) -> DataFrame:
     correlation = ratio(F.covar_pop(*models), F.stddev_pop(standard) * F.stddev_pop(responsive))
     is_defined = both_vary & (F.count("*") >= MIN_CORRELATED_USERS)
     return (
-        join_lookup(members, scored, ["id_user"], "inner", counted_on=first_visits)
+        join_lookup(members, scored, ["id_user"], "inner")
         .groupBy(*CAMPAIGN)
         .agg(
             F.count("*").alias("n_users"),

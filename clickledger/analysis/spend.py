@@ -82,7 +82,7 @@ def roll_up_levels(adgroup_facts: DataFrame) -> DataFrame:
     )
     children = lines.withColumn("parent", place(F.col("depth") - 1))
     ranked = rank_descending(children, ["parent"], "cost_gbp", "cost_rank")
-    return join_lookup(ranked, parents, ["parent"], counted_on=children).select(
+    return join_lookup(ranked, parents, ["parent"]).select(
         "month",
         "depth",
         *adgroups.columns[1:],

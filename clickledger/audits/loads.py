@@ -126,7 +126,7 @@ def slot_discrepancies(
     compared = sum_side_by_side(keys, adgroups=adgroups, slots=slots)
     findings = compared.select(*keys, *costs, status.alias("status")).dropna(subset="status")
     shared = slices.where("has_adgroups AND has_slots")
-    return join_lookup(findings, shared, SLICE, "semi", counted_on=adgroups)
+    return join_lookup(findings, shared, SLICE, "semi")
 
 
 def reconcile_slot_spend(

@@ -36,7 +36,7 @@ def match_outcomes(adgroup_facts: DataFrame, visit_attribution: DataFrame) -> Da
     matched = users = materialize(keyed_users(visit_attribution).groupBy(*keys).count())
     for outcome, shared in MATCH_OUTCOMES.items():
         found = spend.select(*shared).distinct().withColumn(outcome, F.lit(outcome))
-        matched = join_lookup(matched, found, shared, counted_on=users)
+        matched = join_lookup(matched, found, shared)
     lacks_name = F.isnull("account") | F.isnull("campaign") | F.isnull("adgroup")
     outcome = F.coalesce(*MATCH_OUTCOMES, F.when(lacks_name, "unnamed").otherwise("no_spend"))
     outcomes = matched.groupBy("day", "engine", outcome.alias("outcome"))

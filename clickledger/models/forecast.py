@@ -54,7 +54,7 @@ def forecast_week(adgroup_facts: DataFrame, last_known_day: date) -> DataFrame:
     level = F.zeroifnull(F.median(ratio("cost_gbp", factor)))
     coming_days = [last_known_day + timedelta(ahead + 1) for ahead in range(WEEK)]
     forecasts = (
-        join_lookup(recent(LEVEL_DAYS), factors, ["engine"], counted_on=known)
+        join_lookup(recent(LEVEL_DAYS), factors, ["engine"])
         .groupBy(*CAMPAIGN)
         .agg(level.alias("level"), F.first("factors").alias("factors"))
         .withColumn("day", F.explode(F.lit(coming_days)))

@@ -1,24 +1,17 @@
 """A many-to-few join that holds up when one key owns a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 from operator import and_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.schemas import LONG, TIME
-from clickledger.sources.folders import materialize
-
 # Bounds on the number of equal shares that rows are measured in. A key that holds more than one
 # share is hot, so there are always fewer hot keys than shares.
 MIN_SHARES = 256
 MAX_SHARES = 65_536
 
-# The size of a key filter: at most 2 million 64-bit words, however many keys there are.
-FILTER_BITS = 2**27
-
 
 def join_lookup(
     rows: DataFrame,
@@ -28,109 +21,28 @@ def join_lookup(
     *,
     nulls_match: bool = False,
     condition: Column | None = None,
-    counted_on: DataFrame | None = None,
-    selective: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key: inner, left, semi or anti.
 
-    A lookup within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and ``rows`` isn't
-    shuffled at all. Beyond that, each hot key of ``rows`` is split over as many tasks as its share
-    calls for, and only the lookup rows of those keys are copied.
-
-    ``condition`` is a further test on each pair. ``counted_on`` is a table with about the same
-    keys as ``rows`` that is cheaper to count; it affects balance, never the result. ``selective``
-    says that an inner or semi join will drop most rows, which are then dropped before the shuffle.
+    ``condition`` is a further test on each pair. Spark broadcasts a lookup that it finds small
+    enough, and otherwise splits the partitions of hot keys over several tasks. It won't split them
+    if a later step could reuse the join's partitioning. So both sides are joined on copies of the
+    keys that no later step sees, which also makes such a step aggregate before it shuffles.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    join = partial(_join, how=how, nulls_match=nulls_match, condition=condition)
-    if _estimated_bytes(lookup) <= limit:
-        return join(rows, F.broadcast(lookup), keys)
-    if rows.isStreaming or _estimated_bytes(rows) <= limit:
-        return join(rows, lookup, keys)
-    if limit >= 0 and _is_aggregated(lookup):
-        # Spark takes an aggregate to be as large as its input. Computing the lookup first shows
-        # its true size, and often saves shuffling the large side.
-        lookup = materialize(lookup)
-        if _estimated_bytes(lookup) <= limit:
-            return join(rows, F.broadcast(lookup), keys)
-
-    key_hash = _key_hash(rows, keys)
-    hot = _hot_keys(rows if counted_on is None else counted_on, key_hash)
-    if selective and how in ("inner", "semi"):
-        rows = _possible_matches(rows, lookup, key_hash)
-    if not hot.num_rows:
-        return join(rows, lookup, keys)
-    pieces = F.col("_pieces")
-    spread = _with_salt(rows, key_hash, hot, F.pmod(_scatter(rows), pieces).cast("int"))
-    copies = _with_salt(lookup, key_hash, hot, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return join(spread, copies, [*keys, "_salt"]).drop("_salt")
-
-
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A test for the keys that hold too many of the rows for one task. This counts the rows."""
-    key_hash = _key_hash(rows, keys)
-    return key_hash.isin(_hot_keys(rows, key_hash)["_key_hash"].to_pylist())
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _is_aggregated(rows: DataFrame) -> bool:
-    return "Aggregate [" in rows._jdf.queryExecution().optimizedPlan().treeString()
-
-
-def _join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    nulls_match: bool,
-    condition: Column | None,
-) -> DataFrame:
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    ours, theirs = ({key: f"_{side}_{key}" for key in keys} for side in ("rows", "lookup"))
     equals = "<=>" if nulls_match else "="
-    tests = [F.expr(f"`{key}` {equals} `{alias}`") for key, alias in aliases.items()]
+    tests = [F.expr(f"`{ours[key]}` {equals} `{theirs[key]}`") for key in keys]
     if condition is not None:
         tests.append(condition)
-    joined = rows.join(lookup.withColumnsRenamed(aliases), reduce(and_, tests), how)
-    return joined.drop(*aliases.values())
-
+    keyed = rows.withColumns({copy: F.col(key) for key, copy in ours.items()})
+    joined = keyed.join(lookup.withColumnsRenamed(theirs), reduce(and_, tests), how)
+    return joined.drop(*ours.values(), *theirs.values())
 
-def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A hash of the keys in the types they have in ``rows``, so that both sides agree on it."""
-    return F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
 
-
-def _hot_keys(rows: DataFrame, key_hash: Column) -> pa.Table:
-    """The hash of each hot key with its number of pieces: fewer than ``MAX_SHARES`` rows."""
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A test for the keys that hold too many of the rows for one task. This counts the rows."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = min(max(4 * partitions, MIN_SHARES), MAX_SHARES)
-    counts = rows.groupBy(key_hash.alias("_key_hash")).count()
+    shares, key_hash = min(max(4 * partitions, MIN_SHARES), MAX_SHARES), F.xxhash64(*keys)
+    counts = rows.groupBy(key_hash.alias("key_hash")).count()
     one_share = counts.agg(F.ceil(F.sum("count") / shares)).scalar()
-    pieces = F.ceil(F.col("count") / one_share).cast("int")
-    return counts.select("_key_hash", pieces.alias("_pieces")).where("_pieces > 1").toArrow()
-
-
-def _possible_matches(rows: DataFrame, lookup: DataFrame, key_hash: Column) -> DataFrame:
-    """The rows whose key passes a Bloom filter of the lookup's keys. Every true match does."""
-    bit = F.pmod(key_hash, FILTER_BITS).cast("int")
-    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(words), is_set, "semi")
-
-
-def _scatter(rows: DataFrame) -> Column:
-    """A number that varies among the rows of a key and stays the same when a task is retried.
-
-    The input partition separates exact copies. Text is left out, so that it can still be pruned.
-    """
-    narrow = [column.name for column in rows.schema if column.dataType in (LONG, TIME)]
-    return F.xxhash64(F.spark_partition_id(), *narrow)
-
-
-def _with_salt(rows: DataFrame, key_hash: Column, hot: pa.Table, salt: Column) -> DataFrame:
-    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(hot))
-    marked = rows.join(hot_keys, key_hash == F.col("_key_hash"), "left")
-    return marked.fillna({"_pieces": 1}).select(*rows.columns, salt.alias("_salt"))
+    return key_hash.isin(counts.where(F.col("count") > one_share).toArrow()["key_hash"].to_pylist())

@@ -53,31 +53,18 @@ def pick_names(elements: DataFrame, kinds: Sequence[str] = tuple(KIND_IDS)) -> D
 
 
 def attach_names(
-    rows: DataFrame,
-    names: DataFrame,
-    kind: Column,
-    ad_id: str | None = None,
-    counted_on: DataFrame | None = None,
+    rows: DataFrame, names: DataFrame, kind: Column, ad_id: str | None = None
 ) -> DataFrame:
     """Add the three names from ``pick_names`` to rows with an engine and ids; null on a miss.
 
     ``kind`` says for each row which kind of element to look up, so one join serves them all.
-    ``ad_id`` names the column with the ad's id. ``counted_on`` is as in ``join_lookup``.
+    ``ad_id`` names the column with the ad's id.
     """
     chosen = F.col("_kind")
     ids = {name: F.col(name) for name in _IDS}
     ids["ad_id"] = F.col(ad_id) if ad_id else F.lit(None).cast("long")
     wanted = {f"_{name}": _if_kind_has(name, chosen, value) for name, value in ids.items()}
     wanted["_feed"] = F.when(chosen == "app", APP_FEED).otherwise(F.col("engine"))
-
-    def keyed(table: DataFrame) -> DataFrame:
-        return table.withColumn("_kind", kind).withColumns(wanted)
-
-    keys = [f"_{key}" for key in _KEYS]
-    return join_lookup(
-        keyed(rows),
-        names.select(*_KEYS, *NAMES).toDF(*keys, *NAMES),
-        keys,
-        nulls_match=True,
-        counted_on=None if counted_on is None else keyed(counted_on),
-    ).drop(*keys)
+    keyed, keys = rows.withColumn("_kind", kind).withColumns(wanted), [f"_{key}" for key in _KEYS]
+    lookup = names.select(*_KEYS, *NAMES).toDF(*keys, *NAMES)
+    return join_lookup(keyed, lookup, keys, nulls_match=True).drop(*keys)

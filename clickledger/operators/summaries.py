@@ -130,7 +130,7 @@ def sum_campaign_spend(adgroup_facts: DataFrame) -> DataFrame:
 
 def sum_campaign_value(visit_attribution: DataFrame, user_ltv: DataFrame) -> DataFrame:
     """Attributed visits per campaign and device, with revenue and costs under both models."""
-    valued = join_lookup(visit_attribution, both_models(user_ltv), ["user_id"])
+    valued = join_lookup(visit_attribution, both_models(user_ltv, visit_attribution), ["user_id"])
     campaigns = keyed_users(valued).groupBy(CAMPAIGN_DEVICE)
     return campaigns.agg(
         F.count("user_id").alias("new_users"),

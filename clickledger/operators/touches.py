@@ -42,8 +42,8 @@ def paying_users(
 ) -> DataFrame:
     """What attribution records about the users whose first payment lies in the period.
 
-    A user needs both a profile and a first visit. Copies in either table are merged before the
-    join, so they can't multiply each other or the user's touches.
+    A user needs both a profile and a first visit. Visits are narrowed to the payers before their
+    copies are merged, and neither table's copies can multiply the user's touches.
     """
     profiles = user_meta.where(paid.has_time("transfer_date")).select(
         "user_id",
@@ -52,7 +52,7 @@ def paying_users(
         business_flag(F.col("profile_type")).alias("business"),
     )
     platforms = first_visits.select(F.col("id_user").alias("user_id"), "creation_platform")
-    return profiles.distinct().join(platforms.distinct(), "user_id").join(values, "user_id", "left")
+    return profiles.distinct().join(platforms, "user_id").distinct().join(values, "user_id", "left")
 
 
 def attribute_touches(
@@ -64,12 +64,11 @@ def attribute_touches(
     """
     weighted = touches.where(is_paid() & F.col("first_paid_touch").isNotNull())
     # The join leaves few of all the touches ever made, so their text is parsed after it.
-    of_payers = join_lookup(weighted, payers, ["user_id"], "inner", selective=True)
+    of_payers = join_lookup(weighted, payers, ["user_id"], "inner")
     is_app = is_app_source(F.col("source"))
     named = attach_names(
         of_payers.withColumns(tracking_columns(strict)),
         pick_names(elements, ("adgroup", "app")),
         kind=F.when(F.col("engine") == "quora", None).when(is_app, "app").otherwise("adgroup"),
-        counted_on=weighted.withColumns(tracking_columns()),
     )
     return named.select(*TOUCH_ATTRIBUTION.names).distinct()

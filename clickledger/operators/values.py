@@ -18,16 +18,17 @@ def model_values(user_ltv: DataFrame, model: str = STANDARD_MODEL) -> DataFrame:
     return rows.select(F.col("id_user").alias("user_id"), *AMOUNTS)
 
 
-def both_models(user_ltv: DataFrame) -> DataFrame:
-    """One row per user with ``<model>_ltr`` and ``<model>_costs`` of the two current models."""
+def both_models(user_ltv: DataFrame, users: DataFrame) -> DataFrame:
+    """For each ``user_id`` of ``users``, ``<model>_ltr`` and ``<model>_costs`` of both models."""
     models = [STANDARD_MODEL, RESPONSIVE_MODEL]
     amounts = [
         F.max(F.when(F.col("model") == model, F.col(f"{name}_12m"))).alias(f"{model}_{name}")
         for model in models
         for name in ("ltr", "costs")
     ]
-    current = user_ltv.where(F.col("model").isin(models))
-    return current.groupBy(F.col("id_user").alias("user_id")).agg(*amounts)
+    current = user_ltv.where(F.col("model").isin(models)).withColumnRenamed("id_user", "user_id")
+    wanted = current.join(users.select("user_id").distinct(), "user_id", "semi")
+    return wanted.groupBy("user_id").agg(*amounts)
 
 
 def with_current_values(attribution: DataFrame, values: DataFrame, paid: Period) -> DataFrame:
@@ -35,7 +36,9 @@ def with_current_values(attribution: DataFrame, values: DataFrame, paid: Period)
 
     Fails if one of those users has two rows of values, since neither can be trusted.
     """
-    per_user = values.groupBy("user_id").agg(
+    payers = attribution.where(paid.has_time(PAID_AT)).select("user_id").distinct()
+    wanted = values.join(payers, "user_id", "semi")
+    per_user = wanted.groupBy("user_id").agg(
         F.count("*").alias("n_values"), *(F.max(name).alias(f"new_{name}") for name in AMOUNTS)
     )
     refusal = F.raise_error(F.format_string("User %s has several lifetime values", "user_id"))

@@ -19,6 +19,11 @@ DEFAULT_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.icu.caseMappings.enabled": "false",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "10GB",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "30000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "30000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(2**28),
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**28),
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
 }
 

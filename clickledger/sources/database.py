@@ -3,12 +3,11 @@
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
-from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
-from clickledger.sources.folders import materialize, scratch_folder
+from clickledger.sources.folders import materialize
 
 
 @dataclass(frozen=True)
@@ -22,8 +21,8 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new in-memory Derby database. Only a local-mode session's own process can see it."""
-        log_file = f"{urlparse(scratch_folder(spark, 'derby')).path}/derby.log"
-        spark._jvm.System.setProperty("derby.stream.error.file", log_file)
+        no_log = "java.io.OutputStream.nullOutputStream"
+        spark._jvm.System.setProperty("derby.stream.error.method", no_log)
         return cls(f"jdbc:derby:memory:{uuid4().hex};create=true")
 
     def append(self, rows: DataFrame, table: str) -> None:

@@ -46,6 +46,8 @@ def start_session() -> SparkSession:
 
 def sample_dir(scale: str) -> str:
     """The folder with the sample tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

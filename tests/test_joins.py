@@ -6,12 +6,20 @@ from pyspark.sql import functions as F
 from clickledger.operators.joins import join_lookup
 from clickledger.schemas import INT, LONG, schema
 from clickledger.session import session_settings
-from clickledger.sources.folders import materialize
 from tests.support import assert_same_rows, frame
 
 ROWS = schema(key=LONG, n=LONG)
 LOOKUP = schema(key=INT, found=LONG)
 
+# Spark's own handling of skew, at sizes that suit a test.
+TINY_PARTITIONS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.shuffle.partitions": "40",
+}
+
 
 def nested_loops(rows, lookup, how, nulls_match):
     for key, n in rows:
@@ -34,32 +42,22 @@ def test_every_path_gives_the_plain_join(spark, how, nulls_match, limit):
         for columns, side in ((ROWS, rows), (LOOKUP, lookup))
     ]
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        options = dict(condition=F.col("found") != F.col("n"), selective=True)
+        options = dict(condition=F.col("found") != F.col("n"))
         joined = join_lookup(*sides, ["key"], how, nulls_match=nulls_match, **options)
         assert_same_rows(joined.collect(), nested_loops(rows, lookup, how, nulls_match))
 
 
-@pytest.mark.parametrize("hot_rows", ["id", "0L"], ids=["different rows", "exact copies"])
-def test_a_hot_key_is_spread_over_the_tasks(spark, no_broadcast, hot_rows):
-    rows = spark.range(0, 30_000, 1, 60).selectExpr("id % 2 * id AS key", f"{hot_rows} AS n")
-    lookup = spark.range(30_000).selectExpr("id AS key", "-id AS found")
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = join_lookup(rows, lookup, ["key"], "inner")
-        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 30_000
-    assert len(sizes) == 8 and max(sizes) < 30_000 / 4
-
-
-def test_a_task_that_is_retried_in_another_order_sends_each_row_the_same_way(spark, no_broadcast):
-    rows = spark.range(0, 3_000, 1, 1).selectExpr("id % 2 * id AS key", "id AS n")
-    lookup = spark.range(3_000).toDF("key")
-
-    def destinations(order):
-        joined = join_lookup(materialize(rows.sortWithinPartitions(order)), lookup, ["key"])
-        return joined.select("n", F.spark_partition_id()).collect()
-
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        assert_same_rows(destinations(F.asc("n")), destinations(F.desc("n")))
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_hot_key_is_split_even_if_the_next_step_groups_by_it(spark, no_broadcast, how, hot_key):
+    key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id")).alias("key")
+    rows = spark.range(0, 30_000, 1, 12).select(key, F.xxhash64("id").alias("n"))
+    lookup = spark.range(30_000).select(key).distinct()
+    with session_settings(spark, TINY_PARTITIONS):
+        joined = join_lookup(rows, lookup, ["key"], how, nulls_match=hot_key is None)
+        tasks = joined.groupBy("key", F.spark_partition_id()).agg(F.count("*"), F.max("n"))
+        sizes = [size for _, _, size, _ in tasks.collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 4
 
 
 @pytest.mark.parametrize("groups, is_broadcast", [(10, True), (100_000, False)])
@@ -67,5 +65,12 @@ def test_an_aggregate_is_broadcast_only_if_it_turns_out_small(spark, groups, is_
     rows = spark.range(100_000).selectExpr(f"id % {groups} AS key", "id AS n")
     lookup = rows.groupBy("key").agg(F.max("n").alias("found"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50KB"}):
-        plan = join_lookup(rows, lookup, ["key"])._jdf.queryExecution().executedPlan().toString()
-    assert ("BroadcastHashJoin" in plan) == is_broadcast
+        joined = join_lookup(rows, lookup, ["key"])
+        joined.toArrow()
+    final_plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert ("BroadcastHashJoin" in final_plan) == is_broadcast
+
+
+def test_planning_a_join_runs_nothing(spark, no_broadcast):
+    failing = spark.range(9).selectExpr("CAST(raise_error('ran') AS LONG) AS key")
+    join_lookup(failing, failing.groupBy("key").count(), ["key"]).explain()
