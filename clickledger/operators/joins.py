@@ -25,18 +25,20 @@ def join_lookup(
     """Join ``rows`` to a ``lookup`` that has few rows per key: inner, left, semi or anti.
 
     ``condition`` is a further test on each pair. Spark broadcasts a lookup that it finds small
-    enough, and otherwise splits the partitions of hot keys over several tasks. It won't split them
-    if a later step could reuse the join's partitioning. So both sides are joined on copies of the
-    keys that no later step sees, which also makes such a step aggregate before it shuffles.
+    enough, and otherwise splits the partitions of hot keys over several tasks. But it won't split
+    a join that shares its partitioning with an aggregation before or after it. So both sides are
+    joined on computed copies of the keys, which no other step sees.
     """
-    ours, theirs = ({key: f"_{side}_{key}" for key in keys} for side in ("rows", "lookup"))
-    equals = "<=>" if nulls_match else "="
-    tests = [F.expr(f"`{ours[key]}` {equals} `{theirs[key]}`") for key in keys]
+
+    def copies(side: str) -> dict[str, Column]:
+        return {f"_{side}_{key}": F.greatest(key, key) for key in keys}
+
+    ours, theirs, equals = copies("rows"), copies("lookup"), "<=>" if nulls_match else "="
+    tests = [F.expr(f"`{left}` {equals} `{right}`") for left, right in zip(ours, theirs)]
     if condition is not None:
         tests.append(condition)
-    keyed = rows.withColumns({copy: F.col(key) for key, copy in ours.items()})
-    joined = keyed.join(lookup.withColumnsRenamed(theirs), reduce(and_, tests), how)
-    return joined.drop(*ours.values(), *theirs.values())
+    other = lookup.withColumns(theirs).drop(*keys)
+    return rows.withColumns(ours).join(other, reduce(and_, tests), how).drop(*ours, *theirs)
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -18,8 +18,8 @@ def model_values(user_ltv: DataFrame, model: str = STANDARD_MODEL) -> DataFrame:
     return rows.select(F.col("id_user").alias("user_id"), *AMOUNTS)
 
 
-def both_models(user_ltv: DataFrame, users: DataFrame) -> DataFrame:
-    """For each ``user_id`` of ``users``, ``<model>_ltr`` and ``<model>_costs`` of both models."""
+def both_models(user_ltv: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """``<model>_ltr`` and ``<model>_costs`` of both current models, for all or some ``users``."""
     models = [STANDARD_MODEL, RESPONSIVE_MODEL]
     amounts = [
         F.max(F.when(F.col("model") == model, F.col(f"{name}_12m"))).alias(f"{model}_{name}")
@@ -27,8 +27,9 @@ def both_models(user_ltv: DataFrame, users: DataFrame) -> DataFrame:
         for name in ("ltr", "costs")
     ]
     current = user_ltv.where(F.col("model").isin(models)).withColumnRenamed("id_user", "user_id")
-    wanted = current.join(users.select("user_id").distinct(), "user_id", "semi")
-    return wanted.groupBy("user_id").agg(*amounts)
+    if users is not None:
+        current = current.join(users.select("user_id").distinct(), "user_id", "semi")
+    return current.groupBy("user_id").agg(*amounts)
 
 
 def with_current_values(attribution: DataFrame, values: DataFrame, paid: Period) -> DataFrame:

@@ -52,10 +52,11 @@ def test_every_path_gives_the_plain_join(spark, how, nulls_match, limit):
 def test_a_hot_key_is_split_even_if_the_next_step_groups_by_it(spark, no_broadcast, how, hot_key):
     key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 30_000, 1, 12).select(key, F.xxhash64("id").alias("n"))
-    lookup = spark.range(30_000).select(key).distinct()
+    lookup = spark.range(30_000).groupBy(key).agg(F.max("id").alias("found"))
     with session_settings(spark, TINY_PARTITIONS):
         joined = join_lookup(rows, lookup, ["key"], how, nulls_match=hot_key is None)
-        tasks = joined.groupBy("key", F.spark_partition_id()).agg(F.count("*"), F.max("n"))
+        every_column = F.max(F.hash(*joined.columns))
+        tasks = joined.groupBy("key", F.spark_partition_id()).agg(F.count("*"), every_column)
         sizes = [size for _, _, size, _ in tasks.collect()]
     assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 4
 
