@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.labels import CHANNELS, channel, or_unknown
 from clickledger.functions.measures import ratio
 from clickledger.functions.periods import seconds_between
-from clickledger.operators.absorption import MAX_DENSE_STATES, DenseChain, pay_chances
+from clickledger.operators.absorption import DenseChain, pay_chances
 from clickledger.operators.grouping import one_row_per_key, sum_by
 from clickledger.operators.joins import join_lookup
 from clickledger.operators.journeys import journey_steps, journey_touches, step_counts
@@ -22,9 +22,6 @@ from clickledger.sources.inputs import Inputs
 HALF_LIFE_DAYS = 7
 PATH_STEPS = 5
 
-# Older touches weigh as if they were this many half-lives old; beyond it a double would be 0.
-_MAX_HALVINGS = 1000.0
-
 
 def _journey_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     inputs = Inputs(spark, data_dir)
@@ -45,15 +42,20 @@ def decayed_credit(
 ) -> DataFrame:
     """Each campaign's users when credit halves with a touch's age, and when the last takes all."""
     age = seconds_between(F.col("touched_at"), F.col("paid_at")).cast("double")
-    weight = F.pow(0.5, F.least(age / (half_life_days * 86_400), F.lit(_MAX_HALVINGS)))
-    # After the first aggregation, a user's window has one row per campaign, not per touch.
+    half_lives = age / (half_life_days * 86_400)
+    # After the first aggregation, a user's window has a row per campaign and half-life, not per
+    # touch. Whole half-lives count from the user's latest, so no age can round all weights to 0.
     user = Window.partitionBy("user_id")
+    halved = F.col("weight") * F.pow(0.5, F.col("halvings") - F.min("halvings").over(user))
     return (
         journey_touches(touches.where(is_paid()), user_meta, **_campaign())
         .where(F.col("paid_at").isNotNull())
         .distinct()
+        .groupBy("user_id", *CAMPAIGN, F.floor(half_lives).alias("halvings"))
+        .agg(F.sum(F.pow(0.5, half_lives % 1)).alias("weight"), F.max("touched_at").alias("latest"))
+        .withColumn("weight", halved)
         .groupBy("user_id", *CAMPAIGN)
-        .agg(F.sum(weight).alias("weight"), F.max("touched_at").alias("latest"))
+        .agg(F.sum("weight").alias("weight"), F.max("latest").alias("latest"))
         .withColumn("is_last", (F.col("latest") == F.max("latest").over(user)).cast("int"))
         .withColumns({name: ratio(name, F.sum(name).over(user)) for name in ("weight", "is_last")})
         .groupBy(*CAMPAIGN)
@@ -188,16 +190,14 @@ def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return removal_effects(*_journey_tables(spark, data_dir))
 
 
-def state_values(
-    touches: DataFrame, user_meta: DataFrame, max_dense_states: int = MAX_DENSE_STATES
-) -> DataFrame:
+def state_values(touches: DataFrame, user_meta: DataFrame) -> DataFrame:
     """The chance of a payment from each tracked campaign, and from each medium without one."""
     tracked = tracking_columns()
     campaign = F.concat(tracked["engine"], F.lit(":"), tracked["campaign_id"])
     state = F.coalesce(F.when(is_paid(), campaign), or_unknown("medium"))
     steps = materialize(step_counts(journey_steps(touches, user_meta, state)))
     visits = steps.groupBy("state").agg(F.sum("n").alias("n_visits"))
-    return visits.join(pay_chances(steps, max_dense_states), "state").selectExpr(
+    return visits.join(pay_chances(steps), "state").selectExpr(
         "state", "n_visits", "least(greatest(chance, 0), 1) AS pay_probability"
     )
 

@@ -5,8 +5,9 @@ the walk, in a payment if ``paid``. The chances x solve x = b + Qx, where Q hold
 steps between states and b those of paying at once.
 """
 
+from itertools import count
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +15,12 @@ from clickledger.operators.joins import join_lookup
 from clickledger.operators.least_squares import gram_matrix, regress
 from clickledger.sources.folders import materialize
 
-# Up to this many states, the step counts are collected into a matrix of at most 32 MB.
-MAX_DENSE_STATES = 2_000
-
 _KEPT_DIRECTIONS = 30
-_MAX_PASSES = 1_000
 _TOLERANCE = 1e-10
 
 
 class DenseChain:
-    """A chain whose number of states is known to be small, solved directly."""
+    """A chain over a fixed handful of states, such as the channels, solved directly."""
 
     def __init__(self, steps: DataFrame):
         counts = steps.select("state", "next", "paid", "n").toArrow().to_pandas()
@@ -50,18 +47,10 @@ class DenseChain:
         return float(starts @ self.pay_chances(removed))
 
 
-def pay_chances(steps: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
-    """Each ``state`` with its ``chance``. ``steps`` is read several times."""
-    if steps.select("state").distinct().count() > max_dense_states:
-        return _solve_on_cluster(steps)
-    chain = DenseChain(steps)
-    solved = {"state": pa.array(chain.states, pa.string()), "chance": chain.pay_chances()}
-    return steps.sparkSession.createDataFrame(pa.table(solved))
-
-
-def _solve_on_cluster(steps: DataFrame) -> DataFrame:
-    """Generalised conjugate residuals (Eisenstat, Elman and Schultz, 1983), with Q as a join.
+def pay_chances(steps: DataFrame) -> DataFrame:
+    """Each ``state`` with its ``chance``, for any number of states. ``steps`` is read repeatedly.
 
+    The method is generalised conjugate residuals (Eisenstat, Elman and Schultz, 1983); Q is a join.
     Plain iteration needs about as many passes as walks have steps, and a shared login's walk has
     millions. Here each pass takes the residual as a new direction, finds its effect under I - Q,
     and moves x by the mix of the recent directions that leaves the least residual. Weighting
@@ -78,7 +67,8 @@ def _solve_on_cluster(steps: DataFrame) -> DataFrame:
             *(F.array().cast("array<double>").alias(name) for name in ("directions", "effects")),
         )
     )
-    for done in range(_MAX_PASSES):
+    last_error = float("inf")
+    for done in count():
         reached = join_lookup(moves, vectors.selectExpr("state AS next", "residual"), ["next"])
         onward = reached.groupBy("state").agg(F.expr("sum(n * residual) AS onward"))
         effect = F.expr("residual - coalesce(onward, 0) / exits")
@@ -89,10 +79,10 @@ def _solve_on_cluster(steps: DataFrame) -> DataFrame:
 
         size = min(done, _KEPT_DIRECTIONS) + 1
         gram = gram_matrix(vectors, F.array_append("effects", F.col("residual")), size + 1, "exits")
-        if gram[size, size] <= _TOLERANCE**2:
+        # A pass that gains nothing means that the limit of floating point has been reached.
+        if not _TOLERANCE**2 < gram[size, size] < last_error:
             return vectors.selectExpr("state", "x AS chance")
-        vectors = _advanced(vectors, gram)
-    raise ArithmeticError(f"The payment chances haven't settled after {_MAX_PASSES} passes")
+        vectors, last_error = _advanced(vectors, gram), gram[size, size]
 
 
 def _advanced(vectors: DataFrame, gram: np.ndarray) -> DataFrame:

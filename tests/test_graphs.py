@@ -4,7 +4,7 @@ from itertools import pairwise
 
 import pytest
 
-from clickledger.operators.absorption import pay_chances
+from clickledger.operators.absorption import DenseChain, pay_chances
 from clickledger.operators.components import component_roots
 from clickledger.schemas import LONG, schema
 from tests.support import frame, values
@@ -36,6 +36,7 @@ def test_the_cluster_solver_agrees_with_the_direct_one(spark):
         [(*step, n) for step, n in counts.items()],
         "state string, next string, paid boolean, n long",
     )
-    direct = dict(values(pay_chances(steps)))
+    chain = DenseChain(steps)
+    direct = dict(zip(chain.states, chain.pay_chances()))
     assert direct["y"] == pytest.approx(direct["s1"])
-    assert dict(values(pay_chances(steps, max_dense_states=0))) == pytest.approx(direct, abs=1e-7)
+    assert dict(values(pay_chances(steps))) == pytest.approx(direct, abs=1e-7)
