@@ -7,7 +7,7 @@ non-zero status.
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import date
 
@@ -16,6 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from clickledger.catalog import jobs
 from clickledger.session import build_session
 
+
+class _Pairs(argparse.Action):
+    """Gathers ``KEY=VALUE`` arguments into a mapping."""
+
+    def __call__(self, parser, namespace, pairs, option_string=None):
+        setattr(namespace, self.dest, dict(pairs))
+
+
+def _pairs(kind: type) -> dict[str, object]:
+    def pair(text: str) -> tuple[str, object]:
+        key, value = text.split("=", 1)
+        return key, kind(value)
+
+    return {"type": pair, "action": _Pairs, "nargs": "*", "metavar": "KEY=VALUE"}
+
+
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _ARGUMENT_TYPES = {
     bool: {"action": "store_true"},
@@ -23,6 +39,9 @@ _ARGUMENT_TYPES = {
     date: _DAY,
     date | None: _DAY,
     Sequence[date]: {**_DAY, "nargs": "+"},
+    Mapping[str, int]: _pairs(int),
+    Mapping[str, str]: _pairs(str),
+    Mapping[str, str] | None: _pairs(str),
 }
 
 _HELP = {
@@ -38,6 +57,16 @@ _HELP = {
     "stage": "the staging table to read",
     "url": "the JDBC address of the database",
     "table": "the database table to append to",
+    "tables": "the feeds to load with their table names, such as slot=slots; by default all",
+    "currencies": "the currencies to convert with their rate ids (default: USD=3)",
+    "app_regions": "countries that belong to another app region than usual, such as IRL=UK",
+    "new_currencies": "further currencies to convert, with their rate ids",
+    "new_app_regions": "countries to move to another app region",
+    "level_days": "how many of the last days give a campaign's level",
+    "pattern_days": "how many of the last days give the weekday pattern",
+    "adgroup_dir": "where the ad-group CSV files land",
+    "slot_dir": "where the slot CSV files land",
+    "quality_dir": "where the quality CSV files land",
     "held_out_days": "how many of the last days the forecast may not learn from",
     "include_undecided": "also score the signups whose outcome is still open",
     "landing_dir": "where streamed files land, if not in the data folder",
@@ -54,6 +83,10 @@ def _options(function: Callable) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.name != "spark"]
 
 
+def _has_default_factory(function: Callable, name: str) -> bool:
+    return is_dataclass(function) and not hasattr(function, name)
+
+
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for option in _options(function):
         if is_dataclass(option.annotation):
@@ -62,19 +95,20 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         settings = dict(_ARGUMENT_TYPES.get(option.annotation, {}), help=_HELP.get(option.name, ""))
         if option.default is option.empty or option.name in _ALWAYS_REQUIRED:
             settings["required"] = True
-        elif option.default:
+        elif option.default and not _has_default_factory(function, option.name):
             settings["default"] = option.default
             settings["help"] += " (default: %(default)s)"
         parser.add_argument("--" + option.name.replace("_", "-"), **settings)
 
 
 def _values(function: Callable, arguments: argparse.Namespace) -> dict[str, object]:
-    return {
+    values = {
         option.name: option.annotation(**_values(option.annotation, arguments))
         if is_dataclass(option.annotation)
         else getattr(arguments, option.name)
         for option in _options(function)
     }
+    return {name: value for name, value in values.items() if value is not None}
 
 
 def build_parser() -> argparse.ArgumentParser:

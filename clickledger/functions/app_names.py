@@ -1,7 +1,7 @@
 """Account and campaign names for app installs, which only country and platform can tell."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 
@@ -41,6 +41,15 @@ APP_REGIONS = (
 APP_SYSTEMS = {"iOS App": "iOS", "Android App": "Android"}
 
 
+def regions_with(moved: Mapping[str, str]) -> tuple[AppRegion, ...]:
+    """``APP_REGIONS``, with some countries moved to the region of the given code."""
+    by_code = {region.code: region for region in APP_REGIONS}
+    if unknown := set(moved.values()) - set(by_code):
+        raise ValueError(f"There is no app region {min(unknown)}; there are {', '.join(by_code)}")
+    exceptions = (replace(by_code[code], countries=(country,)) for country, code in moved.items())
+    return (*exceptions, *APP_REGIONS)
+
+
 def _by_region(
     country: Column, regions: Sequence[AppRegion], name: Callable[[AppRegion], Column | str]
 ) -> Column:

@@ -36,12 +36,14 @@ def time_slot(time: str, length: timedelta) -> Column:
 class Period:
     """Calendar days from ``first`` to ``last``, both included; ``None`` leaves that end open.
 
-    With ``skip_first_instant``, the midnight that starts the period lies outside it.
+    With ``skip_first_instant``, the midnight that starts the period lies outside it. So do the
+    days of its ``gap``.
     """
 
     first: date | None = None
     last: date | None = None
     skip_first_instant: bool = False
+    gap: "Period | None" = None
 
     def has_day(self, day: str = "day") -> Column:
         """Whether a date column lies in the period, in a form that prunes partitions."""
@@ -50,7 +52,7 @@ class Period:
             inside &= F.col(day) >= self.first
         if self.last:
             inside &= F.col(day) <= self.last
-        return inside
+        return inside & ~self.gap.has_day(day) if self.gap else inside
 
     def has_time(self, time: str) -> Column:
         """Whether a time column lies in the period, in a form that reaches the scan."""
@@ -60,7 +62,11 @@ class Period:
             inside &= F.col(time) > start if self.skip_first_instant else F.col(time) >= start
         if self.last:
             inside &= F.col(time) < midnight(self.last + timedelta(1))
-        return inside
+        return inside & ~self.gap.has_time(time) if self.gap else inside
+
+    def is_within(self, first: date, last: date) -> bool:
+        """Whether the period lies between two days, both included."""
+        return first <= (self.first or date.min) and (self.last or date.max) <= last
 
     def onwards(self) -> "Period":
         """The same start, with no end."""

@@ -8,44 +8,46 @@ from clickledger import schemas
 from clickledger.functions.periods import to_day
 from clickledger.operators.cleaning import with_country_codes
 from clickledger.operators.joins import join_lookup
-from clickledger.settings import CONVERTED_CURRENCY, CONVERTED_CURRENCY_ID, RESTATEMENT_DAYS
+from clickledger.settings import CURRENT_RULES, RESTATEMENT_DAYS, Rules
 
 # The unit that a load replaces: all rows of one account on one day.
 SLICE = ("engine", "account", "day")
 
 
 def convert_currency(
-    rows: DataFrame,
-    fx_rates: DataFrame,
-    target: str = "cost_gbp",
-    currency: str = CONVERTED_CURRENCY,
-    currency_id: int = CONVERTED_CURRENCY_ID,
+    rows: DataFrame, fx_rates: DataFrame, rules: Rules = CURRENT_RULES, target: str = "cost_gbp"
 ) -> DataFrame:
-    """Put ``cost`` into ``target``, converted at the latest rate where it is in ``currency``.
+    """Put ``cost`` into ``target``, at the latest rate where the rules convert its currency.
 
     Every other currency passes as it is. No rate gives a null cost, and two rates are an error.
     """
-    rate = fx_rates.where(F.col("from_currency_id") == currency_id).select("rate").scalar()
-    converted = (F.col("cost") * rate).cast(schemas.AMOUNT)
-    cost = F.when(F.col("currency") == currency, converted).otherwise(F.col("cost"))
+    cost = F.col("cost")
+    for currency, rate_id in rules.currencies.items():
+        rate = fx_rates.where(F.col("from_currency_id") == rate_id).select("rate").scalar()
+        converted = (F.col("cost") * rate).cast(schemas.AMOUNT)
+        cost = F.when(F.col("currency") == currency, converted).otherwise(cost)
     return rows.withColumn(target, cost)
 
 
-def to_adgroup_facts(stage: DataFrame, fx_rates: DataFrame) -> DataFrame:
-    """Staged ad-group rows in the fact layout, still with their ``loaded_at``."""
-    return convert_currency(stage, fx_rates).select(*schemas.ADGROUP_FACTS.names, "loaded_at")
+def to_adgroup_facts(
+    stage: DataFrame, fx_rates: DataFrame, rules: Rules = CURRENT_RULES
+) -> DataFrame:
+    """Staged ad-group rows as facts, still with their ``loaded_at``."""
+    return convert_currency(stage, fx_rates, rules).drop("cost", "currency")
 
 
-def to_slot_facts(stage: DataFrame, fx_rates: DataFrame) -> DataFrame:
-    """Staged slot rows in the fact layout, still with their ``loaded_at``."""
-    return convert_currency(stage, fx_rates, "cost").select(*schemas.SLOT_FACTS.names, "loaded_at")
+def to_slot_facts(stage: DataFrame, fx_rates: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
+    """Staged slot rows as facts, still with their ``loaded_at``."""
+    return convert_currency(stage, fx_rates, rules, "cost").drop("currency")
 
 
-def to_geo_facts(stage: DataFrame, fx_rates: DataFrame, geo_codes: DataFrame) -> DataFrame:
+def to_geo_facts(
+    stage: DataFrame, fx_rates: DataFrame, geo_codes: DataFrame, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """Staged geo rows in the fact layout, with both ISO codes."""
     located = with_country_codes(stage.drop("country_code"), geo_codes)
     facts = located.withColumnsRenamed({"country_code": "code2", "iso_3": "code3"})
-    return convert_currency(facts, fx_rates).select(*schemas.GEO_FACTS.names)
+    return convert_currency(facts, fx_rates, rules).select(*schemas.GEO_FACTS.names)
 
 
 def latest_loads(
@@ -60,18 +62,23 @@ def latest_loads(
     return join_lookup(rows, latest, [*keys, loaded_at], "semi", nulls_match=True)
 
 
-def restate(stored: DataFrame, loads: DataFrame) -> DataFrame:
-    """Apply whole loads to stored facts.
+def with_digest(stage: DataFrame) -> DataFrame:
+    """Staged rows with a ``digest`` by which each is known again after its cost is converted."""
+    fields = (f"`{name}`, `{name}` IS NULL" for name in sorted(stage.columns))
+    return stage.withColumn("digest", F.expr(f"xxhash64({', '.join(fields)})"))
+
+
+def merge_deliveries(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """Each row as often as the side that has more copies of it, with ``is_stored`` to say which.
 
-    A slice gives way to a later load, or to the same load if more of it has arrived. Otherwise its
-    stored rows stay as they are, at the exchange rate they were stored with.
+    So a load that is delivered again doubles nothing and keeps the exchange rate it was stored at,
+    and a load that is delivered in parts loses nothing.
     """
     rows = stored.withColumn("is_stored", F.lit(True))
-    rows = rows.unionByName(loads.withColumn("is_stored", F.lit(False)))
-    best = F.max(F.struct("loaded_at", "count", "is_stored")).alias("best")
-    keys = [*SLICE, "loaded_at", "is_stored"]
-    winners = rows.groupBy(*keys).count().groupBy(*SLICE).agg(best).select(*SLICE, "best.*")
-    return join_lookup(rows, winners, keys, "semi", nulls_match=True).drop("is_stored")
+    rows = rows.unionByName(staged.withColumn("is_stored", F.lit(False)))
+    keys = ["day", "loaded_at", "digest"]
+    winners = rows.groupBy(*keys).agg(F.expr("2 * count_if(is_stored) >= count(*) AS is_stored"))
+    return join_lookup(rows, winners, [*keys, "is_stored"], "semi")
 
 
 def replace_window(stored: DataFrame, fresh: DataFrame, in_window: Column) -> DataFrame:

@@ -1,11 +1,16 @@
 """Spend summed by ids rather than names, as the analyses and models need it."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from clickledger.functions.measures import total, total_amount
+from clickledger.functions.periods import Period
+from clickledger.operators.facts import convert_currency
+from clickledger.settings import Rules
 
 CAMPAIGN = ("engine", "campaign_id")
 ADGROUP = (*CAMPAIGN, "adgroup_id")
+REGION = ("country", "region_id")
 
 
 def spend_totals() -> list[Column]:
@@ -22,3 +27,19 @@ def campaign_days(adgroup_facts: DataFrame) -> DataFrame:
 def adgroup_totals(adgroup_facts: DataFrame, *more: Column) -> DataFrame:
     """Totals per identified ad group, and any further aggregates."""
     return adgroup_facts.dropna(subset=ADGROUP).groupBy(*ADGROUP).agg(*spend_totals(), *more)
+
+
+def regional_days(
+    spend: DataFrame, users: DataFrame, fx_rates: DataFrame, days: Period, rules: Rules
+) -> tuple[DataFrame, DataFrame]:
+    """Per region and day: each engine's ``cost`` in GBP and its ``charges``, and ``new_users``.
+
+    ``charges`` counts the rows with a positive cost, which credits on the same day may outweigh.
+    """
+    converted = convert_currency(spend.where(days.has_day()), fx_rates, rules)
+    sums = total_amount("cost_gbp").alias("cost"), F.count_if(F.col("cost") > 0).alias("charges")
+    arrivals = users.where(days.has_day()).groupBy(*REGION, "day")
+    return (
+        converted.groupBy(*REGION, "engine", "day").agg(*sums),
+        arrivals.agg(total("new_users").alias("new_users")),
+    )

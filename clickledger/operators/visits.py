@@ -1,17 +1,11 @@
 """First-visit attribution: a paying user belongs to the ad that their first visit came from."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.app_names import (
-    APP_REGIONS,
-    AppRegion,
-    app_account_name,
-    app_campaign_name,
-)
+from clickledger.functions.app_names import app_account_name, app_campaign_name, regions_with
 from clickledger.functions.periods import ALL_TIME, Period
 from clickledger.functions.tracking import (
     APP_INSTALL_ID,
@@ -24,7 +18,7 @@ from clickledger.operators.cleaning import NO_ADGROUP_NAME
 from clickledger.operators.joins import join_lookup
 from clickledger.operators.names import NAMES, attach_names, pick_names
 from clickledger.schemas import PAID_AT, VISIT_ATTRIBUTION
-from clickledger.settings import MANAGED_ENGINES
+from clickledger.settings import CURRENT_RULES, MANAGED_ENGINES, Rules
 
 CATEGORY = "attr_category_level_3"
 URL = "url_first_visit"
@@ -48,9 +42,10 @@ def is_app_install() -> Column:
     return F.col("campaign_id") == APP_INSTALL_ID
 
 
-def app_install_names(regions: Sequence[AppRegion] = APP_REGIONS) -> dict[str, Column]:
+def app_install_names(rules: Rules = CURRENT_RULES) -> dict[str, Column]:
     """The three names of an app install, spelled as they are in app-campaign spend."""
     country, platform = F.col("cntry_first_address"), F.col("creation_platform")
+    regions = regions_with(rules.app_regions)
     return {
         "account_name": app_account_name(country, regions),
         "campaign_name": app_campaign_name(country, platform, regions),
@@ -58,9 +53,7 @@ def app_install_names(regions: Sequence[AppRegion] = APP_REGIONS) -> dict[str, C
     }
 
 
-def name_visits(
-    visits: DataFrame, elements: DataFrame, regions: Sequence[AppRegion] = APP_REGIONS
-) -> DataFrame:
+def name_visits(visits: DataFrame, elements: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
     """Add account, campaign and ad-group name to tracked visits.
 
     The ids that are present decide what is looked up, and a miss is final. A visit with a campaign
@@ -79,7 +72,7 @@ def name_visits(
     asks_for_pair["adgroup_name"] = F.when(on_bing, has_adgroup).otherwise(has_campaign)
     looked_up = {name: F.when(has_pair | ~asks_for_pair[name], F.col(name)) for name in NAMES}
 
-    regional = app_install_names(regions)
+    regional = app_install_names(rules)
     regional["account_name"] = F.coalesce(regional["account_name"], looked_up["account_name"])
     return found.withColumns(
         {
@@ -94,11 +87,11 @@ def attribute_visits(
     elements: DataFrame,
     paid: Period = ALL_TIME,
     strict: bool = False,
-    regions: Sequence[AppRegion] = APP_REGIONS,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """One named row per paid-search signup whose first payment lies in the period."""
     payers = tracked_visits(first_visits.where(paid.has_time(PAID_AT)), strict)
-    named = name_visits(payers.withColumnRenamed("id_user", "user_id"), elements, regions)
+    named = name_visits(payers.withColumnRenamed("id_user", "user_id"), elements, rules)
     return named.select(*VISIT_ATTRIBUTION.names)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.periods import Period, lookback, timed_lookback
 from clickledger.operators.facts import replace_window
+from clickledger.operators.names import NAMES
 from clickledger.operators.touches import attribute_touches, tracked_touches
 from clickledger.operators.values import model_values, with_current_values
 from clickledger.operators.visits import (
@@ -23,7 +24,14 @@ from clickledger.operators.visits import (
 from clickledger.plans.coverage import coverage_after_run
 from clickledger.plans.views import Views
 from clickledger.schemas import PAID_AT
-from clickledger.settings import ATTRIBUTION_DAYS, DEFAULT_RUN_DATE, NAME_REPAIR_SINCE, SUMMARY_DAYS
+from clickledger.settings import (
+    ATTRIBUTION_DAYS,
+    CURRENT_RULES,
+    DEFAULT_RUN_DATE,
+    NAME_REPAIR_SINCE,
+    SUMMARY_DAYS,
+    Rules,
+)
 from clickledger.sources.inputs import Inputs
 from clickledger.sources.tables import Progress, Table, among, since
 from clickledger.sources.warehouse import Warehouse
@@ -48,7 +56,7 @@ def store_visit_attribution(
 ) -> None:
     """Replace the stored first-visit attribution from the lookback's first day on."""
     paid = lookback(run_date, days)
-    fresh = attribute_visits(inputs.read("first_visits"), elements, paid, strict)
+    fresh = attribute_visits(inputs.read("first_visits"), elements, paid, strict, inputs.rules)
     _replace_from(table, paid, fresh, coverage_after_run(table, run_date, days))
 
 
@@ -72,9 +80,10 @@ def store_touch_attribution(
 
 
 def repair_names(table: Table, elements: DataFrame, paid_since: date = NAME_REPAIR_SINCE) -> None:
-    """Name unresolved rows of stored first-visit attribution, rewriting only their days."""
+    """Name unresolved rows of stored first-visit attribution, rewriting the days that change."""
     unresolved = table.read(since(paid_since)).where(is_unresolved(paid_since))
-    days = among(table.partitions_of(unresolved))
+    retried = retry_names(unresolved.withColumn("former", F.array(*NAMES)), elements, paid_since)
+    days = among(table.partitions_of(retried.where(F.array(*NAMES) != F.col("former"))))
     if table.folders(days):
         table.replace(days, retry_names(table.read(days), elements, paid_since))
 
@@ -96,9 +105,10 @@ def attribution_v1(
     run_date: date = DEFAULT_RUN_DATE,
     days: int = ATTRIBUTION_DAYS,
     strict: bool = False,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Attribute the users who recently made a first payment to the ad of their first visit."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    inputs, warehouse = Inputs(spark, data_dir, rules), Warehouse(spark, warehouse_dir)
     elements = warehouse.all_loads(inputs, "ad_elements")
     store_visit_attribution(inputs, warehouse.attribution_v1, elements, run_date, days, strict)
     return warehouse.attribution_v1.read()
@@ -187,8 +197,10 @@ def parse_touches(spark: SparkSession, data_dir: str) -> DataFrame:
     return touches.select("user_id", "touched_at", "source", "campaign", "engine", *ids)
 
 
-def name_app_installs(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_app_installs(
+    spark: SparkSession, data_dir: str, *, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """Give each app install the regional account and campaign of its country and platform."""
     installs = tracked_visits(Inputs(spark, data_dir).read("first_visits")).where(is_app_install())
     origins = installs.select("id_user", "cntry_first_address", "creation_platform")
-    return origins.withColumns(app_install_names())
+    return origins.withColumns(app_install_names(rules))

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+from clickledger.functions.periods import Period
 from clickledger.settings import ATTRIBUTION_DAYS
 from clickledger.sources.tables import Progress, Table
 
@@ -12,6 +13,12 @@ def _covered(table: Table) -> tuple[date, date]:
     return tuple(map(date.fromisoformat, bounds)) if bounds else (date.max, date.min)
 
 
+def covered_days(table: Table) -> Period | None:
+    """The whole days that the table is known to hold completely, if there are any."""
+    start, end = _covered(table)
+    return Period(start + timedelta(1), end - timedelta(1)) if (end - start).days > 1 else None
+
+
 def catch_up_days(table: Table, run_date: date, history_days: int) -> int:
     """The lookback after which the table covers at least ``history_days`` without a gap.
 

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.functions.periods import Period
 from clickledger.plans import loading, reports
 from clickledger.plans.attribution import repair_names, store_visit_attribution
 from clickledger.plans.coverage import catch_up_days
@@ -13,12 +12,11 @@ from clickledger.plans.reports import recent_days
 from clickledger.plans.views import Views
 from clickledger.session import run_together
 from clickledger.settings import (
-    APP_BACKFILL_FIRST_DAY,
-    APP_BACKFILL_LAST_DAY,
     ATTRIBUTION_DAYS,
+    CURRENT_RULES,
     DEFAULT_RUN_DATE,
-    SUMMARY_DAYS,
     VALUE_REPORT_DAYS,
+    Rules,
 )
 from clickledger.sources.warehouse import Warehouse
 
@@ -27,7 +25,7 @@ def daily_feeds(feeds: Feeds) -> list[Feed]:
     """The feeds of a daily run. Between them they read all nine kinds of export."""
     return [
         *feeds.google_week(),
-        feeds.app_backfill(Period(APP_BACKFILL_FIRST_DAY, APP_BACKFILL_LAST_DAY)),
+        feeds.app_backfill(),
         feeds.bing_adgroups(),
         feeds.keyword_quality(),
         feeds.slots(),
@@ -54,19 +52,9 @@ def _attribute_users(views: Views, warehouse: Warehouse, run_date: date) -> None
     )
 
 
-def daily_run(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    warehouse_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
-) -> DataFrame:
-    """Stage all exports, load the facts, attribute users and publish the three reports.
-
-    Returns the main report. Each step publishes its table in one piece and knows what it has
-    already consumed, so after any failure the cure is to run the job again.
-    """
-    views, warehouse = Views(spark, data_dir), Warehouse(spark, warehouse_dir)
+def run_day(views: Views, warehouse: Warehouse, run_date: date) -> None:
+    """Do one day's work on the tables that earlier days have left."""
+    spark = views.spark
     stage_feeds(views, warehouse, daily_feeds(Feeds(views)))
     run_together(
         spark,
@@ -80,8 +68,25 @@ def daily_run(
     value_days = recent_days(run_date, VALUE_REPORT_DAYS)
     run_together(
         spark,
-        lambda: reports.publish_main_summary(warehouse, recent_days(run_date, SUMMARY_DAYS)),
+        lambda: reports.publish_main_summary(warehouse, run_date),
         lambda: reports.publish_visit_summary(warehouse, run_date, visit_days),
         lambda: reports.publish_value_report(warehouse, views.read("user_ltv"), value_days),
     )
+
+
+def daily_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
+) -> DataFrame:
+    """Stage all exports, load the facts, attribute users and publish the three reports.
+
+    Returns the main report. Each step publishes its table in one piece and knows what it has
+    already consumed, so after any failure the cure is to run the job again.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    run_day(Views(spark, data_dir, rules=rules), warehouse, run_date)
     return warehouse.summary_v2.read()

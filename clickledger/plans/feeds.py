@@ -8,7 +8,7 @@ A job that stops halfway is simply run again: tables that are up to date find no
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,7 @@ from clickledger.operators.grouping import union_all
 from clickledger.operators.joins import join_lookup
 from clickledger.operators.validation import faulty_lines
 from clickledger.session import run_together
-from clickledger.settings import RESTATEMENT_DAYS
+from clickledger.settings import APP_BACKFILL_FIRST_DAY, APP_BACKFILL_LAST_DAY, RESTATEMENT_DAYS
 from clickledger.sources.exports import Exports, Reports
 from clickledger.sources.formats import HEADED_CSV
 from clickledger.sources.inputs import Inputs
@@ -31,12 +31,16 @@ from clickledger.sources.warehouse import Warehouse
 
 LinesToRows = Callable[[DataFrame], DataFrame]
 
+APP_BACKFILL = Period(APP_BACKFILL_FIRST_DAY, APP_BACKFILL_LAST_DAY)
+
 
 @dataclass(frozen=True)
 class Feed:
     """How the lines of one ``report`` become rows of ``columns`` for the table ``target``.
 
-    Feeds with the same ``name`` share their progress, so only one of them loads a given file.
+    ``ages`` are the days before its export that the feed takes of a file; ``None`` stands for all
+    that ``clean`` returns. Progress is kept by name and age, so feeds of one name that take fewer
+    and more days of the same files neither repeat nor hide each other's rows.
     """
 
     name: str
@@ -44,6 +48,17 @@ class Feed:
     target: str
     columns: StructType
     clean: LinesToRows
+    ages: Sequence[int | None] = (None,)
+
+    def rows(self, lines: DataFrame) -> DataFrame:
+        """The feed's rows among some lines of its report."""
+        age = F.datediff(to_day("loaded_at"), "day")
+        cleaned = self.clean(lines)
+        return cleaned if None in self.ages else cleaned.where(age.isin(*self.ages))
+
+    def progress_keys(self) -> dict[int | None, str]:
+        """The name under which a staging table records how far each age has been loaded."""
+        return {age: f"{self.name}, day {age}" if age else self.name for age in self.ages}
 
 
 class Feeds:
@@ -56,13 +71,15 @@ class Feeds:
     def google_adgroups(self, days: int) -> Feed:
         """Ad-group spend of the ``days`` before each export."""
         clean = self._for(cleaning.clean_google_adgroups, days=days_before_export(days))
-        return self._spend("google_adgroups", "google_adgroup", clean)
+        feed = self._spend("google_adgroups", "google_adgroup", clean)
+        return replace(feed, ages=range(1, days + 1))
 
     def app_campaigns(self, days: int) -> Feed:
         """App-campaign spend of the ``days`` before each export."""
-        return self._app_spend("app_campaigns", days_before_export(days))
+        feed = self._app_spend("app_campaigns", days_before_export(days))
+        return replace(feed, ages=range(1, days + 1))
 
-    def app_backfill(self, days: Period) -> Feed:
+    def app_backfill(self, days: Period = APP_BACKFILL) -> Feed:
         """App-campaign spend of a fixed period, from whichever exports cover it."""
         return self._app_spend(f"app_campaigns_{days.first}_{days.last}", days.has_day())
 
@@ -172,12 +189,17 @@ def _stage(exports: Exports, warehouse: Warehouse, feeds: Sequence[Feed]) -> Non
     register, stage = warehouse.export_files, getattr(warehouse, feeds[0].target)
     progress, new_rows = stage.published().progress, []
     for feed in feeds:
-        lines = _unread_lines(exports.lines, register, {feed.report: progress.get(feed.name, 0)})
-        if lines is not None:
-            new_rows.append(feed.clean(lines).withColumn("staged_by", F.lit(feed.name)))
+        ages_by_version = defaultdict(list)
+        for age, key in feed.progress_keys().items():
+            ages_by_version[progress.get(key, 0)].append(age)
+        for version, ages in ages_by_version.items():
+            lines = _unread_lines(exports.lines, register, {feed.report: version})
+            if lines is not None:
+                rows = replace(feed, ages=ages).rows(lines)
+                new_rows.append(rows.withColumn("staged_by", F.lit(feed.name)))
     if new_rows:
-        registered = register.published().version
-        stage.append(union_all(new_rows), {feed.name: registered for feed in feeds})
+        keys = [key for feed in feeds for key in feed.progress_keys().values()]
+        stage.append(union_all(new_rows), dict.fromkeys(keys, register.published().version))
 
     def copy_to_csv(feed: Feed) -> None:
         report = cleaned_report(warehouse, feed)

@@ -1,6 +1,11 @@
-"""Jobs that move staged loads into the stored fact tables and the name lookup."""
+"""Jobs that move staged loads into the stored fact tables and the name lookup.
 
-from datetime import date, timedelta
+Each table publishes, along with its rows, which staged files and versions it has consumed. A run
+opens only the others, so its work follows what is new and not the length of the history.
+"""
+
+from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,60 +13,84 @@ from pyspark.sql import functions as F
 from clickledger import schemas
 from clickledger.functions.periods import Period, to_day
 from clickledger.operators.facts import (
+    SLICE,
     latest_loads,
-    replace_window,
-    restate,
+    merge_deliveries,
     to_adgroup_facts,
     to_geo_facts,
     to_slot_facts,
     trailing_window_survivors,
+    with_digest,
 )
-from clickledger.operators.grouping import union_all
 from clickledger.operators.names import distinct_elements, pick_names
 from clickledger.plans.feeds import Feeds, stage_feeds
-from clickledger.settings import RESTATEMENT_DAYS
+from clickledger.plans.views import Views
+from clickledger.settings import CURRENT_RULES, RESTATEMENT_DAYS, Rules
+from clickledger.sources.folders import materialize
 from clickledger.sources.inputs import Inputs
 from clickledger.sources.tables import Table, among, since
 from clickledger.sources.warehouse import Warehouse
 
+# Each run that finds new names adds a folder to the lookup; beyond this many they are merged.
+MAX_LOOKUP_FOLDERS = 32
 
-def _unconsumed(table: Table, loads: DataFrame, day: Column) -> dict[str, str]:
-    """A receipt for each day whose staged rows aren't those that the table last consumed.
 
-    One row per calendar day is collected.
-    """
-    receipt = F.concat_ws(" rows until ", F.count("*"), F.max("loaded_at"))
-    receipts = loads.groupBy(day.cast("string")).agg(receipt).collect()
-    consumed = table.published().progress
-    return {day: receipt for day, receipt in receipts if consumed.get(day) != receipt}
+def _on_days(days: set) -> Column:
+    return F.expr("day IN (NULL{})".format("".join(f", DATE '{day}'" for day in days)))
 
 
-def merge_loads(facts: Table, loads: DataFrame) -> None:
+def _merge_loads(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    stage: str,
+    facts: Table,
+    to_facts: Callable[[DataFrame], DataFrame],
+) -> None:
     """Restate the days of a fact table for which rows have been staged since the last merge."""
-    receipts = _unconsumed(facts, loads, F.col("day"))
-    if not receipts:
+    unread, progress = warehouse.new_loads(inputs, stage, facts)
+    if unread is None:
+        return
+    fresh = to_facts(with_digest(unread))
+    if not facts.folders():
+        facts.append(latest_loads(fresh), progress)
+        return
+
+    slices = materialize(unread.select(*SLICE, "loaded_at").distinct())
+    days = facts.partitions_of(slices)
+    stored = facts.read(among(days))
+    if slices.intersect(stored.select(*slices.columns).distinct()).isEmpty():
+        facts.replace(among(days), latest_loads(stored.unionByName(fresh)), progress)
         return
-    days = among(receipts)
-    fresh = loads.where("day IN ({})".format(", ".join(f"DATE '{day}'" for day in receipts)))
-    merged = restate(facts.read(days), fresh) if facts.folders(days) else latest_loads(fresh)
-    facts.replace(days, merged, receipts)
+
+    # A stored load has come again or in further parts. Only all its staged rows can tell which.
+    oldest = Period(first=slices.agg(F.min(to_day("loaded_at"))).first()[0])
+    staged = warehouse.all_loads(inputs, stage).where(_on_days(days) & oldest.has_time("loaded_at"))
+    merged = materialize(latest_loads(merge_deliveries(stored, to_facts(with_digest(staged)))))
+    changed = facts.partitions_of(merged.where("NOT is_stored"))
+    facts.replace(among(changed), merged.where(_on_days(changed)), progress)
 
 
 def store_adgroup_facts(inputs: Inputs, warehouse: Warehouse) -> None:
     """Bring the stored ad-group facts up to date with staging."""
-    loads = warehouse.all_loads(inputs, "adgroup_stage")
-    merge_loads(warehouse.adgroup_facts, to_adgroup_facts(loads, inputs.read("fx_rates")))
+
+    def converted(loads: DataFrame) -> DataFrame:
+        return to_adgroup_facts(loads, inputs.read("fx_rates"), inputs.rules)
+
+    _merge_loads(inputs, warehouse, "adgroup_stage", warehouse.adgroup_facts, converted)
 
 
 def store_slot_facts(inputs: Inputs, warehouse: Warehouse) -> None:
     """Bring the stored slot facts up to date with staging."""
-    loads = warehouse.all_loads(inputs, "slot_stage")
-    merge_loads(warehouse.slot_facts, to_slot_facts(loads, inputs.read("fx_rates")))
+
+    def converted(loads: DataFrame) -> DataFrame:
+        return to_slot_facts(loads, inputs.read("fx_rates"), inputs.rules)
+
+    _merge_loads(inputs, warehouse, "slot_stage", warehouse.slot_facts, converted)
 
 
 def store_quality_facts(inputs: Inputs, warehouse: Warehouse) -> None:
     """Bring the stored quality facts up to date with staging."""
-    merge_loads(warehouse.quality_facts, warehouse.all_loads(inputs, "quality_stage"))
+    _merge_loads(inputs, warehouse, "quality_stage", warehouse.quality_facts, lambda loads: loads)
 
 
 def store_geo_facts(inputs: Inputs, warehouse: Warehouse) -> None:
@@ -73,33 +102,44 @@ def store_geo_facts(inputs: Inputs, warehouse: Warehouse) -> None:
     staged, consumed = stage.published().version, facts.published().progress.get("geo_stage", 0)
     if stage.folders(after_version=consumed):
         rows = stage.read(after_version=consumed)
-        fresh = to_geo_facts(rows, inputs.read("fx_rates"), inputs.read("geo_codes"))
+        fresh = to_geo_facts(rows, inputs.read("fx_rates"), inputs.read("geo_codes"), inputs.rules)
         facts.append(fresh, {"geo_stage": staged})
     stage.discard_through(staged)
 
 
 def store_elements(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Rewrite the stored name lookup as the distinct rows of itself and of all appended loads."""
-    rows = union_all([warehouse.elements.read(), warehouse.all_loads(inputs, "ad_elements")])
-    warehouse.elements.overwrite(distinct_elements(rows))
+    """Add to the stored name lookup those rows of the new loads that it doesn't hold yet."""
+    lookup = warehouse.elements
+    unread, progress = warehouse.new_loads(inputs, "ad_elements", lookup)
+    if unread is not None:
+        lookup.append(distinct_elements(unread).subtract(lookup.read()), progress)
+        lookup.compact(MAX_LOOKUP_FOLDERS)
 
 
 def load_adgroup_facts(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Merge staged ad-group loads into the facts in GBP; an account's day keeps its latest load."""
     warehouse = Warehouse(spark, warehouse_dir)
-    store_adgroup_facts(Inputs(spark, data_dir), warehouse)
-    return warehouse.adgroup_facts.read().drop("loaded_at")
+    store_adgroup_facts(Inputs(spark, data_dir, rules), warehouse)
+    return warehouse.adgroup_facts.read().select(*schemas.ADGROUP_FACTS.names)
 
 
 def load_slot_facts(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Merge staged slot loads into the facts in GBP; an account's day keeps its latest load."""
     warehouse = Warehouse(spark, warehouse_dir)
-    store_slot_facts(Inputs(spark, data_dir), warehouse)
-    return warehouse.slot_facts.read().drop("loaded_at")
+    store_slot_facts(Inputs(spark, data_dir, rules), warehouse)
+    return warehouse.slot_facts.read().select(*schemas.SLOT_FACTS.names)
 
 
 def load_quality_facts(
@@ -108,14 +148,18 @@ def load_quality_facts(
     """Merge staged quality-score loads into the facts; an account's day keeps its latest load."""
     warehouse = Warehouse(spark, warehouse_dir)
     store_quality_facts(Inputs(spark, data_dir), warehouse)
-    return warehouse.quality_facts.read().drop("loaded_at")
+    return warehouse.quality_facts.read().select(*schemas.QUALITY_FACTS.names)
 
 
 def load_geo_facts(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Stage new geo exports and append them to the geo facts, with ISO codes and cost in GBP."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    inputs, warehouse = Inputs(spark, data_dir, rules), Warehouse(spark, warehouse_dir)
     stage_feeds(inputs, warehouse, [Feeds(inputs).geo()])
     store_geo_facts(inputs, warehouse)
     return warehouse.geo_facts.read()
@@ -134,29 +178,31 @@ def replace_trailing_window(
     This suits a feed that always delivers every account. Otherwise an account that is missing
     from a load loses its week, and a backfill doubles older days; the fact loads avoid both.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    table = warehouse.table(f"{stage}_by_window", schemas.INPUTS[stage], "day")
-    loads = warehouse.all_loads(Inputs(spark, data_dir), stage)
-    receipts = _unconsumed(table, loads, to_day("loaded_at"))
-    if receipts:
-        first_load_day = date.fromisoformat(min(receipts))
-        is_pending = Period(first=first_load_day).has_time("loaded_at")
-        pending = loads.where(is_pending)
-        reach = since(min(first_load_day - timedelta(days), pending.agg(F.min("day")).first()[0]))
-        candidates = replace_window(table.read(reach), pending, is_pending)
-        table.replace(reach, trailing_window_survivors(candidates, days), receipts)
-    return table.read()
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    columns = schemas.extended(schemas.INPUTS[stage], digest=schemas.LONG)
+    table = warehouse.table(f"{stage}_by_window", columns, "day")
+    unread, progress = warehouse.new_loads(inputs, stage, table)
+    if unread is not None and (oldest := unread.agg(F.min(to_day("loaded_at"))).first()[0]):
+        pending = warehouse.all_loads(inputs, stage).where(Period(oldest).has_time("loaded_at"))
+        reach = since(min(oldest - timedelta(days), pending.agg(F.min("day")).first()[0]))
+        candidates = with_digest(pending)
+        if table.folders(reach):
+            candidates = materialize(merge_deliveries(table.read(reach), candidates))
+        table.replace(reach, trailing_window_survivors(candidates, days), progress)
+    return table.read().drop("digest")
 
 
 def compact_elements(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite the name lookup without repeats, keeping every version of a name."""
+    """Keep the name lookup without repeats, with every version of a name."""
     warehouse = Warehouse(spark, warehouse_dir)
     store_elements(Inputs(spark, data_dir), warehouse)
     return warehouse.elements.read()
 
 
-def element_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def element_names(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """List the names that attribution uses for each ad group, ad and app campaign."""
-    return pick_names(Inputs(spark, data_dir).read("ad_elements"))
+    return pick_names(Views(spark, data_dir, warehouse_dir).loads("ad_elements"))

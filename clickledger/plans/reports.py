@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.functions.periods import before, lookback
 from clickledger.operators import summaries
-from clickledger.plans.attribution import (
-    refresh_values,
-    store_touch_attribution,
-    store_visit_attribution,
-)
+from clickledger.plans.attribution import store_touch_attribution, store_visit_attribution
 from clickledger.plans.coverage import catch_up_days, coverage_after_run
 from clickledger.plans.loading import store_adgroup_facts, store_quality_facts, store_slot_facts
 from clickledger.plans.views import Views
 from clickledger.session import run_together
-from clickledger.settings import ATTRIBUTION_DAYS, DEFAULT_RUN_DATE, SUMMARY_DAYS, VALUE_REPORT_DAYS
-from clickledger.sources.tables import PartitionTest, since
+from clickledger.settings import (
+    ATTRIBUTION_DAYS,
+    CURRENT_RULES,
+    DEFAULT_RUN_DATE,
+    SUMMARY_DAYS,
+    VALUE_REPORT_DAYS,
+    Rules,
+)
+from clickledger.sources.tables import PartitionTest, Progress, since
 from clickledger.sources.warehouse import Warehouse
 
 
@@ -28,12 +31,14 @@ def recent_days(run_date: date, days: int) -> PartitionTest:
 def update_touch_attribution(
     views: Views, warehouse: Warehouse, elements: DataFrame, run_date: date
 ) -> None:
-    """Make stored touch attribution cover the main report's days, with current values."""
+    """Attribute all the main report's days anew, and any earlier ones that runs have missed.
+
+    The touches are scanned once however long the lookback is, and current names and lifetime values
+    would mean rewriting these days anyway.
+    """
     table = warehouse.attribution_v2
-    days = catch_up_days(table, run_date, SUMMARY_DAYS)
+    days = max(catch_up_days(table, run_date, SUMMARY_DAYS), SUMMARY_DAYS)
     store_touch_attribution(views, table, elements, run_date, days)
-    if days < SUMMARY_DAYS:
-        refresh_values(table, views.read("user_ltv"), run_date)
 
 
 def publish_visit_summary(warehouse: Warehouse, run_date: date, days: int) -> None:
@@ -44,7 +49,9 @@ def publish_visit_summary(warehouse: Warehouse, run_date: date, days: int) -> No
     table.replace(recent, report, coverage_after_run(table, run_date, days))
 
 
-def publish_main_summary(warehouse: Warehouse, days: PartitionTest) -> None:
+def restate_main_summary(
+    warehouse: Warehouse, days: PartitionTest, progress: Progress | None = None
+) -> None:
     """Recompute days of the main report from the stored facts and attribution."""
     report = summaries.main_summary(
         warehouse.adgroup_facts.read(days),
@@ -52,7 +59,13 @@ def publish_main_summary(warehouse: Warehouse, days: PartitionTest) -> None:
         warehouse.quality_facts.read(days),
         warehouse.slot_facts.read(days),
     )
-    warehouse.summary_v2.replace(days, report)
+    warehouse.summary_v2.replace(days, report, progress)
+
+
+def publish_main_summary(warehouse: Warehouse, run_date: date) -> None:
+    """Recompute the main report's whole lookback."""
+    coverage = coverage_after_run(warehouse.summary_v2, run_date, SUMMARY_DAYS)
+    restate_main_summary(warehouse, recent_days(run_date, SUMMARY_DAYS), coverage)
 
 
 def publish_value_report(warehouse: Warehouse, user_ltv: DataFrame, days: PartitionTest) -> None:
@@ -68,9 +81,10 @@ def summary_v1(
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     days: int = ATTRIBUTION_DAYS,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Load spend, attribute first visits and publish daily spend and new users per ad group."""
-    views, warehouse = Views(spark, data_dir), Warehouse(spark, warehouse_dir)
+    views, warehouse = Views(spark, data_dir, rules=rules), Warehouse(spark, warehouse_dir)
     elements = warehouse.all_loads(views, "ad_elements")
     run_together(
         spark,
@@ -87,9 +101,10 @@ def summary_v2(
     *,
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Load all facts, attribute touches and publish the last 60 days of the main daily report."""
-    views, warehouse = Views(spark, data_dir), Warehouse(spark, warehouse_dir)
+    views, warehouse = Views(spark, data_dir, rules=rules), Warehouse(spark, warehouse_dir)
     elements = warehouse.all_loads(views, "ad_elements")
     run_together(
         spark,
@@ -98,7 +113,7 @@ def summary_v2(
         lambda: store_slot_facts(views, warehouse),
         lambda: store_quality_facts(views, warehouse),
     )
-    publish_main_summary(warehouse, recent_days(run_date, SUMMARY_DAYS))
+    publish_main_summary(warehouse, run_date)
     return warehouse.summary_v2.read()
 
 
@@ -109,9 +124,10 @@ def campaign_ltv(
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     days: int = VALUE_REPORT_DAYS,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Publish recent campaign cost beside its new users' revenue and costs under two models."""
-    views, warehouse = Views(spark, data_dir), Warehouse(spark, warehouse_dir)
+    views, warehouse = Views(spark, data_dir, rules=rules), Warehouse(spark, warehouse_dir)
     table, elements = warehouse.attribution_v1, warehouse.all_loads(views, "ad_elements")
     missing = catch_up_days(table, run_date, days)
     run_together(
@@ -124,17 +140,25 @@ def campaign_ltv(
 
 
 def preview_summary(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Compute the main daily report straight from the inputs, without publishing any table."""
-    return Views(spark, data_dir).main_summary(run_date)
+    return Views(spark, data_dir, rules=rules).main_summary(run_date)
 
 
 def daily_spend(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Sum all spend per day, device and named ad group, with weighted position and share."""
-    return summaries.sum_spend(Views(spark, data_dir, warehouse_dir).adgroup_facts())
+    return summaries.sum_spend(Views(spark, data_dir, warehouse_dir, rules).adgroup_facts())
 
 
 def daily_quality(
@@ -145,10 +169,14 @@ def daily_quality(
 
 
 def daily_top_slot(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Sum top-of-page traffic and cost per day, device and named ad group."""
-    return summaries.sum_top_slot(Views(spark, data_dir, warehouse_dir).slot_facts())
+    return summaries.sum_top_slot(Views(spark, data_dir, warehouse_dir, rules).slot_facts())
 
 
 def daily_new_users(
@@ -157,9 +185,10 @@ def daily_new_users(
     *,
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Count new paying users by their first visit per day, device and named ad group."""
-    attribution = Views(spark, data_dir, warehouse_dir).visit_attribution(before(run_date))
+    attribution = Views(spark, data_dir, warehouse_dir, rules).visit_attribution(before(run_date))
     return summaries.count_new_users(attribution)
 
 
@@ -181,10 +210,12 @@ def campaign_spend(
     *,
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Sum the last 45 days of clicks, cost and conversions per named campaign and device."""
     days = lookback(run_date, VALUE_REPORT_DAYS).onwards()
-    return summaries.sum_campaign_spend(Views(spark, data_dir, warehouse_dir).adgroup_facts(days))
+    views = Views(spark, data_dir, warehouse_dir, rules)
+    return summaries.sum_campaign_spend(views.adgroup_facts(days))
 
 
 def campaign_value(
@@ -193,8 +224,9 @@ def campaign_value(
     *,
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Value the last 45 days' new users per campaign and device, even where there is no spend."""
-    views = Views(spark, data_dir, warehouse_dir)
+    views = Views(spark, data_dir, warehouse_dir, rules)
     attribution = views.visit_attribution(lookback(run_date, VALUE_REPORT_DAYS))
     return summaries.sum_campaign_value(attribution, views.read("user_ltv"))

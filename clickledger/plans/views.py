@@ -1,5 +1,7 @@
 """Facts, attributions and the main report, for the jobs that only ask questions of them."""
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +13,9 @@ from clickledger.operators.summaries import main_summary
 from clickledger.operators.touches import attribute_touches, paying_users
 from clickledger.operators.values import STANDARD_MODEL, model_values
 from clickledger.operators.visits import attribute_visits
+from clickledger.plans.coverage import covered_days
 from clickledger.schemas import PAID_AT
-from clickledger.settings import SUMMARY_DAYS
+from clickledger.settings import CURRENT_RULES, SUMMARY_DAYS, Rules
 from clickledger.sources.inputs import Inputs
 from clickledger.sources.tables import between
 from clickledger.sources.warehouse import Warehouse
@@ -21,12 +24,19 @@ from clickledger.sources.warehouse import Warehouse
 class Views(Inputs):
     """The input tables, and the tables that follow from them.
 
-    What has been published in ``warehouse_dir`` is read from there, for the days that it holds.
-    Everything else is derived from the inputs.
+    What has been published in ``warehouse_dir`` is read from there, for the days that it holds and
+    under the rules that it was published by. Everything else is derived from the inputs.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None):
-        super().__init__(spark, data_dir)
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        warehouse_dir: str | None = None,
+        rules: Rules = CURRENT_RULES,
+        known_until: date | None = None,
+    ):
+        super().__init__(spark, data_dir, rules, known_until)
         self._warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else None
 
     def loads(self, stage: str) -> DataFrame:
@@ -41,13 +51,15 @@ class Views(Inputs):
         """Current ad-group spend in GBP."""
         if self._is_stored("adgroup_facts"):
             return self._stored("adgroup_facts", days)
-        return to_adgroup_facts(self.current_rows("adgroup_stage", days), self.read("fx_rates"))
+        rows = self.current_rows("adgroup_stage", days)
+        return to_adgroup_facts(rows, self.read("fx_rates"), self.rules)
 
     def slot_facts(self, days: Period = ALL_TIME) -> DataFrame:
         """Current spend by page slot in GBP."""
         if self._is_stored("slot_facts"):
             return self._stored("slot_facts", days)
-        return to_slot_facts(self.current_rows("slot_stage", days), self.read("fx_rates"))
+        rows = self.current_rows("slot_stage", days)
+        return to_slot_facts(rows, self.read("fx_rates"), self.rules)
 
     def quality_facts(self, days: Period = ALL_TIME) -> DataFrame:
         """Current weighted quality scores."""
@@ -61,7 +73,7 @@ class Views(Inputs):
             return self._stored("geo_facts", ALL_TIME)
         codes = self.read("geo_codes")
         stage = clean_geo(self.exports().lines(["google_geo"]), self.read("ad_accounts"), codes)
-        return to_geo_facts(stage, self.read("fx_rates"), codes)
+        return to_geo_facts(stage, self.read("fx_rates"), codes, self.rules)
 
     def report_rows(self, report: str) -> DataFrame:
         """The data lines of all exports of a report, for the accounts that it may be loaded for."""
@@ -74,21 +86,27 @@ class Views(Inputs):
 
     def visit_attribution(self, paid: Period) -> DataFrame:
         """First-visit attribution of the users who first paid in a period."""
-        if self._is_stored("attribution_v1"):
-            return self._stored("attribution_v1", paid).where(paid.has_time(PAID_AT))
-        return attribute_visits(self.read("first_visits"), self.loads("ad_elements"), paid)
+
+        def derived(paid: Period) -> DataFrame:
+            visits, elements = self.read("first_visits"), self.loads("ad_elements")
+            return attribute_visits(visits, elements, paid, rules=self.rules)
+
+        return self._completed("attribution_v1", paid, derived)
 
     def touch_attribution(self, paid: Period) -> DataFrame:
         """Touch attribution of the users who first paid in a period."""
-        if self._is_stored("attribution_v2"):
-            return self._stored("attribution_v2", paid).where(paid.has_time(PAID_AT))
-        return attribute_touches(self.read("touches"), self.payers(paid), self.loads("ad_elements"))
+
+        def derived(paid: Period) -> DataFrame:
+            touches, elements = self.read("touches"), self.loads("ad_elements")
+            return attribute_touches(touches, self.payers(paid), elements)
+
+        return self._completed("attribution_v2", paid, derived)
 
     def main_summary(self, run_date: date) -> DataFrame:
         """The days of the main report that a run on this date publishes."""
         paid = lookback(run_date, SUMMARY_DAYS)
         days = paid.onwards()
-        if self._is_stored("summary_v2"):
+        if (held := self._held_days("summary_v2")) and held.last == paid.last:
             return self._stored("summary_v2", days)
         return main_summary(
             self.adgroup_facts(days),
@@ -97,6 +115,21 @@ class Views(Inputs):
             self.slot_facts(days),
         )
 
+    def _completed(
+        self, attribution: str, paid: Period, derived: Callable[[Period], DataFrame]
+    ) -> DataFrame:
+        """The stored days of a period, and its other days from the inputs, which must be there."""
+        if not (held := self._held_days(attribution)):
+            return derived(paid)
+        days = Period(max(held.first, paid.first or date.min), held.last)
+        stored = self._stored(attribution, days).where(paid.has_time(PAID_AT)).drop("run_date")
+        if paid.is_within(held.first, held.last):
+            return stored
+        return stored.unionByName(derived(replace(paid, gap=held)))
+
+    def _held_days(self, table: str) -> Period | None:
+        return covered_days(getattr(self._warehouse, table)) if self._warehouse else None
+
     def _is_stored(self, table: str) -> bool:
         return bool(self._warehouse and getattr(self._warehouse, table).published().version)
 

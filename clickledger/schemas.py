@@ -63,6 +63,7 @@ _NAMES = dict(account=TEXT, campaign=TEXT, adgroup=TEXT)
 _LOOKUP_NAMES = dict(account_name=TEXT, campaign_name=TEXT, adgroup_name=TEXT)
 _IDS = dict(campaign_id=LONG, adgroup_id=LONG)
 _ADGROUP_DAY = dict(day=DATE, **_NAMES, **_IDS, device=TEXT)
+_REGION_DAY = dict(day=DATE, country=TEXT, region_id=LONG)
 _TRAFFIC = dict(impressions=LONG, clicks=LONG)
 _VALUES = dict(ltr_12m=MONEY, costs_12m=MONEY, ltv_12m=MONEY)
 _DAILY_SPEND = dict(
@@ -140,6 +141,8 @@ INPUTS = {
     "ad_accounts": schema(customer_id=LONG, name=TEXT, engine=TEXT),
     "fx_rates": schema(from_currency_id=LONG, rate=AMOUNT, currency=TEXT),
     "geo_codes": schema(country_id=LONG, country_code=TEXT, iso_3=TEXT),
+    "region_spend": schema(**_REGION_DAY, engine=TEXT, cost=AMOUNT, currency=TEXT),
+    "region_users": schema(**_REGION_DAY, new_users=LONG),
 }
 
 ADGROUP_REPORT = without(ADGROUP_STAGE, "impression_share")
@@ -177,6 +180,19 @@ GEO_FACTS = schema(
     engine=TEXT,
 )
 
+# The rows of several feeds or fact tables side by side, null where one lacks a column.
+ALL_FEEDS = schema(
+    **dict(target=TEXT, day=DATE, month=DATE, engine=TEXT, feed=TEXT, **_NAMES, **_IDS),
+    **dict(ad_id=LONG, country_id=LONG, country_code=TEXT, device=TEXT, slot=TEXT, **_TRAFFIC),
+    **dict(avg_pos=AMOUNT, position=AMOUNT, wqs=LONG, conversions=AMOUNT),
+    **dict(cost=AMOUNT, currency=TEXT, loaded_at=TIME),
+)
+ALL_FACTS = schema(
+    **dict(feed=TEXT, day=DATE, engine=TEXT, **_NAMES, **_IDS, device=TEXT, slot=TEXT, **_TRAFFIC),
+    **dict(avg_pos=AMOUNT, position=AMOUNT, wqs=LONG, conversions=AMOUNT),
+    **dict(cost_gbp=AMOUNT, impression_share=AMOUNT, loaded_at=TIME),
+)
+
 VISIT_ATTRIBUTION = schema(
     user_id=LONG,
     date_user_created=TIME,

@@ -1,5 +1,7 @@
 """Business defaults. Every job takes the ones it uses as arguments; none reads the clock."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 # For calls from Python that name no run date. The command line always asks for one.
@@ -18,9 +20,20 @@ APP_BACKFILL_LAST_DAY = date(2018, 1, 21)
 # Unnamed users are looked up again only if they paid on or after this day.
 NAME_REPAIR_SINCE = date(2018, 3, 1)
 
-# The one billing currency that reported spend converts to GBP, and its id among the rates.
-CONVERTED_CURRENCY = "USD"
-CONVERTED_CURRENCY_ID = 3
-
 # The engines whose accounts are exported, so that spend and names exist for them.
 MANAGED_ENGINES = ("google", "bing")
+
+
+@dataclass(frozen=True)
+class Rules:
+    """The business rules that shape costs and names.
+
+    ``currencies`` maps each billing currency that is converted to GBP to its id among the rates.
+    ``app_regions`` moves ISO-3 countries from their usual app region to the one with that code.
+    """
+
+    currencies: Mapping[str, int] = field(default_factory=lambda: {"USD": 3})
+    app_regions: Mapping[str, str] = field(default_factory=dict)
+
+
+CURRENT_RULES = Rules()

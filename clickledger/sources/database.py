@@ -46,12 +46,14 @@ class Database:
         finally:
             self._execute(spark, f"DROP TABLE {landing}")
 
-    def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
+    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """A whole table, fetched in ranges of a numeric or date column over several connections."""
+        reader = self._reader(spark).option("dbtable", table)
+        if split_by is None:
+            return reader.load()
         column = self._quoted(spark, split_by)
         bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
         low, high = self._first_row(spark, bounds)
-        reader = self._reader(spark).option("dbtable", table)
         if low is None:
             return reader.load()
         ranges = {"partitionColumn": split_by, "lowerBound": str(low), "upperBound": str(high)}

@@ -56,20 +56,24 @@ class ExportTable:
 
 @dataclass(frozen=True)
 class ExportFolder:
-    """CSV files as downloaded: ``report=<layout>/exported_at=2018-03-31T13-05-00/<any>.csv``."""
+    """CSV files as downloaded: ``report=<layout>/exported_at=2018-03-31T13-05-00/<any>.csv``.
+
+    Only those exported in the ``known`` period are read.
+    """
 
     spark: SparkSession
     path: str
+    known: Period = ALL_TIME
 
     def files(self, reports: Reports) -> DataFrame:
         """One row per file of the reports. No file is opened."""
         reader = self.spark.read.schema(f"{_LISTING_COLUMNS}, {_FOLDER_COLUMNS}")
         listing = reader.load(self.path, "binaryFile")
-        return _chosen(listing.select(*_file_identity()), reports, ALL_TIME)
+        return _chosen(listing.select(*_file_identity()), reports, self.known)
 
     def lines(self, reports: Reports = None, exported: Period = ALL_TIME) -> DataFrame:
         """The lines of the reports' files that were exported in a period. No others are opened."""
-        return _chosen(self._text(self.spark.read), reports, exported)
+        return _chosen(_chosen(self._text(self.spark.read), None, self.known), reports, exported)
 
     def numbered_lines(self, reports: Reports = None, exported: Period = ALL_TIME) -> DataFrame:
         """``lines`` with their ``line_no``.

@@ -35,6 +35,26 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def file_stamps(self) -> dict[str, str]:
+        """The size and time of change of each data file at or below the path, by relative path."""
+
+        def walk(status: object, relative: str) -> Iterator[tuple[str, str]]:
+            if not status.isDirectory():
+                yield relative, f"{status.getLen()} bytes at {status.getModificationTime()}"
+                return
+            for entry in self._files.listStatus(status.getPath()):
+                if not (name := entry.getPath().getName()).startswith(("_", ".")):
+                    yield from walk(entry, f"{relative}/{name}")
+
+        return dict(walk(self._files.getFileStatus(self._path), ""))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give something inside a relative path that isn't taken."""
+        source, target = (self._to_path(self._path, path) for path in (name, new_name))
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise FileExistsError(f"Another writer has created {target.toString()}")
+
     def last_name(self, pattern: str) -> str | None:
         """The highest of the names that match a glob pattern, if any does."""
         matches = self._files.globStatus(self._to_path(self._path, pattern))
@@ -50,15 +70,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new small file appear whole or not at all."""
-        draft = self._to_path(self._path, f".{name}.{uuid4().hex}")
-        target = self._to_path(self._path, name)
-        stream = self._files.create(draft, False)
+        draft = f".{name}.{uuid4().hex}"
+        stream = self._files.create(self._to_path(self._path, draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"Another writer has created {target.toString()}")
+        self.rename(draft, name)
 
     def create_scratch(self, purpose: str) -> str:
         """Make a new subfolder, to be removed with its ``scratch_scope`` or the application."""

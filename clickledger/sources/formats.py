@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 
@@ -21,6 +22,23 @@ class FileFormat:
         options = {**self.options, **self.read_options}
         return spark.read.format(self.source).schema(schema).options(**options)
 
+    def read(
+        self, spark: SparkSession, schema: StructType, paths: list[str], **options: str
+    ) -> DataFrame:
+        """Files that others wrote, which may be large.
+
+        Spark can't split a CSV file whose fields may span lines. A quick parallel pass tells
+        whether any do: such a field leaves an odd number of quotes on its first line.
+        """
+        reader = self.reader(spark, schema).options(**options)
+        if "multiLine" in self.read_options:
+            quotes = F.regexp_count("value", F.lit('"'))
+            reader.option("multiLine", not spark.read.text(paths).where(quotes % 2 == 1).isEmpty())
+        return reader.load(paths)
+
+    def stream(self, reader: DataStreamReader, schema: StructType, path: str) -> DataFrame:
+        return reader.load(path, self.source, schema, **self.options, **self.read_options)
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.source).options(**self.options)
 

@@ -1,44 +1,115 @@
 """The input tables of a data folder. Jobs only ever read them."""
 
+import json
+import re
+from collections import defaultdict
+from collections.abc import Mapping
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.schemas import INPUTS, no_rows
+from clickledger.functions.periods import ALL_TIME, Period
+from clickledger.schemas import INPUTS, conform_schema, no_rows
+from clickledger.settings import CURRENT_RULES, Rules
+from clickledger.sources.database import Database
 from clickledger.sources.exports import ExportFolder, Exports, ExportTable
 from clickledger.sources.folders import Folder
-from clickledger.sources.formats import HEADED_CSV, PARQUET
+from clickledger.sources.formats import HEADED_CSV, PARQUET, FileFormat
+
+SOURCES_FILE = "sources.json"
 
 _FORMATS = {"parquet": PARQUET, "csv": HEADED_CSV}
 _EXPORTS = "exports"
+_ARRIVAL_TIMES = ("loaded_at", "exported_at")
+
+# For each file that has been read: its size and time of change, and the last day of arrival taken.
+Receipts = Mapping[str, list[str]]
 
 
 class Inputs:
-    """A folder with one ``<table>.parquet`` or ``<table>.csv`` (file or folder) per input table."""
+    """A folder with one ``<table>.parquet`` or ``<table>.csv`` (file or folder) per input table.
+
+    The folder's ``sources.json`` may name a table in Spark's catalog or in a database instead::
+
+        {"touches": {"table": "web.touches"},
+         "fx_rates": {"url": "jdbc:...", "table": "rates", "split_by": "from_currency_id"}}
+
+    ``rules`` say how the inputs are to be understood. With ``known_until``, loads and exports that
+    arrived after that day aren't seen.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = str(data_dir)
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        rules: Rules = CURRENT_RULES,
+        known_until: date | None = None,
+    ):
+        self.spark, self.data_dir, self.rules = spark, str(data_dir), rules
+        self._known = Period(last=known_until)
 
     @cached_property
     def _names(self) -> list[str]:
         return Folder(self.spark, self.data_dir).names()
 
+    @cached_property
+    def _elsewhere(self) -> dict[str, dict]:
+        if SOURCES_FILE not in self._names:
+            return {}
+        return json.loads(Folder(self.spark, self.data_dir).read_text(SOURCES_FILE))
+
     def has(self, table: str) -> bool:
-        """Whether the folder holds the table."""
-        return any(f"{table}.{suffix}" in self._names for suffix in _FORMATS)
+        """Whether the folder holds the table or says where it is."""
+        return table in self._elsewhere or any(f"{table}.{end}" in self._names for end in _FORMATS)
 
-    def read(self, table: str) -> DataFrame:
-        """An input table, with its declared schema."""
+    def locate(self, table: str) -> tuple[str, FileFormat]:
+        """The path and format of a table's files."""
         for suffix, file_format in _FORMATS.items():
             if f"{table}.{suffix}" in self._names:
-                reader = file_format.reader(self.spark, INPUTS[table])
-                return reader.load(f"{self.data_dir}/{table}.{suffix}")
+                return f"{self.data_dir}/{table}.{suffix}", file_format
         raise FileNotFoundError(f"{self.data_dir} has neither {table}.parquet nor {table}.csv")
 
+    def read(self, table: str) -> DataFrame:
+        """An input table, with its declared schema."""
+        if table in self._elsewhere:
+            rows = self._read_elsewhere(**self._elsewhere[table]).select(*INPUTS[table].names)
+            return _arrived(conform_schema(rows, INPUTS[table]), self._known)
+        path, file_format = self.locate(table)
+        return _arrived(file_format.read(self.spark, INPUTS[table], [path]), self._known)
+
+    def unread(self, table: str, receipts: Receipts) -> tuple[list[DataFrame], Receipts]:
+        """The loads that the receipts don't cover, and the receipts once those are read too.
+
+        No other file is opened. A changed file counts as unread, and so does all of a table that
+        isn't kept in files.
+        """
+        if table in self._elsewhere:
+            return [self.read(table)], {}
+        path, file_format = self.locate(table)
+        stamps, until = Folder(self.spark, path).file_stamps(), str(self._known.last or date.max)
+        by_first_day = defaultdict(list)
+        for name, stamp in stamps.items():
+            read_stamp, read_until = receipts.get(name, (None, None))
+            if read_stamp != stamp:
+                by_first_day[None].append(name)
+            elif read_until < until:
+                by_first_day[date.fromisoformat(read_until) + timedelta(1)].append(name)
+
+        def read(first_day: date | None, names: list[str]) -> DataFrame:
+            if len(names) == len(stamps):
+                rows = file_format.read(self.spark, INPUTS[table], [path])
+            else:
+                files = [path + re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in names]
+                rows = file_format.read(self.spark, INPUTS[table], files, basePath=path)
+            return _arrived(rows, Period(first_day, self._known.last))
+
+        parts = [read(*group) for group in by_first_day.items()]
+        return parts, {name: [stamp, until] for name, stamp in stamps.items()}
+
     def export_folder(self) -> ExportFolder | None:
         """The folder ``exports/`` of downloaded CSV files, if there is one."""
-        folder = ExportFolder(self.spark, f"{self.data_dir}/{_EXPORTS}")
+        folder = ExportFolder(self.spark, f"{self.data_dir}/{_EXPORTS}", self._known)
         return folder if _EXPORTS in self._names else None
 
     def exports(self) -> Exports:
@@ -49,3 +120,15 @@ class Inputs:
         if any(name.startswith("report=") for name in Folder(self.spark, folder.path).names()):
             return folder
         return ExportTable(no_rows(self.spark, INPUTS["report_lines"]))
+
+    def _read_elsewhere(
+        self, table: str, url: str | None = None, split_by: str | None = None, **properties: str
+    ) -> DataFrame:
+        if url is None:
+            return self.spark.table(table)
+        return Database(url, properties).read(self.spark, table, split_by)
+
+
+def _arrived(rows: DataFrame, period: Period) -> DataFrame:
+    times = [] if period == ALL_TIME else [name for name in _ARRIVAL_TIMES if name in rows.columns]
+    return rows.where(period.has_time(*times)) if times else rows

@@ -71,7 +71,7 @@ def _version_of(folder: str) -> int:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return folder.partition("/")[2].partition("=")[2]
 
 
 @dataclass(frozen=True)
@@ -133,11 +133,17 @@ class Table:
         kept = [folder for folder in before.folders if not partitions(_partition_of(folder))]
         self._publish(before, kept + self._write(rows, before.version + 1), progress)
 
-    def compact(self, max_folders: int) -> None:
-        """Rewrite each partition that appends have spread over more than ``max_folders``."""
+    def compact(
+        self, max_folders: int, merge: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Rewrite each partition that appends have spread over more than ``max_folders``.
+
+        A table without partitions counts as one. ``merge`` may reduce the rows on the way.
+        """
         counts = Counter(map(_partition_of, self.published().folders))
         if crowded := [value for value, folders in counts.items() if folders > max_folders]:
-            self.replace(among(crowded), self.read(among(crowded)))
+            rows = self.read(among(crowded))
+            self.replace(among(crowded), merge(rows) if merge else rows)
 
     def discard_through(self, version: int) -> None:
         """Withdraw the rows of all writes up to ``version``."""

@@ -1,5 +1,6 @@
 """The tables that the daily jobs keep, and where they are."""
 
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from clickledger.schemas import DATE, INT, LONG, PAID_AT, TEXT, TIME, extended,
 from clickledger.sources.folders import scratch_folder
 from clickledger.sources.inputs import Inputs
 from clickledger.sources.layouts import LAYOUTS
-from clickledger.sources.tables import Table
+from clickledger.sources.tables import Progress, Table
 
 EXPORT_FILES = schema(file_id=LONG, report=TEXT, exported_at=TIME)
 QUARANTINE = schema(file_id=LONG, line_no=LONG, report=TEXT, reason=TEXT, n_fields=INT, line=TEXT)
@@ -19,9 +20,9 @@ _BY_PAYMENT_DAY = ("paid_on", f"CAST({PAID_AT} AS DATE)")
 BY_LAYOUT = ("layout", f"IF(report IN {tuple(LAYOUTS)}, report, 'unknown')")
 
 
-def _with_load_time(facts: StructType) -> StructType:
-    """Stored facts remember their load, so that an older one can never replace them."""
-    return extended(facts, loaded_at=TIME)
+def _with_origin(facts: StructType) -> StructType:
+    """Stored facts remember their load, so that no older or repeated one can change them."""
+    return extended(facts, loaded_at=TIME, digest=LONG)
 
 
 class Warehouse:
@@ -49,9 +50,9 @@ class Warehouse:
         self.ad_elements = staging("ad_elements", schemas.AD_ELEMENTS)
         self.elements = table("elements", schemas.ELEMENTS)
 
-        self.adgroup_facts = table("adgroup_facts", _with_load_time(schemas.ADGROUP_FACTS), "day")
-        self.slot_facts = table("slot_facts", _with_load_time(schemas.SLOT_FACTS), "day")
-        self.quality_facts = table("quality_facts", _with_load_time(schemas.QUALITY_FACTS), "day")
+        self.adgroup_facts = table("adgroup_facts", _with_origin(schemas.ADGROUP_FACTS), "day")
+        self.slot_facts = table("slot_facts", _with_origin(schemas.SLOT_FACTS), "day")
+        self.quality_facts = table("quality_facts", _with_origin(schemas.QUALITY_FACTS), "day")
         self.geo_facts = table("geo_facts", schemas.GEO_FACTS, "month")
 
         self.attribution_v1 = table("attribution_v1", schemas.VISIT_ATTRIBUTION, *_BY_PAYMENT_DAY)
@@ -71,6 +72,19 @@ class Warehouse:
         ingested = table.read().drop("staged_by")
         return inputs.read(stage).unionByName(ingested) if inputs.has(stage) else ingested
 
+    def new_loads(
+        self, inputs: Inputs, stage: str, consumer: Table
+    ) -> tuple[DataFrame | None, Progress]:
+        """Those of ``all_loads`` that a table hasn't consumed, and its progress once it has."""
+        table, consumed = getattr(self, stage), consumer.published().progress
+        ingested, parts, receipts = table.published().version, [], {}
+        if inputs.has(stage) or not ingested:
+            parts, receipts = inputs.unread(stage, consumed.get("files", {}))
+        if table.folders(after_version=consumed.get("ingested", 0)):
+            parts.append(table.read(after_version=consumed.get("ingested", 0)).drop("staged_by"))
+        rows = reduce(DataFrame.unionByName, parts) if parts else None
+        return rows, {"files": receipts, "ingested": ingested}
+
     def path(self, name: str) -> str:
         """A place inside the warehouse."""
         return f"{self.root}/{name}"

@@ -11,12 +11,12 @@ from clickledger.operators.names import NAMES
 from clickledger.operators.summaries import count_new_users
 from clickledger.operators.touches import attribute_touches, is_credited, is_paid
 from clickledger.operators.visits import attribute_visits
-from clickledger.plans.loading import merge_loads
-from clickledger.plans.reports import publish_main_summary
+from clickledger.plans.loading import store_quality_facts, store_slot_facts
+from clickledger.plans.reports import restate_main_summary
 from clickledger.plans.views import Views
 from clickledger.schemas import DATE, LONG, TEXT, schema
 from clickledger.session import run_together
-from clickledger.settings import DEFAULT_RUN_DATE, SUMMARY_DAYS
+from clickledger.settings import CURRENT_RULES, DEFAULT_RUN_DATE, SUMMARY_DAYS, Rules
 from clickledger.sources.folders import materialize
 from clickledger.sources.inputs import Inputs
 from clickledger.sources.tables import among
@@ -32,6 +32,7 @@ def stream_visit_attribution(
     *,
     warehouse_dir: str | None = None,
     intake: Intake = Intake(),
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Attribute paying users by their first visit as they arrive, and keep daily counts."""
     streams = Streams(spark, data_dir, warehouse_dir, intake, "visit_attribution")
@@ -39,7 +40,7 @@ def stream_visit_attribution(
     *keys, _ = NEW_USERS.names
 
     def store(visits: DataFrame, batch_id: int) -> None:
-        users = count_new_users(attribute_visits(visits, inputs.read("ad_elements")))
+        users = count_new_users(attribute_visits(visits, inputs.read("ad_elements"), rules=rules))
         add_once(counts, batch_id, users.toDF(*NEW_USERS.names), keys)
 
     streams.for_each_batch(streams.read("first_visits"), store)
@@ -53,6 +54,7 @@ def stream_summary(
     warehouse_dir: str | None = None,
     intake: Intake = Intake(),
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Keep the main report of a run date current as spend loads and touches arrive.
 
@@ -60,18 +62,18 @@ def stream_summary(
     the stored facts and attribution, and the days it touched are summed again from those.
     """
     streams = Streams(spark, data_dir, warehouse_dir, intake, f"summary_{run_date}")
-    views, live = Views(spark, data_dir), streams.warehouse
+    views, live = Views(spark, data_dir, rules=rules), streams.warehouse
     paid = lookback(run_date, SUMMARY_DAYS)
     days = paid.onwards()
     payers, *_ = run_together(
         spark,
         lambda: materialize(views.payers(paid)),
-        lambda: merge_loads(live.slot_facts, views.slot_facts(days)),
-        lambda: merge_loads(live.quality_facts, views.quality_facts(days)),
+        lambda: store_slot_facts(views, live),
+        lambda: store_quality_facts(views, live),
     )
 
     def store_spend(staged: DataFrame, batch_id: int) -> set[date]:
-        loads = to_adgroup_facts(staged, views.read("fx_rates"))
+        loads = to_adgroup_facts(staged, views.read("fx_rates"), rules)
         return restate_batch(live.adgroup_facts, loads, batch_id)
 
     def store_credits(touches: DataFrame, batch_id: int) -> set[date]:
@@ -86,7 +88,7 @@ def stream_summary(
             lambda: store_spend(batch.where("origin = 'spend'"), batch_id),
             lambda: store_credits(batch.where("origin = 'touches'"), batch_id),
         )
-        publish_main_summary(live, among(spend_days | user_days))
+        restate_main_summary(live, among(spend_days | user_days))
 
     spend = streams.read("adgroup_stage").where(days.has_day())
     touches = streams.read("touches").where(is_paid() & is_credited())

@@ -12,6 +12,7 @@ from clickledger.operators.joins import join_lookup
 from clickledger.schemas import INPUTS
 from clickledger.session import session_settings
 from clickledger.sources.folders import Folder, materialize, scratch_scope
+from clickledger.sources.formats import HEADED_CSV
 from clickledger.sources.inputs import Inputs
 from clickledger.sources.tables import PartitionTest, Table, among
 from clickledger.sources.warehouse import Warehouse
@@ -53,16 +54,14 @@ class Streams:
         self._landing = Inputs(spark, intake.landing_dir or data_dir)
         self.warehouse = Warehouse(spark, Warehouse(spark, warehouse_dir).path(f"live/{job}"))
 
-    def read(self, table: str) -> DataFrame:
-        """The rows of an input table, file by file as they land."""
-        if not self._landing.has(table):
-            raise FileNotFoundError(f"{self._landing.data_dir} has no {table}.parquet to stream")
-        reader = self._reader().schema(INPUTS[table])
-        folder, name = self._landing.data_dir, f"{table}.parquet"
-        if Folder(self._spark, f"{folder}/{name}").exists():
-            return reader.parquet(f"{folder}/{name}")
-        # A stream takes a single file only by a pattern, which the braces make of its name.
-        return reader.parquet(f"{folder}/{{{name}}}")
+    def read(self, table: str, csv_folder: str | None = None) -> DataFrame:
+        """The rows of an input table, file by file as they land, or those in a CSV folder."""
+        path, files = (csv_folder, HEADED_CSV) if csv_folder else self._landing.locate(table)
+        if not csv_folder and not Folder(self._spark, path).exists():
+            # A stream takes a single file only by a pattern, which the braces make of its name.
+            folder, _, name = path.rpartition("/")
+            path = f"{folder}/{{{name}}}"
+        return files.stream(self._reader(), INPUTS[table], path)
 
     def report_lines(self) -> DataFrame:
         """The lines of exported files as they land."""
@@ -115,23 +114,29 @@ def _awaits(table: Table, batch_id: int) -> bool:
     return batch_id > stored_id
 
 
-def append_once(table: Table, batch_id: int, rows: DataFrame) -> None:
-    """Append a batch's rows. A replayed batch changes nothing."""
+def append_once(
+    table: Table,
+    batch_id: int,
+    rows: DataFrame,
+    merge: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Append a batch's rows, and now and then ``merge`` them all. A replay changes nothing."""
     if _awaits(table, batch_id):
         table.append(rows, {"batch": batch_id})
-        table.compact(MAX_FOLDERS_PER_PARTITION)
+        table.compact(MAX_FOLDERS_PER_PARTITION, merge)
 
 
 def merge_once(
     table: Table,
     batch_id: int,
     partitions: PartitionTest,
-    rows: DataFrame,
+    rows: DataFrame | None,
     merge: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Replace partitions by the ``merge`` of their rows and a batch's. A replay changes nothing."""
+    """Replace partitions by the ``merge`` of their rows and any more. A replay changes nothing."""
     if _awaits(table, batch_id):
-        merged = merge(table.read(partitions).unionByName(rows, allowMissingColumns=True))
+        stored = table.read(partitions)
+        merged = merge(stored if rows is None else union_all([stored, rows]))
         table.replace(partitions, merged, {"batch": batch_id})
 
 

@@ -1,6 +1,7 @@
 """Streams of spend: staged loads, geo exports and the name lookup."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +9,15 @@ from pyspark.sql import functions as F
 from clickledger.functions.measures import lowest, total, total_amount
 from clickledger.functions.periods import epoch_seconds
 from clickledger.operators.cleaning import clean_geo
-from clickledger.operators.facts import latest_loads, to_adgroup_facts, to_geo_facts
+from clickledger.operators.facts import latest_loads, to_adgroup_facts, to_geo_facts, to_slot_facts
 from clickledger.operators.names import NAMES
-from clickledger.schemas import LONG, TEXT, TIME, schema
-from clickledger.settings import MANAGED_ENGINES
+from clickledger.schemas import ADGROUP_FACTS, ALL_FACTS, LONG, TEXT, TIME, conform_schema, schema
+from clickledger.session import run_together
+from clickledger.settings import CURRENT_RULES, MANAGED_ENGINES, Rules
+from clickledger.sources.folders import materialize
 from clickledger.sources.inputs import Inputs
 from clickledger.sources.tables import Table, among
-from clickledger.streaming.runner import Intake, Streams, merge_once
-
-AD_BUCKETS = 16
+from clickledger.streaming.runner import Intake, Streams, append_once, merge_once, tagged
 
 _AD_DETAILS = {**dict.fromkeys(NAMES, TEXT), "campaign_id": LONG, "adgroup_id": LONG}
 CURRENT_ADS = schema(feed=TEXT, ad_id=LONG, **_AD_DETAILS, first_seen=TIME, last_seen=TIME)
@@ -28,11 +29,13 @@ def stream_consume_staging(
     *,
     warehouse_dir: str | None = None,
     intake: Intake = Intake(),
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Consume staged ad-group rows exactly once into an append-only log in GBP."""
     streams = Streams(spark, data_dir, warehouse_dir, intake, "staging_log")
-    rows = to_adgroup_facts(streams.read("adgroup_stage"), Inputs(spark, data_dir).read("fx_rates"))
-    return streams.append_to_log(rows, "adgroup_log")
+    fx_rates = Inputs(spark, data_dir).read("fx_rates")
+    rows = to_adgroup_facts(streams.read("adgroup_stage"), fx_rates, rules)
+    return streams.append_to_log(rows.select(*ADGROUP_FACTS.names, "loaded_at"), "adgroup_log")
 
 
 def restate_batch(facts: Table, loads: DataFrame, batch_id: int) -> set[date]:
@@ -51,16 +54,52 @@ def stream_restate_facts(
     *,
     warehouse_dir: str | None = None,
     intake: Intake = Intake(),
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Keep the ad-group facts current, with newer loads replacing the days that they restate."""
     streams = Streams(spark, data_dir, warehouse_dir, intake, "facts")
     facts, inputs = streams.warehouse.adgroup_facts, Inputs(spark, data_dir)
 
     def store(staged: DataFrame, batch_id: int) -> None:
-        restate_batch(facts, to_adgroup_facts(staged, inputs.read("fx_rates")), batch_id)
+        restate_batch(facts, to_adgroup_facts(staged, inputs.read("fx_rates"), rules), batch_id)
 
     streams.for_each_batch(streams.read("adgroup_stage"), store)
-    return facts.read().drop("loaded_at")
+    return facts.read().select(*ADGROUP_FACTS.names)
+
+
+def stream_csv_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    intake: Intake = Intake(),
+    adgroup_dir: str | None = None,
+    slot_dir: str | None = None,
+    quality_dir: str | None = None,
+    rules: Rules = CURRENT_RULES,
+) -> DataFrame:
+    """Keep the ad-group, slot and quality facts current as their loads land in CSV files.
+
+    A feed without a folder of its own is taken from the landing folder. Returns all three tables.
+    """
+    streams = Streams(spark, data_dir, warehouse_dir, intake, "csv_feeds")
+    inputs = Inputs(spark, data_dir)
+    folders = {"adgroup": adgroup_dir, "slot": slot_dir, "quality": quality_dir}
+    tables = {feed: getattr(streams.warehouse, f"{feed}_facts") for feed in folders}
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # Parsing the whole batch first means that a broken file leaves all three tables alone.
+        batch, fx_rates = materialize(batch), inputs.read("fx_rates")
+        loads = {feed: batch.where(F.col("origin") == feed) for feed in tables}
+        loads["adgroup"] = to_adgroup_facts(loads["adgroup"], fx_rates, rules)
+        loads["slot"] = to_slot_facts(loads["slot"], fx_rates, rules)
+        steps = (partial(restate_batch, tables[feed], loads[feed], batch_id) for feed in tables)
+        run_together(spark, *steps)
+
+    feeds = {feed: streams.read(f"{feed}_stage", folder) for feed, folder in folders.items()}
+    streams.for_each_batch(tagged(**feeds), store)
+    stored = {feed: tables[feed].read().withColumnRenamed("cost", "cost_gbp") for feed in tables}
+    return conform_schema(tagged(**stored).withColumnRenamed("origin", "feed"), ALL_FACTS)
 
 
 def stream_geo_spend(
@@ -69,6 +108,7 @@ def stream_geo_spend(
     *,
     warehouse_dir: str | None = None,
     intake: Intake = Intake(),
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Clean geo exports as they land and keep running totals per month and country."""
     streams = Streams(spark, data_dir, warehouse_dir, intake, "geo_spend")
@@ -77,7 +117,7 @@ def stream_geo_spend(
     staged = clean_geo(streams.report_lines(), inputs.read("ad_accounts"), codes)
     keys = ["month", "code3"]
     totals = (
-        to_geo_facts(staged, inputs.read("fx_rates"), codes)
+        to_geo_facts(staged, inputs.read("fx_rates"), codes, rules)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_rows"),
@@ -109,9 +149,13 @@ def stream_element_lookup(
     warehouse_dir: str | None = None,
     intake: Intake = Intake(),
 ) -> DataFrame:
-    """Keep every ad's newest names, with the first and last load that listed it."""
+    """Keep every ad's newest names, with the first and last load that listed it.
+
+    A batch only appends its own ads, so the stored rows are to be read through ``newest_ads``. The
+    same function shrinks the table whenever many batches have piled up.
+    """
     streams = Streams(spark, data_dir, warehouse_dir, intake, "element_lookup")
-    ads = streams.warehouse.table("ads", CURRENT_ADS, "bucket", f"pmod(hash(ad_id), {AD_BUCKETS})")
+    ads = streams.warehouse.table("ads", CURRENT_ADS)
     sightings = (
         streams.read("ad_elements")
         .where(F.col("feed").isin(*MANAGED_ENGINES) & F.col("ad_id").isNotNull())
@@ -119,7 +163,7 @@ def stream_element_lookup(
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        merge_once(ads, batch_id, among(ads.partitions_of(batch)), batch, newest_ads)
+        append_once(ads, batch_id, newest_ads(batch), newest_ads)
 
     streams.for_each_batch(sightings, store)
-    return ads.read()
+    return newest_ads(ads.read())

@@ -99,7 +99,7 @@ def stream_touch_payments(
     streams = Streams(spark, data_dir, warehouse_dir, intake, "touch_payments")
     clicks = streams.warehouse.table("clicks", CLICKS, "period")
     payments = streams.warehouse.table("payments", PAYMENTS, "period")
-    pairs = streams.warehouse.table("pairs", PAIRS)
+    pairs = streams.warehouse.table("pairs", PAIRS, "month", "trunc(transfer_date, 'month')")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
@@ -163,6 +163,19 @@ def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     return _joined(marked, F.count_if("is_new").over(in_order))
 
 
+def reached_sessions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored sessions that arriving ones could join: their user's, on a day within reach."""
+
+    def by_day(sessions: DataFrame, margin: timedelta) -> DataFrame:
+        first, last = F.col("session_start") - margin, F.col("session_end") + margin
+        days = F.sequence(first.cast("date"), last.cast("date"))
+        return sessions.withColumn("day", F.explode(days))
+
+    keys = ["user_id", "day"]
+    reach = by_day(arrived, SESSION_GAP).select(*keys).distinct()
+    return join_lookup(by_day(stored, timedelta(0)), reach, keys, "semi").drop("day").distinct()
+
+
 def stream_touch_sessions(
     spark: SparkSession,
     data_dir: str,
@@ -173,15 +186,23 @@ def stream_touch_sessions(
     """Group each user's arriving touches into sessions, to see repeated paid clicks in one visit.
 
     Spark's session windows close for good, while a late touch must still be able to join two
-    sessions. So sessions are stored by their last day, and each batch reopens those it can reach.
+    sessions. So sessions are stored by their last day, and each batch reopens those it can reach
+    and rewrites only their days.
     """
     streams = Streams(spark, data_dir, warehouse_dir, intake, "touch_sessions")
     table = streams.warehouse.table("sessions", SESSIONS, "last_day", "CAST(session_end AS DATE)")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if earliest := batch.agg(F.min("session_start")).first()[0]:
-            reachable = since((earliest - SESSION_GAP).date())
-            merge_once(table, batch_id, reachable, batch, merge_sessions)
+            stored = table.read(since((earliest - SESSION_GAP).date()))
+            reopened = materialize(reached_sessions(stored, batch))
+            changing = reopened.unionByName(batch)
+
+            def renewed(day: DataFrame) -> DataFrame:
+                others = join_lookup(day, reopened, ["user_id", "session_start"], "anti")
+                return others.unionByName(merge_sessions(changing))
+
+            merge_once(table, batch_id, among(table.partitions_of(changing)), None, renewed)
 
     streams.for_each_batch(single_touch_sessions(streams.read("touches")), store)
     return table.read()

@@ -2,7 +2,7 @@
 
 import random
 from datetime import date, datetime, timedelta
-from itertools import count
+from itertools import count, product
 from pathlib import Path
 
 from clickledger.schemas import PAID_AT
@@ -198,6 +198,22 @@ def _profile(dice: _Dice) -> dict:
     )
 
 
+def _regions(dice: _Dice) -> dict[str, list[dict]]:
+    """Regions that start at different times and rest for about two weeks now and then."""
+    spend, users, calendar = [], [], [date(2017, 12, 1) + timedelta(day) for day in range(123)]
+    for country, region in product(["GBR", "FRA", None], [1, 2, 3, 4, None]):
+        place = dict(country=country, region_id=region)
+        for day in dice.choices(calendar, k=110):
+            users.append(dict(place, day=day, new_users=dice.maybe(dice.randrange(9), 0)))
+        for engine in ("google", "bing"):
+            position = dice.choice([0, 0, 1, 40])
+            while position < len(calendar):
+                bill = dict(cost=dice.amount(), currency=dice.maybe("USD", "GBP", "usd"))
+                spend.append(dict(place, day=calendar[position], engine=engine, **bill))
+                position += dice.choice([13, 14, 15, 30] + [0] * 10 + [1] * 250)
+    return dict(region_spend=dice.with_copies(spend), region_users=users)
+
+
 def write_odd_tables(folder: Path, seed: int = 0) -> str:
     """Fill a data folder with all the input tables."""
     dice = _Dice(seed)
@@ -227,4 +243,5 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         ad_accounts=[dict(customer_id=i, name=n, engine=e) for i, (n, e) in enumerate(accounts)],
         fx_rates=[dict(from_currency_id=i, rate=rate, currency=name) for i, rate, name in rates],
         geo_codes=[dict(zip(("country_id", "country_code", "iso_3"), row)) for row in countries],
+        **_regions(dice),
     )

@@ -24,6 +24,14 @@ def test_options_follow_the_jobs_arguments():
     assert parse("stream_geo_spend --data-dir in --files-per-batch 5").files_per_batch == 5
 
 
+def test_rules_are_options(spark, data_path):
+    billed = dict(day="2018-03-01", engine="bing", loaded_at="2018-03-02", cost=10, currency="EUR")
+    write_inputs(data_path, adgroup_stage=[billed], fx_rates=[dict(from_currency_id=1, rate=0.9)])
+    for option, cost in (("", 10), ("--currencies USD=3 EUR=1 --app-regions IRL=UK", 9)):
+        spend = cli.run(spark, parse(f"daily_spend --data-dir {data_path} {option}"))
+        assert values(spend, "cost") == [(cost,)]
+
+
 @pytest.mark.parametrize("command", ["daily_run --data-dir in", "backfill_names --data-dir in"])
 def test_a_run_date_or_a_needed_warehouse_is_never_assumed(command):
     with pytest.raises(SystemExit):

@@ -3,12 +3,14 @@ from pathlib import Path
 
 import pytest
 
-from clickledger.plans.handover import export_clean_csv
+from clickledger.plans.handover import export_clean_csv, export_load_file, load_feeds_to_database
 from clickledger.schemas import AMOUNT, DATE, LONG, TEXT, TIME, schema
+from clickledger.session import session_settings
 from clickledger.sources.database import Database
 from clickledger.sources.formats import HEADED_CSV, load_file_lines
 from clickledger.sources.inputs import Inputs
 from clickledger.sources.tables import Table
+from clickledger.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, values, write_inputs
 
 MIXED = schema(first=TEXT, day=DATE, id=LONG, amount=AMOUNT, at=TIME, last=TEXT)
@@ -32,12 +34,38 @@ def test_csv_gives_back_exactly_what_was_written(spark, tmp_path, awkward):
         assert file.read_bytes().startswith(b"first,day,id,amount,at,last\n")
 
 
-def test_a_new_export_replaces_the_last(spark, data_path, warehouse_dir):
+def test_a_receiver_finds_the_latest_export_alone_with_the_ingested_rows(
+    spark, data_path, warehouse_dir
+):
     row = dict(day="2018-03-01", engine="bing", loaded_at="2018-03-02")
+    ingested = frame(spark, "adgroup_stage", [dict(row, account="B", clicks=9)])
+    Warehouse(spark, warehouse_dir).adgroup_stage.append(ingested.selectExpr("*", "'b' staged_by"))
     for clicks in (1, 2):
         data_dir = write_inputs(data_path, adgroup_stage=[dict(row, clicks=clicks)])
         exported = export_clean_csv(spark, data_dir, warehouse_dir=warehouse_dir)
-    assert values(exported, "clicks") == [(2,)]
+        export_load_file(spark, data_dir, warehouse_dir=warehouse_dir)
+    facts = spark.read.csv(f"{warehouse_dir}/handover/facts_csv", header=True)
+    staged = spark.read.csv(f"{warehouse_dir}/handover/load_file", sep="\t")
+    assert values(facts, "clicks") == values(staged, "_c8") == [("2",), ("9",)]
+    assert values(exported, "clicks") == [(2,), (9,)]
+
+
+@pytest.mark.parametrize("name, is_split", [('"a, ""b"""', True), ('"a\nb"', False)])
+def test_a_csv_input_is_read_in_splits_unless_a_field_spans_lines(spark, tmp_path, name, is_split):
+    lines = ["customer_id,name,engine", *(f"{n},{name},bing" for n in range(500))]
+    (tmp_path / "ad_accounts.csv").write_text("\n".join(lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        accounts = Inputs(spark, str(tmp_path)).read("ad_accounts")
+        rows = accounts.selectExpr("name", "spark_partition_id()").collect()
+    assert len(rows) == 500 and len({row.name for row in rows}) == 1
+    assert (len(set(rows)) > 1) == is_split
+
+
+def test_any_feed_can_be_loaded_alone_and_again(spark, odd_dir):
+    options = dict(url=Database.embedded(spark).url, tables={"geo": "countries"})
+    first = load_feeds_to_database(spark, odd_dir, **options).collect()
+    assert {row.target for row in first} == {"countries"}
+    assert_same_rows(load_feeds_to_database(spark, odd_dir, **options).collect(), first * 2)
 
 
 def test_an_input_may_be_csv_but_must_have_the_declared_columns(spark, tmp_path):

@@ -111,6 +111,14 @@ def test_only_new_files_are_loaded_even_if_they_are_late(spark, data_dir, wareho
     assert ingest.ingest_google_adgroups(spark, data_dir, warehouse_dir=warehouse_dir).isEmpty()
 
 
+def test_the_week_adds_the_days_that_the_day_job_left(spark, data_dir, warehouse_dir, export):
+    export("google_adgroup", ADGROUP_FILE)
+    for job, clicks in ((ingest.ingest_google_adgroups, 7), (ingest.ingest_google_week, 3)):
+        assert values(job(spark, data_dir, warehouse_dir=warehouse_dir), "clicks") == [(clicks,)]
+        facts = load_adgroup_facts(spark, data_dir, warehouse_dir=warehouse_dir)
+    assert values(facts, "clicks") == [(3,), (7,)]
+
+
 @pytest.mark.parametrize("table", ["export_files", "quarantine", "adgroup_stage", "app_campaigns"])
 def test_a_restart_loads_every_file_once(spark, data_dir, warehouse_dir, export, table):
     export("google_adgroup", ADGROUP_FILE)
@@ -150,6 +158,42 @@ def test_keywords_and_slots_are_weighted_by_impressions(spark, data_dir, export)
     assert staged == [("Other", 2, 9), ("Top", 150, 250)]
 
 
+def test_the_app_backfill_takes_its_days_from_app_accounts(spark, data_dir, export):
+    days = ["2017-10-31", "2017-11-01", "2018-01-21", "2018-01-22"]
+    export("google_campaign", [day + line[10:] for day in days for line in CAMPAIGN_FILE])
+    staged = ingest.ingest_app_campaigns(spark, data_dir)
+    assert values(staged, "day", "account", "adgroup", "adgroup_id", "cost") == [
+        (date(2017, 11, 1), APP_ACCOUNT, "", 0, 3),
+        (date(2018, 1, 21), APP_ACCOUNT, "", 0, 3),
+    ]
+
+
+def test_google_names_keep_gaps_but_not_removed_ads(spark, data_dir, export):
+    framing = ['"AD_PERFORMANCE (Mar 30)"', "Account,a,b,c,d,e,f", "Total, --, --, --, --, --, --"]
+    ads = ["Shop,C,G,1,2,3,removed", "Shop,C,G,1,2,4,REMOVED", 'Shop,"",G,x,2,5,', "Top MCC,,,,,6,"]
+    export("google_ads", framing + ads)
+    assert [row[:-1] for row in values(ingest.ingest_google_elements(spark, data_dir))] == [
+        ("google", "Shop", "C", "G", 1, 2, 3),
+        ("google", "Shop", None, "G", None, 2, 5),
+    ]
+
+
+def test_bing_names_need_every_field_even_the_unused_spend(spark, data_dir, export):
+    ads = ["Shop,NA,null,1.9,2,3,0.5"] * 2 + ["Shop,C,G,1,2,4,n/a", "Shop,,G,1,2,5,1"]
+    export("bing_ads", ["AccountName,a,b,c,d,e,f", *ads, f"{APP_ACCOUNT},C,G,1,2,6,1"])
+    named = ("bing", "Shop", "NA", "null", 1, 2, 3, datetime(2018, 3, 31, 13, 5))
+    assert values(ingest.ingest_bing_elements(spark, data_dir)) == [named] * 2
+
+
+def test_app_names_need_a_click_and_an_app_account(spark, data_dir, export):
+    campaigns = [f"{APP_ACCOUNT},{rest}" for rest in ("Installs,9,1", "Idle,8,0", ",,2", "X,7, --")]
+    export("google_apps", [*campaigns, "Shop,Brand,1,5"])
+    assert [row[:-1] for row in values(ingest.ingest_app_elements(spark, data_dir))] == [
+        ("app", APP_ACCOUNT, "Installs", 9),
+        ("app", APP_ACCOUNT, None, None),
+    ]
+
+
 GEO_LINE = "2018-03-01,{},Shop,Brand,Group,1,2,3,0.00,10000000,USD"
 
 

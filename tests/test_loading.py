@@ -1,3 +1,4 @@
+import os
 from decimal import Decimal
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from clickledger.operators.facts import convert_currency
 from clickledger.plans import loading
 from clickledger.sources.warehouse import Warehouse
-from tests.support import frame, stopped_at, values, write_inputs
+from tests.support import frame, land, stopped_at, values, write_inputs
 
 
 def staged(day, loaded, account="A", **more):
@@ -52,7 +53,7 @@ def test_a_load_replaces_only_its_own_slices(load):
 def test_repeated_empty_and_outdated_loads_change_nothing(spark, warehouse_dir, load):
     for rows in ([staged(1, 5, cost=1)], [staged(1, 5, cost=1)], []):
         assert load(rows) == [(1, "A", 1)]
-    assert Warehouse(spark, warehouse_dir).adgroup_facts.published().version == 1
+    assert not Warehouse(spark, warehouse_dir).adgroup_facts.folders(after_version=1)
     assert load([staged(1, 4, cost=9)]) == [(1, "A", 1)]
 
 
@@ -64,6 +65,33 @@ def test_a_load_that_arrives_in_parts_ends_up_whole_despite_a_stop(load):
     assert load(parts) == [(1, "A", 1), (1, "A", 2)]
 
 
+def test_emptied_and_refilled_staging_loses_nothing(load):
+    load([staged(1, 2, cost=1)])
+    load([staged(1, 2, "B", cost=1)])
+    assert load([staged(1, 2, cost=2)]) == [(1, "A", 1), (1, "A", 2), (1, "B", 1)]
+
+
+@pytest.mark.parametrize("job", [loading.load_quality_facts, loading.compact_elements])
+def test_consumed_files_are_never_opened_again(spark, data_path, warehouse_dir, job):
+    table = "ad_elements" if job is loading.compact_elements else "quality_stage"
+    for day in (1, 2):
+        land(data_path, table, [dict(ad_id=day) if table == "ad_elements" else staged(day, 3)])
+        assert job(spark, data_path, warehouse_dir=warehouse_dir).count() == day
+        # The file is spoilt for the test, without a trace in its size or time of change.
+        file = data_path / f"{table}.parquet/{day - 1}.parquet"
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert job(spark, data_path, warehouse_dir=warehouse_dir).count() == 2
+
+
+def test_equal_rows_of_one_load_in_two_files_both_stay(spark, data_path, warehouse_dir):
+    for copies in (1, 2):
+        land(data_path, "quality_stage", [staged(1, 2)])
+        facts = loading.load_quality_facts(spark, data_path, warehouse_dir=warehouse_dir)
+        assert facts.count() == copies
+
+
 def test_the_trailing_window_follows_loads_as_they_come(spark, data_path, warehouse_dir):
     def run(rows):
         data_dir = write_inputs(data_path, quality_stage=rows)

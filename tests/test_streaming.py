@@ -3,10 +3,11 @@
 import pytest
 
 from clickledger.schemas import LONG, schema
+from clickledger.sources.formats import HEADED_CSV
 from clickledger.sources.tables import Table
-from clickledger.streaming import reports, spend, touches
+from clickledger.streaming import reports, runner, spend, touches
 from clickledger.streaming.runner import Intake, append_once
-from tests.support import land, stopped_at, values, write_inputs
+from tests.support import frame, land, stopped_at, values, write_inputs
 from tests.users import element, payers, touch, visit
 
 
@@ -47,6 +48,38 @@ def test_facts_survive_split_late_and_replayed_loads(run):
     assert values(run(job), "account", "clicks") == [("A", 2), ("A", 3), (None, 5)]
 
 
+@pytest.fixture
+def land_csv(spark, landing):
+    def write(table, rows):
+        file = frame(spark, table, rows).coalesce(1)
+        HEADED_CSV.writer(file).save(f"{landing}/{table}.csv", mode="append")
+
+    return write
+
+
+@pytest.mark.parametrize("job", [spend.stream_consume_staging, spend.stream_restate_facts])
+def test_staging_may_land_as_csv_across_a_restart(run, land_csv, job):
+    names = ["", 'a,"\n', None]
+    for landed, name in enumerate(names, 1):
+        land_csv("adgroup_stage", [staged(26, 1, adgroup=name)])
+        assert values(run(job), "adgroup") == [(name,) for name in names[:landed]]
+
+
+def test_each_csv_feed_restates_only_itself_and_a_broken_file_stops_all(run, land_csv, landing):
+    job, scored = spend.stream_csv_feeds, dict(day="2018-03-25", engine="google", account="A")
+    land_csv("adgroup_stage", [staged(26, 1)])
+    land_csv("slot_stage", [staged(28, 2)])
+    land_csv("quality_stage", [dict(scored, loaded_at="2018-03-26")])
+    with stopped_at("slot_facts"):
+        run(job)
+    land_csv("slot_stage", [staged(28, 3), staged(27, 4)])
+    expected = [("adgroup", 1), ("quality", None), ("slot", 2), ("slot", 3)]
+    assert values(run(job), "feed", "clicks") == values(run(job), "feed", "clicks") == expected
+    (landing / "slot_stage.csv/broken.csv").write_text("made,up\nfor the,test\n")
+    with pytest.raises(Exception, match="broken.csv"):
+        run(job)
+
+
 def test_geo_totals_follow_csv_files_as_they_land(run, data_path, landing):
     def export(name):
         folder = landing / "exports/report=google_geo/exported_at=2018-03-31T13-00-00"
@@ -72,6 +105,17 @@ def test_a_late_older_name_never_overwrites_a_newer_one(run):
     ]
 
 
+def test_the_lookup_appends_batches_and_merges_them_now_and_then(
+    spark, run, warehouse_dir, monkeypatch
+):
+    monkeypatch.setattr(runner, "MAX_FOLDERS_PER_PARTITION", 2)
+    stored = Table(spark, f"{warehouse_dir}/live/element_lookup/ads", spend.CURRENT_ADS)
+    for day, stored_rows in ((1, 1), (2, 2), (3, 1)):
+        sighting = element((str(day),), ad_id=1, loaded_at=f"2018-03-0{day}")
+        ads = run(spend.stream_element_lookup, ad_elements=[sighting])
+        assert (values(ads, "account_name"), stored.read().count()) == ([(str(day),)], stored_rows)
+
+
 def test_a_replayed_batch_of_visits_counts_once(run):
     job = reports.stream_visit_attribution
     with stopped_at("new_users", published=True):
@@ -125,6 +169,14 @@ def test_a_late_touch_joins_two_sessions_across_midnight(run):
     assert [session[1:] for session in sessions] == [(1, 1), (3, 2), (1, 1)]
 
 
+def test_a_late_touch_leaves_later_days_alone(spark, run, warehouse_dir):
+    job, days = touches.stream_touch_sessions, ["2018-03-01", "2018-03-05", "2018-03-09"]
+    run(job, touches=[touch(user, touched_at=f"{day} 12:00") for day in days for user in (1, 2)])
+    assert run(job, touches=[touch(1, touched_at="2018-03-01 12:10")]).count() == 6
+    table = Table(spark, f"{warehouse_dir}/live/touch_sessions/sessions", touches.SESSIONS)
+    assert [folder[-10:] for folder in table.folders(after_version=1)] == days[:1]
+
+
 def test_a_lost_checkpoint_is_noticed(spark, tmp_path):
     table = Table(spark, str(tmp_path), schema(id=LONG))
     append_once(table, 5, spark.range(1))
