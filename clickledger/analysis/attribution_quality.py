@@ -12,7 +12,7 @@ from clickledger.operators.touches import is_credited
 from clickledger.operators.visits import is_app_install
 from clickledger.plans.views import Views
 from clickledger.schemas import PAID_AT
-from clickledger.settings import DEFAULT_RUN_DATE, MANAGED_ENGINES
+from clickledger.settings import CURRENT_RULES, DEFAULT_RUN_DATE, MANAGED_ENGINES, Rules
 
 MODEL_USERS = {
     "first_paid_users": "first_paid_touch",
@@ -45,9 +45,10 @@ def attribution_coverage(
     *,
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Track how many paying users first-visit attribution can name, and why the others fail."""
-    views = Views(spark, data_dir, warehouse_dir)
+    views = Views(spark, data_dir, warehouse_dir, rules)
     return naming_outcomes(views.visit_attribution(before(run_date)))
 
 
@@ -78,9 +79,10 @@ def attribution_agreement(
     *,
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Compare first-visit and touch attribution user by user."""
-    views, paid = Views(spark, data_dir, warehouse_dir), before(run_date)
+    views, paid = Views(spark, data_dir, warehouse_dir, rules), before(run_date)
     return engine_agreement(views.visit_attribution(paid), views.touch_attribution(paid))
 
 

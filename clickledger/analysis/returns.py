@@ -14,7 +14,13 @@ from clickledger.operators.series import ADGROUP, CAMPAIGN, adgroup_totals
 from clickledger.operators.touches import is_credited
 from clickledger.plans.views import Views
 from clickledger.schemas import AMOUNT_SUM, PAID_AT
-from clickledger.settings import DEFAULT_RUN_DATE, SUMMARY_DAYS, VALUE_REPORT_DAYS
+from clickledger.settings import (
+    CURRENT_RULES,
+    DEFAULT_RUN_DATE,
+    SUMMARY_DAYS,
+    VALUE_REPORT_DAYS,
+    Rules,
+)
 
 # Each rate of the scorecard, as dividend and divisor among the main report's measures.
 SCORECARD_RATES = {
@@ -70,9 +76,10 @@ def summary_by_id(
     *,
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Match daily spend to credited users by ids, so that a rename doesn't separate them."""
-    views, paid = Views(spark, data_dir, warehouse_dir), lookback(run_date, SUMMARY_DAYS)
+    views, paid = Views(spark, data_dir, warehouse_dir, rules), lookback(run_date, SUMMARY_DAYS)
     return match_by_id(views.adgroup_facts(paid.onwards()), views.touch_attribution(paid))
 
 
@@ -93,9 +100,10 @@ def campaign_scorecard(
     *,
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Turn the main report's sums into each campaign's click rate, costs, position and quality."""
-    return campaign_rates(Views(spark, data_dir, warehouse_dir).main_summary(run_date))
+    return campaign_rates(Views(spark, data_dir, warehouse_dir, rules).main_summary(run_date))
 
 
 def uncredited_adgroups(adgroup_facts: DataFrame, touch_attribution: DataFrame) -> DataFrame:
@@ -123,9 +131,11 @@ def wasted_spend(
     *,
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """List the ad groups that cost money in the last 45 days and were credited with no user."""
-    views, days = Views(spark, data_dir, warehouse_dir), lookback(run_date, VALUE_REPORT_DAYS)
+    views = Views(spark, data_dir, warehouse_dir, rules)
+    days = lookback(run_date, VALUE_REPORT_DAYS)
     return uncredited_adgroups(views.adgroup_facts(days), views.touch_attribution(days))
 
 
@@ -154,9 +164,10 @@ def country_acquisition_cost(
     *,
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Set monthly Google spend per country against the users credited to Google from there."""
-    views = Views(spark, data_dir, warehouse_dir)
+    views = Views(spark, data_dir, warehouse_dir, rules)
     return cost_by_country(views.geo_facts(), views.touch_attribution(before(run_date)))
 
 
@@ -179,7 +190,9 @@ def campaign_payback(
     *,
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Set 45 days of campaign cost against lifetime value, valuing no shared user twice."""
-    views, days = Views(spark, data_dir, warehouse_dir), lookback(run_date, VALUE_REPORT_DAYS)
+    views = Views(spark, data_dir, warehouse_dir, rules)
+    days = lookback(run_date, VALUE_REPORT_DAYS)
     return weighted_payback(views.adgroup_facts(days), views.touch_attribution(days))

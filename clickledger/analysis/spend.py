@@ -10,11 +10,13 @@ from clickledger.functions.labels import TOP_SLOT, device_class
 from clickledger.functions.measures import ratio, total
 from clickledger.functions.periods import Period, before, report_periods
 from clickledger.operators.accounts import SPENDING_ACCOUNTS, select_accounts
+from clickledger.operators.grouping import sum_side_by_side
 from clickledger.operators.joins import join_lookup
 from clickledger.operators.ordering import fill_calendar, rank_descending
 from clickledger.operators.series import CAMPAIGN, campaign_days, spend_totals
 from clickledger.plans.views import Views
-from clickledger.settings import DEFAULT_RUN_DATE
+from clickledger.schemas import AMOUNT_SUM
+from clickledger.settings import CURRENT_RULES, DEFAULT_RUN_DATE, Rules
 from clickledger.sources.folders import materialize
 
 LEVELS = ("engine", "account", "campaign", "adgroup")
@@ -58,9 +60,10 @@ def account_period_spend(
     *,
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Show each account's spend for yesterday, the last 7 and 14 days and the last six months."""
-    views, periods = Views(spark, data_dir, warehouse_dir), report_periods(run_date)
+    views, periods = Views(spark, data_dir, warehouse_dir, rules), report_periods(run_date)
     facts = views.adgroup_facts(Period(first=min(days.first for days in periods.values())))
     return spend_by_period(facts, views.read("ad_accounts"), periods)
 
@@ -92,10 +95,14 @@ def roll_up_levels(adgroup_facts: DataFrame) -> DataFrame:
 
 
 def spend_rollup(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Give monthly spend from the grand total down to ad groups, with shares and ranks."""
-    return roll_up_levels(Views(spark, data_dir, warehouse_dir).adgroup_facts())
+    return roll_up_levels(Views(spark, data_dir, warehouse_dir, rules).adgroup_facts())
 
 
 def rolling_weeks(adgroup_facts: DataFrame) -> DataFrame:
@@ -116,39 +123,52 @@ def rolling_weeks(adgroup_facts: DataFrame) -> DataFrame:
 
 
 def rolling_campaign_kpis(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Follow each campaign's seven-day cost and conversions, and the change from week to week."""
-    return rolling_weeks(Views(spark, data_dir, warehouse_dir).adgroup_facts())
+    return rolling_weeks(Views(spark, data_dir, warehouse_dir, rules).adgroup_facts())
 
 
-def cost_change_causes(adgroup_facts: DataFrame) -> DataFrame:
-    """Split each campaign's change in cost between consecutive active weeks into three causes.
+def cost_change_causes(adgroup_facts: DataFrame, last_day: date) -> DataFrame:
+    """Split each campaign's change in cost from one week to the next into its causes.
 
     Cost is impressions times click rate times click price. Each factor gets the part of the change
-    that its logarithm has, so the three parts add up to the change with nothing left over.
+    that its logarithm has. If either week lacks impressions, clicks or cost, the whole change is
+    ``from_start_or_stop``. So the parts add up to the change, and the changes of a week to the
+    change in total cost. Facts without a campaign id count as one campaign of their engine.
     """
-    weeks = Window.partitionBy(*CAMPAIGN).orderBy("week")
+    measures = ("impressions", "clicks", "cost_gbp")
+    week = F.trunc("day", "week").alias("week")
+    weeks = adgroup_facts.groupBy(*CAMPAIGN, week).agg(*(total(m).alias(m) for m in measures))
+    former = weeks.withColumnsRenamed({name: f"former_{name}" for name in measures})
+    both = sum_side_by_side(
+        [*CAMPAIGN, "week"], now=weeks, former=former.withColumn("week", F.date_add("week", 7))
+    )
 
     def growth(name: str) -> Column:
-        return F.log(ratio(name, F.lag(name).over(weeks)))
+        return F.log(ratio(name, f"former_{name}"))
 
-    change = F.col("cost_gbp") - F.lag("cost_gbp").over(weeks)
+    is_steady = F.least(*measures, *(f"former_{name}" for name in measures)) > 0
+    change = (F.col("cost_gbp") - F.col("former_cost_gbp")).cast(AMOUNT_SUM)
     weight = F.coalesce(ratio(change, growth("cost_gbp")), F.col("cost_gbp").cast("double"))
-    parts = {
-        "change_gbp": change,
-        "from_impressions": weight * growth("impressions"),
-        "from_click_rate": weight * (growth("clicks") - growth("impressions")),
-        "from_click_price": weight * (growth("cost_gbp") - growth("clicks")),
+    causes = {
+        "from_impressions": growth("impressions"),
+        "from_click_rate": growth("clicks") - growth("impressions"),
+        "from_click_price": growth("cost_gbp") - growth("clicks"),
     }
-    return (
-        adgroup_facts.dropna(subset=CAMPAIGN)
-        .groupBy(*CAMPAIGN, F.trunc("day", "week").alias("week"))
-        .agg(*spend_totals())
-        .where("impressions > 0 AND clicks > 0 AND cost_gbp > 0")
-        .withColumns({**parts, "week_before": F.lag("week").over(weeks)})
-        .where(F.datediff("week", "week_before") == 7)
-        .select(*CAMPAIGN, "week", "cost_gbp", *parts)
+    first_week = adgroup_facts.agg(F.min(week)).scalar()
+    compared = both.fillna(0, [name for name in both.columns if name.endswith(measures)])
+    return compared.where((F.col("week") > first_week) & (F.col("week") <= last_day)).select(
+        *CAMPAIGN,
+        "week",
+        F.col("cost_gbp").cast(AMOUNT_SUM),
+        change.alias("change_gbp"),
+        *(F.when(is_steady, weight * log).otherwise(0).alias(name) for name, log in causes.items()),
+        F.when(is_steady, 0.0).otherwise(change).alias("from_start_or_stop"),
     )
 
 
@@ -158,11 +178,12 @@ def weekly_cost_changes(
     *,
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
-    """Explain each finished week's change in campaign cost by volume, click rate and price."""
-    this_monday = run_date - timedelta(run_date.weekday())
-    views = Views(spark, data_dir, warehouse_dir)
-    return cost_change_causes(views.adgroup_facts(before(this_monday)))
+    """Explain each finished week's change in cost by volume, click rate, price, start or stop."""
+    days = before(run_date - timedelta(run_date.weekday()))
+    views = Views(spark, data_dir, warehouse_dir, rules)
+    return cost_change_causes(views.adgroup_facts(days), days.last)
 
 
 def unusual_days(adgroup_facts: DataFrame, last_day: date) -> DataFrame:
@@ -197,10 +218,11 @@ def spend_anomalies(
     *,
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Flag the days on which a campaign's spend jumps or collapses."""
     days = before(run_date)
-    return unusual_days(Views(spark, data_dir, warehouse_dir).adgroup_facts(days), days.last)
+    return unusual_days(Views(spark, data_dir, warehouse_dir, rules).adgroup_facts(days), days.last)
 
 
 def compare_slots(slot_facts: DataFrame) -> DataFrame:
@@ -229,10 +251,14 @@ def compare_slots(slot_facts: DataFrame) -> DataFrame:
 
 
 def top_slot_lift(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Show what the top of the page gains and costs against other places, per campaign."""
-    return compare_slots(Views(spark, data_dir, warehouse_dir).slot_facts())
+    return compare_slots(Views(spark, data_dir, warehouse_dir, rules).slot_facts())
 
 
 def click_price_quantiles(adgroup_facts: DataFrame) -> DataFrame:
@@ -246,7 +272,11 @@ def click_price_quantiles(adgroup_facts: DataFrame) -> DataFrame:
 
 
 def approx_cpc_quantiles(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Estimate the spread of click prices per account and month, as a guide for bid limits."""
-    return click_price_quantiles(Views(spark, data_dir, warehouse_dir).adgroup_facts())
+    return click_price_quantiles(Views(spark, data_dir, warehouse_dir, rules).adgroup_facts())

@@ -2,19 +2,27 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.measures import ratio, total, total_amount
+from clickledger.functions.measures import total, total_amount
 from clickledger.functions.periods import Period, before, to_day
 from clickledger.operators.facts import SLICE, convert_currency
-from clickledger.operators.grouping import one_row_per_key, sum_side_by_side
+from clickledger.operators.grouping import one_row_per_key, sum_by, sum_side_by_side
 from clickledger.operators.joins import join_lookup
 from clickledger.plans.views import Views
 from clickledger.schemas import AMOUNT_SUM
-from clickledger.settings import DEFAULT_RUN_DATE
+from clickledger.settings import CURRENT_RULES, DEFAULT_RUN_DATE, Rules
 
 CELL = ("campaign_id", "adgroup_id", "device")
+SETTLED_SHARE = 0.97
+
+_MATURITY = pa.schema(
+    {"engine": pa.string(), "age_days": pa.int32(), "n_loads": pa.int64()}
+    | {"clicks_share": pa.float64(), "conversions_share": pa.float64(), "is_settled": pa.bool_()}
+)
 
 
 def changes_between_loads(stage: DataFrame) -> DataFrame:
@@ -57,22 +65,56 @@ def restatement_changes(
     return changes_between_loads(Views(spark, data_dir, warehouse_dir).loads("adgroup_stage"))
 
 
-def completeness_by_age(stage: DataFrame) -> DataFrame:
-    """The share of the final clicks and conversions that earlier loads showed, by a day's age."""
+def _shares_by_age(steps: list[Row], measure: str) -> dict[int, float]:
+    """Each age's level against the oldest's, as it best fits the growth between pairs of ages.
+
+    Ages that no chain of restatements connects with the oldest are left out.
+    """
+    steps = [step for step in steps if min(step[measure], step[f"later_{measure}"]) > 0]
+    ages = [max(step.later_age for step in steps)] if steps else []
+    for age in ages:
+        linked = (step for step in steps if age in (step.age, step.later_age))
+        ages += {end for step in linked for end in (step.age, step.later_age)} - set(ages)
+    steps = [step for step in steps if step.age in ages]
+    design, growth = np.zeros((len(steps), len(ages))), np.zeros(len(steps))
+    for row, step in enumerate(steps):
+        weight = step.n_steps**0.5
+        design[row, [ages.index(step.age), ages.index(step.later_age)]] = -weight, weight
+        growth[row] = weight * np.log(step[f"later_{measure}"] / step[measure])
+    levels = np.linalg.lstsq(design[:, 1:], growth, rcond=None)[0] if steps else []
+    return dict(zip(ages, np.exp([0, *levels]).tolist()))
+
+
+def completeness_by_age(stage: DataFrame, settled_share: float = SETTLED_SHARE) -> DataFrame:
+    """For each engine and age of a load, its clicks and conversions as a share of the oldest age's.
+
+    No load is taken as final. Every restatement shows how figures grow between two ages, and these
+    steps are chained. ``is_settled`` marks the ages from which both shares stay at or above
+    ``settled_share``. Only sums per engine and pair of ages are collected.
+    """
     measures = ("clicks", "conversions")
-    newest_first = Window.partitionBy(*SLICE).orderBy(F.desc("loaded_at"))
-    final = F.first(F.struct(*measures, "loaded_at")).over(newest_first)
-    shares = (
-        ratio(F.sum(name), F.sum(f"final.{name}")).alias(f"{name}_share") for name in measures
-    )
-    return (
+    sums = (total(name).cast("double").alias(name) for name in measures)
+    in_order = Window.partitionBy(*SLICE).orderBy("loaded_at")
+    later = {f"later_{name}": F.lead(name).over(in_order) for name in ("age", *measures)}
+    loads = (
         stage.groupBy(*SLICE, "loaded_at")
-        .agg(*(total(name).alias(name) for name in measures))
-        .withColumn("final", final)
-        .where("loaded_at < final.loaded_at")
-        .groupBy("engine", F.datediff(to_day("loaded_at"), "day").alias("age_days"))
-        .agg(F.count("*").alias("n_loads"), *shares)
+        .agg(*sums)
+        .withColumn("age", F.datediff(to_day("loaded_at"), "day"))
+        .withColumns(later)
+        .select("engine", "age", *measures, *later, F.lit(1).alias("n_steps"))
     )
+    steps, rows = sum_by(loads, ["engine", "age", "later_age"]).collect(), []
+    for engine in {step.engine for step in steps}:
+        own = [step for step in steps if step.engine == engine]
+        growing = [step for step in own if step.later_age not in (None, step.age)]
+        curves = [_shares_by_age(growing, name) for name in measures]
+        unsettled = [age for curve in curves for age in curve if curve[age] < settled_share]
+        for age in {step.age for step in own}:
+            shares = [curve.get(age) for curve in curves]
+            is_settled = all(age > other for other in unsettled) if any(shares) else None
+            n_loads = sum(step.n_steps for step in own if step.age == age)
+            rows.append(dict(zip(_MATURITY.names, (engine, age, n_loads, *shares, is_settled))))
+    return stage.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _MATURITY))
 
 
 def restatement_maturity(
@@ -130,17 +172,21 @@ def slot_discrepancies(
 
 
 def reconcile_slot_spend(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Find the ad-group days on which the slot feed and the ad-group feed disagree about cost."""
-    views = Views(spark, data_dir, warehouse_dir)
+    views = Views(spark, data_dir, warehouse_dir, rules)
     return slot_discrepancies(views.adgroup_facts(), views.slot_facts())
 
 
-def conversion_gaps(current_stage: DataFrame, fx_rates: DataFrame) -> DataFrame:
+def conversion_gaps(current_stage: DataFrame, fx_rates: DataFrame, rules: Rules) -> DataFrame:
     """Monthly spend per account and currency: as billed, as reported and as fully converted."""
     monthly = (
-        convert_currency(current_stage, fx_rates)
+        convert_currency(current_stage, fx_rates, rules)
         .groupBy(F.trunc("day", "month").alias("month"), "engine", "account", "currency")
         .agg(
             total_amount("cost").alias("cost_local"),
@@ -156,8 +202,12 @@ def conversion_gaps(current_stage: DataFrame, fx_rates: DataFrame) -> DataFrame:
 
 
 def spend_all_currencies(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Show how far reported spend, which converts only USD, is from spend converted in full."""
     views = Views(spark, data_dir, warehouse_dir)
-    return conversion_gaps(views.current_rows("adgroup_stage"), views.read("fx_rates"))
+    return conversion_gaps(views.current_rows("adgroup_stage"), views.read("fx_rates"), rules)

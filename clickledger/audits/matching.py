@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.measures import ratio, total_amount
-from clickledger.functions.periods import before, lookback, to_day
+from clickledger.functions.periods import before, to_day
 from clickledger.operators.cleaning import NO_ADGROUP_ID
 from clickledger.operators.grouping import sum_side_by_side
 from clickledger.operators.joins import join_lookup
@@ -15,7 +15,7 @@ from clickledger.operators.series import ADGROUP, CAMPAIGN
 from clickledger.operators.summaries import ADGROUP_DAY, keyed_facts, keyed_users
 from clickledger.operators.touches import tracked_touches
 from clickledger.plans.views import Views
-from clickledger.settings import DEFAULT_RUN_DATE, MANAGED_ENGINES, SUMMARY_DAYS
+from clickledger.settings import CURRENT_RULES, DEFAULT_RUN_DATE, MANAGED_ENGINES, Rules
 from clickledger.sources.folders import materialize
 
 # From the closest match down: the keys on which a user agrees with some spend, and what that means.
@@ -49,9 +49,10 @@ def unreported_users(
     *,
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Show how many attributed users the first-visit summary leaves out, and why."""
-    views, days = Views(spark, data_dir, warehouse_dir), before(run_date)
+    views, days = Views(spark, data_dir, warehouse_dir, rules), before(run_date)
     return match_outcomes(views.adgroup_facts(days), views.visit_attribution(days))
 
 
@@ -72,10 +73,14 @@ def spend_without_names(adgroup_facts: DataFrame, elements: DataFrame) -> DataFr
 
 
 def unlisted_adgroups(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """List the ad groups that spend but are missing from the lookup, so their users go unnamed."""
-    views = Views(spark, data_dir, warehouse_dir)
+    views = Views(spark, data_dir, warehouse_dir, rules)
     return spend_without_names(views.adgroup_facts(), views.loads("ad_elements"))
 
 
@@ -101,8 +106,9 @@ def click_tracking_gaps(
     *,
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
-    """Set billed clicks against tracked touches, to notice campaigns whose tracking has broken."""
-    views, days = Views(spark, data_dir, warehouse_dir), lookback(run_date, SUMMARY_DAYS)
+    """Set billed clicks against tracked touches on every finished day, to spot broken tracking."""
+    views, days = Views(spark, data_dir, warehouse_dir, rules), before(run_date)
     touches = views.read("touches").where(days.has_time("touched_at"))
     return tracked_click_shares(views.adgroup_facts(days), touches)

@@ -11,7 +11,7 @@ from clickledger.operators.joins import join_lookup
 from clickledger.operators.ordering import fill_calendar
 from clickledger.operators.series import CAMPAIGN, campaign_days
 from clickledger.plans.views import Views
-from clickledger.settings import DEFAULT_RUN_DATE
+from clickledger.settings import CURRENT_RULES, DEFAULT_RUN_DATE, Rules
 from clickledger.sources.folders import materialize
 
 WEEK = 7
@@ -36,11 +36,17 @@ def _weekday_factors(history: DataFrame) -> DataFrame:
     )
 
 
-def forecast_week(adgroup_facts: DataFrame, last_known_day: date) -> DataFrame:
+def forecast_week(
+    adgroup_facts: DataFrame,
+    last_known_day: date,
+    level_days: int = LEVEL_DAYS,
+    pattern_days: int = PATTERN_DAYS,
+) -> DataFrame:
     """A forecast for the seven days after ``last_known_day``, learned from the days up to it.
 
-    Level and pattern are medians, which a spike or an unloaded day doesn't move. For comparison,
-    ``actual_gbp`` is what the facts say for the day, and ``naive_gbp`` the same weekday before.
+    Level and pattern are medians of the last ``level_days`` and ``pattern_days``, so they follow a
+    changed budget but not a spike or an unloaded day. For comparison, ``actual_gbp`` is what the
+    facts say for the day, and ``naive_gbp`` the same weekday before.
     """
     daily = materialize(campaign_days(adgroup_facts).select(*CAMPAIGN, "day", "cost_gbp"))
     known = daily.where(Period(last=last_known_day).has_day())
@@ -49,12 +55,12 @@ def forecast_week(adgroup_facts: DataFrame, last_known_day: date) -> DataFrame:
     def recent(days: int) -> DataFrame:
         return history.where(F.col("day") > last_known_day - timedelta(days))
 
-    factors = materialize(_weekday_factors(recent(PATTERN_DAYS)))
+    factors = materialize(_weekday_factors(recent(pattern_days)))
     factor = F.coalesce(F.try_element_at("factors", F.weekday("day")), F.lit(1.0))
     level = F.zeroifnull(F.median(ratio("cost_gbp", factor)))
     coming_days = [last_known_day + timedelta(ahead + 1) for ahead in range(WEEK)]
     forecasts = (
-        join_lookup(recent(LEVEL_DAYS), factors, ["engine"])
+        join_lookup(recent(level_days), factors, ["engine"])
         .groupBy(*CAMPAIGN)
         .agg(level.alias("level"), F.first("factors").alias("factors"))
         .withColumn("day", F.explode(F.lit(coming_days)))
@@ -84,11 +90,14 @@ def forecast_campaign_spend(
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     held_out_days: int = WEEK,
+    level_days: int = LEVEL_DAYS,
+    pattern_days: int = PATTERN_DAYS,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Forecast each campaign's daily spend for a week, by default the last one as a test.
 
     With no days held out, this is the week that starts on the run date.
     """
     days = before(run_date)
-    facts = Views(spark, data_dir, warehouse_dir).adgroup_facts(days)
-    return forecast_week(facts, days.last - timedelta(held_out_days))
+    facts = Views(spark, data_dir, warehouse_dir, rules).adgroup_facts(days)
+    return forecast_week(facts, days.last - timedelta(held_out_days), level_days, pattern_days)

@@ -1,231 +1,201 @@
 """A media mix model: how many new users spend causes, beyond those who would come anyway.
 
-A country's daily new users, relative to its average, are modelled as
+A region's daily new users, relative to its average, are modelled as
 
-    country level + trend + weekday + sum over engines of effect * saturation(carry-over(spend))
+    region level + country's season and weekday + sum over engines of effect * exposure
 
-with geometric carry-over and Hill saturation (Jin et al., "Bayesian Methods for Media Mix Modeling
-with Carryover and Shape Effects", 2017). All countries are fitted together, and each may then
-depart from the common effect as far as its own data justifies.
+where exposure is the Hill saturation of geometrically carried-over spend (Jin et al., "Bayesian
+Methods for Media Mix Modeling with Carryover and Shape Effects", 2017). All countries are fitted
+together, and each may then depart from the common effect as far as its own data justifies.
 
-The effects rest on variation in spend, not on an experiment. If budgets were raised because demand
-was expected, the model credits that demand to spend.
+Spend and users are both recorded by region, so nothing is imputed. But the effects rest on
+variation in spend, not on an experiment: if budgets were raised because demand was expected, and
+faster than the season bends, the model credits that demand to spend.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from clickledger.functions.measures import ratio, total
-from clickledger.functions.periods import before, to_day
-from clickledger.operators.cleaning import keep_active, with_country_codes
-from clickledger.operators.facts import convert_currency
-from clickledger.operators.grouping import one_row_per_key
-from clickledger.operators.least_squares import gram_matrix, regress
-from clickledger.plans.views import Views
-from clickledger.settings import DEFAULT_RUN_DATE, MANAGED_ENGINES
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from clickledger.functions.measures import ratio
+from clickledger.functions.periods import before
+from clickledger.operators.grouping import sum_by, union_all
+from clickledger.operators.least_squares import regress
+from clickledger.operators.ordering import fill_calendar
+from clickledger.operators.series import REGION, regional_days
+from clickledger.schemas import DOUBLE, LONG, TEXT, schema
+from clickledger.settings import CURRENT_RULES, DEFAULT_RUN_DATE, MANAGED_ENGINES, Rules
 from clickledger.sources.folders import materialize
+from clickledger.sources.inputs import Inputs
 
-CARRY_OVER_DAYS = 14
-TREND_PIECES = 4
-# The spread of countries' effects around the common one, as a share of it.
-COUNTRY_SPREAD = 0.5
+# The shapes tried: the share of an effect that lasts to the next day, and the spend, as a multiple
+# of the region's average, that gives half of the greatest possible effect.
+CARRY_OVERS = (0.0, 0.3, 0.6, 0.8)
+HALF_SATURATIONS = (0.5, 1.0, 2.0)
+SHAPES = tuple(product(MANAGED_ENGINES, CARRY_OVERS, HALF_SATURATIONS))
 
+# A country's season and trend are a line that may bend at this many evenly spaced days.
+SEASON_PIECES = 12
 
-@dataclass(frozen=True)
-class Shape:
-    """The share of an effect that lasts to the next day, and the spend, as a multiple of the
-    country's average, that gives half of the greatest possible effect."""
-
-    carry_over: float
-    half_saturation: float
-
-    def response(self, engine: str) -> Column:
-        """Exposure from 0 to 1, from the engine's recent days of relative spend, oldest first."""
-        recent, decay = f"{engine}_recent", f"{self.carry_over}D"
-        carried = F.expr(
-            f"aggregate({recent}, 0D, (carried, spend) -> carried * {decay} + spend)"
-            f" * (1 - {decay}) / (1 - pow({decay}, size({recent})))"
-        )
-        return 1 - self.half_saturation / (carried + self.half_saturation)
-
+# The spread of countries' effects around the common one, as a share of it.
+COUNTRY_SPREAD = 0.5
 
-SHAPES = tuple(Shape(*values) for values in product((0.0, 0.3, 0.6, 0.8), (0.5, 1.0, 2.0)))
+EFFECTS = schema(
+    **dict(country=TEXT, new_users=LONG, baseline_users=DOUBLE, engine=TEXT, spend_gbp=DOUBLE),
+    **dict(carry_over=DOUBLE, half_saturation=DOUBLE),
+    **dict(incremental_users=DOUBLE, standard_error=DOUBLE),
+)
 
 
 @dataclass(frozen=True)
-class EngineFit:
-    """An engine's best shape, and its effect at full exposure as a share of average new users."""
+class _Country:
+    """All that the fit needs of a country, whatever its number of regions.
 
-    shape: Shape
-    effect: float
-    standard_error: float
+    ``gram`` holds the products of each shape's exposure and, last, of relative new users, after
+    taking out what region, season and weekday explain. ``exposed`` is each shape's user-days.
+    """
 
+    name: str | None
+    new_users: int
+    spend: list[float]
+    exposed: np.ndarray
+    gram: np.ndarray
+    free_days: int
 
-def country_spend(geo_rows: DataFrame, fx_rates: DataFrame, geo_codes: DataFrame) -> DataFrame:
-    """Spend per known country and day. A geo export covers the day before it was made."""
-    clicked = keep_active(geo_rows, "clicks")
-    rows = convert_currency(with_country_codes(clicked, geo_codes), fx_rates)
-    day = F.date_sub(to_day("exported_at"), 1).alias("day")
-    located = rows.dropna(subset="iso_3").groupBy(F.col("iso_3").alias("country"), day)
-    return located.agg(F.sum("cost_gbp").cast("double").alias("cost")).where("cost > 0")
 
+def region_panel(spend: DataFrame, users: DataFrame) -> DataFrame:
+    """From ``regional_days``: each region's new users and spend by engine, on every day."""
+    keys, cost = [*REGION, "day"], F.col("cost").cast("double")
+    engines = (F.when(F.col("engine") == name, cost).alias(name) for name in MANAGED_ENGINES)
+    daily = sum_by(union_all([spend.select(*keys, *engines), users]), keys)
+    return fill_calendar(daily.fillna(0, [*MANAGED_ENGINES, "new_users"]), REGION)
 
-def country_days(adgroup_facts: DataFrame, geo_spend: DataFrame, user_meta: DataFrame) -> DataFrame:
-    """New users and each engine's spend, per advertised country and day.
 
-    Only Google reports spend by country. Its total for a day is split as that day's geo export
-    says; days without one, and other engines, are split by the countries' overall shares.
-    """
-    geo_spend = materialize(geo_spend)
-    spent = (total(F.when(F.col("engine") == name, F.col("cost_gbp"))) for name in MANAGED_ENGINES)
-    national = materialize(adgroup_facts.groupBy("day").agg(*spent).toDF("day", *MANAGED_ENGINES))
-    calendar = national.agg(F.sequence(F.min("day"), F.max("day"))).scalar()
-
-    overall = ratio(F.sum("cost"), geo_spend.agg(F.sum("cost")).scalar())
-    of_day = ratio("cost", F.sum("cost").over(Window.partitionBy("day")))
-    daily_shares = geo_spend.select("country", "day", of_day.alias("of_day"))
-    users = (
-        one_row_per_key(user_meta, ["user_id"], ["transfer_date", "profile_country"])
-        .groupBy(F.col("profile_country").alias("country"), to_day("transfer_date").alias("day"))
-        .agg(F.count("*").alias("new_users"))
-    )
+def _with_exposures(panel: DataFrame, n_days: int) -> DataFrame:
+    """Add the region's ``size`` and the ``terms``: all exposures, then relative new users.
 
-    is_exported = F.count("of_day").over(Window.partitionBy("day")) > 0
-    shares = dict.fromkeys(MANAGED_ENGINES, F.col("overall"))
-    shares["google"] = F.when(is_exported, F.zeroifnull("of_day")).otherwise(F.col("overall"))
-    return (
-        geo_spend.groupBy("country")
-        .agg(overall.alias("overall"))
-        .withColumn("day", calendar)
-        .withColumn("day", F.explode("day"))
-        .join(national, "day", "left")
-        .join(daily_shares, ["country", "day"], "left")
-        .join(users, ["country", "day"], "left")
-        .select(
-            "country",
-            "day",
-            F.zeroifnull("new_users").alias("new_users"),
-            *((F.greatest(name, F.lit(0)) * share).alias(name) for name, share in shares.items()),
+    Rows without a region count for their country's totals, but have no size and so teach nothing.
+    """
+    region = Window.partitionBy(*REGION)
+    days = region.orderBy("day")
+    pairs = product(MANAGED_ENGINES, CARRY_OVERS)
+    carried = {pair: f"carried_{number}" for number, pair in enumerate(pairs)}
+
+    def relative(name: str) -> Column:
+        value = F.greatest(name, F.lit(0))
+        return F.zeroifnull(ratio(value, F.avg(value).over(region)))
+
+    is_located = F.isnotnull("country") & F.isnotnull("region_id")
+    size = F.when(is_located, F.greatest(F.avg("new_users").over(region), F.lit(0))).otherwise(0)
+    fresh = {name: (1 - decay) * relative(engine) for (engine, decay), name in carried.items()}
+    panel = panel.withColumns({"size": size, **fresh})
+    # Each step doubles the days that have been carried over, until it is all of them.
+    for reach in (2**step for step in range(n_days.bit_length())):
+        panel = panel.withColumns(
+            {
+                name: F.col(name) + decay**reach * F.lag(name, reach, 0).over(days)
+                for (_, decay), name in carried.items()
+            }
         )
+    exposures = (1 - half / (F.col(carried[own, decay]) + half) for own, decay, half in SHAPES)
+    terms = F.array(*exposures, relative("new_users"))
+    return panel.withColumn("terms", terms).drop(*carried.values())
+
+
+def _summed_countries(panel: DataFrame) -> list[_Country]:
+    """Reduce the panel to one small matrix for each country."""
+    first_day, last_day = panel.agg(F.min("day"), F.max("day")).first()
+    if first_day is None:
+        return []
+    n_days, n_terms = (last_day - first_day).days + 1, len(SHAPES) + 1
+    piece = F.datediff("day", F.lit(first_day)) * SEASON_PIECES / n_days
+    season = [F.greatest(1 - F.abs(piece - knot), F.lit(0)) for knot in range(SEASON_PIECES)]
+    weekdays = [(F.weekday("day") == weekday).cast("double") for weekday in range(6)]
+    terms = [*(F.col("terms")[term] for term in range(n_terms)), *season, *weekdays]
+    centred = (term - F.avg(term).over(Window.partitionBy(*REGION)) for term in terms)
+    rows = materialize(_with_exposures(panel, n_days).withColumn("centred", F.array(*centred)))
+
+    def sums(product: str, count: int) -> Column:
+        return F.array(*(F.expr(f"sum({product}[{term}])") for term in range(count)))
+
+    grams = defaultdict(lambda: np.zeros((len(terms), len(terms))))
+    by_term = rows.select("*", F.posexplode("centred")).groupBy("country", "pos")
+    for name, term, products in by_term.agg(sums("size * col * centred", len(terms))).collect():
+        grams[name][term] = products
+
+    def country(name: str | None, users: int, spend: list, exposed: list, days: int) -> _Country:
+        gram = grams[name]
+        own, shared = gram[:n_terms, :n_terms], gram[:n_terms, n_terms:]
+        rest = own - shared @ np.linalg.pinv(gram[n_terms:, n_terms:], 1e-10) @ shared.T
+        return _Country(name, users, spend, np.array(exposed), rest, max(days - len(terms), 0))
+
+    totals = rows.groupBy("country").agg(
+        F.sum("new_users"),
+        F.array(*map(F.sum, MANAGED_ENGINES)),
+        sums("size * terms", len(SHAPES)),
+        F.count_if(F.col("size") > 0),
     )
+    return [country(*row) for row in totals.collect()]
 
 
-def _in_country(aggregate: Column) -> Column:
-    return aggregate.over(Window.partitionBy("country"))
-
-
-def _with_history(panel: DataFrame) -> DataFrame:
-    """Add the country's ``size``, the day's ``age`` from 0 to 1, and each engine's recent spend."""
-    days = Window.partitionBy("country").orderBy("day")
-    recent = days.rowsBetween(1 - CARRY_OVER_DAYS, 0)
-    panel = panel.withColumns(
-        {"size": _in_country(F.avg("new_users")), "age": F.percent_rank().over(days)}
-    )
-    for engine in MANAGED_ENGINES:
-        relative = F.zeroifnull(ratio(engine, _in_country(F.avg(engine))))
-        panel = panel.withColumn("relative", relative)
-        panel = panel.withColumn(f"{engine}_recent", F.collect_list("relative").over(recent))
-    return panel.drop("relative")
-
-
-def _baseline_terms() -> list[Column]:
-    trend = [F.expr(f"greatest(age - {bend / TREND_PIECES}, 0)") for bend in range(TREND_PIECES)]
-    return trend + [(F.weekday("day") == weekday).cast("double") for weekday in range(1, 7)]
-
-
-def _relative_users() -> Column:
-    return F.zeroifnull(ratio("new_users", "size"))
-
-
-def _fit_engines(panel: DataFrame) -> tuple[dict[str, EngineFit], Column, float]:
-    """The engines' common effects, the residual that they leave, and its variance per user.
-
-    One pass sums the products of all candidate terms. Every combination of shapes is then tried
-    on those sums, and the best one that gives no engine a negative effect wins.
-    """
-    baseline = _baseline_terms()
-    candidates = list(product(MANAGED_ENGINES, SHAPES))
-    responses = [shape.response(engine) for engine, shape in candidates]
-    terms = [*responses, *baseline, _relative_users()]
-    names = [f"term_{position}" for position in range(len(terms))]
-    values = panel.select("country", "size", *map(Column.alias, terms, names))
-    centred = values.withColumns({name: F.col(name) - _in_country(F.avg(name)) for name in names})
-    gram = gram_matrix(centred, F.array(*names), len(names), "size")
-
-    target, always = len(terms) - 1, list(range(len(candidates), len(terms) - 1))
-    by_engine = np.arange(len(candidates)).reshape(len(MANAGED_ENGINES), -1).tolist()
+def _common_effects(gram: np.ndarray) -> tuple[list[int], np.ndarray, float]:
+    """Each engine's best shape and effect, none of them negative, and the error that is left."""
+    by_engine = np.arange(len(SHAPES)).reshape(len(MANAGED_ENGINES), -1).tolist()
     fits = []
-    for choice in product(*([None, *positions] for positions in by_engine)):
-        active = [position for position in choice if position is not None]
-        coefficients, error = regress(gram, target, active + always)
-        if (coefficients[: len(active)] > 0).all():
-            fits.append((error, choice, dict(zip(active + always, coefficients.tolist()))))
-    error, choice, weights = min(fits, key=lambda fit: fit[0])
-
-    noise = max(error, 0.0) / max(panel.where("size > 0").count() - len(weights), 1)
+    for choice in product(*([None, *shapes] for shapes in by_engine)):
+        active = [shape for shape in choice if shape is not None]
+        found, error = regress(gram, len(SHAPES), active) if active else (np.ones(0), gram[-1, -1])
+        if (found > 0).all():
+            fits.append((error, choice, dict(zip(active, found))))
+    error, choice, effects = min(fits, key=lambda fit: fit[0])
     # An engine without an effect still gets an error margin, that of a middling shape.
-    shown = [own[len(own) // 2] if c is None else c for c, own in zip(choice, by_engine)]
-    variances = noise * np.diag(np.linalg.pinv(gram[np.ix_(shown + always, shown + always)]))
-    engines = {
-        engine: EngineFit(candidates[position][1], weights.get(position, 0.0), abs(variance) ** 0.5)
-        for engine, position, variance in zip(MANAGED_ENGINES, shown, variances.tolist())
-    }
-    residual = terms[target] - sum(weight * terms[position] for position, weight in weights.items())
-    return engines, residual, noise
+    shapes = [own[len(own) // 2] if c is None else c for c, own in zip(choice, by_engine)]
+    return shapes, np.array([effects.get(shape, 0.0) for shape in choice]), error
 
 
 def incremental_users(panel: DataFrame) -> DataFrame:
-    """Fit the model to ``country_days`` and say what each engine's spend caused in each country.
+    """Fit the model to a ``region_panel`` and say what each engine's spend caused in each country.
 
-    ``standard_error`` is the uncertainty of ``incremental_users`` for the chosen shape.
-    ``baseline_users`` are the country's new users that no engine caused.
+    Every user and all spend appear, those without a country under null. ``baseline_users`` are the
+    country's new users that no engine caused. ``standard_error`` is the uncertainty of
+    ``incremental_users`` for the chosen shape, if the days' errors are independent.
     """
-    panel = materialize(_with_history(panel))
-    engines, residual, noise = _fit_engines(panel)
-    new_users = F.sum("new_users")
-
-    def caused_by(engine: str, fit: EngineFit) -> Column:
-        exposure, leeway = fit.shape.response(engine), (COUNTRY_SPREAD * fit.effect) ** 2
-        departure = ratio(
-            leeway * new_users * F.covar_pop(exposure, residual),
-            leeway * new_users * F.var_pop(exposure) + noise,
-        )
-        effect = F.greatest(fit.effect + F.zeroifnull(departure), F.lit(0))
-        exposed_users = new_users * F.avg(exposure)
-        shape = {name: value if fit.effect else None for name, value in vars(fit.shape).items()}
-        return F.struct(
-            F.lit(engine).alias("engine"),
-            F.sum(engine).alias("spend_gbp"),
-            *(F.lit(value).cast("double").alias(name) for name, value in shape.items()),
-            (effect * exposed_users).alias("incremental_users"),
-            (fit.standard_error * exposed_users).alias("standard_error"),
-        )
-
-    by_engine = F.array(*(caused_by(engine, fit) for engine, fit in engines.items()))
-    caused = F.expr("aggregate(engines.incremental_users, 0D, (sum, users) -> sum + users)")
-    return (
-        panel.groupBy("country")
-        .agg(new_users.alias("new_users"), by_engine.alias("engines"))
-        .withColumn("baseline_users", F.col("new_users") - caused)
-        .select("country", "new_users", "baseline_users", F.inline("engines"))
-        .withColumn("cost_per_incremental_user", ratio("spend_gbp", "incremental_users"))
-    )
+    countries = _summed_countries(materialize(panel))
+    pooled = sum((country.gram for country in countries), np.zeros((len(SHAPES) + 1,) * 2))
+    shapes, common, error = _common_effects(pooled)
+    noise = max(error, 1e-12) / max(sum(country.free_days for country in countries), 1)
+    chosen = np.ix_(shapes, shapes)
+    prior = np.diag((COUNTRY_SPREAD * common) ** 2) + noise * np.linalg.pinv(pooled[chosen], 1e-10)
+
+    rows = []
+    for country in countries:
+        own = country.gram[chosen]
+        posterior = np.linalg.solve(np.eye(len(shapes)) + prior @ own / noise, prior)
+        effects = common + posterior @ (country.gram[shapes, -1] - own @ common) / noise
+        caused = np.maximum(effects, 0) * (common > 0) * country.exposed[shapes]
+        errors = np.sqrt(np.abs(np.diag(posterior))) * country.exposed[shapes]
+        users = (country.name, country.new_users, country.new_users - caused.sum())
+        for place, (engine, *shape) in enumerate(SHAPES[shape] for shape in shapes):
+            spent = (engine, country.spend[place], *(shape if common[place] else (None, None)))
+            rows.append(dict(zip(EFFECTS.names, (*users, *spent, caused[place], errors[place]))))
+    found = panel.sparkSession.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(EFFECTS)))
+    return found.withColumn("cost_per_incremental_user", ratio("spend_gbp", "incremental_users"))
 
 
 def media_mix_model(
     spark: SparkSession,
     data_dir: str,
     *,
-    warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Estimate how many new users each engine's spend causes in each country."""
-    views = Views(spark, data_dir, warehouse_dir)
-    geo_rows, facts = views.report_rows("google_geo"), views.adgroup_facts(before(run_date))
-    geo_spend = country_spend(geo_rows, views.read("fx_rates"), views.read("geo_codes"))
-    return incremental_users(country_days(facts, geo_spend, views.read("user_meta")))
+    tables = map(Inputs(spark, data_dir).read, ("region_spend", "region_users", "fx_rates"))
+    return incremental_users(region_panel(*regional_days(*tables, before(run_date), rules)))

@@ -11,7 +11,7 @@ from clickledger.operators.joins import join_lookup
 from clickledger.operators.ordering import running_totals
 from clickledger.operators.series import ADGROUP, CAMPAIGN, adgroup_totals, campaign_days
 from clickledger.plans.views import Views
-from clickledger.settings import DEFAULT_RUN_DATE, VALUE_REPORT_DAYS
+from clickledger.settings import CURRENT_RULES, DEFAULT_RUN_DATE, VALUE_REPORT_DAYS, Rules
 from clickledger.sources.folders import materialize
 
 MIN_CURVE_DAYS = 14
@@ -47,9 +47,11 @@ def spend_response_curves(
     *,
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Fit how each campaign's daily clicks respond to spend, to see where more buys little."""
-    return click_elasticities(Views(spark, data_dir, warehouse_dir).adgroup_facts(before(run_date)))
+    views = Views(spark, data_dir, warehouse_dir, rules)
+    return click_elasticities(views.adgroup_facts(before(run_date)))
 
 
 def smoothed_rates(adgroup_facts: DataFrame) -> DataFrame:
@@ -76,10 +78,14 @@ def smoothed_rates(adgroup_facts: DataFrame) -> DataFrame:
 
 
 def smooth_conversion_rates(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Estimate dependable conversion rates for ad groups that have few clicks."""
-    return smoothed_rates(Views(spark, data_dir, warehouse_dir).adgroup_facts())
+    return smoothed_rates(Views(spark, data_dir, warehouse_dir, rules).adgroup_facts())
 
 
 def best_budgets(
@@ -137,7 +143,8 @@ def allocate_budget(
     *,
     warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Move each engine's budget of the last 45 days to the ad groups where it converts best."""
-    views = Views(spark, data_dir, warehouse_dir)
+    views = Views(spark, data_dir, warehouse_dir, rules)
     return best_budgets(views.adgroup_facts(lookback(run_date, VALUE_REPORT_DAYS)))

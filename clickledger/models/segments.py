@@ -12,6 +12,7 @@ from clickledger.operators.series import ADGROUP, adgroup_totals
 from clickledger.plans.views import Views
 from clickledger.schemas import DOUBLE, INT, LONG, schema
 from clickledger.session import run_together
+from clickledger.settings import CURRENT_RULES, Rules
 from clickledger.sources.folders import materialize
 from clickledger.sources.warehouse import Warehouse
 
@@ -60,10 +61,14 @@ def segment_adgroups(
 
 
 def adgroup_segments(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Cluster ad groups by click rate, click price and conversion rate, and store the centres."""
-    segmented = segment_adgroups(Views(spark, data_dir, warehouse_dir).adgroup_facts())
+    segmented = segment_adgroups(Views(spark, data_dir, warehouse_dir, rules).adgroup_facts())
     centres = segmented.groupBy("segment").agg(
         F.count("*").alias("n_adgroups"), *(F.avg(name).alias(name) for name in RATES)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickledger.models import forecast, media_mix, response, segments, users
 from clickledger.plans.views import Views
-from clickledger.schemas import ADGROUP_FACTS, DATE, DOUBLE, LONG, PAID_AT, TEXT, schema
+from clickledger.schemas import ADGROUP_FACTS, PAID_AT
 from clickledger.sources.warehouse import Warehouse
 from clickledger.statements import statement
 from tests.support import (
@@ -170,23 +170,23 @@ def test_scores_dont_depend_on_the_outcomes_of_scored_users(spark, odd_dir, data
     assert dict(values(again, "user_id", "predicted_ltr")) == pytest.approx(revenue)
 
 
-def test_the_media_mix_model_recovers_a_known_effect(spark):
+def test_the_media_mix_model_recovers_a_known_effect(spark, data_path):
     """In this made-up market Google's spend causes users, while Bing's only follows the trend."""
-    dice, days, rows, caused = np.random.default_rng(8), np.arange(150), [], 0
-    calendar = [date(2018, 1, 1) + timedelta(day) for day in range(150)]
-    for country, size in enumerate([3000, 1000, 300, 100, 30]):
+    dice, days, spend, arrivals, caused = np.random.default_rng(8), np.arange(150), [], [], 0
+    calendar = [date(2017, 10, 1) + timedelta(day) for day in range(150)]
+    for region, size in enumerate([3000, 1000, 300, 100, 30]):
         google = size * np.repeat(dice.choice([0, 0.5, 1, 3], 30), 5) * dice.uniform(0.7, 1.3, 150)
         bing = size * (1 + days / 50) * np.repeat(dice.choice([0, 1, 2], 30), 5)
-        carried = np.convolve(google / google.mean(), 0.4 * 0.6 ** np.arange(14))[:150]
+        carried = np.convolve(google / google.mean(), 0.4 * 0.6**days)[:150]
         effect = size * 0.8 * carried / (carried + 1)
         new_users = dice.poisson(size * (1 + days / 300 + 0.2 * (days % 7 == 5)) + effect)
         caused += effect.sum()
-        rows += [
-            dict(country=str(country), day=day, new_users=n, google=g, bing=b)
-            for day, n, g, b in zip(calendar, new_users, google, bing)
-        ]
-    columns = schema(country=TEXT, day=DATE, new_users=LONG, google=DOUBLE, bing=DOUBLE)
-    found = media_mix.incremental_users(frame(spark, columns, rows)).toPandas()
+        for day, n, *costs in zip(calendar, new_users, google.round(2), bing.round(2)):
+            place = dict(country=str(region % 3), region_id=region, day=day)
+            arrivals.append(dict(place, new_users=n))
+            spend += [dict(place, engine=e, cost=c) for e, c in zip(("google", "bing"), costs) if c]
+    data_dir = write_inputs(data_path, region_spend=spend, region_users=arrivals)
+    found = media_mix.media_mix_model(spark, data_dir).toPandas()
 
     by_engine = found.groupby("engine").incremental_users.sum()
     assert by_engine["google"] == pytest.approx(caused, rel=0.1)
@@ -194,12 +194,18 @@ def test_the_media_mix_model_recovers_a_known_effect(spark):
     assert set(found[found.engine == "google"].carry_over) == {0.6}
 
 
-def test_the_media_mix_model_accounts_for_all_spend_and_users(spark):
-    data_dir = sample_dir("sf0.01")
-    found = media_mix.media_mix_model(spark, data_dir).toPandas()
-    facts = run_sql(statement("load_adgroup_facts"), data_dir).to_pandas()
-    spent = facts[facts.day < date(2018, 3, 31)].groupby("engine").cost_gbp.sum().astype(float)
-    assert dict(found.groupby("engine").spend_gbp.sum()) == pytest.approx(dict(spent))
-    for _, country in found.groupby("country"):
-        explained = country.baseline_users.iloc[0] + country.incremental_users.sum()
-        assert explained == pytest.approx(country.new_users.iloc[0])
+def test_the_media_mix_model_accounts_for_all_spend_and_users(spark, odd_dir):
+    found = media_mix.media_mix_model(spark, odd_dir).toPandas()
+    finished = "WHERE day < '2018-03-31' GROUP BY 1"
+    pounds = "sum(cost * if(currency = 'USD', 0.5, 1))::DOUBLE"
+    spent = run_sql(f"SELECT engine, {pounds} FROM region_spend {finished}", odd_dir).to_pandas()
+    assert dict(found.groupby("engine").spend_gbp.sum()) == pytest.approx(dict(spent.values))
+
+    sql = f"SELECT ifnull(country, ''), sum(new_users)::DOUBLE FROM region_users {finished}"
+    countries = found.groupby(found.country.fillna(""))
+    explained = countries.baseline_users.first() + countries.incremental_users.sum()
+    assert dict(explained) == pytest.approx(dict(run_sql(sql, odd_dir).to_pandas().values))
+
+
+def test_the_media_mix_model_says_nothing_without_regions(spark, data_path):
+    assert media_mix.media_mix_model(spark, write_inputs(data_path)).isEmpty()
