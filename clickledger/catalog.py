@@ -22,12 +22,17 @@ def _is_job(name: str, member: object, module: str) -> bool:
     )
 
 
+def jobs_of(module: str) -> dict[str, Job]:
+    """Every public function of a module whose arguments start with spark and data_dir."""
+    members = vars(import_module(module)).items()
+    return {name: job for name, job in members if _is_job(name, job, module)}
+
+
 @cache
 def jobs() -> dict[str, Job]:
-    """Every public function of the job packages whose arguments start with spark and data_dir."""
+    """The jobs of all modules in the job packages."""
     found = {}
     for package in (import_module(f"{__package__}.{name}") for name in JOB_PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(import_module(module.name)).items()
-            found.update({name: job for name, job in members if _is_job(name, job, module.name)})
+            found.update(jobs_of(module.name))
     return found

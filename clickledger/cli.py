@@ -13,7 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.catalog import jobs
+from clickledger.catalog import Job, jobs
 from clickledger.session import build_session
 
 
@@ -111,13 +111,14 @@ def _values(function: Callable, arguments: argparse.Namespace) -> dict[str, obje
     return {name: value for name, value in values.items() if value is not None}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="clickledger", description="Run a paid-search job.")
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default for the paid-search jobs."""
+    parser = argparse.ArgumentParser(prog="clickledger", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command.set_defaults(function=job)
         _add_options(command, job)
         command.add_argument("--output", help="a new folder to write the result to as Parquet")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -126,8 +127,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job, then write its result or show the first rows."""
-    job = jobs()[arguments.job]
-    result = job(spark, **_values(job, arguments))
+    result = arguments.function(spark, **_values(arguments.function, arguments))
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -135,9 +135,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return result
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run one job in a session of its own."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(offered).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     with build_session(arguments.master) as spark:
