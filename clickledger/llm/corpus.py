@@ -75,19 +75,22 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def drawable(docs: DataFrame, *columns: Column) -> DataFrame:
-    """The documents that have a text, with its ``size`` and the random ``lot`` it is drawn by."""
+    """Each document that has a text, without it: its ``size`` and the ``lot`` it is drawn by."""
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**_DRAW_BITS)) + 1
     lot, size = F.floor(F.log2(draw) * _LOTS_PER_HALVING), F.octet_length("text")
     filled = docs.where(F.col("text") != "")
-    return filled.select("doc_id", "text", size.alias("size"), lot.alias("lot"), *columns)
+    described = (document_key().alias("key"), size.alias("size"), lot.alias("lot"))
+    return filled.select("doc_id", *described, *columns)
 
 
-def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+def training_sample(
+    docs: DataFrame, labelled: DataFrame, max_rows: int, max_bytes: int
+) -> pa.Table:
     """At most so many rows and bytes of whole texts, in equal allowances for each ``label``.
 
-    Takes ``drawable`` rows with a label. Returns distinct ``text`` and ``label`` in a fixed order,
-    with the ``weight`` that restores the label's share. Null labels are left out. The draw depends
-    only on the rows, not on their partitioning.
+    ``labelled`` are the ``drawable`` documents with a label; null labels are left out. Returns
+    distinct ``text`` and ``label`` in a fixed order, with the ``weight`` that restores the label's
+    share. The draw depends only on the rows, not on their partitioning.
     """
     rows = labelled.where(F.col("label").isNotNull())
     sizes = rows.groupBy("label", "lot").agg(F.count("*"), F.sum("size"))
@@ -105,9 +108,10 @@ def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> pa.Ta
     kinds = pa.schema({"label": to_arrow_type(rows.schema["label"].dataType), **_LOT_TYPES})
     columns = pa.table(list(map(list, zip(*chosen))) or [[], [], []], schema=kinds)
     wanted = F.broadcast(rows.sparkSession.createDataFrame(columns))
-    # This filter reaches the scan, ahead of any join that brought the labels.
-    early = rows.where(F.col("lot") <= max((lot for _, lot, _ in chosen), default=-1))
-    sample = early.join(wanted, ["label", "lot"]).select(valid_text(), "label", "weight").distinct()
+    # At most max_rows keys go to the texts, which stay where they are.
+    drawn = rows.join(wanted, ["label", "lot"]).select("key", "label", "weight").distinct()
+    found = keyed_texts(docs).join(F.broadcast(drawn), "key")
+    sample = found.select(valid_text(), "label", "weight").distinct()
     return sample.toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
 
 

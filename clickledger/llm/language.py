@@ -148,7 +148,7 @@ def train_languages(
     gets that language, and with none it gets ``und``; neither is ever ambiguous.
     """
     labelled = drawable(docs, language.cast("string").alias("label"))
-    return _fit(training_sample(labelled, sample_rows, sample_bytes), gram_bits)
+    return _fit(training_sample(docs, labelled, sample_rows, sample_bytes), gram_bits)
 
 
 def drop_unidentified(

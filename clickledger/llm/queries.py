@@ -41,9 +41,9 @@ URL_RULES = (
 )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of a data folder."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:

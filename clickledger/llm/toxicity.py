@@ -1,9 +1,9 @@
 """Toxicity scores from a bag of subwords (Joulin et al., "Bag of Tricks for Efficient Text
 Classification", 2017).
 
-A word is the sum of the embeddings of its character n-grams, a text is the average of its words,
-and a linear softmax classifies that average. Embeddings and softmax are trained together. A
-misspelling that was never seen shares most of its n-grams, and so its vector, with the proper word.
+A word is the sum of its own embedding and those of its character n-grams, a text is the average of
+its words, and a linear softmax classifies that average. Embeddings and softmax are trained
+together. An unseen misspelling shares most of its n-grams, and so its vector, with the proper word.
 """
 
 from dataclasses import dataclass
@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.llm.arrays import owners
 from clickledger.llm.batches import apply_to_text, text_slices
 from clickledger.llm.corpus import drawable, training_sample
 from clickledger.llm.learning import descend, softmax
-from clickledger.llm.words import plain_words
+from clickledger.llm.words import Words, plain_words
 
 SAMPLE_ROWS = 20_000
 SAMPLE_BYTES = 2**24
@@ -26,12 +27,15 @@ GRAM_BITS = 22
 DIMENSIONS = 8
 
 # Only n-grams that are this much more common in one class get an embedding: the likelihood-ratio
-# statistic at p = 0.0001. All others count as zero, or a small sample would be learned by heart.
-MIN_EVIDENCE = 15.1
+# statistic at p = 0.025. All others count as zero, or a small sample would be learned by heart.
+MIN_EVIDENCE = 5.02
 
 # Texts are averaged as if they had this many neutral words more, so one word can't weigh endlessly.
 NEUTRAL_WORDS = 30
 
+# The empty text is taught as clean with this weight, so that unfamiliar text doesn't look toxic.
+_EMPTY_WEIGHT = 0.1
+
 # Averages are taken per hundred words, which keeps gradients and penalty in proportion.
 _PER_WORDS = 100
 _PENALTY = 0.3
@@ -58,6 +62,13 @@ class _Bags:
         return np.stack(sums, axis=1)
 
 
+def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of every character n-gram and every whole word."""
+    text, gram = words.subwords(GRAM_SIZES, GRAM_BITS)
+    whole = (words.hashes() >> (64 - GRAM_BITS)).view(np.int64)
+    return np.append(text, owners(words.counts)), np.append(gram, whole)
+
+
 def _distinct_grams(text: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, ...]:
     pairs, counts = np.unique(text << GRAM_BITS | gram, return_counts=True)
     return pairs >> GRAM_BITS, pairs & (2**GRAM_BITS - 1), counts
@@ -69,7 +80,7 @@ def _bags(texts: pa.Array, embedded: np.ndarray) -> _Bags:
     parts, done = [], 0
     for batch in text_slices([pa.record_batch({"text": texts})]):
         words = plain_words(batch["text"])
-        text, gram = words.subwords(GRAM_SIZES, GRAM_BITS)
+        text, gram = _grams(words)
         known = np.flatnonzero(is_embedded[gram])
         text, gram, counts = _distinct_grams(text[known], gram[known])
         share = _PER_WORDS * counts / (words.counts[text] + NEUTRAL_WORDS)
@@ -104,7 +115,7 @@ def _telling_grams(sample: pa.Table) -> np.ndarray:
     """The n-grams whose numbers of clean and of toxic texts differ beyond chance."""
     seen = np.zeros((2, 2**GRAM_BITS), np.int32)
     for batch in text_slices(sample.to_batches()):
-        text, gram, _ = _distinct_grams(*plain_words(batch["text"]).subwords(GRAM_SIZES, GRAM_BITS))
+        text, gram, _ = _distinct_grams(*_grams(plain_words(batch["text"])))
         label = batch["label"].to_numpy().astype(np.int64)[text]
         np.add.at(seen.ravel(), label << GRAM_BITS | gram, np.int32(1))
     grams = np.flatnonzero(seen.any(axis=0))
@@ -131,7 +142,7 @@ def _fit(sample: pa.Table) -> ToxicityModel:
             return (
                 per_gram @ output.T + penalty * embeddings,
                 embeddings.T @ per_gram + penalty * output,
-                errors.sum(axis=0),
+                errors.sum(axis=0) + _EMPTY_WEIGHT * (softmax(bias[None])[0] - [1, 0]),
             )
 
         descend([embeddings, output, bias], gradients, _STEPS, _RATE)
@@ -153,4 +164,4 @@ def train_toxicity(
     """
     label = F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("label")
     labelled = drawable(docs).join(labels.groupBy("doc_id").agg(label), "doc_id")
-    return _fit(training_sample(labelled, sample_rows, sample_bytes))
+    return _fit(training_sample(docs, labelled, sample_rows, sample_bytes))

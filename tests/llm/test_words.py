@@ -59,10 +59,10 @@ def test_the_word_cache_encodes_a_word_once_until_it_is_full():
 
 
 def test_a_training_sample_is_bounded_repeatable_and_weighted(spark):
-    rows = [(n, prose(n, 20)) for n in range(3000)] + [(3001, "x" * 100_000)]
-    labelled = drawable(documents(spark, rows), (F.col("doc_id") % 100 == 0).alias("label"))
-    sample = training_sample(labelled, max_rows=200, max_bytes=20_000)
-    assert sample == training_sample(labelled.repartition(7), 200, 20_000)
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(3000)] + [(3001, "x" * 100_000)])
+    labelled = drawable(docs, (F.col("doc_id") % 100 == 0).alias("label"))
+    sample = training_sample(docs, labelled, max_rows=200, max_bytes=20_000)
+    assert sample == training_sample(docs, labelled.repartition(7), 200, 20_000)
     assert 100 < len(sample) <= 200 and sum(map(len, sample["text"].to_pylist())) <= 20_000
     totals = sample.group_by("label").aggregate([("weight", "sum")]).sort_by("label")
     assert totals["weight_sum"].to_numpy().round().tolist() == [2971, 30]
