@@ -19,9 +19,10 @@ from pyspark.sql.types import IntegralType
 
 from clickledger.llm.arrays import ranges, run_offsets
 from clickledger.llm.batches import Batches, Columns, list_lengths, map_batches
-from clickledger.llm.corpus import checkpoint
+from clickledger.llm.corpus import checkpoint, shuffle_partitions
 
-BLOCK_ROWS = 8192
+# The most components in a block. Items are cut finer, down to a panel, to keep all tasks busy.
+BLOCK_VALUES = 2**22
 
 # The share of the items' squared length that the partial sums cover.
 HEAD_ENERGY = 0.85
@@ -128,7 +129,7 @@ def top_inner_products(
     items: DataFrame,
     k: int,
     skip_own_id: bool = False,
-    block_rows: int = BLOCK_ROWS,
+    block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
     """Each query's ``k`` best items (or all): ``query_id``, ``rank``, ``item_id`` and ``score``.
 
@@ -162,7 +163,8 @@ def top_inner_products(
             found.append(pa.table(columns, ["query_id", "digest", "item_id", "score"]))
         return pa.concat_tables(found)
 
-    rows, columns = ceil(n_queries / block_rows), ceil(n_items / block_rows)
+    rows, columns = (ceil(count * width / block_values) for count in (n_queries, n_items))
+    columns = max(columns, min(shuffle_partitions(items) // rows, n_items // _PANEL))
     marked = queries.withColumn("digest", F.xxhash64("vector"))
     partial_best = (
         _in_cells(marked, "row", rows, "column", columns)

@@ -16,13 +16,13 @@ def best_by_brute_force(queries, items, k):
         yield from ((query_id, rank, n, -loss) for rank, (loss, n) in enumerate(scored[:k], 1))
 
 
-@pytest.mark.parametrize("block_rows", [8192, 17])
-def test_integer_search_equals_brute_force_with_many_ties(spark, block_rows):
+@pytest.mark.parametrize("block_values", [2**22, 100])
+def test_integer_search_equals_brute_force_with_many_ties(spark, block_values):
     matrix = np.random.default_rng(1).integers(-2, 3, (300, 6))
     matrix[::3], matrix[7] = matrix[0], 0
     items = list(enumerate(matrix.tolist()))
     sides = vectors(spark, items[::7]), vectors(spark, items)
-    found = top_inner_products(*sides, k=5, skip_own_id=True, block_rows=block_rows)
+    found = top_inner_products(*sides, k=5, skip_own_id=True, block_values=block_values)
     assert_same_rows(found.collect(), best_by_brute_force(items[::7], items, 5))
 
 
@@ -30,7 +30,7 @@ def test_float_search_equals_brute_force(spark):
     items = list(enumerate(np.random.default_rng(2).normal(size=(400, 20)).tolist()))
     broken = [(-1, [float("nan")] * 20), (-2, [float("inf")] * 20)]
     sides = (vectors(spark, rows + broken, "double") for rows in (items[:9], items))
-    found = top_inner_products(*sides, k=3, skip_own_id=True, block_rows=150)
+    found = top_inner_products(*sides, k=3, skip_own_id=True, block_values=3000)
     assert_same_rows(found.collect(), best_by_brute_force(items[:9], items, 3))
 
 
