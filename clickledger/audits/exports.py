@@ -8,7 +8,6 @@ from clickledger.functions.measures import total
 from clickledger.operators.grouping import one_row_per_key
 from clickledger.operators.joins import join_lookup
 from clickledger.operators.ordering import running_totals
-from clickledger.operators.validation import faulty_lines
 from clickledger.sources.folders import materialize
 from clickledger.sources.inputs import Inputs
 from clickledger.sources.layouts import (
@@ -35,7 +34,7 @@ def quarantine_report_lines(
 ) -> DataFrame:
     """Sweep all exports for malformed lines and keep them by report, each with its reason."""
     sweep = Warehouse(spark, warehouse_dir).table("quarantine_sweep", QUARANTINE, *BY_LAYOUT)
-    sweep.overwrite(faulty_lines(Inputs(spark, data_dir).exports().numbered_lines()))
+    sweep.overwrite(Inputs(spark, data_dir).exports().faults())
     return sweep.read()
 
 

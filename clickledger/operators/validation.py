@@ -20,8 +20,8 @@ def _has_unreadable(names: tuple[str, ...], read: Callable[[Column], Column]) ->
     return F.exists(layouts.positions_of(*names), is_unreadable)
 
 
-def faulty_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither framing nor sound data, with their first fault as ``reason``."""
+def _fault() -> Column:
+    """The first fault of a line that is neither framing nor sound data."""
     report = F.col("report")
     reason = (
         F.when(~report.isin(*layouts.LAYOUTS), "unknown_report")
@@ -30,10 +30,20 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
         .when(_has_unreadable(layouts.INTEGER_FIELDS, read_integer), "bad_number")
         .when(_has_unreadable(layouts.DECIMAL_FIELDS, read_decimal), "bad_number")
     )
-    findings = computed_once(reason=reason, n_fields=F.size("fields"))
+    return F.when((F.size("fields") > 1) & ~field(0).isin(*_LABELS), reason)
+
+
+def blank_sound_lines(lines: DataFrame) -> DataFrame:
+    """The same rows, with the text of only the faulty lines."""
+    split = layouts.with_fields(lines)
+    return split.withColumn("line", F.when(_fault().isNotNull(), F.col("line"))).drop("fields")
+
+
+def faulty_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither framing nor sound data, with their first fault as ``reason``."""
+    findings = computed_once(reason=_fault(), n_fields=F.size("fields"))
     return (
         layouts.with_fields(lines)
-        .where((F.size("fields") > 1) & ~field(0).isin(*_LABELS))
         .select("file_id", "line_no", "report", findings, "line")
         .where(F.col("reason").isNotNull())
     )

@@ -20,7 +20,6 @@ from clickledger.functions.periods import Period, days_before_export, to_day
 from clickledger.operators import cleaning
 from clickledger.operators.grouping import union_all
 from clickledger.operators.joins import join_lookup
-from clickledger.operators.validation import faulty_lines
 from clickledger.session import run_together
 from clickledger.settings import APP_BACKFILL_FIRST_DAY, APP_BACKFILL_LAST_DAY, RESTATEMENT_DAYS
 from clickledger.sources.exports import Exports, Reports
@@ -178,10 +177,10 @@ def _unread_lines(
 def _quarantine(exports: Exports, warehouse: Warehouse, reports: Sequence[str]) -> None:
     register, progress = warehouse.export_files, warehouse.quarantine.published().progress
     consumed = {report: progress.get(report, 0) for report in reports}
-    lines = _unread_lines(exports.numbered_lines, register, consumed)
-    if lines is not None:
+    faults = _unread_lines(exports.faults, register, consumed)
+    if faults is not None:
         registered = register.published().version
-        warehouse.quarantine.append(faulty_lines(lines), dict.fromkeys(reports, registered))
+        warehouse.quarantine.append(faults, dict.fromkeys(reports, registered))
 
 
 def _stage(exports: Exports, warehouse: Warehouse, feeds: Sequence[Feed]) -> None:

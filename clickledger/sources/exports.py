@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from clickledger.functions.periods import ALL_TIME, Period
 from clickledger.operators.joins import join_lookup
+from clickledger.operators.validation import blank_sound_lines, faulty_lines
 from clickledger.schemas import REPORT_LINES
 from clickledger.sources.folders import materialize
 
@@ -53,6 +54,10 @@ class ExportTable:
         """``lines`` with their ``line_no``."""
         return _chosen(self.rows, reports, exported)
 
+    def faults(self, reports: Reports = None, exported: Period = ALL_TIME) -> DataFrame:
+        """The ``faulty_lines`` among the numbered lines."""
+        return faulty_lines(self.numbered_lines(reports, exported))
+
 
 @dataclass(frozen=True)
 class ExportFolder:
@@ -76,14 +81,23 @@ class ExportFolder:
         return _chosen(_chosen(self._text(self.spark.read), None, self.known), reports, exported)
 
     def numbered_lines(self, reports: Reports = None, exported: Period = ALL_TIME) -> DataFrame:
-        """``lines`` with their ``line_no``.
+        """``lines`` with their ``line_no``."""
+        return self._numbered(self.lines(reports, exported))
+
+    def faults(self, reports: Reports = None, exported: Period = ALL_TIME) -> DataFrame:
+        """The ``faulty_lines`` among the numbered lines. No other line's text is copied."""
+        return faulty_lines(self._numbered(blank_sound_lines(self.lines(reports, exported))))
+
+    @staticmethod
+    def _numbered(lines: DataFrame) -> DataFrame:
+        """Number all the lines of some files.
 
         A large file is read in several splits. Each numbers its own lines, and is then shifted by
         the line counts of the splits before it. Splits depend on the cluster's size at the time,
         so the files are read only once.
         """
         seen = F.monotonically_increasing_id()
-        text = materialize(self.lines(reports, exported).withColumn("seen", seen))
+        text = materialize(lines.withColumn("seen", seen))
         split = ["file_id", "file_block_start"]
         so_far = Window.partitionBy("file_id").orderBy("file_block_start")
         shifts = (
