@@ -31,7 +31,7 @@ def document_key() -> Column:
     Only rows with the same id and the same text share a key.
     """
     identifier = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-    return F.struct(identifier.alias("id"), F.xxhash64("text").alias("digest"))
+    return F.struct(identifier, F.xxhash64("text")).cast(KEY_TYPE)
 
 
 def key_id(key: str) -> Column:
@@ -54,6 +54,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
+def join_findings(documents: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join by ``key`` with short rows about a fixed share of the documents.
+
+    Such findings grow with the corpus, so they are never broadcast. Hashing each partition of them
+    spares sorting the texts.
+    """
+    return documents.join(findings.hint("shuffle_hash"), "key", how)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space, read them back, and free the shuffles that made them."""
     return checkpoint_of(rows.sparkSession, lambda: rows)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickledger.llm.corpus import (
     checkpoint,
-    key_id,
+    join_findings,
     keyed_rows,
     keyed_texts,
     shuffle_partitions,
@@ -106,7 +106,7 @@ def _suspects(texts: DataFrame, min_lines: int) -> DataFrame:
     return checkpoint(suspects.groupBy("key").agg(F.collect_set(chunk).alias("chunks")))
 
 
-def _removals(texts: DataFrame, min_lines: int) -> DataFrame:
+def _removals(suspects: DataFrame) -> DataFrame:
     """For each document that loses any, the sorted ``removed`` ranges of lines."""
 
     def with_bytes(lines: Column) -> Column:
@@ -116,8 +116,7 @@ def _removals(texts: DataFrame, min_lines: int) -> DataFrame:
 
         return F.transform("chunks", described)
 
-    suspects = texts.join(_suspects(texts, min_lines), "key")
-    chunks = suspects.select("key", F.inline(_let(_lines(F.col("text")), with_bytes)))
+    chunks = suspects.select("key", F.inline(_let(_lines(F.col("row.text")), with_bytes)))
     equal_chunks = Window.partitionBy("digest", "salt", "bytes").orderBy("key", "start")
     salted = chunks.withColumn("salt", F.explode("salts"))
     ranked = salted.withColumn("rank", F.rank().over(equal_chunks))
@@ -125,6 +124,18 @@ def _removals(texts: DataFrame, min_lines: int) -> DataFrame:
     return ranked.where("rank > 1").groupBy("key").agg(removed.alias("removed"))
 
 
+def _with_removals(docs: DataFrame, min_lines: int) -> DataFrame:
+    """Each whole ``row`` with its ``removed`` ranges of lines; null if it loses none."""
+    rows = keyed_rows(docs)
+
+    # A lambda hides which columns a join needs, so both joins read the same shuffle of the corpus.
+    def joined(findings: DataFrame, how: str) -> DataFrame:
+        whole = _let(F.col("row"), lambda row: row)
+        return join_findings(rows, findings, how).withColumn("row", whole)
+
+    return joined(_removals(joined(_suspects(keyed_texts(docs), min_lines), "inner")), "left")
+
+
 def _without_removed(text: Column) -> Column:
     removed = F.col("removed")
 
@@ -145,19 +156,17 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     loses every line becomes empty. Null ids come last, a hash of the text orders equal ids, and
     rows with the same id and text count as one document. No documents give no rows.
     """
-    texts = keyed_texts(docs)
     lost = F.aggregate("removed", F.lit(0), lambda total, chunk: total + chunk.end - chunk.start)
-    return texts.join(_removals(texts, min_lines), "key", "left").select(
-        key_id("key").alias("doc_id"),
-        _without_removed(F.col("text")).alias("text"),
-        F.coalesce(F.array_size(_lines(F.col("text"))), F.lit(0)).alias("n_lines"),
+    return _with_removals(docs.select("doc_id", "text"), min_lines).select(
+        "row.doc_id",
+        _without_removed(F.col("row.text")).alias("text"),
+        F.coalesce(F.array_size(_lines(F.col("row.text"))), F.lit(0)).alias("n_lines"),
         F.coalesce(lost, F.lit(0)).alias("n_removed"),
     )
 
 
 def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """The whole rows with the text that ``dedup_lines`` leaves, except those it leaves blank."""
-    removals = checkpoint(_removals(keyed_texts(docs), min_lines))
     row = F.col("row").withField("text", _without_removed(F.col("row.text")))
-    cleaned = keyed_rows(docs).join(removals, "key", "left").withColumn("row", row)
+    cleaned = _with_removals(docs, min_lines).withColumn("row", row)
     return cleaned.where(F.col("removed").isNull() | F.col("row.text").rlike(r"\S")).select("row.*")

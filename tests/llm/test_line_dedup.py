@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickledger.llm import line_dedup
 from clickledger.llm.line_dedup import dedup_lines, drop_repeated_lines, line_chunks
+from clickledger.session import session_settings
 from tests.llm.support import ODD_ROWS, documents, paragraphs, physical_plan, tuples
 from tests.support import assert_same_rows
 
@@ -68,5 +69,12 @@ def test_odd_rows_stay_whole_and_emptied_documents_go(spark):
     assert_same_rows(tuples(kept, "doc_id", "text"), staying)
 
 
+def test_the_corpus_is_shuffled_once(spark, tmp_path):
+    documents(spark, [(1, FOOTER), (2, FOOTER)]).write.parquet(f"{tmp_path}/docs")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = physical_plan(drop_repeated_lines(spark.read.parquet(f"{tmp_path}/docs")))
+    assert "ReusedExchange" in plan and plan.count("FileScan parquet [doc_id") == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
