@@ -18,7 +18,14 @@ from xxhash import xxh64_intdigest
 from clickledger.llm.arrays import owners, ranges, run_offsets
 from clickledger.llm.batches import Columns, map_batches, map_texts, whole_groups
 from clickledger.llm.bit_planes import BITS, close_pairs, lowest_connected
-from clickledger.llm.corpus import KEY_TYPE, checkpoint, key_id, keyed_rows, keyed_texts
+from clickledger.llm.corpus import (
+    KEY_TYPE,
+    checkpoint,
+    join_findings,
+    key_id,
+    keyed_rows,
+    keyed_texts,
+)
 from clickledger.llm.words import ASCII_LOWER, split_words
 from clickledger.operators.components import component_roots
 from clickledger.operators.joins import join_lookup
@@ -154,7 +161,7 @@ def drop_near_duplicates(
     counted = groups.groupBy("key", (F.col("key") == F.col("root")).alias("stays")).count()
     contested = checkpoint(counted.where("NOT stays OR count > 1"))
     rows, repeated = keyed_rows(docs), contested.where("stays")
-    kept = rows.join(contested, "key", "anti")
+    kept = join_findings(rows, contested, "anti")
     if not repeated.isEmpty():
         kept = kept.unionByName(rows.join(repeated, "key", "semi").dropDuplicates(["key"]))
     return kept.select("row.*")
