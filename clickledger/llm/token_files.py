@@ -16,6 +16,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -89,7 +90,7 @@ def text_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], Tokens]
 
     if not by_word:
         return whole
-    cache = WordCache(whole)
+    cache = WordCache(lambda words: whole(pc.ascii_rtrim_whitespace(words.cast(pa.string()))))
 
     def word_by_word(texts: pa.Array) -> Tokens:
         words = split_words(texts)
