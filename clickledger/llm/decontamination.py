@@ -9,7 +9,9 @@ each MinHash of the item equals that of some window of ``w`` shingles with proba
 verified on the shingles themselves. The index travels to the documents, which are not shuffled.
 """
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 from math import ceil, log
 
 import numpy as np
@@ -39,7 +41,8 @@ INDEX_BYTES = 2**22
 MISS_PROBABILITY = 1e-9
 
 _SMALLEST_WINDOW = 8
-_SCREEN_BITS = 22
+_MIN_SCREEN_BITS = 22
+_MATCH = np.dtype([("text", np.int64), ("item", np.int64), ("containment", float)])
 
 
 def _shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,31 +102,43 @@ class ContainmentIndex:
     def __init__(self, texts: pa.Array, width: int, threshold: float):
         self._words, self._width, self._threshold = plain_words(texts), width, threshold
         hashes, offsets = _shingle_hashes(self._words, width)
+        distinct = [np.unique(hashes[start:end]) for start, end in pairwise(offsets)]
+        self._hashes = np.concatenate([hashes[:0], *distinct])
+        self._offsets = to_offsets(np.array(list(map(len, distinct)), np.int64))
+        self._most_missing = np.ceil((1 - threshold) * np.diff(offsets))
+
         by_window = {}
-        for item, own in enumerate(map(np.unique, np.split(hashes, offsets[1:-1]))):
+        for item, own in enumerate(distinct):
             if len(own):
                 window = max(2 ** (len(own) - 1).bit_length(), _SMALLEST_WINDOW)
                 by_window.setdefault(window, {})[item] = own
         self._partitions = [_SizePartition(*entry, threshold) for entry in by_window.items()]
         # Tells at a glance that most MinHashes of a document belong to no item.
-        self._screen = np.zeros(2**_SCREEN_BITS, bool)
+        keys = sum(len(partition.keys) for partition in self._partitions)
+        self._screen = np.zeros(2 ** max(_MIN_SCREEN_BITS, keys.bit_length() + 4), bool)
         for partition in self._partitions:
-            self._screen[partition.keys & (2**_SCREEN_BITS - 1)] = True
+            self._screen[partition.keys & (len(self._screen) - 1)] = True
 
-    def search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
         """The positions of a text and an item, and the exact containment, for each match."""
         words = plain_words(texts)
-        shingles = _shingle_hashes(words, self._width)
-        found = [partition.candidates(*shingles, self._screen) for partition in self._partitions]
-        text, item = np.divmod(np.unique(np.concatenate([np.empty(0, np.int64), *found])), 2**32)
-        containment, runs = np.zeros(len(text)), run_offsets(text)
-        for first, stop in zip(runs, runs[1:]):
-            present = _shingle_set(words, text[first], self._width)
-            for pair in range(first, stop):
-                wanted = _shingle_set(self._words, item[pair], self._width)
-                containment[pair] = len(wanted & present) / len(wanted)
-        enough = containment >= self._threshold
-        return text[enough], item[enough], containment[enough]
+        hashes, offsets = _shingle_hashes(words, self._width)
+        found = (own.candidates(hashes, offsets, self._screen) for own in self._partitions)
+        holders, items = np.divmod(np.unique(np.concatenate([offsets[:0], *found])), 2**32)
+        for first, stop in pairwise(run_offsets(holders)):
+            text = holders[first]
+            likely = self._likely(items[first:stop], hashes[offsets[text] : offsets[text + 1]])
+            present = _shingle_set(words, text, self._width) if len(likely) else set()
+            for item in likely:
+                wanted = _shingle_set(self._words, item, self._width)
+                if (containment := len(wanted & present) / len(wanted)) >= self._threshold:
+                    yield text, item, containment
+
+    def _likely(self, items: np.ndarray, present: np.ndarray) -> np.ndarray:
+        """Without the items of which too many hashes are missing, as when they share a preamble."""
+        sizes = self._offsets[items + 1] - self._offsets[items]
+        missing = ~np.isin(self._hashes[ranges(self._offsets[items], sizes)], present)
+        return items[np.bincount(owners(sizes), missing) <= self._most_missing[items]]
 
 
 def _matches(
@@ -143,8 +158,8 @@ def _matches(
         index = ContainmentIndex(own["text"].combine_chunks(), width, threshold)
 
         def matches(batch: pa.RecordBatch) -> Columns:
-            text, item, containment = index.search(batch["text"])
-            return batch["key"].take(text), ids.take(item), containment
+            found = np.fromiter(index.search(batch["text"]), _MATCH)
+            return batch["key"].take(found["text"]), ids.take(found["item"]), found["containment"]
 
         schema = f"key {KEY_TYPE}, item_id long, containment double"
         return checkpoint(map_texts(texts, matches, schema).distinct())

@@ -39,7 +39,14 @@ def test_search_equals_brute_force_for_items_of_all_sizes(threshold):
         for i, own in wanted
     ]
     found = ContainmentIndex(pa.array(items), 5, threshold).search(pa.array(texts))
-    assert list(zip(*found)) == [match for match in shares if match[2] >= threshold] != []
+    assert list(found) == [match for match in shares if match[2] >= threshold] != []
+
+
+def test_a_preamble_that_all_items_share_is_no_leak():
+    preamble = prose(0, 10)
+    items = [f"{preamble} {prose(n, 12)}" for n in range(1, 3000)]
+    texts = [f"{prose(-n, 3)} {preamble} {prose(n + 5000, 200)}" for n in range(20)] + [items[7]]
+    assert list(ContainmentIndex(pa.array(items), 5, 0.8).search(pa.array(texts))) == [(20, 7, 1)]
 
 
 @pytest.mark.parametrize("index_bytes", [2**22, 500])
