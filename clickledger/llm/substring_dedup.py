@@ -34,7 +34,7 @@ from clickledger.llm.batches import (
     text_slices,
     whole_groups,
 )
-from clickledger.llm.corpus import checkpoint, checkpoint_of, valid_text
+from clickledger.llm.corpus import checkpoint, checkpoint_of, shuffle_partitions, valid_text
 from clickledger.llm.words import Words, split_words
 from clickledger.operators.joins import join_lookup
 
@@ -254,14 +254,16 @@ def dedup_substrings(
         docs.sparkSession, lambda: _passages(texts, suspects, window, anchor_variants)
     )
 
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shard = F.pmod("document", F.lit(size // shard_bytes + 1))
+    shards = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
+    shard = F.pmod("document", F.lit(shards))
     needed = suspects.select("variant", shard.alias("shard")).distinct().join(passages, "variant")
     turns = needed.select("text", (2 * F.col("shard")).alias("turn")).unionByName(
         rows.select("doc_id", "text", (2 * shard + 1).alias("turn")), allowMissingColumns=True
     )
+    tasks = min(shards, shuffle_partitions(docs))
+    dealt = turns.repartitionById(tasks, (F.shiftright("turn", 1) % tasks).cast("int"))
     return map_batches(
-        turns.repartition(F.shiftright("turn", 1)).sortWithinPartitions("turn"),
+        dealt.sortWithinPartitions("turn"),
         _stream_shards,
         "doc_id long, text string, n_words long, n_removed long,"
         " removed array<struct<start: int, end: int>>",

@@ -8,7 +8,9 @@ last, so the files of failed or repeated tasks are never read. A file is, in lit
     n flags (uint32) that are 1 where the id is null, and the tokens as ``addressable_codes``
 """
 
+import os
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -16,7 +18,6 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ FILE_TOKENS = 2**22
 
 _MANIFEST = "file string, start long, n_tokens long, n_documents long"
 _BATCH_TOKENS = 2**19
+_WORDS_PER_CALL = 256
+_WORD_MARK = "~"
 _SPACING_PROBE = " One  two\tthree,\n\nfour's 5 \r\n"
 
 
@@ -77,20 +80,46 @@ def _write_file(uri: str, doc_ids: pa.Array, lengths: np.ndarray, tokens: np.nda
             target.write(section)
 
 
+def _encode_words(words: pa.Array, ids_of: Callable[[str], np.ndarray]) -> Tokens:
+    """The ids of words that each end in a space.
+
+    Many words share one call, with a mark after each. If the marks can't be told from the words'
+    own tokens, those words are encoded one by one.
+    """
+    mark, ids, lengths = ids_of(_WORD_MARK), [], []
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        some = words[start : start + _WORDS_PER_CALL].cast(pa.string()).to_pylist()
+        marked = ids_of(f"{_WORD_MARK} ".join(some) + _WORD_MARK)
+        ends = np.flatnonzero(marked == mark) if len(mark) == 1 else []
+        if len(ends) == len(some):
+            ids.append(np.delete(marked, ends))
+            lengths.append(np.diff(ends, prepend=-1) - 1)
+        else:
+            ids += (singly := list(map(ids_of, some)))
+            lengths.append(list(map(len, singly)))
+    return np.concatenate(ids), to_offsets(np.concatenate(lengths))
+
+
 def text_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], Tokens]:
     """A function from texts to their ids, for the JSON definition of a tokenizer."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
+    def ids_of(text: str) -> np.ndarray:
+        (encoded,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32)
+
     def whole(texts: pa.Array) -> Tokens:
-        strings = texts.cast(pa.string()).fill_null("").to_pylist()
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in strings]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), to_offsets(list(map(len, ids)))
+        ids = [ids_of(text or "") for text in texts.to_pylist()]
+        return np.concatenate(ids), to_offsets(list(map(len, ids)))
 
     if not by_word:
         return whole
-    cache = WordCache(lambda words: whole(pc.ascii_rtrim_whitespace(words.cast(pa.string()))))
+    cache = WordCache(partial(_encode_words, ids_of=ids_of))
 
     def word_by_word(texts: pa.Array) -> Tokens:
         words = split_words(texts)

@@ -37,6 +37,16 @@ def tracked_touches(touches: DataFrame) -> DataFrame:
     return touches.where(is_paid()).withColumns(tracking_columns())
 
 
+def of_payers(rows: DataFrame, user_meta: DataFrame, paid: Period) -> DataFrame:
+    """The rows of the users whose first payment lies in the period.
+
+    The payers are a bare filtered scan here. From that, Spark derives a runtime filter that drops
+    the rest of a large history before it is shuffled.
+    """
+    payers = user_meta.where(paid.has_time("transfer_date")).select("user_id")
+    return join_lookup(rows, payers, ["user_id"], "semi")
+
+
 def paying_users(
     user_meta: DataFrame, first_visits: DataFrame, values: DataFrame, paid: Period
 ) -> DataFrame:
@@ -51,8 +61,9 @@ def paying_users(
         "profile_country",
         business_flag(F.col("profile_type")).alias("business"),
     )
-    platforms = first_visits.select(F.col("id_user").alias("user_id"), "creation_platform")
-    return profiles.distinct().join(platforms, "user_id").distinct().join(values, "user_id", "left")
+    visits = first_visits.select(F.col("id_user").alias("user_id"), "creation_platform")
+    platforms = of_payers(visits, user_meta, paid)
+    return profiles.distinct().join(platforms.distinct(), "user_id").join(values, "user_id", "left")
 
 
 def attribute_touches(
@@ -64,10 +75,10 @@ def attribute_touches(
     """
     weighted = touches.where(is_paid() & F.col("first_paid_touch").isNotNull())
     # The join leaves few of all the touches ever made, so their text is parsed after it.
-    of_payers = join_lookup(weighted, payers, ["user_id"], "inner")
+    paired = join_lookup(weighted, payers, ["user_id"], "inner")
     is_app = is_app_source(F.col("source"))
     named = attach_names(
-        of_payers.withColumns(tracking_columns(strict)),
+        paired.withColumns(tracking_columns(strict)),
         pick_names(elements, ("adgroup", "app")),
         kind=F.when(F.col("engine") == "quora", None).when(is_app, "app").otherwise("adgroup"),
     )

@@ -74,7 +74,7 @@ def store_touch_attribution(
     ``replayed`` lists the runs of a replay that are finished once this one is.
     """
     paid = timed_lookback(run_date, days)
-    fresh = attribute_touches(views.read("touches"), views.payers(paid), elements, strict)
+    fresh = attribute_touches(views.touches(paid), views.payers(paid), elements, strict)
     progress = {**coverage_after_run(table, run_date, days), "replayed": list(replayed)}
     _replace_from(table, paid, fresh.withColumn("run_date", F.lit(run_date)), progress)
 

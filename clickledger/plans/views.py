@@ -10,7 +10,7 @@ from clickledger.functions.periods import ALL_TIME, Period, lookback
 from clickledger.operators.cleaning import admitted_rows, clean_geo
 from clickledger.operators.facts import latest_loads, to_adgroup_facts, to_geo_facts, to_slot_facts
 from clickledger.operators.summaries import main_summary
-from clickledger.operators.touches import attribute_touches, paying_users
+from clickledger.operators.touches import attribute_touches, of_payers, paying_users
 from clickledger.operators.values import STANDARD_MODEL, model_values
 from clickledger.operators.visits import attribute_visits
 from clickledger.plans.coverage import covered_days
@@ -84,6 +84,10 @@ class Views(Inputs):
         values = model_values(self.read("user_ltv"), model)
         return paying_users(self.read("user_meta"), self.read("first_visits"), values, paid)
 
+    def touches(self, paid: Period) -> DataFrame:
+        """The touches of the users who first paid in a period."""
+        return of_payers(self.read("touches"), self.read("user_meta"), paid)
+
     def visit_attribution(self, paid: Period) -> DataFrame:
         """First-visit attribution of the users who first paid in a period."""
 
@@ -97,7 +101,7 @@ class Views(Inputs):
         """Touch attribution of the users who first paid in a period."""
 
         def derived(paid: Period) -> DataFrame:
-            touches, elements = self.read("touches"), self.loads("ad_elements")
+            touches, elements = self.touches(paid), self.loads("ad_elements")
             return attribute_touches(touches, self.payers(paid), elements)
 
         return self._completed("attribution_v2", paid, derived)

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -73,6 +74,19 @@ def test_only_committed_files_are_read_and_nothing_is_overwritten(spark, tmp_pat
         write_token_files(*arguments)
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    definition = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)).to_str()
+    return [text_encoder(definition, by_word) for by_word in (False, True)]
+
+
+@settings(deadline=None)
+@given(texts=st.lists(st.none() | st.text() | st.text(" \n~'sΣ\u0301\xa0"), min_size=1))
+def test_word_by_word_gives_the_ids_of_whole_texts(encoders, texts):
+    whole, by_word = (encoder(pa.array(texts, pa.string())) for encoder in encoders)
+    assert all(map(np.array_equal, whole, by_word))
+
+
 def test_a_tokenizer_that_keeps_spaces_cannot_go_word_by_word():
     with pytest.raises(ValueError, match="white space"):
         text_encoder(Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)).to_str(), by_word=True)

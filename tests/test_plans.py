@@ -44,6 +44,14 @@ def test_the_lookback_and_the_needed_columns_reach_the_scans(spark, odd_dir):
     assert all("url_first_visit" not in scan for scan in scans(plan, "first_visits"))
 
 
+def test_touches_are_scanned_once_and_filtered_before_their_shuffle(spark, odd_dir, no_broadcast):
+    any_size = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+    with session_settings(spark, any_size):
+        lines = plan_of(reports.preview_summary(spark, odd_dir)).splitlines()
+    assert len(scans("\n".join(lines), "touches")) == 1
+    assert any("might_contain" in line and "= cpc" in line for line in lines)
+
+
 def test_the_last_steps_of_a_journey_are_chosen_before_the_shuffle(spark, odd_dir):
     plan = plan_of(jobs()["journey_paths"](spark, odd_dir))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
