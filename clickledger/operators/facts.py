@@ -58,8 +58,10 @@ def latest_loads(
     Only the list of slices is shuffled. A window would move every row, and would put a whole day
     of the largest account into one task.
     """
+    # With separate keys, Spark would scan the rows once more for runtime filters that drop nothing.
+    load = F.struct(*keys, loaded_at).alias("_load")
     latest = rows.groupBy(*keys).agg(F.max(loaded_at).alias(loaded_at))
-    return join_lookup(rows, latest, [*keys, loaded_at], "semi", nulls_match=True)
+    return rows.select("*", load).join(latest.select(load), "_load", "semi").drop("_load")
 
 
 def with_digest(stage: DataFrame) -> DataFrame:

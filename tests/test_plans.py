@@ -14,6 +14,8 @@ from clickledger.sources.warehouse import Warehouse
 from tests.support import write_inputs
 from tests.users import payers
 
+FILTER_ANY_SIZE = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+
 
 def plan_of(rows):
     with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
@@ -45,13 +47,17 @@ def test_the_lookback_and_the_needed_columns_reach_the_scans(spark, odd_dir):
 
 
 def test_touches_are_scanned_once_and_filtered_before_their_shuffle(spark, odd_dir, no_broadcast):
-    any_size = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
-    with session_settings(spark, any_size):
+    with session_settings(spark, FILTER_ANY_SIZE):
         lines = plan_of(reports.preview_summary(spark, odd_dir)).splitlines()
     assert len(scans("\n".join(lines), "touches")) == 1
     assert any("might_contain" in line and "= cpc" in line for line in lines)
 
 
+def test_staging_is_not_scanned_for_runtime_filters(spark, odd_dir, no_broadcast):
+    with session_settings(spark, FILTER_ANY_SIZE):
+        assert "might_contain" not in plan_of(reports.campaign_spend(spark, odd_dir))
+
+
 def test_the_last_steps_of_a_journey_are_chosen_before_the_shuffle(spark, odd_dir):
     plan = plan_of(jobs()["journey_paths"](spark, odd_dir))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
