@@ -1,8 +1,9 @@
 import pytest
 
-from clickledger.functions.app_names import AppRegion
+from clickledger.functions.app_names import AppRegion, app_account_name
 from clickledger.operators.touches import tracked_touches, tracking_columns
 from clickledger.operators.visits import CATEGORY, URL, app_install_names, tracked_visits
+from clickledger.settings import Rules
 from tests.support import frame
 
 # Made-up categories and URLs, with the engine, ad, campaign and ad group that they reveal.
@@ -83,5 +84,7 @@ def test_app_installs_are_named_after_region_and_system(spark):
         ("EU | Consumer | Universal App Campaign | English", None, ""),
         (None, None, ""),
     ]
-    one_region = app_install_names([AppRegion("World")])["account_name"]
+    one_region = app_account_name(installs.cntry_first_address, [AppRegion("World")])
     assert installs.select(one_region).first()[0].startswith("World | ")
+    moved = app_install_names(Rules(app_regions={"BRA": "UK"}))["account_name"]
+    assert installs.select(moved).first()[0].startswith("UK | ")
