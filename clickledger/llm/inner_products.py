@@ -5,19 +5,20 @@ below its k-th best score. Before that, both sides are rotated onto the items' s
 leading coordinates give a partial sum, Cauchy-Schwarz bounds the rest, and only pairs whose bound
 reaches the k-th best score are multiplied out.
 
-Spark cuts both sides into blocks of bounded size, searches every block of items with every block
-of queries, and merges the k best of each.
+Spark cuts the queries into blocks of bounded size, and the items too, in order of length. The
+block of the longest items is searched first and gives every query a floor. A query then travels
+only to the blocks whose items are long enough to reach that, and the k best of each are merged.
 """
 
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from clickledger.llm.arrays import ranges, run_offsets
+from clickledger.llm.arrays import ranges, run_offsets, to_offsets
 from clickledger.llm.batches import Batches, Columns, list_lengths, map_batches
 from clickledger.llm.corpus import checkpoint, shuffle_partitions
 
@@ -32,6 +33,10 @@ _SLACK = 1e-9
 _PANEL = 1024
 _VALUES_AT_ONCE = 2**20
 
+# Across blocks, items are ordered by bands of length, which are counted instead of sorted.
+_BANDS = 512
+_BANDS_PER_HALVING = 32
+
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     values, lengths = vectors.flatten().to_numpy(), list_lengths(vectors)
@@ -79,10 +84,19 @@ class NormSortedBlock:
         self._lengths, self._bounding = lengths[order], bounding[order]
         self._axes, self._head, self.multiplied = axes, head, 0
 
-    def search(self, queries: np.ndarray, k: int, own_ids: np.ndarray | None) -> list[np.ndarray]:
-        """The position of the query, the item's id and the score for each query's k best."""
+    def search(
+        self,
+        queries: np.ndarray,
+        k: int,
+        own_ids: np.ndarray | None,
+        floors: np.ndarray | float = -np.inf,
+    ) -> list[np.ndarray]:
+        """The position of the query, the item's id and the score for each query's k best.
+
+        Scores below a query's floor are left out.
+        """
         lengths, bounding = _bounding(queries, self._axes, self._head)
-        floors = np.full(len(queries), -np.inf)
+        floors = np.full(len(queries), floors, float)
         best = [np.empty(0, kind) for kind in (np.int64, np.int64, queries.dtype)]
         start = 0
         while start < len(self._ids):
@@ -115,13 +129,39 @@ def _usable(vectors: DataFrame, kind: str) -> DataFrame:
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     rows = vectors.select(F.col("id").cast("long"), F.col("vector").cast(f"array<{kind}>"))
     limit = 2.0**62 if kind == "long" else 1e200
-    return checkpoint(rows.where(F.col("id").isNotNull() & (squared < limit)).distinct())
+    usable = rows.where(F.col("id").isNotNull() & (squared < limit)).distinct()
+    described = {"length": F.sqrt(squared), "digest": F.xxhash64("vector")}
+    return checkpoint(usable.withColumns(described))
+
+
+class _LengthOrder:
+    """Cuts items into blocks of about ``block_rows``, from the longest to the shortest."""
+
+    def __init__(self, items: DataFrame, longest: float, block_rows: int):
+        self._longest, self._block_rows = longest, block_rows
+        counts = dict(items.groupBy(self._band(F.col("length"))).count().collect())
+        starts = to_offsets([counts.get(band, 0) for band in range(_BANDS)])
+        self._starts = F.expr("array({})".format(",".join(f"{start}L" for start in starts)))
+
+    def _band(self, length: Column) -> Column:
+        """A length that is null or not positive lies in the last band."""
+        band = F.floor(-F.log2(F.try_divide(length, F.lit(self._longest))) * _BANDS_PER_HALVING)
+        return F.greatest(F.least(band, F.lit(_BANDS - 1)), F.lit(0)).cast("int")
+
+    def block(self) -> Column:
+        """An item's block. A hash places it within its band, so equal vectors spread out."""
+        band = self._band(F.col("length"))
+        start, end = self._starts[band], self._starts[band + 1]
+        return F.floor((start + F.pmod(F.xxhash64("id", "digest"), end - start)) / self._block_rows)
 
+    def last_block(self, length: Column) -> Column:
+        """The last block that may hold an item of at least this length."""
+        return F.floor((self._starts[self._band(length) + 1] - 1) / self._block_rows)
 
-def _in_cells(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-    block = F.pmod(F.hash("id", "vector"), F.lit(blocks))
-    every_other = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-    return rows.select("*", block.alias(own), every_other.alias(other))
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    ranking = Window.partitionBy("id", "digest").orderBy(F.desc("score"), "item_id")
+    return found.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
 
 
 def top_inner_products(
@@ -144,8 +184,9 @@ def top_inner_products(
     elements = (side.schema["vector"].dataType.elementType for side in (queries, items))
     kind = "long" if all(isinstance(element, IntegralType) for element in elements) else "double"
     queries, items = _usable(queries, kind), _usable(items, kind)
-    (n_queries, query_width), (n_items, item_width) = (
-        side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, items)
+    (n_queries, query_width, _), (n_items, item_width, longest) = (
+        side.agg(F.count("*"), F.max(F.size("vector")), F.max("length")).first()
+        for side in (queries, items)
     )
     if not n_queries or not n_items:
         schema = f"query_id long, rank int, item_id long, score {kind}"
@@ -153,25 +194,40 @@ def top_inner_products(
     width = max(query_width, item_width, 1)
     axes, head = _rotation(items, width)
 
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+    rows, columns = (ceil(count * width / block_values) for count in (n_queries, n_items))
+    columns = max(columns, min(shuffle_partitions(items) // rows, n_items // _PANEL))
+    order = _LengthOrder(items, longest, ceil(n_items / columns))
+    queries = queries.withColumn("row", F.pmod(F.hash("id", "digest"), F.lit(rows)))
+    items = items.withColumn("column", order.block())
+
+    def search_cell(asked: pa.Table, offered: pa.Table) -> pa.Table:
         vectors, stock = (_matrix(t["vector"].combine_chunks(), width) for t in (asked, offered))
         block, found = NormSortedBlock(offered["id"].to_numpy(), stock, axes, head), []
+        floors = asked["floor"].fill_null(-np.inf).to_numpy()
         for part in np.array_split(np.arange(len(asked)), len(asked) // _PANEL + 1):
             own_ids = asked["id"].to_numpy()[part] if skip_own_id else None
-            query, ids, scores = block.search(vectors[part], k, own_ids)
-            columns = [*asked.select(["id", "digest"]).take(part[query]).columns, ids, scores]
-            found.append(pa.table(columns, ["query_id", "digest", "item_id", "score"]))
+            query, ids, scores = block.search(vectors[part], k, own_ids, floors[part])
+            fields = [*asked.select(["id", "digest"]).take(part[query]).columns, ids, scores]
+            found.append(pa.table(fields, ["id", "digest", "item_id", "score"]))
         return pa.concat_tables(found)
 
-    rows, columns = (ceil(count * width / block_values) for count in (n_queries, n_items))
-    columns = max(columns, min(shuffle_partitions(items) // rows, n_items // _PANEL))
-    marked = queries.withColumn("digest", F.xxhash64("vector"))
-    partial_best = (
-        _in_cells(marked, "row", rows, "column", columns)
-        .groupBy("row", "column")
-        .cogroup(_in_cells(items, "column", columns, "row", rows).groupBy("row", "column"))
-        .applyInArrow(search, f"query_id long, digest long, item_id long, score {kind}")
+    def search(asking: DataFrame, first: int, last: int) -> DataFrame:
+        """Search those of the blocks from ``first`` to ``last`` that each query can ``reach``."""
+        visits = asking.withColumn("column", F.explode(F.sequence(F.lit(first), "reach")))
+        every_row = F.explode(F.sequence(F.lit(0), F.lit(rows - 1)))
+        visited = items.where(F.col("column").between(first, last)).withColumn("row", every_row)
+        cells = visits.groupBy("row", "column").cogroup(visited.groupBy("row", "column"))
+        return cells.applyInArrow(search_cell, f"id long, digest long, item_id long, score {kind}")
+
+    opening = queries.selectExpr("*", "double(NULL) AS floor", "0L AS reach")
+    best = checkpoint(_ranked(search(opening, 0, 0), k))
+    floors = best.where(F.col("rank") == k).selectExpr("id", "digest", "double(score) AS floor")
+    shortest_rival = F.try_divide("floor", F.col("length") * (1 + _SLACK))
+    unfinished = (
+        queries.join(floors, ["id", "digest"], "left")
+        .withColumn("reach", order.last_block(shortest_rival))
+        .where("reach > 0")
     )
-    ranking = Window.partitionBy("query_id", "digest").orderBy(F.desc("score"), "item_id")
-    rank = F.row_number().over(ranking).alias("rank")
-    return partial_best.select("query_id", rank, "item_id", "score").where(F.col("rank") <= k)
+    if furthest := unfinished.agg(F.max("reach")).first()[0]:
+        best = _ranked(best.drop("rank").unionByName(search(unfinished, 1, furthest)), k)
+    return best.select(F.col("id").alias("query_id"), "rank", "item_id", "score")

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from clickledger.llm.inner_products import NormSortedBlock, top_inner_products
-from tests.llm.support import with_clashes
+from tests.llm.support import physical_plan, with_clashes
 from tests.support import assert_same_rows, values
 
 
@@ -34,6 +34,29 @@ def test_float_search_equals_brute_force(spark):
     assert_same_rows(found.collect(), best_by_brute_force(items[:9], items, 3))
 
 
+def test_short_items_win_where_the_long_ones_point_elsewhere(spark):
+    chance = np.random.default_rng(4)
+    matrix = chance.integers(0, 4, (200, 5)) * 2 ** chance.integers(0, 20, (200, 1))
+    items = list(enumerate([*np.pad(matrix, ((0, 0), (0, 1))).tolist(), [0, 0, 0, 0, 0, 1]]))
+    queries = [*items[::9], (-1, [-1] * 6), (-2, [0] * 6), (-3, [0, 0, 0, 0, 0, 7])]
+    sides = vectors(spark, queries), vectors(spark, items)
+    found = top_inner_products(*sides, k=4, skip_own_id=True, block_values=36)
+    assert_same_rows(found.collect(), best_by_brute_force(queries, items, 4))
+
+
+def test_blocks_of_items_too_short_to_win_are_not_searched(spark):
+    items = vectors(spark, [(n, [2**n, 1]) for n in range(20)])
+    found = top_inner_products(vectors(spark, [(0, [1, 0])]), items, k=2, block_values=8)
+    assert values(found, "rank", "item_id") == [(1, 19), (2, 18)]
+    assert "CoGroups" not in physical_plan(found)
+
+
+def test_more_may_be_wanted_than_a_block_holds_and_all_items_may_be_zero(spark):
+    items = vectors(spark, [(n, [0]) for n in range(12)])
+    found = top_inner_products(vectors(spark, [(0, [3])]), items, k=7, block_values=2)
+    assert values(found) == [(0, n + 1, n, 0) for n in range(7)]
+
+
 def test_bounds_spare_most_multiplications():
     chance = np.random.default_rng(3)
     items = chance.normal(size=(5000, 32)) * 0.8 ** np.arange(32) * chance.lognormal(size=(5000, 1))
