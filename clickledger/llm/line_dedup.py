@@ -13,19 +13,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.llm.corpus import (
-    checkpoint,
-    join_findings,
-    keyed_rows,
-    keyed_texts,
-    shuffle_partitions,
-)
+from clickledger.llm.corpus import checkpoint, join_findings, keyed_rows, keyed_texts
 from clickledger.operators.joins import join_lookup
 
 MIN_LINES = 2
 
-# The copies of a frequent chunk are compared in pieces of about this many, as tasks allow.
-_COPIES_PER_PIECE = 100
+# A chunk with n copies beyond this is compared in √n pieces, and then the pieces' first copies are.
+_UNSPLIT_COPIES = 64
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -89,19 +83,11 @@ def _suspects(texts: DataFrame, min_lines: int) -> DataFrame:
     """For each document that has any, the ``chunks`` whose digest also occurs elsewhere."""
     chunks = texts.select("key", F.inline(line_chunks(F.col("text"), min_lines)))
     chunks = checkpoint(chunks.where(F.col("filled") >= min_lines).drop("filled"))
-    place = F.struct("key", "start")
-    pieces = F.least(F.ceil(F.col("copies") / _COPIES_PER_PIECE), F.lit(shuffle_partitions(texts)))
-    repeated = checkpoint(
-        chunks.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .select("digest", "first", pieces.cast("int").alias("pieces"))
-    )
-    # The first chunk with a digest goes to every piece, for the others to be compared with.
-    own_piece = F.array(F.pmod(F.hash(place), "pieces"))
-    every_piece = F.sequence(F.lit(0), F.col("pieces") - 1)
-    salts = F.when(place == F.col("first"), every_piece).otherwise(own_piece)
-    chunk = F.struct("start", "end", "digest", salts.alias("salts"))
+    pieces = F.when(F.col("count") > _UNSPLIT_COPIES, F.ceil(F.sqrt("count"))).alias("pieces")
+    counts = chunks.groupBy("digest").count()
+    repeated = checkpoint(counts.where("count > 1").select("digest", pieces))
+    piece = F.pmod(F.xxhash64("key", "start"), "pieces")
+    chunk = F.struct("start", "end", "digest", piece.alias("piece"))
     suspects = join_lookup(chunks, repeated, ["digest"], "inner")
     return checkpoint(suspects.groupBy("key").agg(F.collect_set(chunk).alias("chunks")))
 
@@ -116,12 +102,17 @@ def _removals(suspects: DataFrame) -> DataFrame:
 
         return F.transform("chunks", described)
 
+    def is_later(*equal_in: str) -> Column:
+        return F.rank().over(Window.partitionBy(*equal_in).orderBy("key", "start")) > 1
+
     chunks = suspects.select("key", F.inline(_let(_lines(F.col("row.text")), with_bytes)))
-    equal_chunks = Window.partitionBy("digest", "salt", "bytes").orderBy("key", "start")
-    salted = chunks.withColumn("salt", F.explode("salts"))
-    ranked = salted.withColumn("rank", F.rank().over(equal_chunks))
+    compared, goes = chunks.withColumn("goes", is_later("digest", "piece", "bytes")), F.col("goes")
+    # Copies that are known to go leave their bytes behind and meet only their own document's.
+    parted = {"bytes": F.when(~goes, F.col("bytes")), "owner": F.when(goes, F.xxhash64("key"))}
+    finalists = compared.where(goes | F.col("piece").isNotNull()).withColumns(parted)
+    going = finalists.withColumn("goes", goes | is_later("owner", "bytes")).where(goes)
     removed = F.sort_array(F.collect_set(F.struct("start", "end")))
-    return ranked.where("rank > 1").groupBy("key").agg(removed.alias("removed"))
+    return going.groupBy("key").agg(removed.alias("removed"))
 
 
 def _with_removals(docs: DataFrame, min_lines: int) -> DataFrame:

@@ -50,14 +50,17 @@ def test_later_copies_go_even_if_they_are_hot_or_in_one_document(spark, no_broad
     assert not re.search("Python|InArrow|NestedLoop|Cartesian", physical_plan(cleaned))
 
 
-def test_equal_digests_of_different_bytes_remove_nothing(spark, monkeypatch):
-    docs = documents(spark, [(1, paragraphs(1, 12)), (2, FOOTER), (3, FOOTER)])
+@pytest.mark.parametrize("copies", [1, 40])
+def test_equal_digests_of_different_bytes_change_nothing(spark, monkeypatch, copies):
+    later = range(3, 3 + copies)
+    docs = documents(spark, [(1, paragraphs(1, 12)), (2, FOOTER), *((n, FOOTER) for n in later)])
 
     def colliding(*arguments):
         return F.transform(line_chunks(*arguments), lambda own: own.withField("digest", F.lit(0)))
 
     monkeypatch.setattr(line_dedup, "line_chunks", colliding)
-    assert sorted(tuples(dedup_lines(docs), "doc_id", "n_removed")) == [(1, 0), (2, 0), (3, 30)]
+    removed = sorted(tuples(dedup_lines(docs), "doc_id", "n_removed"))
+    assert removed == [(1, 0), (2, 0), *((n, 30) for n in later)]
 
 
 def test_odd_rows_stay_whole_and_emptied_documents_go(spark):
