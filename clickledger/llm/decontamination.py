@@ -10,26 +10,19 @@ verified on the shingles themselves. The index travels to the documents, which a
 """
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import pairwise
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.llm.arrays import RangeHashes, owners, ranges, run_offsets, to_offsets
-from clickledger.llm.batches import Columns, map_texts
-from clickledger.llm.corpus import (
-    KEY_TYPE,
-    checkpoint,
-    document_key,
-    key_id,
-    keyed_rows,
-    valid_text,
-)
+from clickledger.llm.batches import apply_to_text
+from clickledger.llm.corpus import checkpoint, document_key, join_findings, valid_text
 from clickledger.llm.words import Words, plain_words
+from clickledger.operators.grouping import union_all
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -43,6 +36,7 @@ MISS_PROBABILITY = 1e-9
 _SMALLEST_WINDOW = 8
 _MIN_SCREEN_BITS = 22
 _MATCH = np.dtype([("text", np.int64), ("item", np.int64), ("containment", float)])
+_LEAKS = "array<struct<item_id: long, containment: double>>"
 
 
 def _shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,30 +135,54 @@ class ContainmentIndex:
         return items[np.bincount(owners(sizes), missing) <= self._most_missing[items]]
 
 
-def _matches(
-    docs: DataFrame, benchmark: DataFrame, width: int, threshold: float, index_bytes: int
+def _leaks(items: pa.Table, width: int, threshold: float) -> Column:
+    """The ``item_id`` and ``containment`` of those of some items that a row's ``text`` holds."""
+    ids = items["item_id"].combine_chunks()
+    index = ContainmentIndex(items["text"].combine_chunks(), width, threshold)
+
+    def search(texts: pa.Array) -> pa.ListArray:
+        found = np.fromiter(index.search(texts), _MATCH)
+        leaks = {"item_id": ids.take(found["item"]), "containment": found["containment"]}
+        offsets = np.searchsorted(found["text"], np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(offsets, pa.record_batch(leaks).to_struct_array())
+
+    return apply_to_text(search, F.col("text"), _LEAKS)
+
+
+def _searched(
+    docs: DataFrame,
+    carried: Column,
+    benchmark: DataFrame,
+    width: int,
+    threshold: float,
+    index_bytes: int,
 ) -> DataFrame:
-    """The document's ``key``, the ``item_id`` and the ``containment`` of each match."""
+    """For each row the ``carried`` column and its ``leaks``.
+
+    The first index is searched as the rows pass by. Any further one takes a pass of its own, and
+    only what those find has to be joined to the rows.
+    """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Needs shingle_words >= 1 and 0 < min_containment <= 1")
-    items = benchmark.select(F.col("item_id").cast("long"), valid_text()).distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text())
+    items = items.dropna(subset="text").distinct()
     indexes = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // index_bytes + 1
-    texts = docs.select(document_key().alias("key"), valid_text())
+    key = document_key().alias("key")
 
-    def search(number: int) -> DataFrame:
+    def leaks(number: int) -> Column:
         is_own = F.pmod(F.xxhash64("item_id", "text"), F.lit(indexes)) == number
-        own = items.where(is_own & F.col("text").isNotNull()).toArrow()
-        ids = own["item_id"].combine_chunks()
-        index = ContainmentIndex(own["text"].combine_chunks(), width, threshold)
+        return _leaks(items.where(is_own).toArrow(), width, threshold)
 
-        def matches(batch: pa.RecordBatch) -> Columns:
-            found = np.fromiter(index.search(batch["text"]), _MATCH)
-            return batch["key"].take(found["text"]), ids.take(found["item"]), found["containment"]
+    def own_pass(number: int) -> DataFrame:
+        return checkpoint(docs.select(key, F.explode(leaks(number)).alias("leak")))
 
-        schema = f"key {KEY_TYPE}, item_id long, containment double"
-        return checkpoint(map_texts(texts, matches, schema).distinct())
-
-    return reduce(DataFrame.unionByName, map(search, range(indexes)))
+    rows = docs.select(key, carried.alias("carried"), leaks(0).alias("leaks"))
+    if indexes == 1:
+        return rows
+    further = union_all(map(own_pass, range(1, indexes)))
+    further = further.groupBy("key").agg(F.collect_set("leak").alias("further"))
+    merged = F.concat("leaks", F.coalesce("further", F.array()))
+    return join_findings(rows, further, "left").withColumn("leaks", merged)
 
 
 def find_contamination(
@@ -184,17 +202,12 @@ def find_contamination(
     and rows may repeat; an item without an id contaminates, but isn't listed. With an empty
     benchmark every document is clean.
     """
-    matches = _matches(docs, benchmark, shingle_words, min_containment, index_bytes)
-    found = matches.groupBy("key").agg(
-        F.max("containment").alias("containment"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
-    judged = docs.select(document_key().alias("key")).join(found, "key", "left")
-    return judged.select(
-        key_id("key").alias("doc_id"),
-        F.col("containment").isNotNull().alias("contaminated"),
-        F.coalesce("containment", F.lit(0.0)).alias("containment"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
+    doc_id, leaks = F.col("doc_id").cast("long"), F.col("leaks")
+    return _searched(docs, doc_id, benchmark, shingle_words, min_containment, index_bytes).select(
+        F.col("carried").alias("doc_id"),
+        (F.size(leaks) > 0).alias("contaminated"),
+        F.coalesce(F.array_max(leaks.containment), F.lit(0.0)).alias("containment"),
+        F.sort_array(F.array_distinct(F.array_compact(leaks.item_id))).alias("item_ids"),
     )
 
 
@@ -206,5 +219,5 @@ def drop_contaminated(
     index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """The whole rows that ``find_contamination`` finds clean."""
-    matches = _matches(docs, benchmark, shingle_words, min_containment, index_bytes)
-    return keyed_rows(docs).join(matches, "key", "anti").select("row.*")
+    rows = _searched(docs, F.struct("*"), benchmark, shingle_words, min_containment, index_bytes)
+    return rows.where(F.size("leaks") == 0).select("carried.*")

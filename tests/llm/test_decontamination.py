@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from clickledger.llm.decontamination import ContainmentIndex, drop_contaminated, find_contamination
-from tests.llm.support import ODD_ROWS, documents, prose, tuples
+from tests.llm.support import ODD_ROWS, documents, physical_plan, prose, tuples
 from tests.support import assert_same_rows
 
 # Benchmark items that are made up for the test. The first has ten shingles.
@@ -72,6 +72,14 @@ def test_leaks_are_found_wherever_they_are_and_clean_rows_stay(spark, index_byte
     assert_same_rows(tuples(kept, "doc_id", "text"), clean)
 
 
+@pytest.mark.parametrize("operator", [find_contamination, drop_contaminated])
+def test_one_index_takes_one_pass_and_no_shuffle(spark, tmp_path, no_broadcast, operator):
+    documents(spark, [(1, SHORT), (2, LONG)]).write.parquet(f"{tmp_path}/docs")
+    docs, benchmark = spark.read.parquet(f"{tmp_path}/docs"), documents(spark, ITEMS, "item_id")
+    plan = physical_plan(operator(docs, benchmark))
+    assert [plan.count(step) for step in ("FileScan", "ArrowEvalPython", "Exchange")] == [1, 1, 0]
+
+
 def test_either_table_may_be_empty(spark):
     assert find_contamination(documents(spark, []), documents(spark, ITEMS, "item_id")).count() == 0
     no_items = documents(spark, [], "item_id")
