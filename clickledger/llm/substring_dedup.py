@@ -9,6 +9,9 @@ distinct wording of a segment. Equal windows always have equal anchors, so nothi
    the same anchor. The stretches in which every window recurs are the confirmed passages.
 3. The corpus is cut into shards. Each shard compiles the passages that can occur in it into one
    automaton, and all its documents are streamed through that to locate every occurrence.
+
+Three or more rows with the same id and text are a *pile*. Two of them stand for it in the first two
+steps, and in the third it is dealt over as many shards as its size calls for.
 """
 
 import re
@@ -45,6 +48,9 @@ SHARD_BYTES = 2**21
 # An anchor with more variants is compared window by window across the cluster, not in one task.
 ANCHOR_VARIANTS = 1024
 
+# What a row adds to a shard beside its text, so that empty texts fill shards too.
+_ROW_BYTES = 32
+
 _SPACED_WORD = re.compile(r"[^ \t-\r]+[ \t-\r]*")
 
 
@@ -73,6 +79,23 @@ def _segments(words: Words, window: int) -> _Segments:
     return _Segments(text[runs[:-1]], start, end, phrases[anchors[runs[:-1]]], variant)
 
 
+def _shards_and_piles(texts: DataFrame, shard_bytes: int) -> tuple[int, DataFrame]:
+    """The number of shards, and each pile's ``document`` with its ``spread`` in shards."""
+    size = F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES).alias("size")
+    sizes = checkpoint(texts.groupBy("document").agg(F.count("*").alias("copies"), size))
+    shards = (sizes.agg(F.sum("size")).first()[0] or 0) // shard_bytes + 1
+    spread = F.least("copies", F.ceil(F.col("size") / shard_bytes)).alias("spread")
+    return shards, checkpoint(sizes.where("copies > 2").select("document", spread))
+
+
+def _at_most_twice(texts: DataFrame, piles: DataFrame) -> DataFrame:
+    """The texts with two rows of each pile, which are enough to show that its windows recur."""
+    others, piled = (join_lookup(texts, piles, ["document"], how) for how in ("anti", "semi"))
+    kept = F.array_repeat("text", F.least("count", F.lit(2)).cast("int"))
+    counted = checkpoint(piled.groupBy("document", "text").count())
+    return others.unionByName(counted.select("document", F.explode(kept).alias("text")))
+
+
 def _list_segments(batch: pa.RecordBatch, window: int) -> Columns:
     segments = _segments(split_words(batch["text"]), window)
     return batch["document"].take(segments.text), segments.anchor, segments.variant
@@ -207,8 +230,28 @@ def _without(text: str | None, spans: list[tuple[int, int]]) -> str | None:
     return text[: text.index(words[0])] + "".join(kept)
 
 
+def _turns(
+    rows: DataFrame, suspects: DataFrame, passages: DataFrame, piles: DataFrame, shards: int
+) -> DataFrame:
+    """All that the shards read. A ``turn`` is twice the shard for passages, one more for rows."""
+    wide, spread = checkpoint(piles.where("spread > 1")), F.coalesce("spread", F.lit(1))
+    shard = (F.pmod("document", F.lit(shards)) + F.col("origin") % spread) % shards
+    needed = (
+        join_lookup(suspects, wide, ["document"])
+        .withColumn("origin", F.explode(F.sequence(F.lit(0), spread - 1)))
+        .select("variant", (2 * shard).alias("turn"))
+        .distinct()
+        .join(passages, "variant")
+    )
+    # Only their input partition tells the rows of a pile apart, and a retry doesn't change it.
+    placed = join_lookup(rows.withColumn("origin", F.spark_partition_id()), wide, ["document"])
+    return needed.select("text", "turn").unionByName(
+        placed.select("doc_id", "text", (2 * shard + 1).alias("turn")), allowMissingColumns=True
+    )
+
+
 def _shard_slices(batches: Batches) -> Batches:
-    """Slices of one ``turn`` each: twice the shard for passages, and one more for documents."""
+    """Slices of one ``turn`` each."""
     for batch in text_slices(batches):
         yield from (batch[a:b] for a, b in pairwise(run_offsets(batch["turn"].to_numpy())))
 
@@ -248,18 +291,14 @@ def dedup_substrings(
         raise ValueError("A window has at least one word")
     document = F.xxhash64("doc_id", "text").alias("document")
     rows = docs.select(F.col("doc_id").cast("long"), document, valid_text())
-    texts = rows.drop("doc_id")
+    shards, piles = _shards_and_piles(rows, shard_bytes)
+    texts = _at_most_twice(rows.drop("doc_id"), piles)
     suspects = checkpoint_of(docs.sparkSession, lambda: _suspects(texts, window))
     passages = checkpoint_of(
         docs.sparkSession, lambda: _passages(texts, suspects, window, anchor_variants)
     )
 
-    shards = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
-    shard = F.pmod("document", F.lit(shards))
-    needed = suspects.select("variant", shard.alias("shard")).distinct().join(passages, "variant")
-    turns = needed.select("text", (2 * F.col("shard")).alias("turn")).unionByName(
-        rows.select("doc_id", "text", (2 * shard + 1).alias("turn")), allowMissingColumns=True
-    )
+    turns = _turns(rows, suspects, passages, piles, shards)
     tasks = min(shards, shuffle_partitions(docs))
     dealt = turns.repartitionById(tasks, (F.shiftright("turn", 1) % tasks).cast("int"))
     return map_batches(

@@ -3,7 +3,10 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from clickledger.llm import substring_dedup
+from clickledger.llm.batches import whole_groups
 from clickledger.llm.substring_dedup import PassageAutomaton, dedup_substrings
 from clickledger.llm.words import split_words
 from tests.llm.support import ODD_ROWS, documents, prose
@@ -49,6 +52,27 @@ def test_chance_repeats_of_short_windows_equal_brute_force(spark, window):
     assert_equals_brute_force(spark, rows, window, shard_bytes=500)
 
 
+def test_piles_of_identical_rows_equal_brute_force(spark, no_broadcast):
+    piles = [(None, prose(1, 50))] * 200 + [(2, prose(2, 34))] * 200 + [(3, prose(3, 40))] * 3
+    quoting = [(4, f"{prose(4, 9)} {prose(1, 45)} {prose(5, 9)}"), (5, prose(6, 80))]
+    assert_equals_brute_force(spark, piles + quoting + [(None, None)] * 99, 35, shard_bytes=4000)
+
+
+@pytest.mark.parametrize("text", [prose(1, 50), None], ids=["passage", "null"])
+def test_no_task_gathers_a_pile_of_identical_rows(spark, monkeypatch, text):
+    def small_groups(batches, key):
+        for batch in whole_groups(batches, key):
+            if max(Counter(batch["variant"].to_pylist()).values()) > 2:
+                raise MemoryError("A task holds more copies of a passage than it needs")
+            yield batch
+
+    monkeypatch.setattr(substring_dedup, "whole_groups", small_groups)
+    found = dedup_substrings(documents(spark, [(None, text)] * 900), shard_bytes=4000)
+    by_task = found.groupBy(F.spark_partition_id(), "n_removed").count().collect()
+    assert {row.n_removed for row in by_task} == {len(words_of(text))}
+    assert sum(row["count"] for row in by_task) == 900 > 2 * max(row["count"] for row in by_task)
+
+
 def test_layout_stays_and_spans_say_what_went(spark):
     docs = documents(spark, [(1, " keep\n\nx y\tz  end\n"), (2, "x y z"), (3, None), (4, "x  y")])
     assert values(dedup_substrings(docs, window=3)) == [
