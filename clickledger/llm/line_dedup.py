@@ -105,7 +105,9 @@ def _removals(suspects: DataFrame) -> DataFrame:
     def is_later(*equal_in: str) -> Column:
         return F.rank().over(Window.partitionBy(*equal_in).orderBy("key", "start")) > 1
 
-    chunks = suspects.select("key", F.inline(_let(_lines(F.col("row.text")), with_bytes)))
+    cut = suspects.select("key", F.inline(_let(_lines(F.col("row.text")), with_bytes)))
+    # Rows with the same id and text share their pieces, so they are merged before they move.
+    chunks = cut.distinct()
     compared, goes = chunks.withColumn("goes", is_later("digest", "piece", "bytes")), F.col("goes")
     # Copies that are known to go leave their bytes behind and meet only their own document's.
     parted = {"bytes": F.when(~goes, F.col("bytes")), "owner": F.when(goes, F.xxhash64("key"))}

@@ -1,7 +1,7 @@
 """Small corpora for the tests. All their words are made up."""
 
 import random
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import duckdb
@@ -68,6 +68,20 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(collected: DataFrame, column: str) -> list[int]:
+    """How many rows went into each shuffle by that column when the DataFrame was collected."""
+
+    def walk(node: object) -> Iterator[int]:
+        if node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        if node.nodeName() == "Exchange" and f"{column}#" in node.outputPartitioning().toString():
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for child in range(node.children().size()):
+            yield from walk(node.children().apply(child))
+
+    return list(walk(collected._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns and rows of the named SQL statement."""
     with duckdb.connect() as database:

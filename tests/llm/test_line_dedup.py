@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from clickledger.llm import line_dedup
 from clickledger.llm.line_dedup import dedup_lines, drop_repeated_lines, line_chunks
 from clickledger.session import session_settings
-from tests.llm.support import ODD_ROWS, documents, paragraphs, physical_plan, tuples
+from tests.llm.support import ODD_ROWS, documents, paragraphs, physical_plan, shuffled_rows, tuples
 from tests.support import assert_same_rows
 
 FOOTER = paragraphs(0, 30)
@@ -81,3 +82,10 @@ def test_the_corpus_is_shuffled_once(spark, tmp_path):
 
 def test_no_documents_give_no_rows(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
+
+
+def test_identical_rows_are_merged_before_their_chunks_are_compared(spark):
+    text = paragraphs(1, 12)
+    found = dedup_lines(documents(spark, [(1, text)] + [(None, text)] * 600))
+    assert Counter(map(tuple, found.collect())) == {(1, text, 12, 0): 1, (None, "", 12, 12): 600}
+    assert max(shuffled_rows(found, "bytes")) < 100
