@@ -163,5 +163,6 @@ def drop_near_duplicates(
     rows, repeated = keyed_rows(docs), contested.where("stays")
     kept = join_findings(rows, contested, "anti")
     if not repeated.isEmpty():
-        kept = kept.unionByName(rows.join(repeated, "key", "semi").dropDuplicates(["key"]))
+        copies = join_lookup(rows, repeated, ["key"], "semi")
+        kept = kept.unionByName(copies.dropDuplicates(["key"]))
     return kept.select("row.*")
