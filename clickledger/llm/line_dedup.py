@@ -1,14 +1,12 @@
-"""Removing repeated runs of lines by content-defined chunking, in DataFrame operations only.
+"""Removing repeated runs of lines, in DataFrame operations only.
 
-A rolling hash runs over the hashes of a text's lines, and the text is cut where that hash is a
-local minimum. A cut depends only on the lines around it, so a passage falls into the same chunks
-wherever it stands. Chunks are first counted by hash, which moves no text. Only those whose hash
-repeats are then compared byte by byte, and all but the first of equal chunks are removed.
+A chunk of a few lines starts at every line, so chunks overlap and a passage holds the same ones
+whatever stands around it. Chunks are first counted by hash, which moves no text. Only those whose
+hash repeats are then compared byte by byte, and all but the first of equal chunks are removed. A
+text is thus cut exactly where a repeat begins and ends.
 """
 
 from collections.abc import Callable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,36 +33,14 @@ def _between(lines: Column, start: Column, end: Column) -> Column:
     return F.slice(lines, start + 1, end - start)
 
 
-def _cuts(lines: Column, min_lines: int) -> Column:
-    """The lines that start a new chunk, at least ``min_lines`` from each other and the ends."""
-
-    def rolling(hashes: Column) -> Column:
-        """A cyclic polynomial hash of each line and the one before."""
-
-        def rolled(own: Column, line: Column) -> Column:
-            before = F.get(hashes, line - 1)
-            rotated = F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63))
-            return rotated.bitwiseXOR(own)
-
-        return F.transform(hashes, rolled)
-
-    def minima(rolled: Column) -> Column:
-        def is_lowest(line: Column) -> Column:
-            rivals = (line + step for step in range(1 - min_lines, min_lines) if step)
-            return reduce(and_, (F.get(rolled, line) < F.get(rolled, rival) for rival in rivals))
-
-        return F.filter(F.sequence(F.lit(0), F.array_size(rolled)), is_lowest)
-
-    return _let(_let(F.transform(lines, lambda line: F.xxhash64(line)), rolling), minima)
-
-
 def line_chunks(text: Column, min_lines: int = MIN_LINES) -> Column:
     """A text's chunks: ``start`` and ``end`` line, ``digest``, and lines ``filled`` (not blank)."""
     if min_lines < 2:
         raise ValueError("A chunk has at least two lines")
 
-    def chunks(lines: Column, cuts: Column) -> Column:
-        def chunk(start: Column, end: Column) -> Column:
+    def chunks(lines: Column) -> Column:
+        def chunk(start: Column) -> Column:
+            end = start + min_lines
             own = _between(lines, start, end)
             filled = F.filter(own, lambda line: F.btrim(line, F.lit(" \t\r")) != "")
             return F.struct(
@@ -74,9 +50,10 @@ def line_chunks(text: Column, min_lines: int = MIN_LINES) -> Column:
                 F.array_size(filled).alias("filled"),
             )
 
-        return F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(lines)), chunk)
+        places = F.transform(lines, lambda _, place: place)
+        return F.transform(F.filter(places, lambda at: at + min_lines <= F.size(lines)), chunk)
 
-    return _let(_lines(text), lambda own: _let(_cuts(own, min_lines), lambda at: chunks(own, at)))
+    return _let(_lines(text), chunks)
 
 
 def _suspects(texts: DataFrame, min_lines: int) -> DataFrame:
@@ -93,7 +70,7 @@ def _suspects(texts: DataFrame, min_lines: int) -> DataFrame:
 
 
 def _removals(suspects: DataFrame) -> DataFrame:
-    """For each document that loses any, the sorted ``removed`` ranges of lines."""
+    """For each document that loses any, the sorted, disjoint ``removed`` ranges of lines."""
 
     def with_bytes(lines: Column) -> Column:
         def described(chunk: Column) -> Column:
@@ -105,6 +82,12 @@ def _removals(suspects: DataFrame) -> DataFrame:
     def is_later(*equal_in: str) -> Column:
         return F.rank().over(Window.partitionBy(*equal_in).orderBy("key", "start")) > 1
 
+    def disjoint(spans: Column) -> Column:
+        def trimmed(span: Column, place: Column) -> Column:
+            return span.withField("end", F.least(span.end, F.get(spans, place + 1).start))
+
+        return F.transform(spans, trimmed)
+
     cut = suspects.select("key", F.inline(_let(_lines(F.col("row.text")), with_bytes)))
     # Rows with the same id and text share their pieces, so they are merged before they move.
     chunks = cut.distinct()
@@ -113,7 +96,7 @@ def _removals(suspects: DataFrame) -> DataFrame:
     parted = {"bytes": F.when(~goes, F.col("bytes")), "owner": F.when(goes, F.xxhash64("key"))}
     finalists = compared.where(goes | F.col("piece").isNotNull()).withColumns(parted)
     going = finalists.withColumn("goes", goes | is_later("owner", "bytes")).where(goes)
-    removed = F.sort_array(F.collect_set(F.struct("start", "end")))
+    removed = _let(F.sort_array(F.collect_set(F.struct("start", "end"))), disjoint)
     return going.groupBy("key").agg(removed.alias("removed"))
 
 

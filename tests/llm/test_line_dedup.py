@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,25 +21,39 @@ def chunked(docs, min_lines=2):
     return {n: [lines[n][own.start : own.end] for own in chunks] for n, _, chunks in sorted(rows)}
 
 
-def dedup_by_brute_force(docs):
+def dedup_by_brute_force(docs, min_lines=2):
     seen = set()
-    for n, chunks in chunked(docs).items():
-        kept, total = [], sum(map(len, chunks))
-        for lines in map(tuple, chunks):
-            if lines not in seen or sum(bool(line.strip(" \t\r")) for line in lines) < 2:
-                kept += lines
-            seen.add(lines)
-        yield n, "\n".join(kept), total, total - len(kept)
+    for n, text in sorted(tuples(docs, "doc_id", "text")):
+        lines, gone = text.split("\n"), set()
+        for start in range(len(lines) - min_lines + 1):
+            run = tuple(lines[start : start + min_lines])
+            if run in seen and all(line.strip(" \t\r") for line in run):
+                gone.update(range(start, start + min_lines))
+            seen.add(run)
+        kept = (line for place, line in enumerate(lines) if place not in gone)
+        yield n, "\n".join(kept), len(lines), len(gone)
 
 
 @pytest.mark.parametrize("min_lines", [2, 3])
 def test_chunks_cover_the_text_and_resist_shifts(spark, min_lines):
     rows = [(n, f"{paragraphs(n, n)}\n{FOOTER}") for n in range(1, 9)]
     chunks = chunked(documents(spark, [(0, FOOTER), *rows]), min_lines)
-    inner = chunks[0][1:-1]
     for n, text in rows:
-        assert sum(chunks[n], []) == text.split("\n") and min(map(len, chunks[n])) >= min_lines
-        assert inner and chunks[n][-len(inner) - 1 : -1] == inner
+        lines = text.split("\n")
+        assert chunks[n] == [lines[at : at + min_lines] for at in range(len(lines) - min_lines + 1)]
+        assert chunks[0] and chunks[n][n:] == chunks[0]
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_short_repeats_go_whole_wherever_they_stand(spark, min_lines):
+    rows, expected = [(0, FOOTER)], [(0, FOOTER, 0)]
+    for n, (size, start) in enumerate(product(range(1, 7), range(25)), 1):
+        before, after = paragraphs(n, n % 4).splitlines(), paragraphs(n + 500, n % 3).splitlines()
+        text = "\n".join(before + FOOTER.split("\n")[start : start + size] + after)
+        rows.append((n, text))
+        expected.append((n, "\n".join(before + after), size) if size >= min_lines else (n, text, 0))
+    cleaned = dedup_lines(documents(spark, rows), min_lines)
+    assert_same_rows(tuples(cleaned, "doc_id", "text", "n_removed"), expected)
 
 
 def test_later_copies_go_even_if_they_are_hot_or_in_one_document(spark, no_broadcast):
