@@ -1,9 +1,9 @@
 """Removing repeated runs of lines, in DataFrame operations only.
 
-A chunk of a few lines starts at every line, so chunks overlap and a passage holds the same ones
-whatever stands around it. Chunks are first counted by hash, which moves no text. Only those whose
-hash repeats are then compared byte by byte, and all but the first of equal chunks are removed. A
-text is thus cut exactly where a repeat begins and ends.
+A chunk of a few lines starts at every line that isn't blank, so chunks overlap and a passage holds
+the same ones whatever stands around it. Chunks are first counted by hash, which moves no text. Only
+those whose hash repeats are then compared byte by byte, and the copies after the first are removed.
+A text is thus cut exactly where a repeat begins and ends.
 """
 
 from collections.abc import Callable
@@ -33,33 +33,40 @@ def _between(lines: Column, start: Column, end: Column) -> Column:
     return F.slice(lines, start + 1, end - start)
 
 
+def _is_filled(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r")) != ""
+
+
+def _filled_between(lines: Column, start: Column, end: Column) -> Column:
+    return F.filter(_between(lines, start, end), _is_filled)
+
+
 def line_chunks(text: Column, min_lines: int = MIN_LINES) -> Column:
-    """A text's chunks: ``start`` and ``end`` line, ``digest``, and lines ``filled`` (not blank)."""
+    """Each run of ``min_lines`` lines that aren't blank: ``start`` and ``end`` line and ``digest``.
+
+    Blank lines belong to the line before them, or else to the first, and don't enter the digest.
+    """
     if min_lines < 2:
         raise ValueError("A chunk has at least two lines")
 
     def chunks(lines: Column) -> Column:
-        def chunk(start: Column) -> Column:
-            end = start + min_lines
-            own = _between(lines, start, end)
-            filled = F.filter(own, lambda line: F.btrim(line, F.lit(" \t\r")) != "")
-            return F.struct(
-                start.alias("start"),
-                end.alias("end"),
-                F.xxhash64(own).alias("digest"),
-                F.array_size(filled).alias("filled"),
-            )
-
-        places = F.transform(lines, lambda _, place: place)
-        return F.transform(F.filter(places, lambda at: at + min_lines <= F.size(lines)), chunk)
+        def chunk(start: Column, end: Column) -> Column:
+            digest = F.xxhash64(_filled_between(lines, start, end))
+            return F.struct(start.alias("start"), end.alias("end"), digest.alias("digest"))
+
+        def spanning(edges: Column) -> Column:
+            ends = F.slice(edges, min_lines + 1, F.size(edges))
+            return F.transform(ends, lambda to, n: chunk(F.when(n > 0, edges[n]).otherwise(0), to))
+
+        filled = F.transform(lines, lambda line, place: F.when(_is_filled(line), place))
+        return _let(F.array_append(F.array_compact(filled), F.size(lines)), spanning)
 
     return _let(_lines(text), chunks)
 
 
 def _suspects(texts: DataFrame, min_lines: int) -> DataFrame:
     """For each document that has any, the ``chunks`` whose digest also occurs elsewhere."""
-    chunks = texts.select("key", F.inline(line_chunks(F.col("text"), min_lines)))
-    chunks = checkpoint(chunks.where(F.col("filled") >= min_lines).drop("filled"))
+    chunks = checkpoint(texts.select("key", F.inline(line_chunks(F.col("text"), min_lines))))
     pieces = F.when(F.col("count") > _UNSPLIT_COPIES, F.ceil(F.sqrt("count"))).alias("pieces")
     counts = chunks.groupBy("digest").count()
     repeated = checkpoint(counts.where("count > 1").select("digest", pieces))
@@ -74,7 +81,7 @@ def _removals(suspects: DataFrame) -> DataFrame:
 
     def with_bytes(lines: Column) -> Column:
         def described(chunk: Column) -> Column:
-            own = _between(lines, chunk.start, chunk.end)
+            own = _filled_between(lines, chunk.start, chunk.end)
             return chunk.withField("bytes", F.array_join(own, "\n"))
 
         return F.transform("chunks", described)
@@ -127,10 +134,11 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """For each row its ``doc_id``, remaining ``text``, ``n_lines`` before and ``n_removed``.
 
     Lines end at a line feed. Of equal chunks, the first in the document with the smallest id stays.
-    Chunks with fewer than ``min_lines`` lines that aren't blank always stay, so a single common
-    line is never taken out of its context. A null text stays null and has no lines; a text that
-    loses every line becomes empty. Null ids come last, a hash of the text orders equal ids, and
-    rows with the same id and text count as one document. No documents give no rows.
+    A chunk has ``min_lines`` lines that aren't blank, so a single common line is never taken out of
+    its context. Blank lines aren't compared; they go or stay with the line before them, or at the
+    start of a text with the line after. A null text stays null and has no lines; a text that loses
+    every line becomes empty. Null ids come last, a hash of the text orders equal ids, and rows with
+    the same id and text count as one document. No documents give no rows.
     """
     lost = F.aggregate("removed", F.lit(0), lambda total, chunk: total + chunk.end - chunk.start)
     return _with_removals(docs.select("doc_id", "text"), min_lines).select(

@@ -25,10 +25,12 @@ def dedup_by_brute_force(docs, min_lines=2):
     seen = set()
     for n, text in sorted(tuples(docs, "doc_id", "text")):
         lines, gone = text.split("\n"), set()
-        for start in range(len(lines) - min_lines + 1):
-            run = tuple(lines[start : start + min_lines])
-            if run in seen and all(line.strip(" \t\r") for line in run):
-                gone.update(range(start, start + min_lines))
+        filled = [place for place, line in enumerate(lines) if line.strip(" \t\r")]
+        edges = [0, *filled[1:], len(lines)]
+        for start in range(len(filled) - min_lines + 1):
+            run = tuple(lines[place] for place in filled[start : start + min_lines])
+            if run in seen:
+                gone.update(range(edges[start], edges[start + min_lines]))
             seen.add(run)
         kept = (line for place, line in enumerate(lines) if place not in gone)
         yield n, "\n".join(kept), len(lines), len(gone)
@@ -56,6 +58,17 @@ def test_short_repeats_go_whole_wherever_they_stand(spark, min_lines):
     assert_same_rows(tuples(cleaned, "doc_id", "text", "n_removed"), expected)
 
 
+@pytest.mark.parametrize("gap", ["\n\n", "\n \t\r\n\n"])
+def test_blank_lines_hide_no_repeat(spark, gap):
+    texts = [paragraphs(n, 20).replace("\n", gap) for n in range(1, 11)]
+    first, second, third, *_ = texts[0].split(gap)
+    staying = list(enumerate([*texts, gap.join(["above", first, "below"]), gap, gap]))
+    copies = enumerate([*texts, f"{gap}{texts[0]}{gap}", paragraphs(1, 20)], 100)
+    quoting = (200, gap.join(["before", second, third, "after"]))
+    kept = drop_repeated_lines(documents(spark, [*staying, *copies, quoting]))
+    assert_same_rows(tuples(kept, "doc_id", "text"), [*staying, (200, f"before{gap}after")])
+
+
 def test_later_copies_go_even_if_they_are_hot_or_in_one_document(spark, no_broadcast):
     rows = [(n, f"{paragraphs(n, n % 7 + 1)}\n{FOOTER}") for n in range(1, 350)]
     rows += [(400, f"{paragraphs(400, 20)}\n" * 3), (401, "x\n\n" * 50), (402, "\n" * 9)]
