@@ -87,7 +87,11 @@ def _removals(suspects: DataFrame) -> DataFrame:
         return F.transform("chunks", described)
 
     def is_later(*equal_in: str) -> Column:
-        return F.rank().over(Window.partitionBy(*equal_in).orderBy("key", "start")) > 1
+        """Whether a chunk starts after the first equal one ends, so that the first stays whole."""
+        equal = Window.partitionBy(*equal_in).orderBy("key", "start")
+        so_far = equal.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        first_end = F.first(F.struct("key", F.col("end").alias("line"))).over(so_far)
+        return F.struct("key", F.col("start").alias("line")) >= first_end
 
     def disjoint(spans: Column) -> Column:
         def trimmed(span: Column, place: Column) -> Column:
@@ -133,7 +137,8 @@ def _without_removed(text: Column) -> Column:
 def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """For each row its ``doc_id``, remaining ``text``, ``n_lines`` before and ``n_removed``.
 
-    Lines end at a line feed. Of equal chunks, the first in the document with the smallest id stays.
+    Lines end at a line feed. Of equal chunks, the first in the document with the smallest id stays
+    and those that don't overlap it go, so a long run of one line shrinks to ``min_lines`` lines.
     A chunk has ``min_lines`` lines that aren't blank, so a single common line is never taken out of
     its context. Blank lines aren't compared; they go or stay with the line before them, or at the
     start of a text with the line after. A null text stays null and has no lines; a text that loses

@@ -22,16 +22,15 @@ def chunked(docs, min_lines=2):
 
 
 def dedup_by_brute_force(docs, min_lines=2):
-    seen = set()
+    first_ends = {}
     for n, text in sorted(tuples(docs, "doc_id", "text")):
         lines, gone = text.split("\n"), set()
         filled = [place for place, line in enumerate(lines) if line.strip(" \t\r")]
         edges = [0, *filled[1:], len(lines)]
         for start in range(len(filled) - min_lines + 1):
             run = tuple(lines[place] for place in filled[start : start + min_lines])
-            if run in seen:
+            if first_ends.setdefault(run, (n, start + min_lines)) <= (n, start):
                 gone.update(range(edges[start], edges[start + min_lines]))
-            seen.add(run)
         kept = (line for place, line in enumerate(lines) if place not in gone)
         yield n, "\n".join(kept), len(lines), len(gone)
 
@@ -69,6 +68,17 @@ def test_blank_lines_hide_no_repeat(spark, gap):
     assert_same_rows(tuples(kept, "doc_id", "text"), [*staying, (200, f"before{gap}after")])
 
 
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_a_run_of_one_line_shrinks_to_its_first_chunk(spark, min_lines):
+    def run(n, copies):
+        return "\n".join([f"top {n}", *[paragraphs(n, 1)] * copies, f"end {n}"])
+
+    long, short = [2 * min_lines, 100, 101, 5000], range(1, 2 * min_lines)
+    cleaned = dedup_lines(documents(spark, [(n, run(n, n)) for n in [*long, *short]]), min_lines)
+    expected = [(n, run(n, min_lines), n + 2, n - min_lines) for n in long]
+    assert_same_rows(cleaned.collect(), expected + [(n, run(n, n), n + 2, 0) for n in short])
+
+
 def test_later_copies_go_even_if_they_are_hot_or_in_one_document(spark, no_broadcast):
     rows = [(n, f"{paragraphs(n, n % 7 + 1)}\n{FOOTER}") for n in range(1, 350)]
     rows += [(400, f"{paragraphs(400, 20)}\n" * 3), (401, "x\n\n" * 50), (402, "\n" * 9)]
