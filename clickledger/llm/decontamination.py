@@ -6,10 +6,12 @@ So items are partitioned by size, and for each partition a document is cut into
 size. If a document holds a share ``t`` of an item's ``q`` shingles, in one place or scattered, then
 each MinHash of the item equals that of some window of ``w`` shingles with probability at least
 ``t q / (q + w)``. Each partition takes as many MinHashes as that calls for. Candidates are then
-verified on the shingles themselves. The index travels to the documents, which are not shuffled.
+verified on the shingles themselves. Items too short for a shingle are looked up whole. The index
+travels to the documents, which are not shuffled.
 """
 
 from collections.abc import Iterator
+from heapq import merge
 from itertools import pairwise
 from math import ceil, log
 
@@ -90,6 +92,27 @@ class _SizePartition:
         return np.repeat(text[window[once]], counts) << 32 | self.items[ranges(first[once], counts)]
 
 
+class _ShortItems:
+    """The items of exactly ``width`` words, each as one shingle of its whole word sequence."""
+
+    def __init__(self, words: Words, width: int):
+        items = np.flatnonzero(words.counts == width)
+        first, stop = words.first[items], words.first[items + 1]
+        self.width, self.items = width, {}
+        self.hashes = np.unique(RangeHashes(words.data).of(words.starts[first], words.starts[stop]))
+        for item, phrase in zip(items.tolist(), words.phrases(first, stop)):
+            self.items.setdefault(phrase, []).append(item)
+
+    def search(self, words: Words) -> list[tuple[int, int, float]]:
+        """The text, item and containment wherever a text holds all of an item, sorted by text."""
+        texts, first = words.windows(self.width)
+        hashes = RangeHashes(words.data).of(words.starts[first], words.starts[first + self.width])
+        known = self.hashes.take(np.searchsorted(self.hashes, hashes), mode="clip") == hashes
+        phrases = words.phrases(first[known], first[known] + self.width)
+        held = set(zip(texts[known].tolist(), phrases))
+        return sorted((text, item, 1.0) for text, own in held for item in self.items.get(own, ()))
+
+
 class ContainmentIndex:
     """Some items, partitioned by their number of distinct shingles."""
 
@@ -101,6 +124,8 @@ class ContainmentIndex:
         self._offsets = to_offsets(np.array(list(map(len, distinct)), np.int64))
         self._most_missing = np.ceil((1 - threshold) * np.diff(offsets))
 
+        sizes = np.unique(self._words.counts).tolist()
+        self._short = [_ShortItems(self._words, size) for size in sizes if 0 < size < width]
         by_window = {}
         for item, own in enumerate(distinct):
             if len(own):
@@ -116,6 +141,9 @@ class ContainmentIndex:
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
         """The positions of a text and an item, and the exact containment, for each match."""
         words = plain_words(texts)
+        return merge(self._search_shingles(words), *(own.search(words) for own in self._short))
+
+    def _search_shingles(self, words: Words) -> Iterator[tuple[int, int, float]]:
         hashes, offsets = _shingle_hashes(words, self._width)
         found = (own.candidates(hashes, offsets, self._screen) for own in self._partitions)
         holders, items = np.divmod(np.unique(np.concatenate([offsets[:0], *found])), 2**32)
@@ -198,7 +226,8 @@ def find_contamination(
     ``min_containment`` of an item's distinct shingles; ``containment`` is the highest such share,
     or 0. Letter case, white space and ASCII punctuation don't count.
 
-    A text that is null or shorter than one shingle matches nothing, on either side. Ids may be null
+    An item of fewer than ``shingle_words`` words is one shingle: a document must hold all its words
+    in a row. A text that is null or has no words matches nothing, on either side. Ids may be null
     and rows may repeat; an item without an id contaminates, but isn't listed. With an empty
     benchmark every document is clean.
     """

@@ -3,11 +3,15 @@ WITH texts AS MATERIALIZED (
            regexp_extract_all(lower(text), '[^[:space:][:punct:]]+') AS words
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
           UNION ALL SELECT true, item_id, text FROM benchmark)
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM texts WHERE is_item AND len(words) > 0
 ), shingles AS (
     SELECT DISTINCT entry, is_item, id, unnest(list_transform(
-               range(1, len(words) - 3), lambda i: array_to_string(words[i:i + 4], ' ')
+               range(1, len(words) - width + 2),
+               lambda i: array_to_string(words[i:i + width - 1], ' ')
            )) AS shingle
-    FROM texts
+    FROM texts, widths
+    WHERE NOT is_item OR width = least(len(words), 5)
 ), items AS (
     SELECT *, count(*) OVER (PARTITION BY entry) AS size FROM shingles WHERE is_item
 ), matches AS (

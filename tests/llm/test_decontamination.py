@@ -1,10 +1,19 @@
 import random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from clickledger.llm.decontamination import ContainmentIndex, drop_contaminated, find_contamination
-from tests.llm.support import ODD_ROWS, documents, physical_plan, prose, tuples
+from clickledger.llm.queries import contaminated_documents
+from tests.llm.support import (
+    ODD_ROWS,
+    assert_matches_statement,
+    documents,
+    physical_plan,
+    prose,
+    tuples,
+)
 from tests.support import assert_same_rows
 
 # Benchmark items that are made up for the test. The first has ten shingles.
@@ -60,11 +69,16 @@ def test_leaks_are_found_wherever_they_are_and_clean_rows_stay(spark, index_byte
         (906, NAMELESS, 1.0, []),
         (906, NAMELESS, 1.0, []),
     ]
-    clean = [*ODD_ROWS, (7, f"{excerpt(SHORT, 0, 11)} " * 5)]
-    docs = documents(spark, [leak[:2] for leak in leaks] + clean)
+    others = [*ODD_ROWS, (7, f"{excerpt(SHORT, 0, 11)} " * 5)]
+    # Item 6 is a single word, which some of these texts hold as well.
+    rows = [
+        (n, text, 1.0, [*ids, 6]) if "one" in (text or "").split() else (n, text, share, ids)
+        for n, text, share, ids in leaks + [(*row, 0.0, []) for row in others]
+    ]
+    clean = [(n, text) for n, text, share, _ in rows if not share]
+    docs = documents(spark, [row[:2] for row in rows])
     benchmark = documents(spark, ITEMS, "item_id")
-    expected = [(n, True, *found) for n, _, *found in leaks]
-    expected += [(n, False, 0.0, []) for n, _ in clean]
+    expected = [(n, share > 0, share, ids) for n, _, share, ids in rows]
     judged = find_contamination(docs, benchmark, index_bytes=index_bytes)
     assert_same_rows(judged.collect(), expected)
     kept = drop_contaminated(docs, benchmark, index_bytes=index_bytes)
@@ -72,6 +86,26 @@ def test_leaks_are_found_wherever_they_are_and_clean_rows_stay(spark, index_byte
     assert_same_rows(tuples(kept, "doc_id", "text"), clean)
 
 
+def test_items_shorter_than_a_shingle_are_found_whole(spark, tmp_path):
+    # Items and documents that are made up for the test.
+    items = ["zyx", "quv rst", "Quv, rst!", "tu vw xy", "qq rr ss tt", "?!", None, SHORT]
+    held = {
+        f"{prose(4, 300)} ZYX. {SHORT} zyx": [0, 7],
+        "quv\nrst": [1, 2],
+        f"tu vw xy {prose(5, 50)} qq rr ss tt": [3, 4],
+        "zyxw rst quv tu vw ab xy qq rr ss": [],
+        "tt ?!": [],
+        None: [],
+    }
+    for name, key, texts in [("benchmark", "item_id", items), ("documents", "doc_id", list(held))]:
+        table = pa.table({key: range(len(texts)), "text": texts})
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    judged = contaminated_documents(spark, str(tmp_path))
+    expected = [(n, bool(ids), float(bool(ids)), ids) for n, ids in enumerate(held.values())]
+    assert_same_rows(judged.collect(), expected)
+    assert_matches_statement(judged, "contaminated_documents", str(tmp_path))
+
+
 @pytest.mark.parametrize("operator", [find_contamination, drop_contaminated])
 def test_one_index_takes_one_pass_and_no_shuffle(spark, tmp_path, no_broadcast, operator):
     documents(spark, [(1, SHORT), (2, LONG)]).write.parquet(f"{tmp_path}/docs")
