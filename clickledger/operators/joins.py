@@ -7,11 +7,16 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.sources.folders import materialize
+
 # Bounds on the number of equal shares that rows are measured in. A key that holds more than one
 # share is hot, so there are always fewer hot keys than shares.
 MIN_SHARES = 256
 MAX_SHARES = 65_536
 
+# The largest summary, measured as JSON text, that is sent to every executor.
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def join_lookup(
     rows: DataFrame,
@@ -41,6 +46,17 @@ def join_lookup(
     return rows.withColumns(ours).join(other, reduce(and_, tests), how).drop(*ours, *theirs)
 
 
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Compute a summary now, and mark it for broadcasting if its measured size allows that.
+
+    Spark guesses an aggregate's size from its input. By the time that it knows better, it may have
+    shuffled the large side of the join already.
+    """
+    summary = materialize(summary)
+    (size,) = summary.selectExpr("sum(octet_length(to_json(struct(*))))").first()
+    return F.broadcast(summary) if (size or 0) <= MAX_BROADCAST_BYTES else summary
+
+
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test for the keys that hold too many of the rows for one task. This counts the rows."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

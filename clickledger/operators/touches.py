@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from clickledger.functions.labels import business_flag
 from clickledger.functions.periods import Period
 from clickledger.functions.tracking import engine_from_source, is_app_source, to_id, touch_id_texts
-from clickledger.operators.joins import join_lookup
-from clickledger.operators.names import attach_names, pick_names
+from clickledger.operators.joins import broadcast_if_small, join_lookup
+from clickledger.operators.names import NAMES, attach_names, pick_names
 from clickledger.schemas import PAID_AT, TOUCH_ATTRIBUTION
 
 # The credit that each of the three upstream models gives to a touch.
@@ -66,6 +66,33 @@ def paying_users(
     return profiles.distinct().join(platforms.distinct(), "user_id").join(values, "user_id", "left")
 
 
+def pair_touches(touches: DataFrame, payers: DataFrame, strict: bool = False) -> DataFrame:
+    """The distinct weighted paid touches of ``paying_users``, still without names.
+
+    ``as_app`` and ``as_adgroup`` say for which kinds of element the merged touches' ids stood.
+    """
+    weighted = touches.where(is_paid() & F.col("first_paid_touch").isNotNull())
+    # The join leaves few of all the touches ever made, so their text is parsed after it.
+    paired = join_lookup(weighted, payers, ["user_id"], "inner")
+    is_app = is_app_source(F.col("source")).eqNullSafe(True)
+    return (
+        paired.withColumns(tracking_columns(strict))
+        .groupBy(*(name for name in TOUCH_ATTRIBUTION.names if name not in NAMES))
+        .agg(F.max(is_app).alias("as_app"), F.max(~is_app).alias("as_adgroup"))
+    )
+
+
+def name_touches(paired: DataFrame, elements: DataFrame) -> DataFrame:
+    """Name the rows of ``pair_touches``. One of both kinds gives two rows if their names differ."""
+    kinds, has_names = ("app", "adgroup"), ~F.col("engine").eqNullSafe("quora")
+    for kind in kinds:
+        names = broadcast_if_small(pick_names(elements, [kind]))
+        named = attach_names(paired, names, F.when(has_names, kind))
+        paired = named.withColumn(kind, F.when(F.col(f"as_{kind}"), F.struct(*NAMES))).drop(*NAMES)
+    versions = F.array_distinct(F.array_compact(F.array(*kinds)))
+    return paired.select("*", F.inline(versions)).select(*TOUCH_ATTRIBUTION.names)
+
+
 def attribute_touches(
     touches: DataFrame, payers: DataFrame, elements: DataFrame, strict: bool = False
 ) -> DataFrame:
@@ -73,13 +100,4 @@ def attribute_touches(
 
     Touches have no id, and their time isn't kept, so those that agree in all else count once.
     """
-    weighted = touches.where(is_paid() & F.col("first_paid_touch").isNotNull())
-    # The join leaves few of all the touches ever made, so their text is parsed after it.
-    paired = join_lookup(weighted, payers, ["user_id"], "inner")
-    is_app = is_app_source(F.col("source"))
-    named = attach_names(
-        paired.withColumns(tracking_columns(strict)),
-        pick_names(elements, ("adgroup", "app")),
-        kind=F.when(F.col("engine") == "quora", None).when(is_app, "app").otherwise("adgroup"),
-    )
-    return named.select(*TOUCH_ATTRIBUTION.names).distinct()
+    return name_touches(pair_touches(touches, payers, strict), elements)

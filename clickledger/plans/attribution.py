@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.periods import Period, lookback, timed_lookback
 from clickledger.operators.facts import replace_window
 from clickledger.operators.names import NAMES
-from clickledger.operators.touches import attribute_touches, tracked_touches
+from clickledger.operators.touches import name_touches, tracked_touches
 from clickledger.operators.values import model_values, with_current_values
 from clickledger.operators.visits import (
     CATEGORY,
@@ -74,7 +74,7 @@ def store_touch_attribution(
     ``replayed`` lists the runs of a replay that are finished once this one is.
     """
     paid = timed_lookback(run_date, days)
-    fresh = attribute_touches(views.touches(paid), views.payers(paid), elements, strict)
+    fresh = name_touches(views.paired_touches(paid, strict), elements)
     progress = {**coverage_after_run(table, run_date, days), "replayed": list(replayed)}
     _replace_from(table, paid, fresh.withColumn("run_date", F.lit(run_date)), progress)
 

@@ -28,6 +28,11 @@ def recent_days(run_date: date, days: int) -> PartitionTest:
     return since(lookback(run_date, days).first)
 
 
+def touch_attribution_days(warehouse: Warehouse, run_date: date) -> int:
+    """The lookback of ``update_touch_attribution``."""
+    return max(catch_up_days(warehouse.attribution_v2, run_date, SUMMARY_DAYS), SUMMARY_DAYS)
+
+
 def update_touch_attribution(
     views: Views, warehouse: Warehouse, elements: DataFrame, run_date: date
 ) -> None:
@@ -36,8 +41,7 @@ def update_touch_attribution(
     The touches are scanned once however long the lookback is, and current names and lifetime values
     would mean rewriting these days anyway.
     """
-    table = warehouse.attribution_v2
-    days = max(catch_up_days(table, run_date, SUMMARY_DAYS), SUMMARY_DAYS)
+    table, days = warehouse.attribution_v2, touch_attribution_days(warehouse, run_date)
     store_touch_attribution(views, table, elements, run_date, days)
 
 

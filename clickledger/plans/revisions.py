@@ -1,19 +1,22 @@
 """How published figures move: from one daily run to the next, and under changed rules."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.functions.periods import lookback
+from clickledger.functions.periods import Period, lookback, timed_lookback
 from clickledger.operators.grouping import sum_side_by_side
 from clickledger.operators.joins import join_lookup
 from clickledger.operators.summaries import CAMPAIGN_DEVICE, value_report
 from clickledger.plans.daily import run_day
+from clickledger.plans.reports import touch_attribution_days
 from clickledger.plans.views import Views
-from clickledger.schemas import AMOUNT_SUM, DATE, DOUBLE, LONG, TEXT, schema
+from clickledger.schemas import AMOUNT_SUM, DATE, DOUBLE, LONG, PAID_AT, TEXT, schema
 from clickledger.settings import CURRENT_RULES, DEFAULT_RUN_DATE, VALUE_REPORT_DAYS, Rules
+from clickledger.sources.folders import materialize
 from clickledger.sources.tables import among
 from clickledger.sources.warehouse import Warehouse
 
@@ -31,6 +34,22 @@ REVISIONS = schema(
 _COMPARED = ("cost_gbp", "new_users", "ltr12")
 
 
+class _RunViews(Views):
+    """What one of several runs sees, given the ``paired`` touches of all their lookbacks.
+
+    Touches and the user tables have no time of arrival, so every run would pair them alike.
+    """
+
+    def __init__(self, whole: Views, run_date: date, paired: DataFrame):
+        super().__init__(whole.spark, whole.data_dir, rules=whole.rules, known_until=run_date)
+        self._paired = paired
+
+    def paired_touches(self, paid: Period, strict: bool = False) -> DataFrame:
+        if strict:
+            return super().paired_touches(paid, strict)
+        return self._paired.where(paid.has_time(PAID_AT))
+
+
 def revised_totals(report: DataFrame, previous: DataFrame) -> DataFrame:
     """The main report's totals per day and engine, with their change from the previous totals."""
     keys, sums = ["day", "engine"], (F.sum(name).alias(name) for name in (*_REVISED, "new_users"))
@@ -55,13 +74,19 @@ def report_revisions(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     history = warehouse.table("report_revisions", REVISIONS, "run_date")
-    for run_date in sorted(run_dates):
-        last_run = history.published().progress.get("last_run", "")
-        if str(run_date) > last_run:
-            run_day(Views(spark, data_dir, rules=rules, known_until=run_date), warehouse, run_date)
-            totals = revised_totals(warehouse.summary_v2.read(), history.read(among([last_run])))
-            dated = totals.withColumn("run_date", F.lit(run_date))
-            history.append(dated, {"last_run": str(run_date)})
+    last_run = history.published().progress.get("last_run", "")
+    pending = sorted({run_date for run_date in run_dates if str(run_date) > last_run})
+    if not pending:
+        return history.read()
+
+    whole = Views(spark, data_dir, rules=rules)
+    earliest = timed_lookback(pending[0], touch_attribution_days(warehouse, pending[0]))
+    paired = materialize(whole.paired_touches(replace(earliest, last=pending[-1])))
+    for run_date in pending:
+        run_day(_RunViews(whole, run_date, paired), warehouse, run_date)
+        totals = revised_totals(warehouse.summary_v2.read(), history.read(among([last_run])))
+        last_run = str(run_date)
+        history.append(totals.withColumn("run_date", F.lit(run_date)), {"last_run": last_run})
     return history.read()
 
 

@@ -10,7 +10,7 @@ from clickledger.functions.periods import ALL_TIME, Period, lookback
 from clickledger.operators.cleaning import admitted_rows, clean_geo
 from clickledger.operators.facts import latest_loads, to_adgroup_facts, to_geo_facts, to_slot_facts
 from clickledger.operators.summaries import main_summary
-from clickledger.operators.touches import attribute_touches, of_payers, paying_users
+from clickledger.operators.touches import attribute_touches, of_payers, pair_touches, paying_users
 from clickledger.operators.values import STANDARD_MODEL, model_values
 from clickledger.operators.visits import attribute_visits
 from clickledger.plans.coverage import covered_days
@@ -88,6 +88,10 @@ class Views(Inputs):
         """The touches of the users who first paid in a period."""
         return of_payers(self.read("touches"), self.read("user_meta"), paid)
 
+    def paired_touches(self, paid: Period, strict: bool = False) -> DataFrame:
+        """Those of ``touches`` that can be attributed, each with its payer but without names."""
+        return pair_touches(self.touches(paid), self.payers(paid), strict)
+
     def visit_attribution(self, paid: Period) -> DataFrame:
         """First-visit attribution of the users who first paid in a period."""
 
