@@ -11,9 +11,14 @@ from clickledger.functions.labels import CHANNELS, channel, or_unknown
 from clickledger.functions.measures import ratio
 from clickledger.functions.periods import seconds_between
 from clickledger.operators.absorption import DenseChain, pay_chances
-from clickledger.operators.grouping import one_row_per_key, sum_by
+from clickledger.operators.grouping import one_row_per_key, sum_by, union_all
 from clickledger.operators.joins import join_lookup
-from clickledger.operators.journeys import journey_steps, journey_touches, step_counts
+from clickledger.operators.journeys import (
+    journey_parts,
+    journey_steps,
+    journey_touches,
+    step_counts,
+)
 from clickledger.operators.series import CAMPAIGN
 from clickledger.operators.touches import is_paid, tracking_columns
 from clickledger.sources.folders import materialize
@@ -106,15 +111,17 @@ def closing_paths(touches: DataFrame, user_meta: DataFrame, steps: int = PATH_ST
     """Users and payers by the last ``steps`` channels of their journey, repeats in a row merged."""
     from_the_end = Window.partitionBy("user_id").orderBy(F.desc("touched_at"), F.desc("state"))
     in_order = F.sort_array(F.collect_list(F.struct("touched_at", "state")))
-    return (
-        journey_steps(touches, user_meta, _channel())
-        .where(~F.col("state").eqNullSafe(F.col("next")))
+    paths = union_all(
+        part.where(~F.col("state").eqNullSafe(F.col("next")))
         # Spark applies this limit to each partition before the shuffle as well.
         .withColumn("place", F.row_number().over(from_the_end))
         .where(F.col("place") <= steps)
         .groupBy("user_id", "paid")
         .agg(F.array_join(in_order.state, ">").alias("path"))
-        .groupBy("path")
+        for part in journey_parts(touches, user_meta, _channel())
+    )
+    return (
+        paths.groupBy("path")
         .agg(F.count("*").alias("n_users"), F.count_if("paid").alias("n_payers"))
         .withColumn("pay_rate", ratio("n_payers", "n_users"))
     )

@@ -1,11 +1,17 @@
 """Users' journeys: their touches in order, up to their first payment."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickledger.operators.grouping import union_all
 from clickledger.operators.joins import has_hot_key, join_lookup
 from clickledger.operators.ordering import with_neighbours
 
+# Spark sizes tasks by compressed bytes, and a touch takes many times those once it is being sorted.
+TOUCHES_PER_TASK = 250_000
+
 
 def first_payments(user_meta: DataFrame) -> DataFrame:
     """One row per paying user, with the earliest payment time as ``paid_at``."""
@@ -28,25 +34,33 @@ def journey_touches(touches: DataFrame, user_meta: DataFrame, **labels: Column)
     return _until_payment(join_lookup(events, first_payments(user_meta), ["user_id"]))
 
 
-def journey_steps(touches: DataFrame, user_meta: DataFrame, state: Column) -> DataFrame:
-    """Each journey's distinct times and states, with the ``next`` state and whether it ``paid``.
+def journey_parts(touches: DataFrame, user_meta: DataFrame, state: Column) -> list[DataFrame]:
+    """``journey_steps`` in two parts: of ordinary users, and of those too busy for one task.
 
-    For ordinary users, one shuffle serves the join, the removal of copies and the ordering. Only
-    the few with too many touches for one task take the longer, piecewise way.
+    For the former, one shuffle serves the join, the removal of copies, the ordering and whatever
+    the caller goes on to do per user. Only the few others take the longer, piecewise way.
     """
     events, payments = _labelled(touches, state=state), first_payments(user_meta)
     is_busy = has_hot_key(events, ["user_id"])
+    cores = touches.sparkSession.sparkContext.defaultParallelism
+    by_user = max(ceil(touches.count() / TOUCHES_PER_TASK), cores), "user_id"
 
+    ordinary = events.where(~is_busy).repartition(*by_user)
+    ordinary = ordinary.join(payments.repartition(*by_user), "user_id", "left")
     journey = Window.partitionBy("user_id").orderBy("touched_at", "state")
-    ordinary = events.where(~is_busy).repartition("user_id").join(payments, "user_id", "left")
     ordinary = _until_payment(ordinary).distinct().withColumn("next", F.lead("state").over(journey))
 
     # Hot keys are bounded in number, and each has one payment, so this broadcast is too.
     busy = events.where(is_busy).join(F.broadcast(payments.where(is_busy)), "user_id", "left")
     busy = with_neighbours(_until_payment(busy).distinct(), "user_id", "touched_at", "state")
 
-    steps = ordinary.unionByName(busy.drop("previous"))
-    return steps.withColumn("paid", F.isnotnull("paid_at")).drop("paid_at")
+    parts = (ordinary, busy.drop("previous"))
+    return [part.withColumn("paid", F.isnotnull("paid_at")).drop("paid_at") for part in parts]
+
+
+def journey_steps(touches: DataFrame, user_meta: DataFrame, state: Column) -> DataFrame:
+    """Each journey's distinct times and states, with the ``next`` state and whether it ``paid``."""
+    return union_all(journey_parts(touches, user_meta, state))
 
 
 def step_counts(steps: DataFrame) -> DataFrame:
