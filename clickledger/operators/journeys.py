@@ -34,6 +34,17 @@ def journey_touches(touches: DataFrame, user_meta: DataFrame, **labels: Column)
     return _until_payment(join_lookup(events, first_payments(user_meta), ["user_id"]))
 
 
+def _distinct_with_next(events: DataFrame) -> DataFrame:
+    """Copies stand together once sorted, so keeping the last of them needs no hash table."""
+    journey = Window.partitionBy("user_id").orderBy("touched_at", "state")
+    following = {
+        "next": F.lead("state").over(journey),
+        "_next_at": F.lead("touched_at").over(journey),
+    }
+    is_copy = F.expr("touched_at <=> _next_at AND state <=> next")
+    return events.withColumns(following).where(~is_copy).drop("_next_at")
+
+
 def journey_parts(touches: DataFrame, user_meta: DataFrame, state: Column) -> list[DataFrame]:
     """``journey_steps`` in two parts: of ordinary users, and of those too busy for one task.
 
@@ -47,8 +58,7 @@ def journey_parts(touches: DataFrame, user_meta: DataFrame, state: Column) -> li
 
     ordinary = events.where(~is_busy).repartition(*by_user)
     ordinary = ordinary.join(payments.repartition(*by_user), "user_id", "left")
-    journey = Window.partitionBy("user_id").orderBy("touched_at", "state")
-    ordinary = _until_payment(ordinary).distinct().withColumn("next", F.lead("state").over(journey))
+    ordinary = _distinct_with_next(_until_payment(ordinary))
 
     # Hot keys are bounded in number, and each has one payment, so this broadcast is too.
     busy = events.where(is_busy).join(F.broadcast(payments.where(is_busy)), "user_id", "left")

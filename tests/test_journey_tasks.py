@@ -47,3 +47,14 @@ def test_ordinary_users_are_not_shuffled_again_for_their_paths(tables, users):
     limits = re.findall(r"WindowGroupLimit .*(Partial|Final)", plan_of(paths))
     assert limits == ["Final"]
     assert values(paths) == [("direct>email>social", users, users // 2, 0.5)]
+
+
+def test_copies_of_a_touch_count_once_without_a_hash_table_of_all_touches(tables, users):
+    ordinary, _ = journeys.journey_parts(*tables, F.col("medium"))
+    assert not re.search(r"Aggregate\(keys?=\[[^]]*touched_at", plan_of(ordinary))
+    assert values(journeys.step_counts(ordinary)) == [
+        ("direct", "email", False, users),
+        ("email", "social", False, users),
+        ("social", None, False, users // 2),
+        ("social", None, True, users // 2),
+    ]
