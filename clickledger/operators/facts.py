@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clickledger import schemas
 from clickledger.functions.periods import to_day
 from clickledger.operators.cleaning import with_country_codes
-from clickledger.operators.joins import join_lookup
+from clickledger.operators.joins import broadcast_if_small, join_lookup
 from clickledger.settings import CURRENT_RULES, RESTATEMENT_DAYS, Rules
 
 # The unit that a load replaces: all rows of one account on one day.
@@ -55,12 +55,12 @@ def latest_loads(
 ) -> DataFrame:
     """Keep, of each slice, all the rows of its latest load.
 
-    Only the list of slices is shuffled. A window would move every row, and would put a whole day
-    of the largest account into one task.
+    The list of slices is computed at once, and unless it is too large to broadcast, no row is
+    shuffled. A window would move every row, and put a whole day of an account into one task.
     """
     # With separate keys, Spark would scan the rows once more for runtime filters that drop nothing.
     load = F.struct(*keys, loaded_at).alias("_load")
-    latest = rows.groupBy(*keys).agg(F.max(loaded_at).alias(loaded_at))
+    latest = broadcast_if_small(rows.groupBy(*keys).agg(F.max(loaded_at).alias(loaded_at)))
     return rows.select("*", load).join(latest.select(load), "_load", "semi").drop("_load")
 
 

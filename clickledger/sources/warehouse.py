@@ -40,6 +40,9 @@ class Warehouse:
         def staging(name: str, columns: StructType) -> Table:
             return table(name, extended(columns, staged_by=TEXT), "staged_by", rebalance=False)
 
+        def facts(name: str, columns: StructType) -> Table:
+            return table(name, _with_origin(columns), "day", rebalance=False)
+
         self.export_files = table("export_files", EXPORT_FILES, "report", rebalance=False)
         self.quarantine = table("quarantine", QUARANTINE, *BY_LAYOUT)
 
@@ -50,10 +53,10 @@ class Warehouse:
         self.ad_elements = staging("ad_elements", schemas.AD_ELEMENTS)
         self.elements = table("elements", schemas.ELEMENTS)
 
-        self.adgroup_facts = table("adgroup_facts", _with_origin(schemas.ADGROUP_FACTS), "day")
-        self.slot_facts = table("slot_facts", _with_origin(schemas.SLOT_FACTS), "day")
-        self.quality_facts = table("quality_facts", _with_origin(schemas.QUALITY_FACTS), "day")
-        self.geo_facts = table("geo_facts", schemas.GEO_FACTS, "month")
+        self.adgroup_facts = facts("adgroup_facts", schemas.ADGROUP_FACTS)
+        self.slot_facts = facts("slot_facts", schemas.SLOT_FACTS)
+        self.quality_facts = facts("quality_facts", schemas.QUALITY_FACTS)
+        self.geo_facts = table("geo_facts", schemas.GEO_FACTS, "month", rebalance=False)
 
         self.attribution_v1 = table("attribution_v1", schemas.VISIT_ATTRIBUTION, *_BY_PAYMENT_DAY)
         self.attribution_v2 = table(

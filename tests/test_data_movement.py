@@ -6,9 +6,13 @@ import pytest
 
 from clickledger.functions.periods import ALL_TIME
 from clickledger.operators import joins
+from clickledger.operators.facts import latest_loads
 from clickledger.plans import reports, revisions
 from clickledger.plans.views import Views
-from tests.support import values, write_inputs
+from clickledger.sources.formats import FileFormat
+from clickledger.sources.warehouse import Warehouse
+from clickledger.streaming.spend import restate_batch
+from tests.support import frame, values, write_inputs
 from tests.test_plans import plan_of
 from tests.users import element, payers, touch
 
@@ -51,3 +55,34 @@ def test_app_and_search_touches_with_the_same_ids_merge_only_under_the_same_name
     tables = dict(payers("2018-03-25"), touches=touches, ad_elements=elements)
     named = Views(spark, write_inputs(data_path, **tables)).touch_attribution(ALL_TIME)
     assert values(named, "campaign_name") == names
+
+
+@pytest.fixture
+def written(no_broadcast, monkeypatch):
+    """The DataFrames that are written to tables, in order."""
+    frames, writer = [], FileFormat.writer
+    monkeypatch.setattr(
+        FileFormat, "writer", lambda self, rows: frames.append(rows) or writer(self, rows)
+    )
+    return frames
+
+
+def staged(spark, *loads):
+    row = dict(day="2018-03-25", engine="google")
+    rows = [dict(row, account=name, loaded_at=f"2018-03-{day}", clicks=day) for name, day in loads]
+    return frame(spark, "adgroup_stage", rows)
+
+
+def test_a_batch_restates_facts_without_shuffling_them(spark, warehouse_dir, written):
+    facts = Warehouse(spark, warehouse_dir).adgroup_facts
+    restate_batch(facts, staged(spark, ("A", 26), (None, 28)), 0)
+    restate_batch(facts, staged(spark, ("A", 27), ("A", 27), (None, 27)), 1)
+    assert values(facts.read(), "account", "clicks") == [("A", 27), ("A", 27), (None, 28)]
+    assert "Exchange hashpartitioning" not in plan_of(written[-1])
+
+
+def test_slices_too_many_to_broadcast_are_joined_by_a_shuffle(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
+    latest = latest_loads(staged(spark, ("A", 26), ("A", 27), ("A", 27), (None, 26)))
+    assert "Broadcast" not in plan_of(latest)
+    assert values(latest, "account", "clicks") == [("A", 27), ("A", 27), (None, 26)]
