@@ -23,7 +23,7 @@ from clickledger.operators.joins import join_lookup
 from clickledger.session import run_together
 from clickledger.settings import APP_BACKFILL_FIRST_DAY, APP_BACKFILL_LAST_DAY, RESTATEMENT_DAYS
 from clickledger.sources.exports import Exports, Reports
-from clickledger.sources.formats import HEADED_CSV
+from clickledger.sources.formats import GZIPPED_CSV
 from clickledger.sources.inputs import Inputs
 from clickledger.sources.tables import Table, among
 from clickledger.sources.warehouse import Warehouse
@@ -135,8 +135,8 @@ class Feeds:
 
 
 def cleaned_report(warehouse: Warehouse, feed: Feed) -> Table:
-    """The feed's cleaned rows as CSV files with a header, in one folder per run."""
-    return warehouse.table(f"cleaned/{feed.name}", feed.columns, file_format=HEADED_CSV)
+    """The feed's cleaned rows as gzipped CSV files with a header, in one folder per run."""
+    return warehouse.table(f"cleaned/{feed.name}", feed.columns, file_format=GZIPPED_CSV)
 
 
 def stage_feeds(inputs: Inputs, warehouse: Warehouse, feeds: Sequence[Feed]) -> None:

@@ -1,7 +1,7 @@
 """The file formats that tables are read from and handed over in."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -43,7 +43,7 @@ class FileFormat:
         return rows.write.format(self.source).options(**self.options)
 
 
-PARQUET = FileFormat("parquet")
+PARQUET = FileFormat("parquet", {"compression": "zstd"})
 TEXT_LINES = FileFormat("text", {"lineSep": "\n"})
 
 # CSV with a header, where null is an empty field and '' is a pair of quotes. Spark reads both as
@@ -64,6 +64,7 @@ HEADED_CSV = FileFormat(
         "enforceSchema": "false",
     },
 )
+GZIPPED_CSV = replace(HEADED_CSV, options={**HEADED_CSV.options, "compression": "gzip"})
 
 # The text format of PostgreSQL's COPY: its null marker and its escapes, backslash first.
 LOAD_FILE_NULL = r"\N"

@@ -1,13 +1,17 @@
 """Large tables are shuffled and written no more often than a job needs."""
 
+import gzip
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from clickledger.functions.periods import ALL_TIME
 from clickledger.operators import joins
 from clickledger.operators.facts import latest_loads
 from clickledger.plans import reports, revisions
+from clickledger.plans.feeds import Feeds, cleaned_report, stage_feeds
 from clickledger.plans.views import Views
 from clickledger.sources.formats import FileFormat
 from clickledger.sources.warehouse import Warehouse
@@ -86,3 +90,21 @@ def test_slices_too_many_to_broadcast_are_joined_by_a_shuffle(spark, no_broadcas
     latest = latest_loads(staged(spark, ("A", 26), ("A", 27), ("A", 27), (None, 26)))
     assert "Broadcast" not in plan_of(latest)
     assert values(latest, "account", "clicks") == [("A", 27), ("A", 27), (None, 26)]
+
+
+def test_staged_rows_and_their_csv_copy_are_compressed(spark, data_path, warehouse_dir):
+    export = dict(file_id=1, report="google_geo", exported_at="2018-03-31")
+    line = "2018-03-01,7,A,C,G,1,2,3,1,500000,GBP"
+    data_dir = write_inputs(
+        data_path,
+        report_lines=[dict(export, line_no=n + 1, line=line) for n in range(500)],
+        ad_accounts=[dict(customer_id=1, name="A", engine="google")],
+    )
+    views, warehouse = Views(spark, data_dir), Warehouse(spark, warehouse_dir)
+    feed = Feeds(views).geo()
+    stage_feeds(views, warehouse, [feed])
+    report = cleaned_report(warehouse, feed)
+    (copy,), (stage,) = (Path(t.path).rglob("part-*") for t in (report, warehouse.geo_stage))
+    assert gzip.decompress(copy.read_bytes()).startswith(b"month,country_id,")
+    assert pq.read_metadata(stage).row_group(0).column(0).compression == "ZSTD"
+    assert values(report.read(), "account", "clicks") == [("A", 3)] * 500
