@@ -58,13 +58,13 @@ class Warehouse:
         self.quality_facts = facts("quality_facts", schemas.QUALITY_FACTS)
         self.geo_facts = table("geo_facts", schemas.GEO_FACTS, "month", rebalance=False)
 
-        self.attribution_v1 = table("attribution_v1", schemas.VISIT_ATTRIBUTION, *_BY_PAYMENT_DAY)
-        self.attribution_v2 = table(
-            "attribution_v2", extended(schemas.TOUCH_ATTRIBUTION, run_date=DATE), *_BY_PAYMENT_DAY
-        )
+        visits = schemas.VISIT_ATTRIBUTION
+        touches = extended(schemas.TOUCH_ATTRIBUTION, run_date=DATE)
+        self.attribution_v1 = table("attribution_v1", visits, *_BY_PAYMENT_DAY)
+        self.attribution_v2 = table("attribution_v2", touches, *_BY_PAYMENT_DAY, rebalance=False)
 
-        self.summary_v1 = table("summary_v1", schemas.VISIT_SUMMARY, "day")
-        self.summary_v2 = table("summary_v2", schemas.MAIN_SUMMARY, "day")
+        self.summary_v1 = table("summary_v1", schemas.VISIT_SUMMARY, "day", rebalance=False)
+        self.summary_v2 = table("summary_v2", schemas.MAIN_SUMMARY, "day", rebalance=False)
         self.campaign_ltv = table("campaign_ltv", schemas.VALUE_REPORT)
 
     def all_loads(self, inputs: Inputs, stage: str) -> DataFrame:

@@ -14,6 +14,7 @@ from clickledger.plans import reports, revisions
 from clickledger.plans.feeds import Feeds, cleaned_report, stage_feeds
 from clickledger.plans.views import Views
 from clickledger.sources.formats import FileFormat
+from clickledger.sources.tables import among
 from clickledger.sources.warehouse import Warehouse
 from clickledger.streaming.spend import restate_batch
 from tests.support import frame, values, write_inputs
@@ -108,3 +109,15 @@ def test_staged_rows_and_their_csv_copy_are_compressed(spark, data_path, warehou
     assert gzip.decompress(copy.read_bytes()).startswith(b"month,country_id,")
     assert pq.read_metadata(stage).row_group(0).column(0).compression == "ZSTD"
     assert values(report.read(), "account", "clicks") == [("A", 3)] * 500
+
+
+def test_the_report_and_its_credits_are_not_shuffled_to_be_written(
+    spark, data_path, warehouse_dir, written
+):
+    views = Views(spark, write_inputs(data_path, **payers("2018-03-25")))
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.adgroup_facts.append(staged(spark, ("A", 26)))
+    warehouse.attribution_v2.append(views.touch_attribution(ALL_TIME))
+    reports.restate_main_summary(warehouse, among(["2018-03-25"]))
+    assert values(warehouse.summary_v2.read(), "clicks", "new_users") == [(0, 1), (26, 0)]
+    assert not any("REBALANCE" in plan_of(rows) for rows in written)
