@@ -44,7 +44,8 @@ def test_names_go_to_the_touches_if_small(
     spark, data_path, no_broadcast, monkeypatch, limit, is_broadcast
 ):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
-    data_dir = write_inputs(data_path, **payers("2018-03-25"), ad_elements=[element()])
+    elements = [element(), element(feed="app")]
+    data_dir = write_inputs(data_path, **payers("2018-03-25"), ad_elements=elements)
     named = Views(spark, data_dir).touch_attribution(ALL_TIME)
     assert ("BroadcastHashJoin" in plan_of(named)) == is_broadcast
     assert values(named, "user_id", "adgroup_name") == [(0, "G")]
