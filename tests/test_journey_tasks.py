@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from clickledger.analysis.journeys import closing_paths
+from clickledger.analysis.journeys import closing_paths, state_values
 from clickledger.operators import journeys
 from tests.support import frame, values
 from tests.test_plans import plan_of
@@ -58,3 +58,13 @@ def test_copies_of_a_touch_count_once_without_a_hash_table_of_all_touches(tables
         ("social", None, False, users // 2),
         ("social", None, True, users // 2),
     ]
+
+
+def test_states_are_valued_from_steps_counted_in_small_tasks(tables, users, monkeypatch):
+    def step_counts(steps):
+        assert largest_task(steps) < 1.5 * PER_TASK
+        return journeys.step_counts(steps)
+
+    monkeypatch.setattr("clickledger.analysis.journeys.step_counts", step_counts)
+    expected = [(state, users, pytest.approx(0.5)) for state in ("direct", "email", "social")]
+    assert values(state_values(*tables)) == expected
