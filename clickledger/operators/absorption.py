@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.operators.joins import join_lookup
+from clickledger.operators.joins import fits_broadcast, join_lookup
 from clickledger.operators.least_squares import gram_matrix, regress
 from clickledger.sources.folders import materialize
 
@@ -67,9 +67,13 @@ def pay_chances(steps: DataFrame) -> DataFrame:
             *(F.array().cast("array<double>").alias(name) for name in ("directions", "effects")),
         )
     )
+    # Spark judges the residuals by the files that they share with the directions. As those grow,
+    # it would shuffle and sort all the steps in every pass.
+    is_small = fits_broadcast(vectors.select("state", "residual"))
     last_error = float("inf")
     for done in count():
-        reached = join_lookup(moves, vectors.selectExpr("state AS next", "residual"), ["next"])
+        residuals = vectors.selectExpr("state AS next", "residual")
+        reached = join_lookup(moves, F.broadcast(residuals) if is_small else residuals, ["next"])
         onward = reached.groupBy("state").agg(F.expr("sum(n * residual) AS onward"))
         effect = F.expr("residual - coalesce(onward, 0) / exits")
         newest = {"directions": F.col("residual"), "effects": effect}

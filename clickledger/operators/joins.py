@@ -46,6 +46,12 @@ def join_lookup(
     return rows.withColumns(ours).join(other, reduce(and_, tests), how).drop(*ours, *theirs)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are small enough to send to every executor. This measures them."""
+    (size,) = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Compute a summary now, and mark it for broadcasting if its measured size allows that.
 
@@ -53,8 +59,7 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     shuffled the large side of the join already.
     """
     summary = materialize(summary)
-    (size,) = summary.selectExpr("sum(octet_length(to_json(struct(*))))").first()
-    return F.broadcast(summary) if (size or 0) <= MAX_BROADCAST_BYTES else summary
+    return F.broadcast(summary) if fits_broadcast(summary) else summary
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -4,10 +4,13 @@ from itertools import pairwise
 
 import pytest
 
+from clickledger.operators import absorption, joins
 from clickledger.operators.absorption import DenseChain, pay_chances
 from clickledger.operators.components import component_roots
 from clickledger.schemas import LONG, schema
+from clickledger.sources.folders import materialize
 from tests.support import frame, values
+from tests.test_plans import plan_of
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
@@ -40,3 +43,20 @@ def test_the_cluster_solver_agrees_with_the_direct_one(spark):
     direct = dict(zip(chain.states, chain.pay_chances()))
     assert direct["y"] == pytest.approx(direct["s1"])
     assert dict(values(pay_chances(steps))) == pytest.approx(direct, abs=1e-7)
+
+
+@pytest.mark.parametrize("limit, is_shuffled", [(joins.MAX_BROADCAST_BYTES, False), (0, True)])
+def test_steps_are_shuffled_only_if_the_states_are_too_many_to_broadcast(
+    spark, no_broadcast, monkeypatch, limit, is_shuffled
+):
+    plans = []
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(
+        absorption, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows)
+    )
+    steps = spark.createDataFrame(
+        [("a", "b", False, 1), ("a", None, True, 1), ("b", "a", False, 1), ("b", None, False, 1)],
+        "state string, next string, paid boolean, n long",
+    )
+    assert dict(values(pay_chances(steps))) == pytest.approx({"a": 2 / 3, "b": 1 / 3})
+    assert {"hashpartitioning(_rows_next" in plan for plan in plans[1:]} == {is_shuffled}
