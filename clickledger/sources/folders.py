@@ -69,11 +69,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Make a new small text file appear whole or not at all."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a new small file appear whole or not at all."""
         draft = f".{name}.{uuid4().hex}"
         stream = self._files.create(self._to_path(self._path, draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.rename(draft, name)

@@ -35,6 +35,10 @@ class Inputs:
         {"touches": {"table": "web.touches"},
          "fx_rates": {"url": "jdbc:...", "table": "rates", "split_by": "from_currency_id"}}
 
+    A database's entry may also give the address of a ``jar`` for Spark to add to the session and
+    hand to every executor, such as a read-only Derby database for ``jdbc:derby:classpath:<name>``.
+    Spark needs an address without spaces or other characters that a URL would escape.
+
     ``rules`` say how the inputs are to be understood. With ``known_until``, loads and exports that
     arrived after that day aren't seen.
     """
@@ -122,10 +126,17 @@ class Inputs:
         return ExportTable(no_rows(self.spark, INPUTS["report_lines"]))
 
     def _read_elsewhere(
-        self, table: str, url: str | None = None, split_by: str | None = None, **properties: str
+        self,
+        table: str,
+        url: str | None = None,
+        split_by: str | None = None,
+        jar: str | None = None,
+        **properties: str,
     ) -> DataFrame:
         if url is None:
             return self.spark.table(table)
+        if jar is not None:
+            self.spark.sql(f'ADD JAR "{jar}"')
         return Database(url, properties).read(self.spark, table, split_by)
 
 
